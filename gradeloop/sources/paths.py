@@ -1,0 +1,47 @@
+"""The few file operations that Spark's readers and writers leave out, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder, resolved the way Spark resolves it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = spark.sparkContext
+        self._text = path
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        """Return the bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """Return the sorted names in the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, target: "SharedPath") -> None:
+        """Move to `target`, which must not exist yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
