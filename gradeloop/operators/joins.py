@@ -1,0 +1,27 @@
+"""Lookups by key that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from gradeloop.functions.sql import derive
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add to `rows` the other columns of `table`, which has at most one row per key.
+
+    Spark broadcasts `table` if it measures it as small. Otherwise both sides are shuffled and
+    adaptive execution splits the partition of a hot key across tasks. It can only do so if both
+    sides come straight out of a shuffle and no later step counts on their partitioning. That is
+    not so when the join sits next to an aggregation on the same keys, which is why a hash of the
+    first key leads the join keys. It also lets the sort compare numbers rather than long texts.
+    """
+    route = f"xxhash64({keys[0]})"
+    joined = derive(rows, _route=route).join(derive(table, _route=route), ["_route", *keys], how)
+    return joined.drop("_route")
+
+
+def flag_questions(rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`: whether the row's exact question is in `table`, which holds none twice."""
+    present = table.selectExpr("question", f"true AS {flag}")
+    return derive(look_up(rows, present, ["question"]), **{flag: f"{flag} IS NOT NULL"})

@@ -1,0 +1,120 @@
+"""Running totals, row numbers and top rows that never put a whole table or group in one task.
+
+A plain window function sorts each of its partitions in a single task. That fails for an order
+over a whole table, and for a question that holds a large share of all rows.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gradeloop.functions.arrays import marks_reached
+from gradeloop.functions.sql import derive, is_in, named
+from gradeloop.workspace import materialize
+
+# How the total of the earlier blocks joins the total so far within a block.
+_COMBINE = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "max": "greatest({}, {})",
+    "min": "least({}, {})",
+}
+_SAMPLE_PER_BLOCK = 24
+_SHORTLISTS = 256
+
+
+def block_count(rows: DataFrame) -> int:
+    """Return into how many blocks to cut a table so that they fill the shuffle partitions evenly."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _cut_points(rows: DataFrame, position: Sequence[str]) -> list[tuple[int, ...]]:
+    """Return sorted positions that cut `rows` into blocks of about equal size.
+
+    They come from a sample of fixed size. They decide the balance of the work, never its result.
+    """
+    wanted = _SAMPLE_PER_BLOCK * block_count(rows)
+    fraction = min(1.0, wanted / max(rows.count(), 1))
+    sample = sorted(map(tuple, rows.sample(fraction, seed=0).selectExpr(*position).collect()))
+    step = max(1, len(sample) * _SAMPLE_PER_BLOCK // wanted)
+    return sorted(set(sample[step::step]))
+
+
+def _frame(partition: Sequence[str], order: Sequence[str], end: str) -> str:
+    scope = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"({scope} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+
+def running(
+    rows: DataFrame,
+    order: Sequence[str],
+    totals: Mapping[str, str],
+    *,
+    keys: Sequence[str] = (),
+    include_own: bool = True,
+    stored: bool = False,
+) -> DataFrame:
+    """Add running totals over the rows with equal `keys`, taken in `order`.
+
+    `totals` maps new column names to a `sum(...)`, `max(...)` or `min(...)`. A total covers the
+    earlier rows and, with `include_own`, the row itself; a sum over no rows is 0. `order` lists
+    integer expressions that tell the rows of a key apart. Keys and order must not be null.
+
+    The rows are cut into blocks of about equal size along key and order, so a hot key spans many
+    blocks. Each block runs its own window. Only a key that lies on a cut needs totals carried
+    over from earlier blocks, which bounds the broadcast to two rows per block.
+
+    `rows` is read several times and is therefore written out first, unless it is `stored`, that
+    is, no more than a scan.
+    """
+    if not stored:
+        rows = materialize(rows)
+    key_hash = [f"xxhash64({', '.join(keys)})"] if keys else []
+    position = [*key_hash, *order]
+    cuts = _cut_points(rows, position)
+    blocks = derive(rows, _block=marks_reached(cuts, position))
+    block_keys = [*keys, "_block"]
+    kinds = {name: total.partition("(")[0] for name, total in totals.items()}
+
+    on_a_cut = blocks.where(is_in(key_hash[0], {cut[0] for cut in cuts})) if keys else blocks
+    earlier = _frame(keys, ["_block"], "1 PRECEDING")
+    carried = (
+        on_a_cut.groupBy(*block_keys)
+        .agg(*named(**totals))
+        .selectExpr(*block_keys, *(f"{kinds[n]}({n}) OVER {earlier} AS _{n}" for n in totals))
+    )
+
+    so_far = _frame(block_keys, order, "CURRENT ROW" if include_own else "1 PRECEDING")
+    return (
+        blocks.selectExpr("*", *(f"{total} OVER {so_far} AS {n}" for n, total in totals.items()))
+        .join(F.broadcast(carried), block_keys, "left")
+        .selectExpr(
+            *rows.columns, *(f"{_COMBINE[kinds[n]].format(f'_{n}', n)} AS {n}" for n in totals)
+        )
+    )
+
+
+def numbered(
+    rows: DataFrame, order: Sequence[str], name: str, *, first: int = 1, stored: bool = False
+) -> DataFrame:
+    """Add the column `name`, which counts all rows in `order` from `first` without gaps."""
+    counted = running(rows, order, {name: "sum(1)"}, stored=stored)
+    return derive(counted, **{name: f"{name} + {first - 1:d}L"})
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str = "place"
+) -> DataFrame:
+    """Keep each group's first `count` rows in `order`, ranked from 1 in the column `rank`.
+
+    Input partitions are dealt into shortlists that are ranked separately, so the task that ranks
+    a group in the end sees a bounded number of rows however many partitions the input has.
+    """
+
+    def first_rows(candidates: DataFrame, partition: Sequence[str]) -> DataFrame:
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+        ranked = derive(candidates, **{rank: f"row_number() OVER ({window})"})
+        return ranked.where(f"{rank} <= {count:d}")
+
+    dealt = derive(rows, _shortlist=f"spark_partition_id() % {_SHORTLISTS}")
+    return first_rows(first_rows(dealt, [*keys, "_shortlist"]).drop("_shortlist"), keys)
