@@ -6,10 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.models import Encoder, Model, RecordedModel, token_vector_encoder
+from gradeloop.operators.joins import look_up
+from gradeloop.operators.ordering import numbered
 from gradeloop.operators.results import storable, without_failures
 from gradeloop.settings import RESULTS
 from gradeloop.sources import tables
+from gradeloop.sources.csv_files import read_question_files
 from gradeloop.sources.messages import decode, on_topics, sound
+from gradeloop.workspace import materialize
 
 RESULT_FIELDS = ("reference_answer", "generated_answer", "score")
 
@@ -34,6 +38,22 @@ class Dataset:
     def service_encoder(self) -> Encoder:
         return token_vector_encoder(self.read(tables.ENCODER_WEIGHTS), "service_vector")
 
+    def question_file(self, csv: str | None = None) -> DataFrame:
+        """Return the pairs to evaluate: the dataset's, or those of the CSV files under `csv`.
+
+        CSV records get their `pair_id` in the order of file names and then of records.
+        """
+        if not csv:
+            return self.read(tables.QA_PAIRS, spread=True)
+        files = read_question_files(self.spark, csv)
+        if unusable := files.set_aside.first():
+            raise ValueError(f"{unusable.file_name} has no question column or no answer column")
+        names = files.pairs.select("file_name").distinct()
+        ranked = names.selectExpr("file_name", "row_number() OVER (ORDER BY file_name) AS file_no")
+        pairs = look_up(files.pairs, ranked, ["file_name"])
+        listed = numbered(pairs, ["file_no", "record_no"], "pair_id")
+        return materialize(listed.select("pair_id", "question", "reference_answer"))
+
     def asked(self) -> DataFrame:
         """Return the request rows that have a question, repeats included."""
         return self.read(tables.QUESTION_REQUESTS).where("question IS NOT NULL")

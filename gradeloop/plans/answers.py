@@ -14,7 +14,6 @@ from gradeloop.operators.joins import look_up
 from gradeloop.operators.results import FAILURE_TEXT
 from gradeloop.operators.scoring import answer_and_score, evaluate
 from gradeloop.operators.waves import ANSWER_LOG, answer_in_waves
-from gradeloop.plans.corpus import question_file
 from gradeloop.settings import (
     CLASS_CAP,
     DIRECT_INSTRUCTION,
@@ -76,11 +75,11 @@ def hosted_model_answers(
     `out_dir` to ask what is left, including rows that met a quota or overload error. `max_calls`
     is a budget for one run. Returns every row that has been asked so far.
     """
-    log = KeyedTable(
-        spark, output_folder(spark, out_dir, "hosted_model_answers"), ANSWER_LOG, ["pair_id"]
-    )
-    model = model or Dataset(spark, data_dir).recorded_model()
-    answer_in_waves(question_file(spark, data_dir, csv), model, log, wave_size, max_calls)
+    data = Dataset(spark, data_dir)
+    out = output_folder(spark, out_dir, "hosted_model_answers")
+    log = KeyedTable(spark, out, ANSWER_LOG, ["pair_id"])
+    pairs = data.question_file(csv)
+    answer_in_waves(pairs, model or data.recorded_model(), log, wave_size, max_calls)
     return log.read()
 
 
@@ -102,7 +101,7 @@ def bulk_evaluate(
     position. The history in `out_dir` starts as a copy of the dataset's.
     """
     data = Dataset(spark, data_dir)
-    pairs = question_file(spark, data_dir, csv)
+    pairs = data.question_file(csv)
     if start or limit is not None:
         pairs = sampling.slice_rows(pairs, "pair_id", start, limit)
     history = History(spark, output_folder(spark, out_dir, "bulk_evaluate"), copy_of=data_dir)

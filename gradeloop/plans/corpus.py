@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.operators import corpus, sampling
-from gradeloop.operators.ordering import numbered
 from gradeloop.settings import CLASS_CAP, CLASSES, MAX_LENGTH, MIN_LENGTH, SEED
 from gradeloop.sources import csv_files
 from gradeloop.sources.tables import CORPUS_FILES, CORPUS_ROWS, QA_PAIRS
@@ -30,22 +29,6 @@ def _raw_records(
     return fitting, save(overlong, f"{out}/quarantine")
 
 
-def question_file(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
-    """Return the pairs to evaluate: the dataset's, or those of the CSV files under `csv`.
-
-    CSV records get their `pair_id` in the order of file names and then of records.
-    """
-    if not csv:
-        return QA_PAIRS.read(spark, data_dir, spread=True)
-    files = csv_files.read_question_files(spark, csv)
-    if unusable := files.set_aside.first():
-        raise ValueError(f"{unusable.file_name} has no question column or no answer column")
-    names = files.pairs.select("file_name").distinct()
-    ranked = names.selectExpr("file_name", "row_number() OVER (ORDER BY file_name) AS file_no")
-    pairs = numbered(files.pairs.join(ranked, "file_name"), ["file_no", "record_no"], "pair_id")
-    return materialize(pairs.select("pair_id", "question", "reference_answer"))
-
-
 def read_raw_corpus(
     spark: SparkSession, data_dir: str, *, csv: str | None = None, out_dir: str | None = None
 ) -> DataFrame:

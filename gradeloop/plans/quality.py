@@ -48,31 +48,6 @@ def metrics_report(
     return topics
 
 
-def format_metrics_report(report: DataFrame) -> str:
-    """Lay out the few rows of `metrics_report` as text, with the bands by descending label."""
-    rows = report.selectExpr("*", "string(convert_timezone('UTC', created_at)) AS time").collect()
-
-    def section(name: str) -> dict:
-        return {row.item: row for row in rows if row.section == name}
-
-    topics, summary, bands, latest = map(section, ("topics", "summary", "bands", "latest"))
-    lines = [
-        "Messages per topic",
-        *(f"  {name:<24}{topics[name].n:>12}" for name in sorted(topics)),
-        "Validated scores",
-        f"  {'count':<24}{summary['count'].n:>12}",
-        *(f"  {name:<24}{summary[name].figure!s:>12}" for name in ("mean", "min", "max")),
-        "Score bands",
-        *(f"  {b:<24}{bands[b].n:>12}{bands[b].figure:>8.2f}%" for b in sorted(bands, reverse=True)),
-        "Newest results",
-        *(
-            f"  {latest[place].time:<28}{latest[place].figure:.4f}  {latest[place].question!r}"
-            for place in sorted(latest, key=int)
-        ),
-    ]
-    return "\n".join(lines)
-
-
 def quality_filter(
     spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, out_dir: str | None = None
 ) -> DataFrame:

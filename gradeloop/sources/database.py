@@ -1,7 +1,7 @@
 """The validated table in a SQL database, reached over JDBC.
 
-The tasks load a batch into a staging table in parallel, and one MERGE statement applies it. That
-statement is atomic and applying a batch again changes nothing, so a restart is safe.
+The tasks load a batch into a staging table in parallel, and the database applies it in one
+transaction. Applying a batch again changes nothing, so a restart is safe.
 """
 
 import os
@@ -47,17 +47,18 @@ class Dialect:
         identity = f"BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {first_id}) PRIMARY KEY"
         return f"CREATE TABLE {table} (id {identity}, {self.definitions()}, {self.unique})"
 
-    def copy(self, table: str, staging: str) -> str:
-        columns = ", ".join(["id", *self.columns])
-        return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {self.source.format(staging)} s"
-
-    def merge(self, table: str, staging: str) -> str:
+    def update_known(self, table: str, staging: str) -> str:
+        changes = ", ".join(f"{column} = s.{column}" for column in _OVERWRITTEN)
         return (
             f"MERGE INTO {table} t USING {self.source.format(staging)} s"
-            f" ON t.{self.key} = s.{self.key}"
-            f" WHEN MATCHED THEN UPDATE SET {', '.join(f'{c} = s.{c}' for c in _OVERWRITTEN)}"
-            f" WHEN NOT MATCHED THEN INSERT ({', '.join(self.columns)})"
-            f" VALUES ({', '.join(f's.{c}' for c in self.columns)})"
+            f" ON t.{self.key} = s.{self.key} WHEN MATCHED THEN UPDATE SET {changes}"
+        )
+
+    def insert_new(self, table: str, staging: str, *, with_ids: bool = False) -> str:
+        columns = ", ".join(["id", *self.columns] if with_ids else self.columns)
+        return (
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {self.source.format(staging)} s"
+            f" WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{self.key} = s.{self.key})"
         )
 
 
@@ -136,12 +137,15 @@ class ValidatedDatabase:
                 self._execute(statement)
         if self._id_range() is None:
             self._stage(rows)
-            self._execute(self.dialect.copy(self.table, self.staging))
+            self._execute(self.dialect.insert_new(self.table, self.staging, with_ids=True))
 
     def merge(self, rows: DataFrame) -> None:
         """Insert or update rows of distinct questions. The database gives new ones their ids."""
         self._stage(derive(rows, id="CAST(NULL AS BIGINT)"))
-        self._execute(self.dialect.merge(self.table, self.staging))
+        self._execute(
+            self.dialect.update_known(self.table, self.staging),
+            self.dialect.insert_new(self.table, self.staging),
+        )
 
     def read(self) -> DataFrame:
         """Read the table in parallel, by ranges of its ids."""
@@ -175,9 +179,17 @@ class ValidatedDatabase:
         finally:
             connection.close()
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def _exists(self, table: str) -> bool:
         with self._connection() as connection:
