@@ -6,9 +6,11 @@ the common table expressions in `name.sql`, which lie beside the code that they
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
+@cache
 def _read(*packages: str) -> dict[str, str]:
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip()
@@ -17,11 +19,12 @@ def _read(*packages: str) -> dict[str, str]:
     }
 
 
-def statements() -> dict[str, str]:
-    """Return each statement by its job's name. It reads the dataset's tables by their names."""
+def expand(statement: str) -> str:
+    """Replace every `@name` by the common table expressions that it stands for."""
     shared = _read("sources", "models", "operators")
+    return re.sub(r"@(\w+)", lambda found: expand(shared[found[1]]), statement)
 
-    def expand(statement: str) -> str:
-        return re.sub(r"@(\w+)", lambda found: expand(shared[found[1]]), statement)
 
+def statements() -> dict[str, str]:
+    """Return each statement by its job's name. It reads the dataset's tables by their names."""
     return {job: expand(statement) for job, statement in _read("plans", "streaming").items()}

@@ -1,0 +1,98 @@
+"""The operators that order and join rows: exact results, and no task that takes a hot key whole."""
+
+import random
+from contextlib import contextmanager
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from gradeloop.operators.joins import look_up
+from gradeloop.operators.ordering import numbered, running, top_per_group
+from tests.comparing import assert_same_rows, rows_of
+
+longs = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 200)
+
+
+@contextmanager
+def configured(spark, values: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def skewed(spark, rows: int = 90_000):
+    key = "IF(id % 3 = 0, 'hot', string(id % 5000)) AS question"
+    return spark.range(rows, numPartitions=16).selectExpr("id", key, "md5(string(id)) AS filler")
+
+
+def largest_task_share(frame) -> float:
+    tasks = frame.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+@pytest.mark.parametrize("include_own", [True, False])
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from("aaab c"), st.integers(0, 2), longs, st.none() | st.integers(-9, 9)),
+        min_size=60,
+        max_size=150,
+        unique_by=lambda row: row[2],
+    )
+)
+def test_running_totals_equal_a_loop(spark, rows, include_own):
+    expected = []
+    for row in rows:
+        so_far = [r for r in rows if r[0] == row[0] and r[1:3] < row[1:3]] + [row] * include_own
+        values = [r[3] for r in so_far if r[3] is not None]
+        expected.append((*row, sum(values), max(values, default=None), min(values, default=None)))
+    frame = spark.createDataFrame(rows, "key string, time int, id bigint, value int")
+    totals = {"total": "sum(value)", "most": "max(value)", "least": "min(value)"}
+    found = running(frame, ["time", "id"], totals, keys=["key"], include_own=include_own)
+    assert_same_rows(rows_of(found), expected)
+
+
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_rows_are_numbered_without_gaps(spark, count):
+    ids = random.Random(3).sample(range(-(2**61), 2**61), count)
+    frame = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    found = rows_of(numbered(frame, ["id"], "n", first=-2), "n", "id")
+    assert sorted(found) == list(enumerate(sorted(ids), -2))
+
+
+@pytest.mark.parametrize("count", [3, 1500])
+def test_top_rows_per_group(spark, count):
+    frame = spark.range(6000, numPartitions=5).selectExpr("id", "id < 5998 AS big")
+    found = rows_of(top_per_group(frame, ["big"], ["id DESC"], count), "id", "place")
+    expected = [(5999, 1), (5998, 2), *((5997 - n, n + 1) for n in range(count))]
+    assert_same_rows(found, expected)
+
+
+def test_a_hot_key_with_tied_times_is_spread_over_tasks(spark):
+    layout = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, layout):
+        rows = skewed(spark).selectExpr("*", "0L AS time")
+        counted = running(rows, ["time", "id"], {"visit": "sum(1)"}, keys=["question"])
+        assert largest_task_share(counted) < 0.12
+
+
+def test_a_lookup_next_to_an_aggregation_lets_spark_split_the_hot_key(spark):
+    as_if_large = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with configured(spark, as_if_large):
+        counts = skewed(spark).groupBy("question").count()
+        assert largest_task_share(skewed(spark).join(counts, "question", "left")) > 1 / 3
+        assert largest_task_share(look_up(skewed(spark), counts, ["question"])) < 0.12
