@@ -5,6 +5,7 @@ quotes, and a backslash is an ordinary character. Raw corpus files have no heade
 fields; question files name their columns in a header.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from gradeloop.workspace import materialize
 QUESTION_HEADER = "pregunta"
 ANSWER_HEADERS = ("respuesta", "mejor_respuesta")
 
-_RAW_SCHEMA = "class_id string, title string, body string, best_answer string, misfit string"
+_RAW_FIELDS = ("class_id", "title", "body", "best_answer")
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
-_FILE_DIALECT = _DIALECT | {"encoding": "UTF-8", "multiLine": "true"}
+# Left to itself, Spark takes a file's first line break for its line ending, even a quoted one.
+_FILE_DIALECT = _DIALECT | {"encoding": "UTF-8", "multiLine": "true", "lineSep": "\n"}
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
@@ -39,6 +41,34 @@ def _unquoted(field: str) -> str:
     return f"""nullif(IF({field} LIKE '"%"', {inner}, {field}), '')"""
 
 
+def _without_carriage_return(text: str) -> str:
+    return f"IF(endswith({text}, '\\r'), left({text}, length({text}) - 1), {text})"
+
+
+def _schema(fields: Sequence[str]) -> str:
+    """Text columns for the fields, and `misfit` for a record that has more or fewer."""
+    return ", ".join(f"{name} string" for name in (*fields, "misfit"))
+
+
+def _scan(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """Stream through the files, and return `file_name`, `misfit`, `width` and the `fields`."""
+    records = (
+        spark.read.options(**_FILE_DIALECT)
+        .csv(path, _schema(fields))
+        .selectExpr(
+            "_metadata.file_path AS file_name",
+            "*",
+            f"IF(misfit IS NULL, {len(fields)}, size({_fields('misfit')})) AS width",
+        )
+        .where(f"misfit IS NULL OR misfit NOT RLIKE {_BLANK}")
+    )
+    ended = {
+        name: f"nullif(IF(width = {place}, {_without_carriage_return(name)}, {name}), '')"
+        for place, name in enumerate(fields, 1)
+    }
+    return derive(records, **ended)
+
+
 def _with_records(files: DataFrame) -> DataFrame:
     """Turn each `csv_text` into the array `records`, without line ends and blank lines."""
     lines = f"regexp_extract_all(trim(LEADING '\ufeff' FROM csv_text), {_RECORD}, 0)"
@@ -46,7 +76,7 @@ def _with_records(files: DataFrame) -> DataFrame:
         "file_name",
         f"""transform(
             filter({lines}, line -> line NOT RLIKE {_BLANK}),
-            line -> IF(endswith(line, '\\r'), left(line, length(line) - 1), line)
+            line -> {_without_carriage_return("line")}
         ) AS records""",
     )
 
@@ -70,19 +100,14 @@ def parse_raw_files(files: DataFrame) -> DataFrame:
     A record with too many fields also has its text in `overlong_record`.
     """
     records = _with_records(files).selectExpr("file_name", "explode_outer(records) AS record")
-    fields = F.from_csv("record", _RAW_SCHEMA, _DIALECT)
+    fields = F.from_csv("record", _schema(_RAW_FIELDS), _DIALECT)
     parsed = records.where("record IS NOT NULL").select("file_name", F.inline(F.array(fields)))
     return _typed_corpus(parsed)
 
 
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like `parse_raw_files` for the files under `path`, which must exist.
-
-    Spark streams through each file, and takes the file's line ending from its first line.
-    """
-    records = spark.read.options(**_FILE_DIALECT).csv(path, _RAW_SCHEMA)
-    records = records.selectExpr("_metadata.file_path AS file_name", "*")
-    return _typed_corpus(records.where(f"misfit IS NULL OR misfit NOT RLIKE {_BLANK}"))
+    """Like `parse_raw_files` for the files under `path`, which must exist."""
+    return _typed_corpus(_scan(spark, path, _RAW_FIELDS).drop("width"))
 
 
 @dataclass(frozen=True)
@@ -134,21 +159,19 @@ def read_question_files(spark: SparkSession, path: str) -> QuestionFiles:
     """Like `parse_question_files` for the files under `path`, which must exist.
 
     Spark's own header handling assumes that all files share one header, so fields are read by
-    position and matched with their file's first record.
+    position and matched with their file's first record. If a header turns out wider than expected,
+    the files are read once more.
     """
     width = 8
     while True:
         columns = [f"field_{place}" for place in range(width)]
-        schema = ", ".join(f"{column} string" for column in (*columns, "misfit"))
-        scanned = spark.read.options(**_FILE_DIALECT).csv(path, schema)
         records = materialize(
-            scanned.selectExpr(
-                "_metadata.file_path AS file_name",
+            _scan(spark, path, columns).selectExpr(
+                "file_name",
                 "monotonically_increasing_id() AS record_no",
                 f"array({', '.join(columns)}) AS fields",
-                f"IF(misfit IS NULL, {width}, size({_fields('misfit')})) AS width",
-                f"coalesce(misfit RLIKE {_BLANK}, false) AS blank",
-            ).where("NOT blank")
+                "width",
+            )
         )
         first = "min(named_struct('header_no', record_no, 'header', fields, 'needed', width))"
         headers = materialize(

@@ -18,40 +18,56 @@ from gradeloop.settings import ERROR_TOPICS, REQUESTS, RETRY_DELAY_S
 MESSAGE_SCHEMA = "seq bigint, topic string, sent_at timestamp, payload string"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER = literal(r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z")
+_NUMBER = literal(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z")
+_NOT_ONLY_TEXT = literal(r"""^([\[{]|(true|false|-?\d[\d.E-]*|"-?Infinity")\z)""")
 _DATE = r"^\d{4}-\d\d-\d\d"
 _DATE_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
+# Every value is parsed as text into `body`, which is the fastest way. That loses the difference
+# between 5 and "5" and between null and absent. The readers below look at the payload again for
+# it, but only in the rare rows where the text leaves it open.
 
-def _text(value: str) -> str:
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
 
+def _json_type(key: str) -> str:
+    return f"schema_of_variant(from_json(payload, '{key} variant').{key})"
 
-def _integer(value: str) -> str:
-    return f"try_cast(CAST({value} AS STRING) AS INT)"
 
+def _present(key: str) -> str:
+    return f"body.{key} IS NOT NULL OR array_contains(keys_if_null, '{key}')"
 
-def _count_plus_one(value: str) -> str:
-    return f"try_add({_integer(value)}, 1)"
 
+def _text(key: str) -> str:
+    mistyped = f"body.{key} RLIKE {_NOT_ONLY_TEXT} AND NOT {_json_type(key)} <=> 'STRING'"
+    return f"IF({mistyped}, NULL, body.{key})"
 
-def _digits(value: str) -> str:
-    """The value as text if it spells a number, quoted or not."""
-    return f"nullif(regexp_extract(CAST({value} AS STRING), {_NUMBER}), '')"
 
+def _integer(key: str) -> str:
+    return f"try_cast(body.{key} AS INT)"
 
-def _number(value: str) -> str:
-    return f"nullif(nullif(try_cast({_digits(value)} AS DOUBLE), double('inf')), double('-inf'))"
 
+def _count_plus_one(key: str) -> str:
+    return f"try_add({_integer(key)}, 1)"
 
-def _delay(value: str) -> str:
-    nested = f"coalesce(variant_get({value}, '$.seconds'), CAST({RETRY_DELAY_S} AS VARIANT))"
-    return _number(f"IF(schema_of_variant({value}) LIKE 'OBJECT%', {nested}, {value})")
 
+def _finite(text: str) -> str:
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"IF({text} RLIKE {_NUMBER} AND abs({number}) < double('inf'), {number}, NULL)"
 
-def _time(value: str) -> str:
+
+def _number(key: str) -> str:
+    return _finite(f"body.{key}")
+
+
+def _delay(key: str) -> str:
+    seconds = _finite(f"get_json_object(body.{key}, '$.seconds')")
+    named = f"array_contains(json_object_keys(body.{key}), 'seconds')"
+    is_object = f"startswith(body.{key}, '{{') AND NOT {_json_type(key)} <=> 'STRING'"
+    return f"IF({is_object}, IF({named}, {seconds}, {RETRY_DELAY_S}D), {_number(key)})"
+
+
+def _time(key: str) -> str:
     """Epoch seconds or ISO text, to the nearest microsecond. Text without a zone is in UTC."""
-    text = f"CAST({value} AS STRING)"
+    text = f"body.{key}"
     zoned = _DATE_TIME + r"(Z|[+-]\d\d:?\d\d)"
     endings = {_DATE_TIME: "Z", zoned: "", _DATE + r"[T ]\d\d:\d\d": ":00Z", _DATE: "T00:00:00Z"}
     ending = " ".join(
@@ -69,9 +85,7 @@ def _time(value: str) -> str:
 
 
 def _first_present(default: str, **readers: Callable[[str], str]) -> str:
-    cases = " ".join(
-        f"WHEN body.{key} IS NOT NULL THEN {read(f'body.{key}')}" for key, read in readers.items()
-    )
+    cases = " ".join(f"WHEN {_present(key)} THEN {read(key)}" for key, read in readers.items())
     return f"CASE {cases} ELSE {default} END"
 
 
@@ -90,12 +104,12 @@ FIELDS = {
     ),
     "score": _first_present("0D", score=_number),
     "retry_delay_s": _first_present(f"{RETRY_DELAY_S}D", retry_delay=_delay),
-    "event_time": _first_present("NULL", timestamp=_time),
-    "error_type": _first_present("NULL", error_tipo=_text),
-    "error_message": _first_present("NULL", error_mensaje=_text),
-    "retry_reason": _first_present("NULL", motivo_reintento=_text),
+    "event_time": _time("timestamp"),
+    "error_type": _text("error_tipo"),
+    "error_message": _text("error_mensaje"),
+    "retry_reason": _text("motivo_reintento"),
     # This library's stages pass a request's id along. Any other message starts a request.
-    "request_id": "coalesce(try_cast(CAST(body.seq AS STRING) AS BIGINT), seq)",
+    "request_id": "coalesce(try_cast(body.seq AS BIGINT), seq)",
 }
 
 # What is written to each topic: message keys with the columns that fill them.
@@ -128,12 +142,12 @@ SCORED_RETRY_KEYS = (
 def _with_body(messages: DataFrame, schema: str) -> DataFrame:
     """Add `body`: the payload read as `schema`, or null unless it is exactly one JSON object.
 
-    `from_json` ignores whatever follows the first value, so the payload is parsed as the first
-    of two array elements, where trailing text is a syntax error.
+    `from_json` ignores whatever follows the first value. So the payload is parsed as the first
+    element of an array, and counts only if the second is the `_end` marker that was put after it.
     """
-    padded = F.expr("concat('[', payload, ',null]')")
+    padded = F.expr("""concat('[', payload, ',{"_end":"', hash(payload), '"}]')""")
     parsed = derive(messages, body=F.from_json(padded, f"array<{schema}>", _STRICT_JSON))
-    return derive(parsed, body="IF(size(body) = 2 AND get(body, 1) IS NULL, get(body, 0), NULL)")
+    return derive(parsed, body="IF(get(body, 1)['_end'] = string(hash(payload)), body[0], NULL)")
 
 
 def on_topics(messages: DataFrame, *topics: str) -> DataFrame:
@@ -145,16 +159,18 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     """Add `question`, `attempt`, the other named `FIELDS` and `defect` to every message.
 
     `defect` says why no stage can process the message, and is null for a sound one. Only the
-    keys behind the named fields are parsed. They are declared as variants, which is what tells
-    an absent key from a null and a quoted number from a text.
+    keys behind the named fields are parsed.
     """
     wanted = {name: FIELDS[name] for name in ("question", "attempt", *fields)}
     keys = dict.fromkeys(re.findall(r"body\.(\w+)", " ".join(wanted.values())))
-    schema = ", ".join(f"{key}: variant" for key in keys)
-    values = ", ".join(f"{expression} AS {name}" for name, expression in wanted.items())
+    schema = ", ".join(f"{key}: string" for key in (*keys, "_end"))
+    parsed = derive(
+        _with_body(messages, f"struct<{schema}>"),
+        keys_if_null="IF(contains(payload, 'null'), json_object_keys(payload), NULL)",
+    )
     # Filters on the fields cannot sink below `inline`, where each would parse the payload again.
-    decoded = _with_body(messages, f"struct<{schema}>").selectExpr(
-        *messages.columns, f"inline(array(struct({values}, body IS NULL AS defect)))"
+    decoded = derive(parsed, **wanted, defect="body IS NULL").selectExpr(
+        *messages.columns, f"inline(array(struct({', '.join(wanted)}, defect)))"
     )
     return derive(
         decoded,

@@ -45,12 +45,17 @@ def expected_corpus(files: dict[str, str]) -> list[tuple]:
     return rows
 
 
+def places_in(header: list[str]) -> tuple[int, int] | None:
+    answer = next((name for name in ("respuesta", "mejor_respuesta") if name in header), None)
+    if answer and "pregunta" in header:
+        return header.index("pregunta"), header.index(answer)
+    return None
+
+
 def expected_pairs(files: dict[str, str]) -> list[tuple]:
     pairs = []
     for header, *rest in filter(None, map(records, files.values())):
-        answer = next((name for name in ("respuesta", "mejor_respuesta") if name in header), None)
-        if answer and "pregunta" in header:
-            places = header.index("pregunta"), header.index(answer)
+        if places := places_in(header):
             pairs += [tuple((r[p : p + 1] or [""])[0] or None for p in places) for r in rest]
     return pairs
 
@@ -77,7 +82,7 @@ def test_each_question_file_is_read_by_its_own_header(spark, data_dir, tmp_path,
     folder = put_on_disk(tmp_path / "qa", files) if on_disk else None
     found = corpus.read_qa_csv(spark, data_dir, csv=folder, out_dir=out)
     assert_same_rows(rows_of(found), expected_pairs(files))
-    unusable = {name for name, text in files.items() if text and not expected_pairs({name: text})}
+    unusable = {name for name, text in files.items() if text and not places_in(records(text)[0])}
     listed = {Path(name).name for name, _ in rows_of(spark.read.parquet(f"{out}/set_aside"))}
     assert unusable and {name for name in listed if files[name]} == unusable
 
