@@ -35,7 +35,7 @@ def marks_reached(marks: Sequence[Sequence[int]], position: Sequence[str]) -> Co
     table = ", ".join("array(" + ", ".join(f"{part:d}L" for part in mark) + ")" for mark in marks)
     row = ", ".join(f"CAST({part} AS BIGINT)" for part in position)
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(marks).bit_length())))
-    return F.expr(
-        f"""aggregate(array({steps}), 0, (reached, step) ->
-            IF(get(array({table}), reached + step - 1) <= array({row}), reached + step, reached))"""
-    )
+    search = f"""aggregate(array({steps}), 0, (reached, step) ->
+        IF(get(array({table}), reached + step - 1) <= here, reached + step, reached))"""
+    # The outer lambda computes the row's position once instead of in every step.
+    return F.expr(f"transform(array(array({row})), here -> {search})[0]")

@@ -72,14 +72,15 @@ def running(
     key_hash = [f"xxhash64({', '.join(keys)})"] if keys else []
     position = [*key_hash, *order]
     cuts = _cut_points(rows, position)
-    blocks = derive(rows, _block=marks_reached(cuts, position))
+    on_a_cut = is_in(key_hash[0], {cut[0] for cut in cuts}) if keys else "true"
+    blocks = derive(rows, _block=F.when(F.expr(on_a_cut), marks_reached(cuts, position)).otherwise(0))
     block_keys = [*keys, "_block"]
     kinds = {name: total.partition("(")[0] for name, total in totals.items()}
 
-    on_a_cut = blocks.where(is_in(key_hash[0], {cut[0] for cut in cuts})) if keys else blocks
     earlier = _frame(keys, ["_block"], "1 PRECEDING")
     carried = (
-        on_a_cut.groupBy(*block_keys)
+        blocks.where(on_a_cut)
+        .groupBy(*block_keys)
         .agg(*named(**totals))
         .selectExpr(*block_keys, *(f"{kinds[n]}({n}) OVER {earlier} AS _{n}" for n in totals))
     )

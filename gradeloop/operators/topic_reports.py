@@ -10,7 +10,7 @@ from gradeloop.functions.scores import percent
 from gradeloop.functions.sql import derive, is_in, named
 from gradeloop.functions.times import slot
 from gradeloop.operators.joins import look_up
-from gradeloop.operators.ordering import running
+from gradeloop.operators.ordering import running, top_per_group
 from gradeloop.settings import (
     ANSWERS,
     ERROR_ATTEMPTS,
@@ -40,6 +40,18 @@ def topic_counts(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic").agg(*named(messages="count(*)"))
 
 
+def first_messages(messages: DataFrame, count: int) -> DataFrame:
+    """Return each topic's first `count` messages with their `place`.
+
+    They are ranked without their payloads, which are then read only from the start of the log.
+    """
+    places = materialize(top_per_group(messages.select("topic", "seq"), ["topic"], ["seq"], count))
+    last_seq = places.selectExpr("coalesce(max(seq), 0)").first()[0]
+    return places.join(messages.where(f"seq <= {last_seq}L"), ["topic", "seq"]).selectExpr(
+        "topic", "place", "seq", "sent_at", "payload"
+    )
+
+
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Return message counts and offset ranges per topic and partition."""
     partitions = messages.groupBy("topic", "partition_no").agg(

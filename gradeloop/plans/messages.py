@@ -10,7 +10,6 @@ from gradeloop.dataset import Dataset
 from gradeloop.functions.sql import derive, literal
 from gradeloop.operators import retries, topic_reports
 from gradeloop.operators.admission import as_first_attempts, distinct_requests
-from gradeloop.operators.ordering import top_per_group
 from gradeloop.settings import (
     ERROR_ATTEMPTS,
     ERROR_TOPICS,
@@ -78,8 +77,7 @@ def peek_topics(
 ) -> DataFrame:
     """Show the first messages of the topics in `names`, or of all topics, undecoded."""
     log = TOPIC_MESSAGES.read(spark, data_dir)
-    first = top_per_group(wire.on_topics(log, *names) if names else log, ["topic"], ["seq"], count)
-    return first.selectExpr("topic", "place", "seq", "sent_at", "payload")
+    return topic_reports.first_messages(wire.on_topics(log, *names) if names else log, count)
 
 
 def topic_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
