@@ -209,9 +209,8 @@ class JoinedTokenEncoder(Encoder):
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = materialize(derive(rows, _text=f"unhex(sha2(coalesce({text}, ''), 256))"))
-        words = keyed.dropDuplicates(["_text"]).select(
-            "_text", F.explode_outer(tokens(text)).alias("token")
-        )
+        each_token = F.posexplode_outer(tokens(text)).alias("place", "token")
+        words = materialize(keyed.dropDuplicates(["_text"]).select("_text", each_token))
         means = ", ".join(f"coalesce(avg(vector[{i}]), 0)" for i in range(self.dimensions))
         embedded = (
             look_up(words, self.vectors, ["token"])

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from gradeloop.functions.sql import derive, named
 from gradeloop.functions.text import stripped
-from gradeloop.operators.joins import look_up
+from gradeloop.operators.joins import look_up, narrowed
 
 
 class Model(ABC):
     """Answers every row of a table. A failure is data, and a null `question` is never asked.
 
-    The result can be used any number of times without asking the model again.
+    The requests may be read more than once, so write out ones that are costly to compute. The
+    result can be used any number of times without asking the model again.
     """
 
     @abstractmethod
@@ -38,22 +39,28 @@ class RecordedModel(Model):
     """
 
     def __init__(self, recordings: DataFrame):
-        first = "min_by(struct(http_status, generated_answer, error_message), reply_id)"
-        self._replies = (
-            recordings.groupBy("question", "attempt")
-            .agg(*named(reply=first))
-            .selectExpr("question", "attempt", "reply.*")
-        )
+        self.recordings = recordings
 
     def reply(self, requests: DataFrame, instruction: str) -> DataFrame:
-        return look_up(requests, self._replies, ["question", "attempt"])
+        keys = ["question", "attempt"]
+        return look_up(requests, self._replies(requests, keys), keys)
 
     def first_answer(self, requests: DataFrame, instruction: str, tries: int) -> DataFrame:
+        replies = self._replies(requests, ["question"])
         answers = (
-            derive(self._replies, generated_answer=stripped("generated_answer"))
+            derive(replies, generated_answer=stripped("generated_answer"))
             .where(f"attempt BETWEEN 1 AND {tries:d}")
             .where("http_status = 200 AND generated_answer != ''")
             .groupBy("question")
             .agg(*named(tries="min(attempt)", generated_answer="min_by(generated_answer, attempt)"))
         )
         return derive(look_up(requests, answers, ["question"]), tries=f"coalesce(tries, {tries:d})")
+
+    def _replies(self, requests: DataFrame, keys: list[str]) -> DataFrame:
+        first = "min_by(struct(http_status, generated_answer, error_message), reply_id)"
+        return (
+            narrowed(self.recordings, requests, keys)
+            .groupBy("question", "attempt")
+            .agg(*named(reply=first))
+            .selectExpr("question", "attempt", "reply.*")
+        )

@@ -11,7 +11,7 @@ from gradeloop.functions.arrays import marks_reached
 from gradeloop.functions.scores import percent
 from gradeloop.functions.sql import derive, named
 from gradeloop.models import Encoder, Model
-from gradeloop.operators.admission import first_per_question
+from gradeloop.operators.admission import distinct_requests
 from gradeloop.operators.generation import ANSWERED, generate
 from gradeloop.operators.joins import look_up
 from gradeloop.operators.ordering import running
@@ -141,15 +141,16 @@ def entries_from_answers(answers: DataFrame) -> DataFrame:
     )
 
 
-def _visits(requests: DataFrame) -> DataFrame:
-    """Return each distinct request with `visit`, which counts its question's requests from 1."""
-    hashed = requests.selectExpr("request_id", "md5(question) AS question_hash").distinct()
-    return running(hashed, ["request_id"], {"visit": "sum(1)"}, keys=["question_hash"])
+def _visits(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Return each distinct request with its entry, and `visit`: which of its question's it is."""
+    hashed = requests.selectExpr("request_id", "md5(question) AS question_hash")
+    visits = running(hashed.distinct(), ["request_id"], {"visit": "sum(1)"}, keys=["question_hash"])
+    return look_up(visits, entries, ["question_hash"], like=hashed)
 
 
 def serve(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Look up requests in `request_id` order. A hit shows the counter after its own access."""
-    return look_up(_visits(requests), entries, ["question_hash"]).selectExpr(
+    return _visits(requests, entries).selectExpr(
         "request_id",
         "question_hash",
         "access_count IS NOT NULL AS hit",
@@ -165,19 +166,18 @@ def fill_on_miss(requests: DataFrame, model: Model, encoder: Encoder) -> DataFra
     Only a question's first request reaches the model and the encoder. If that call fails, the
     question stays out of the cache and its other requests in the batch share the failure.
     """
-    asked = requests.select("request_id", "question", "reference_answer")
-    first = derive(first_per_question(asked), attempt="1")
-    answered = generate(first, model, DIRECT_INSTRUCTION).where(ANSWERED)
-    entries = entries_from_answers(service_score(answered, encoder, None)).drop("access_count")
-    accesses = asked.groupBy(*named(question_hash="md5(question)")).agg(
-        *named(access_count="count(DISTINCT request_id)")
+    asked = distinct_requests(requests, "question", "reference_answer").groupBy("question")
+    first = "min_by(reference_answer, request_id)"
+    questions = materialize(asked.agg(*named(reference_answer=first, access_count="count(*)")))
+    answered = generate(derive(questions, attempt="1"), model, DIRECT_INSTRUCTION).where(ANSWERED)
+    return service_score(answered, encoder, None).selectExpr(
+        "md5(question) AS question_hash", "generated_answer", "score", "access_count"
     )
-    return entries.join(accesses, "question_hash")
 
 
 def serve_while_filling(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Return what each request got while `fill_on_miss` built `entries` from the requests."""
-    return look_up(_visits(requests), entries, ["question_hash"]).selectExpr(
+    return _visits(requests, entries).selectExpr(
         "request_id",
         "access_count IS NOT NULL AND visit > 1 AS hit",
         "generated_answer",

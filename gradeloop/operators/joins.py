@@ -1,27 +1,81 @@
 """Lookups by key that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from gradeloop.functions.sql import derive
 
+_SAMPLED_SHARE = 0.02
+_SALTED_KEYS = 32
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def is_small(table: DataFrame) -> bool:
+    """Return whether Spark's size estimate for the table is within its limit for a broadcast."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Return into how many pieces to split each key that would crowd its shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest, total = (
+        rows.sample(_SAMPLED_SHARE, seed=0)
+        .selectExpr(f"approx_top_k({_key_hash(keys)}, {_SALTED_KEYS}, 512)", "count(*)")
+        .first()
+    )
+    loads = {key_hash: count * partitions / total for key_hash, count in hottest}
+    return {key_hash: math.ceil(8 * load) for key_hash, load in loads.items() if load > 0.25}
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    like: DataFrame | None = None,
+) -> DataFrame:
     """Add to `rows` the other columns of `table`, which has at most one row per key.
 
-    Spark broadcasts `table` if it measures it as small. Otherwise both sides are shuffled and
-    adaptive execution splits the partition of a hot key across tasks. It can only do so if both
-    sides come straight out of a shuffle and no later step counts on their partitioning. That is
-    not so when the join sits next to an aggregation on the same keys, which is why a hash of the
-    first key leads the join keys. It also lets the sort compare numbers rather than long texts.
+    A small table is broadcast. Otherwise both sides are shuffled, and the hottest keys are salted:
+    their rows are dealt out by their integer columns, such as an id, and only their table rows are
+    copied. To find them `rows` is sampled, which evaluates it once more. If that is costly, pass
+    as `like` a cheap frame with about the same keys. Key types must be equal on both sides.
+
+    Joining on the salt also gives both sides a fresh shuffle, which adaptive execution needs in
+    order to split any partition that is still too large.
+    """
+    if is_small(table):
+        return rows.join(table, list(keys), how)
+    hot = _salts_by_key_hash(rows if like is None else like, keys)
+    listed = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
+    salts = f"coalesce(map({listed})[{_key_hash(keys)}], 1)" if hot else "1"
+    ids = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    dealt = derive(rows, _salt=f"pmod(hash({', '.join(['0', *ids])}), {salts})")
+    copied = derive(table, _salt=f"explode(sequence(0, {salts} - 1))")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return at least the rows of `table` whose key occurs in `rows`.
+
+    If those keys are few, as in a micro-batch, the other rows are dropped at the scan, so that a
+    large table is not shuffled for their sake.
     """
-    route = f"xxhash64({keys[0]})"
-    joined = derive(rows, _route=route).join(derive(table, _route=route), ["_route", *keys], how)
-    return joined.drop("_route")
+    wanted = rows.selectExpr(f"{_key_hash(keys)} AS _wanted")
+    if is_small(table) or not is_small(wanted):
+        return table
+    hashed = derive(table, _wanted=_key_hash(keys))
+    return hashed.join(wanted.distinct(), "_wanted", "left_semi").drop("_wanted")
 
 
 def flag_questions(rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: whether the row's exact question is in `table`, which holds none twice."""
-    present = table.selectExpr("question", f"true AS {flag}")
-    return derive(look_up(rows, present, ["question"]), **{flag: f"{flag} IS NOT NULL"})
+    """Add `flag` to rows that are few per question: whether the question is in `table`."""
+    found = rows.join(table.selectExpr("question", f"true AS {flag}"), "question", "left")
+    return derive(found, **{flag: f"{flag} IS NOT NULL"})

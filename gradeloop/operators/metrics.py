@@ -29,6 +29,7 @@ from gradeloop.settings import (
     UNKNOWN_ERROR,
 )
 from gradeloop.sources.messages import decode, on_topics
+from gradeloop.workspace import materialize
 
 Totals = Mapping[str, tuple[str, ...]]
 
@@ -59,7 +60,7 @@ def generation_counters(messages: DataFrame, model: Model) -> DataFrame:
     requests = decode(on_topics(messages, REQUESTS)).selectExpr(
         "seq", "defect", "IF(defect IS NULL, question, NULL) AS question", "attempt"
     )
-    return _counted(generate(requests, model), "outcome")
+    return _counted(generate(materialize(requests), model), "outcome")
 
 
 def scoring_counters(messages: DataFrame, encoder: Encoder) -> DataFrame:

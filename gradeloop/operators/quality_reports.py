@@ -12,6 +12,7 @@ from gradeloop.models import Encoder, Model
 from gradeloop.operators.corpus import by_class
 from gradeloop.operators.scoring import answer_and_score, service_score, similarity, stream_score
 from gradeloop.settings import CLASSES, THRESHOLD
+from gradeloop.workspace import materialize
 
 
 def score_summary(rows: DataFrame, digits: int = 4) -> DataFrame:
@@ -187,16 +188,14 @@ def retry_gain(
     pairs: DataFrame, model: Model, encoder: Encoder, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Ask again where the first answer scores low, and report the effect by tenth of that score."""
-    first = answer_and_score(
-        pairs.selectExpr("question", "reference_answer", "1 AS attempt"), model, encoder
-    )
+    first = answer_and_score(derive(pairs, attempt="1"), model, encoder)
     low = first.where(f"score < {literal(threshold)}").selectExpr(
-        "question", "reference_answer", "2 AS attempt", "score AS first_score"
+        *pairs.columns, "score AS first_score"
     )
     # Scores have 4 decimals. Dividing them as integers keeps 0.3 out of the tenth below.
     tenth = "CAST(greatest(CAST(round(first_score * 10000) AS INT), 0) DIV 1000 AS INT)"
     return (
-        answer_and_score(low, model, encoder)
+        answer_and_score(derive(materialize(low), attempt="2"), model, encoder)
         .groupBy(*named(tenth=tenth))
         .agg(
             *named(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloop.functions.sql import derive, is_in, literal, named
-from gradeloop.operators.joins import look_up
 from gradeloop.operators.ordering import block_count, running
 from gradeloop.settings import FAILURE_PREFIX
 
@@ -47,7 +46,7 @@ def upserted_rows(current: DataFrame, updates: DataFrame, last_id: int) -> DataF
     stored = current.selectExpr("question", "id", "reference_answer AS stored_reference")
     lanes = block_count(updates)
     changed = derive(
-        look_up(collapse_updates(updates), stored, ["question"]),
+        collapse_updates(updates).join(stored, "question", "left"),
         lane=f"pmod(xxhash64(question), {lanes})",
     )
     turn = "row_number() OVER (PARTITION BY lane ORDER BY id NULLS FIRST, question)"
@@ -93,22 +92,14 @@ def reconcile(validated: DataFrame, results: DataFrame) -> DataFrame:
 
 def lowered_scores(validated: DataFrame, results: DataFrame) -> DataFrame:
     """Return the results that replace a version of their question that had a higher score."""
+    stored = validated.selectExpr("0 AS sent", "0L AS seq", "question", "score")
     versions = running(
-        results.select("seq", "question", "score"),
-        ["seq"],
-        {"previous": "max(struct(seq, score))", "best": "max(score)"},
+        stored.union(results.selectExpr("1", "seq", "question", "score")),
+        ["sent", "seq"],
+        {"previous": "max(struct(sent, seq, score))", "best_score": "max(score)"},
         keys=["question"],
         include_own=False,
     )
-    stored = validated.selectExpr("question", "score AS stored_score")
-    return (
-        look_up(versions, stored, ["question"])
-        .selectExpr(
-            "seq",
-            "question",
-            "score AS new_score",
-            "coalesce(previous.score, stored_score) AS old_score",
-            "greatest(best, stored_score) AS best_score",
-        )
-        .where("new_score < old_score")
+    return versions.where("score < previous.score").selectExpr(
+        "seq", "question", "score AS new_score", "previous.score AS old_score", "best_score"
     )

@@ -231,7 +231,7 @@ def sampled_pass_rate(
     """Estimate the share of first answers that pass, asking the model only for a sample."""
     data = Dataset(spark, data_dir)
     pairs = data.read(QA_PAIRS)
-    sample = derive(sampling.uniform_sample(pairs, "pair_id", size, seed), attempt="1")
+    sample = derive(materialize(sampling.uniform_sample(pairs, "pair_id", size, seed)), attempt="1")
     encoder = encoder or data.stream_encoder()
     return answer_and_score(sample, model or data.recorded_model(), encoder).selectExpr(
         f"{pairs.count()}L AS population",

@@ -47,9 +47,6 @@ class Journal:
         """Return the folder names of the parts, oldest first."""
         return [name for name in SharedPath(self.spark, self.path).names() if name[:5] == "part="]
 
-    def has(self, label: str) -> bool:
-        return any(part.partition("-")[2] == label for part in self.parts())
-
     def write_once(self, label: str, build: Build) -> DataFrame:
         """Return the part called `label`, building and writing it only if it is not there yet."""
         parts = self.parts()

@@ -9,6 +9,7 @@ from gradeloop.sources.messages import REQUEST_KEYS, encode
 from gradeloop.sources.tables import Table
 from gradeloop.sources.topics import Topics
 from gradeloop.streaming.stage import Stage
+from gradeloop.workspace import cached
 
 _REQUEST_SCHEMA = (
     "question string, request_id bigint, reference_answer string, requested_at timestamp"
@@ -47,10 +48,10 @@ class AdmissionStage(Stage):
         return source.dropDuplicates(["request_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self.decisions.has(label):
-            # The state store learns a replayed batch's ids only when its rows are computed.
-            batch.write.save(format="noop", mode="append")
-        decided = self.decisions.write_once(label, lambda: admission.admit(batch, self.known))
+        with cached(batch) as requests:
+            # The state store learns the ids when the rows are computed, so do that on a replay too.
+            requests.count()
+            decided = self.decisions.write_once(label, lambda: admission.admit(requests, self.known))
         _publish(decided.where("decision = 'sent'"), self.topics, label)
         if self.counters:
             known = decided.where("decision = 'known'")

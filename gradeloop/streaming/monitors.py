@@ -9,7 +9,6 @@ from gradeloop.functions.sql import derive, literal, named
 from gradeloop.functions.times import slot, utc_day
 from gradeloop.models import Encoder, Model
 from gradeloop.operators import metrics
-from gradeloop.operators.joins import look_up
 from gradeloop.operators.ordering import top_per_group
 from gradeloop.operators.quality_reports import band_shares, score_bands
 from gradeloop.operators.results import storable
@@ -27,7 +26,7 @@ from gradeloop.sources.journal import KeyedTable
 from gradeloop.sources.messages import decode, on_topics, sound
 from gradeloop.sources.tables import Table
 from gradeloop.streaming.stage import Stage, spread
-from gradeloop.workspace import materialize
+from gradeloop.workspace import cached, materialize
 
 
 class Monitor(Stage):
@@ -52,11 +51,8 @@ class MetricsMonitor(Monitor):
         self.totals = self.journal("totals", "stage string, counter string, messages bigint")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        messages = spread(batch).persist()
-        try:
+        with cached(spread(batch)) as messages:
             self.totals.write_once(label, lambda: self._add(messages))
-        finally:
-            messages.unpersist()
 
     def _add(self, messages: DataFrame) -> DataFrame:
         stages = {
@@ -209,4 +205,4 @@ class BandsMonitor(Monitor):
         old = self.scores.read(among=last).selectExpr(
             "question", "seq AS old_seq", "score AS old_score"
         )
-        return look_up(last, old, ["question"]).where("old_seq IS NULL OR seq > old_seq")
+        return last.join(old, "question", "left").where("old_seq IS NULL OR seq > old_seq")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gradeloop.functions.sql import derive, no_rows
 from gradeloop.sources.journal import Journal
 from gradeloop.sources.messages import MESSAGE_SCHEMA, broken, decode, on_topics, sound
-from gradeloop.workspace import scratch_scope
+from gradeloop.workspace import cached, scratch_scope
 
 # A live stream starts a batch, and so saves its progress, this often.
 TRIGGER_SECONDS = 10
@@ -106,9 +106,6 @@ class TopicStage(Stage):
         """Handle the sound messages of one micro-batch."""
 
     def process(self, batch: DataFrame, label: str) -> None:
-        decoded = self.decode(spread(on_topics(batch, *self.consumes))).persist()
-        try:
+        with cached(self.decode(spread(on_topics(batch, *self.consumes)))) as decoded:
             self.quarantine.write_once(label, lambda: broken(decoded))
             self.handle(sound(decoded), label)
-        finally:
-            decoded.unpersist()

@@ -81,6 +81,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors within the block. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def report(spark: SparkSession, folder: str, **figures: object) -> None:
     """Log a run's key figures and keep them beside its output as `report.json`."""
     text = json.dumps(figures, ensure_ascii=False)

@@ -1,31 +1,19 @@
 """The operators that order and join rows: exact results, and no task that takes a hot key whole."""
 
 import random
-from contextlib import contextmanager
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gradeloop.operators.joins import look_up
+from gradeloop.operators.joins import look_up, narrowed
 from gradeloop.operators.ordering import numbered, running, top_per_group
 from tests.comparing import assert_same_rows, rows_of
+from tests.settings import AS_IF_LARGE, configured
 
 longs = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 200)
 
 
-@contextmanager
-def configured(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def skewed(spark, rows: int = 90_000):
     key = "IF(id % 3 = 0, 'hot', string(id % 5000)) AS question"
     return spark.range(rows, numPartitions=16).selectExpr("id", key, "md5(string(id)) AS filler")
@@ -75,25 +63,40 @@ def test_top_rows_per_group(spark, count):
 
 
 def test_a_hot_key_with_tied_times_is_spread_over_tasks(spark):
-    layout = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, layout):
+    with configured(spark, AS_IF_LARGE):
         rows = skewed(spark).selectExpr("*", "0L AS time")
         counted = running(rows, ["time", "id"], {"visit": "sum(1)"}, keys=["question"])
         assert largest_task_share(counted) < 0.12
 
 
-def test_a_lookup_next_to_an_aggregation_lets_spark_split_the_hot_key(spark):
-    as_if_large = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    }
-    with configured(spark, as_if_large):
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, how):
+    rows = skewed(spark, 9000).selectExpr("id", "IF(id % 4 = 1, NULL, question) AS question")
+    counts = rows.where("id < 3000").groupBy("question").count()
+    with configured(spark, AS_IF_LARGE):
+        found = rows_of(look_up(rows, counts, ["question"], how))
+    assert_same_rows(found, rows_of(rows.join(counts, "question", how)))
+
+
+def test_a_lookup_spreads_the_hot_key_without_adaptive_execution(spark):
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
         counts = skewed(spark).groupBy("question").count()
         assert largest_task_share(skewed(spark).join(counts, "question", "left")) > 1 / 3
         assert largest_task_share(look_up(skewed(spark), counts, ["question"])) < 0.12
+
+
+def test_adaptive_execution_splits_a_hot_key_that_the_sample_missed(spark):
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with configured(spark, AS_IF_LARGE | small_tasks):
+        rows = skewed(spark)
+        found = look_up(rows, rows.groupBy("question").count(), ["question"], like=rows.limit(0))
+        assert largest_task_share(found) < 0.12
+
+
+def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch(spark):
+    table = spark.range(5_000_000)
+    assert sorted(rows_of(narrowed(table, spark.range(-1, 2), ["id"]))) == [(0,), (1,)]
+    assert narrowed(table, table, ["id"]) is table
