@@ -27,6 +27,7 @@ from gradeloop.plans import (
 )
 from gradeloop.session import build_session
 from gradeloop.streaming import jobs as streams
+from gradeloop.streaming.run import StreamRun
 
 _JOB_MODULES = (
     corpus,
@@ -83,7 +84,11 @@ def _option_style(annotation: object) -> dict:
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:
-    return [p for p in inspect.signature(job).parameters.values() if p.kind is p.KEYWORD_ONLY]
+    """Return the job's keyword arguments, with those that all streams share spelled out."""
+    parameters = list(inspect.signature(job).parameters.values())
+    if parameters[-1].kind is inspect.Parameter.VAR_KEYWORD:
+        parameters += inspect.signature(StreamRun).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -9,10 +9,13 @@ from gradeloop.models import Encoder, Model, RecordedModel, token_vector_encoder
 from gradeloop.operators.joins import look_up
 from gradeloop.operators.ordering import numbered
 from gradeloop.operators.results import storable, without_failures
-from gradeloop.settings import RESULTS
+from gradeloop.settings import RESULTS, TOPICS
 from gradeloop.sources import tables
 from gradeloop.sources.csv_files import read_question_files
+from gradeloop.sources.database import ValidatedDatabase, credentials
+from gradeloop.sources.journal import KeyedTable
 from gradeloop.sources.messages import decode, on_topics, sound
+from gradeloop.sources.topics import open_topics
 from gradeloop.workspace import materialize
 
 RESULT_FIELDS = ("reference_answer", "generated_answer", "score")
@@ -62,6 +65,26 @@ class Dataset:
         """Return the stored evaluations that hold a real answer."""
         return without_failures(self.read(tables.QA_RESULTS, spread=spread))
 
+    def validated(self, store: str | None = None) -> DataFrame:
+        """Return the validated table: the dataset's, or the live one that `store` names.
+
+        `store` is a JDBC URL, or the output folder of a job that keeps the table.
+        """
+        if not store:
+            return self.read(tables.VALIDATED_RESULTS)
+        if store.startswith("jdbc:"):
+            return ValidatedDatabase(self.spark, store, properties=credentials()).read()
+        table = KeyedTable(self.spark, store, tables.VALIDATED_RESULTS, ["question"])
+        if not table.exists():
+            raise FileNotFoundError(f"{store} holds no validated table")
+        return table.read()
+
+    def log(self, topics: str | None = None) -> DataFrame:
+        """Return the dataset's message log, or what is on the `topics` in Kafka or a folder."""
+        if topics:
+            return open_topics(self.spark, topics).read(*TOPICS)
+        return self.read(tables.TOPIC_MESSAGES)
+
     def messages(self) -> DataFrame:
         """Return the message log, spread over the cores for decoding."""
         return self.read(tables.TOPIC_MESSAGES, spread=True)

@@ -4,6 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (
     CountVectorizer,
+    HashingTF,
     IndexToString,
     RegexTokenizer,
     SQLTransformer,
@@ -15,30 +16,23 @@ from pyspark.sql import DataFrame
 from gradeloop.functions.sql import derive
 from gradeloop.functions.text import TOKEN
 
-# The most frequent words become features, which bounds the size of a model.
-VOCABULARY_SIZE = 1 << 16
+# The number of word features, which bounds the size of a model.
+FEATURES = 1 << 16
 
 
-def _word_features() -> list:
-    """Return the stages from `question` to `features`, which marks the words that occur.
-
-    Every text also gets the empty word, so that there is a feature even if no text has a word.
-    """
-    return [
-        RegexTokenizer(inputCol="question", outputCol="tokens", pattern=TOKEN, gaps=False),
-        SQLTransformer(statement="SELECT *, array_union(tokens, array('')) AS words FROM __THIS__"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-    ]
+def _tokenizer() -> RegexTokenizer:
+    return RegexTokenizer(inputCol="question", outputCol="tokens", pattern=TOKEN, gaps=False)
 
 
 def train_pass_model(examples: DataFrame) -> PipelineModel:
     """Learn from `question` and `passed` how likely an answer to a question is to pass."""
+    words = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
     # Without standardisation the penalty weighs most on rare words, which carry the most noise.
     regression = LogisticRegression(
         family="binomial", regParam=0.01, standardization=False, maxIter=30, probabilityCol="odds"
     )
     labelled = examples.selectExpr("question", "CAST(passed AS DOUBLE) AS label")
-    return Pipeline(stages=[*_word_features(), regression]).fit(labelled)
+    return Pipeline(stages=[_tokenizer(), words, regression]).fit(labelled)
 
 
 def predict_pass(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -51,11 +45,20 @@ def predict_pass(rows: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def train_class_model(examples: DataFrame) -> PipelineModel:
-    """Learn from `question` and `class_id` which subject class a question belongs to."""
+    """Learn from `question` and `class_id` which subject class a question belongs to.
+
+    Complement naive Bayes (Rennie et al., 2003) takes one pass and copes with uneven classes.
+    """
     labels = StringIndexer(inputCol="class_id", outputCol="label", stringOrderType="alphabetAsc")
     indexer = labels.fit(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="class_name", labels=indexer.labels)
-    stages = [*_word_features(), NaiveBayes(smoothing=0.2), naming]
+    stages = [
+        _tokenizer(),
+        # A word counts once per text. The empty word leaves a feature even if no text has another.
+        SQLTransformer(statement="SELECT *, array_union(tokens, array('')) AS words FROM __THIS__"),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=FEATURES),
+        NaiveBayes(modelType="complement"),
+        IndexToString(inputCol="prediction", outputCol="class_name", labels=indexer.labels),
+    ]
     return Pipeline(stages=stages).fit(indexer.transform(examples))
 
 

@@ -45,6 +45,13 @@ GENERATION_TOTALS: Totals = {
     "overload_errors": (OVERLOADED,),
     "other_errors": (NO_TEXT, UNKNOWN_ERROR),
 }
+SCORING_TOTALS: Totals = {name: (name,) for name in ("validated", "retried", "discarded")}
+RETRY_TOTALS: Totals = {
+    "retried": ("retried",),
+    "discarded": ("discarded",),
+    "failed": ("failed", "broken"),
+}
+STORAGE_TOTALS: Totals = {"saved": ("saved",), "failed": ("failed", "broken")}
 
 
 def _counted(rows: DataFrame, counter: str, *keep: str) -> DataFrame:
@@ -110,15 +117,14 @@ def generation_summary(counters: DataFrame) -> DataFrame:
 
 def scoring_summary(counters: DataFrame) -> DataFrame:
     """Summarise `scoring_counters` in one row. The rate is per message, not per question."""
-    totals = {name: (name,) for name in ("validated", "retried", "discarded", "broken")}
+    totals = {**SCORING_TOTALS, "broken": ("broken",)}
     counts = counters.selectExpr("count(*) AS processed", *_sums(totals))
     return derive(counts, validation_pct=percent("validated", "processed"))
 
 
 def retry_summary(counters: DataFrame) -> DataFrame:
     """Summarise `retry_counters` in one row."""
-    totals = {"retried": ("retried",), "discarded": ("discarded",), "failed": ("failed", "broken")}
-    return counters.selectExpr("count(*) AS processed", *_sums(totals))
+    return counters.selectExpr("count(*) AS processed", *_sums(RETRY_TOTALS))
 
 
 def storage_summary(counters: DataFrame, validated: DataFrame) -> DataFrame:

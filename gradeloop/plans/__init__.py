@@ -2,5 +2,6 @@
 
 A job that writes puts its output in `out_dir`, by default a new folder under
 `spark.checkpoint.dir`. A job that takes a `model` or an `encoder` falls back on the dataset's
-recorded calls and token vectors.
+recorded calls and token vectors. `topics` names live topics (`kafka://host:port` or a folder) and
+`store` a live validated table (a JDBC URL or a job's `out_dir`), in place of the dataset's.
 """

@@ -25,9 +25,10 @@ from gradeloop.settings import (
 )
 from gradeloop.sources.csv_files import write_question_files
 from gradeloop.sources.journal import KeyedTable
+from gradeloop.sources.paths import SharedPath
 from gradeloop.sources.tables import CORPUS_ROWS, QA_PAIRS, QA_RESULTS
 from gradeloop.stores import History, ValidatedStore
-from gradeloop.workspace import materialize, output_folder, report, save
+from gradeloop.workspace import materialize, output_folder, report, save, this_run
 
 
 def _store_evaluations(evaluated: DataFrame, history: History) -> DataFrame:
@@ -59,6 +60,21 @@ def generate_answers(spark: SparkSession, data_dir: str, *, model: Model | None
     return generated.select("pair_id", "outcome", "generated_answer", "error_message")
 
 
+def generate_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv: str | None = None,
+    model: Model | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """Answer and score every pair once on the direct path, without retrying or storing anything."""
+    data = Dataset(spark, data_dir)
+    model, encoder = model or data.recorded_model(), encoder or data.service_encoder()
+    evaluated = evaluate(data.question_file(csv), model, encoder, tries=1)
+    return evaluated.select("pair_id", "reference_answer", "generated_answer", "score")
+
+
 def hosted_model_answers(
     spark: SparkSession,
     data_dir: str,
@@ -150,6 +166,9 @@ def repair_error_answers(
 ) -> DataFrame:
     """Ask again where an error text was stored as the answer, and write the mended history."""
     data = Dataset(spark, data_dir)
+    target = QA_RESULTS.path(output_folder(spark, out_dir, "repair_error_answers"))
+    if SharedPath(spark, target).exists():
+        raise FileExistsError(target)
     history = data.read(QA_RESULTS)
     damaged = history.where(FAILURE_TEXT).select("id", "question", "reference_answer")
     encoder = encoder or data.service_encoder()
@@ -162,8 +181,7 @@ def repair_error_answers(
         history.join(patches, "id", "left"),
         **{field: f"coalesce(patch.{field}, {field})" for field in fields},
     )
-    out = output_folder(spark, out_dir, "repair_error_answers")
-    save(QA_RESULTS.to_stored(mended), QA_RESULTS.path(out))
+    save(QA_RESULTS.to_stored(mended), target)
     return repairs
 
 
@@ -192,7 +210,7 @@ def feedback_loop(
         distinct_requests(unknown, "question", "reference_answer"),
         model or data.recorded_model(),
         encoder or data.stream_encoder(),
-        f"{out}/attempts",
+        this_run(f"{out}/attempts"),
         threshold=threshold,
         score_attempts=score_attempts,
         error_attempts=error_attempts,

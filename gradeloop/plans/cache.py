@@ -16,7 +16,8 @@ def _logged_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
 def memo_snapshot(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rebuild the answer cache from its call log, replacing the cache table in `out_dir`."""
     entries = cache.entries_after(*_logged_calls(spark, data_dir))
-    return save(entries, ANSWER_CACHE.path(output_folder(spark, out_dir, "memo_snapshot")))
+    out = output_folder(spark, out_dir, "memo_snapshot")
+    return save(entries, ANSWER_CACHE.path(out), replace=True)
 
 
 def memo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +46,6 @@ def answer_through_cache(
     data = Dataset(spark, data_dir)
     encoder = encoder or data.service_encoder()
     filled = cache.fill_on_miss(data.asked(), model or data.recorded_model(), encoder)
-    entries = save(filled, ANSWER_CACHE.path(output_folder(spark, out_dir, "answer_through_cache")))
+    out = output_folder(spark, out_dir, "answer_through_cache")
+    entries = save(filled, ANSWER_CACHE.path(out), replace=True)
     return cache.serve_while_filling(data.asked(), entries)

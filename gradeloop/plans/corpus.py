@@ -8,7 +8,7 @@ from gradeloop.operators import corpus, sampling
 from gradeloop.settings import CLASS_CAP, CLASSES, MAX_LENGTH, MIN_LENGTH, SEED
 from gradeloop.sources import csv_files
 from gradeloop.sources.tables import CORPUS_FILES, CORPUS_ROWS, QA_PAIRS
-from gradeloop.workspace import materialize, output_folder, report, save
+from gradeloop.workspace import materialize, output_folder, report, save, this_run
 
 
 def _delivered(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _raw_records(
     records = materialize(parsed)
     overlong = records.where("overlong_record IS NOT NULL").select("file_name", "overlong_record")
     fitting = records.where("overlong_record IS NULL").drop("file_name", "overlong_record")
-    return fitting, save(overlong, f"{out}/quarantine")
+    return fitting, save(overlong, this_run(f"{out}/quarantine"))
 
 
 def read_raw_corpus(
@@ -88,7 +88,8 @@ def read_qa_csv(
         files = csv_files.read_question_files(spark, csv)
     else:
         files = csv_files.parse_question_files(_delivered(spark, data_dir, "qa"))
-    report(spark, out, files_set_aside=save(files.set_aside, f"{out}/set_aside").count())
+    set_aside = save(files.set_aside, this_run(f"{out}/set_aside"))
+    report(spark, out, files_set_aside=set_aside.count())
     return files.pairs.select("question", "reference_answer")
 
 

@@ -32,7 +32,7 @@ def predict_pass(
         return derive(held_out, probability="0.5D")
 
     model = learning.train_pass_model(training)
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     predicted = save(learning.predict_pass(held_out, model), f"{out}/predictions")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = evaluator.evaluate(derive(predicted, label="CAST(passed AS DOUBLE)"))
@@ -59,7 +59,7 @@ def classify_questions(
         return no_rows(spark, "row_id bigint, class_id int, predicted_class int")
 
     model = learning.train_class_model(rows.where(is_training))
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     others = learning.predict_class(rows.where(f"NOT ({is_training})"), model)
     predicted = save(others.drop("question"), f"{out}/predictions")
     accuracy = predicted.selectExpr("avg(CAST(predicted_class = class_id AS DOUBLE))").first()[0]

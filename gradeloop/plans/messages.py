@@ -22,7 +22,7 @@ from gradeloop.sources import messages as wire
 from gradeloop.sources.journal import new_label
 from gradeloop.sources.tables import QA_PAIRS, QA_RESULTS, TOPIC_MESSAGES, VALIDATED_RESULTS
 from gradeloop.sources.topics import open_topics
-from gradeloop.workspace import materialize, output_folder, report, save
+from gradeloop.workspace import materialize, output_folder, report, save, this_run
 
 # The time that batch jobs put on messages unless given one, so that a rerun sends the same ones.
 DEFAULT_STAMP = datetime(2025, 3, 10, tzinfo=UTC)
@@ -36,7 +36,8 @@ def decode_messages(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     fields = [name for name in wire.FIELDS if name != "request_id"]
     decoded = wire.decode(Dataset(spark, data_dir).messages(), *fields)
     decoded = materialize(derive(decoded, payload="IF(defect IS NULL, NULL, payload)"))
-    save(wire.broken(decoded), f"{output_folder(spark, out_dir, 'decode_messages')}/quarantine")
+    out = output_folder(spark, out_dir, "decode_messages")
+    save(wire.broken(decoded), this_run(f"{out}/quarantine"))
     return wire.sound(decoded).selectExpr("seq", "topic", *fields)
 
 
@@ -46,7 +47,7 @@ def quarantine_messages(
     """Put the messages that no stage can process in `out_dir/quarantine`, with the reason."""
     broken = wire.broken(wire.decode(Dataset(spark, data_dir).messages()))
     out = output_folder(spark, out_dir, "quarantine_messages")
-    return save(broken, f"{out}/quarantine").drop("sent_at")
+    return save(broken, this_run(f"{out}/quarantine")).drop("sent_at")
 
 
 def publish_requests(
@@ -73,16 +74,23 @@ def publish_requests(
 
 
 def peek_topics(
-    spark: SparkSession, data_dir: str, *, names: Sequence[str] = (), count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    names: Sequence[str] = (),
+    count: int = 5,
+    topics: str | None = None,
 ) -> DataFrame:
     """Show the first messages of the topics in `names`, or of all topics, undecoded."""
-    log = TOPIC_MESSAGES.read(spark, data_dir)
+    log = Dataset(spark, data_dir).log(topics)
     return topic_reports.first_messages(wire.on_topics(log, *names) if names else log, count)
 
 
-def topic_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_end_offsets(
+    spark: SparkSession, data_dir: str, *, topics: str | None = None
+) -> DataFrame:
     """Report end offsets and message counts for every topic and partition."""
-    return topic_reports.end_offsets(TOPIC_MESSAGES.read(spark, data_dir))
+    return topic_reports.end_offsets(Dataset(spark, data_dir).log(topics))
 
 
 def message_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +145,9 @@ def plan_backoff_retries(
             CASE state WHEN 'discarded' THEN 'no_attempt_left' WHEN 'rejected' THEN 'bad_delay' END)""",
     )
     planned = materialize(derive(judged, payload="IF(reason IS NULL, NULL, payload)"))
-    given_up = planned.where("reason IS NOT NULL")
+    given_up = planned.where("reason IS NOT NULL").select("seq", "topic", "payload", "reason")
     out = output_folder(spark, out_dir, "plan_backoff_retries")
-    save(given_up.selectExpr("seq", "topic", "sent_at", "payload", "reason"), f"{out}/not_retried")
+    save(given_up, this_run(f"{out}/not_retried"))
     return planned.where("reason IS NULL").selectExpr(
         "seq", "question", "reference_answer", "next_attempt", "wait_s", "due_at"
     )
@@ -173,7 +181,7 @@ def requeue_low_scores(
     requests = wire.encode(again, {REQUESTS: wire.REQUEST_KEYS | wire.LOW_SCORE_KEYS})
     open_topics(spark, topics or f"{out}/topics").publish(requests, new_label())
     spent = decided.where("decision = 'discarded'").selectExpr("id", "question", "score", "attempt")
-    report(spark, out, no_attempt_left=save(spent, f"{out}/no_attempt_left").count())
+    report(spark, out, no_attempt_left=save(spent, this_run(f"{out}/no_attempt_left")).count())
     return again.selectExpr(
         "id", "question", "reference_answer", "attempt", "retry_reason", "sent_at AS event_time"
     )

@@ -51,7 +51,16 @@ def generation_progress(spark: SparkSession, data_dir: str, *, every: int = 10)
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the scoring stage: validated, retried and discarded answers."""
     data = Dataset(spark, data_dir)
-    return metrics.scoring_summary(metrics.scoring_counters(data.messages(), data.service_encoder()))
+    counters = metrics.scoring_counters(data.messages(), data.service_encoder())
+    return metrics.scoring_summary(counters)
+
+
+def validation_progress(spark: SparkSession, data_dir: str, *, every: int = 10) -> DataFrame:
+    """Show the scoring stage's counters as they stood after each `every`-th message."""
+    data = Dataset(spark, data_dir)
+    counters = metrics.scoring_counters(data.messages(), data.service_encoder())
+    steps = metrics.progress(counters, "seq", metrics.SCORING_TOTALS, every)
+    return derive(steps, validation_pct=percent("validated", "processed"))
 
 
 def retry_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +68,12 @@ def retry_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.retry_summary(metrics.retry_counters(Dataset(spark, data_dir).messages()))
 
 
+def retry_progress(spark: SparkSession, data_dir: str, *, every: int = 10) -> DataFrame:
+    """Show the retry stage's counters as they stood after each `every`-th message."""
+    counters = metrics.retry_counters(Dataset(spark, data_dir).messages())
+    return metrics.progress(counters, "seq", metrics.RETRY_TOTALS, every)
+
+
 def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the storage stage: results saved, as inserts or updates, and results that failed."""
     data = Dataset(spark, data_dir)
@@ -66,6 +81,12 @@ def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.storage_summary(counters, data.read(VALIDATED_RESULTS))
 
 
+def write_progress(spark: SparkSession, data_dir: str, *, every: int = 10) -> DataFrame:
+    """Show the storage stage's counters as they stood after each `every`-th message."""
+    counters = metrics.storage_counters(Dataset(spark, data_dir).messages())
+    return metrics.progress(counters, "seq", metrics.STORAGE_TOTALS, every)
+
+
 def stage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show hourly traffic per stage and how many requests have had no response so far."""
     return topic_reports.hourly_backlog(TOPIC_MESSAGES.read(spark, data_dir))

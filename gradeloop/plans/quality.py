@@ -9,27 +9,22 @@ from gradeloop.operators import quality_reports
 from gradeloop.operators.retries import split_by_quality
 from gradeloop.operators.topic_reports import topic_counts
 from gradeloop.settings import THRESHOLD
-from gradeloop.sources.tables import (
-    CORPUS_ROWS,
-    STORED_QUESTIONS,
-    TOPIC_MESSAGES,
-    VALIDATED_RESULTS,
-)
-from gradeloop.stores import ValidatedStore
+from gradeloop.sources.tables import CORPUS_ROWS, STORED_QUESTIONS
 from gradeloop.workspace import output_folder, save
 
 
 def metrics_report(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, newest: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    newest: int = 5,
+    topics: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Report messages per topic, a score summary, the score bands and the newest results.
-
-    The scores are those of the dataset's validated table, or of the one that a job keeps in its
-    output folder `store_dir`.
-    """
+    """Report messages per topic, a score summary, the score bands and the newest results."""
     data = Dataset(spark, data_dir)
-    validated = ValidatedStore(spark, store_dir).read() if store_dir else data.read(VALIDATED_RESULTS)
-    topics = topic_counts(data.read(TOPIC_MESSAGES)).selectExpr(
+    validated = data.validated(store)
+    sections = topic_counts(data.log(topics)).selectExpr(
         "'topics' AS section", "topic AS item", "messages AS n"
     )
     summary = quality_reports.score_summary(validated).selectExpr(
@@ -44,8 +39,8 @@ def metrics_report(
         "'latest' AS section", "string(place) AS item", "score AS figure", "question", "created_at"
     )
     for section in (summary, bands, latest):
-        topics = topics.unionByName(section, allowMissingColumns=True)
-    return topics
+        sections = sections.unionByName(section, allowMissingColumns=True)
+    return sections
 
 
 def quality_filter(

@@ -56,6 +56,12 @@ def backfill_validated(
     )
 
 
+def export_validated(spark: SparkSession, data_dir: str, *, store: str) -> DataFrame:
+    """Copy the live validated table in `store` into a dataset folder that has none yet."""
+    rows = VALIDATED_RESULTS.to_stored(Dataset(spark, data_dir).validated(store))
+    return VALIDATED_RESULTS.from_stored(save(rows, VALIDATED_RESULTS.path(data_dir)))
+
+
 def lookup_results(
     spark: SparkSession, data_dir: str, *, ids: Sequence[int] = (7, 101, 707, 707, 2020, 5050)
 ) -> DataFrame:

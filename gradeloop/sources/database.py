@@ -17,6 +17,8 @@ from gradeloop.functions.sql import derive
 from gradeloop.sources.tables import VALIDATED_RESULTS
 from gradeloop.workspace import runs_on_one_machine
 
+TABLE_NAME = "resultados_validados"
+
 _OVERWRITTEN = ("respuesta_llm", "score", "intentos_realizados", "fecha_creacion")
 
 
@@ -108,7 +110,7 @@ class ValidatedDatabase:
         self,
         spark: SparkSession,
         url: str,
-        table: str = "resultados_validados",
+        table: str = TABLE_NAME,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
     ):

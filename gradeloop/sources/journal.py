@@ -5,6 +5,7 @@ Like Spark's own streaming checkpoints, this needs a file system with an atomic
 writer per folder. Nothing here changes or removes a part once it is in place.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -45,14 +46,20 @@ class Journal:
 
     def parts(self) -> list[str]:
         """Return the folder names of the parts, oldest first."""
-        return [name for name in SharedPath(self.spark, self.path).names() if name[:5] == "part="]
+        return SharedPath(self.spark, self.path).names("part=")
+
+    def size(self, parts: Sequence[str]) -> int:
+        """Return the bytes in the given parts."""
+        return sum(SharedPath(self.spark, f"{self.path}/{part}").size() for part in parts)
 
     def write_once(self, label: str, build: Build) -> DataFrame:
         """Return the part called `label`, building and writing it only if it is not there yet."""
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"a label may only hold word characters and dashes, not {label!r}")
         parts = self.parts()
         name = next((part for part in parts if part.partition("-")[2] == label), None)
         if name is None:
-            number = int(parts[-1][5:].partition("-")[0]) + 1 if parts else 0
+            number = int(parts[-1].removeprefix("part=").partition("-")[0]) + 1 if parts else 0
             name = f"part={number:010d}-{label}"
             columns = Table(label, self.schema).stored_columns
             write_atomically(build().selectExpr(*columns), self.path, name)
@@ -74,11 +81,14 @@ class KeyedTable:
     """A table with one row per key, in which a write costs only as much as the rows it changes.
 
     It is a journal of full snapshots and of changed rows. Readers lay the changes over the newest
-    snapshot. After `compact_after` changes a new snapshot is written, and from then on older
-    parts are no longer read. Rows whose newest version fails the condition `keep` are gone.
+    snapshot. Every `compact_every` changes, a new snapshot is written if reading the changes has
+    come to cost a good part of reading the old one. From then on older parts are no longer read.
+    Rows whose newest version fails the condition `keep` are gone.
     """
 
     _SNAPSHOT = "-snapshot"
+    # Opening a part costs about as much as reading this many bytes.
+    _OPEN_COST = 4 << 20
 
     def __init__(
         self,
@@ -88,17 +98,20 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         keep: str = "true",
-        compact_after: int = 24,
+        compact_every: int = 24,
     ):
         self.table = table
         self.keys = list(keys)
         self.keep = keep
-        self.compact_after = compact_after
+        self.compact_every = compact_every
         self.journal = Journal(spark, f"{folder}/{table.name}", table.schema)
 
+    def exists(self) -> bool:
+        return bool(self.journal.parts())
+
     def create(self, rows: DataFrame) -> None:
         """Start the table as a copy of `rows`, unless it exists."""
-        if not self.journal.parts():
+        if not self.exists():
             self.replace("initial", lambda: rows)
 
     def replace(self, label: str, build: Build) -> DataFrame:
@@ -108,7 +121,7 @@ class KeyedTable:
     def merge(self, label: str, build: Build) -> DataFrame:
         """Insert or overwrite the built rows by key, once per label, and return them."""
         changed = self._write(label, build)
-        if len(self._current_parts()[1]) >= self.compact_after:
+        if self._compaction_pays():
             self.replace(new_label(), self.read)
         return changed
 
@@ -138,6 +151,13 @@ class KeyedTable:
         snapshot = [part for part in parts if part.endswith(self._SNAPSHOT)][-1:]
         return snapshot, [part for part in parts if [part] > snapshot]
 
+    def _compaction_pays(self) -> bool:
+        snapshot, changes = self._current_parts()
+        if not changes or len(changes) % self.compact_every:
+            return False
+        cost = self.journal.size(changes) + len(changes) * self._OPEN_COST
+        return 4 * cost >= self.journal.size(snapshot)
+
     def _newest(self, changes: list[str]) -> DataFrame:
         rows = self.journal.read(changes)
         if len(changes) == 1:

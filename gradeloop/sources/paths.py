@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers leave out, on any Hadoop file system."""
 
+import re
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +12,8 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._text = path
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._java = partial(getattr, context._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -22,11 +26,15 @@ class SharedPath:
         """Return the bytes in the file, or in all files under the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """Return the sorted names in the folder; none if it does not exist."""
+    def names(self, prefix: str) -> list[str]:
+        """Return the sorted names in the folder that are `prefix` and word characters or dashes."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Fetched as one text, because a call per entry would be slow for thousands of entries.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/({re.escape(prefix)}[\w-]*)(?:,|}}$)", listing))
 
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._path, True)

@@ -76,13 +76,20 @@ class Table:
                 return rows.repartition(tasks, self.columns[0])
         return rows
 
-    def stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read the table as a stream, to which every new file in it adds rows."""
+    def stream(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> DataFrame:
+        """Read the table as a stream, to which every new file in it adds rows.
+
+        A batch takes all unread files or, with `files_per_batch`, the oldest few.
+        """
         if not SharedPath(spark, self.path(folder)).exists():
             raise FileNotFoundError(self.path(folder))
+        reader = spark.readStream.schema(self.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only in the form of a glob.
-        pattern = f"{folder.rstrip('/')}/{{{self.name}.parquet}}"
-        return self.from_stored(spark.readStream.schema(self.schema).parquet(pattern))
+        return self.from_stored(reader.parquet(f"{folder.rstrip('/')}/{{{self.name}.parquet}}"))
 
 
 CORPUS_FILES = Table("corpus_files", "file_name string, layout string, csv_text string")

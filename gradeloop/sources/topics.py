@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class Topics(ABC):
 
     @abstractmethod
     def read(self, *topics: str) -> DataFrame:
-        """Return all messages that are on the topics now."""
+        """Return what is on the topics now, with each message's `partition_no` and `offset_no`."""
 
     @abstractmethod
     def stream(self, *topics: str) -> DataFrame:
@@ -49,10 +50,12 @@ class FolderTopics(Topics):
             write_atomically(messages.selectExpr(*_COLUMNS), self.folder, name, "topic")
 
     def read(self, *topics: str) -> DataFrame:
-        if not SharedPath(self.spark, self.folder).exists():
-            return no_rows(self.spark, MESSAGE_SCHEMA)
-        messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder)
-        return on_topics(messages, *topics).selectExpr(*_COLUMNS)
+        if SharedPath(self.spark, self.folder).exists():
+            messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder)
+        else:
+            messages = no_rows(self.spark, MESSAGE_SCHEMA)
+        placed = ("0 AS partition_no", "seq AS offset_no")
+        return on_topics(messages, *topics).selectExpr(*_COLUMNS, *placed)
 
     def stream(self, *topics: str) -> DataFrame:
         def one(topic: str) -> DataFrame:
@@ -66,19 +69,12 @@ class FolderTopics(Topics):
 class KafkaTopics(Topics):
     """Topics on a Kafka cluster. Needs Spark's Kafka connector; delivery is at least once.
 
-    `start` is where a stream without a checkpoint begins: `earliest` or `latest`. `options` go to
-    the connector unchanged, for example security settings or `maxOffsetsPerTrigger`.
+    `options` go to the connector, for example security settings, `maxOffsetsPerTrigger`, or
+    `startingOffsets=latest` for a new stream that should not begin at the earliest message.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        start: str = "earliest",
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
-        self.start = start
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame, label: str) -> None:
@@ -89,7 +85,7 @@ class KafkaTopics(Topics):
         return from_kafka_records(self.spark.read.load(format="kafka", **options))
 
     def stream(self, *topics: str) -> DataFrame:
-        options = self.options | {"subscribe": ",".join(topics), "startingOffsets": self.start}
+        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest"} | self.options
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
 
@@ -121,7 +117,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topics(spark: SparkSession, location: str) -> Topics:
-    """Open `kafka://host:port[,host:port]` or a folder."""
+    """Open a folder, or `kafka://host:port[,host:port][?option=value&...]`."""
     if location.startswith("kafka://"):
-        return KafkaTopics(spark, location.removeprefix("kafka://"))
+        servers, _, options = location.removeprefix("kafka://").partition("?")
+        return KafkaTopics(spark, servers, dict(parse_qsl(options)))
     return FolderTopics(spark, location.rstrip("/"))

@@ -1,12 +1,16 @@
 """Stages that take incoming questions and publish the ones that the model should answer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloop.functions.sql import derive, named
 from gradeloop.operators import admission
+from gradeloop.operators.joins import narrowed
 from gradeloop.settings import REQUESTS
 from gradeloop.sources.journal import KeyedTable
 from gradeloop.sources.messages import REQUEST_KEYS, encode
-from gradeloop.sources.tables import Table
 from gradeloop.sources.topics import Topics
 from gradeloop.streaming.stage import Stage
 from gradeloop.workspace import cached
@@ -16,6 +20,14 @@ _REQUEST_SCHEMA = (
 )
 
 
+@contextmanager
+def _consumed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a stateful query's batch once. Its state only advances that way, also on a replay."""
+    with cached(batch) as rows:
+        rows.count()
+        yield rows
+
+
 def _publish(requests: DataFrame, topics: Topics, label: str) -> None:
     topics.publish(encode(admission.as_first_attempts(requests), {REQUESTS: REQUEST_KEYS}), label)
 
@@ -48,10 +60,8 @@ class AdmissionStage(Stage):
         return source.dropDuplicates(["request_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as requests:
-            # The state store learns the ids when the rows are computed, so do that on a replay too.
-            requests.count()
-            decided = self.decisions.write_once(label, lambda: admission.admit(requests, self.known))
+        with _consumed(batch) as new:
+            decided = self.decisions.write_once(label, lambda: admission.admit(new, self.known))
         _publish(decided.where("decision = 'sent'"), self.topics, label)
         if self.counters:
             known = decided.where("decision = 'known'")
@@ -66,8 +76,8 @@ class AdmissionStage(Stage):
 class AskOnceStage(Stage):
     """Publishes only the first request for each question that is not among the `known` ones.
 
-    A batch is reduced to one row per question before it meets the table of `forwarded` questions,
-    so a popular question costs no more than a rare one.
+    A streaming aggregation remembers the questions. Unlike dropping duplicates, it picks the
+    smallest id within a batch and combines a popular question's rows before the shuffle.
     """
 
     name = "ask_once"
@@ -76,15 +86,22 @@ class AskOnceStage(Stage):
         super().__init__(spark, folder)
         self.topics = topics
         self.known = known
-        table = Table("forwarded", _REQUEST_SCHEMA)
-        self.forwarded = KeyedTable(spark, self.folder, table, ["question"])
+        self.forwarded = self.journal("forwarded", _REQUEST_SCHEMA)
 
     def select(self, source: DataFrame) -> DataFrame:
-        return source.where("question IS NOT NULL AND broker_down IS NOT TRUE").drop("broker_down")
+        sendable = source.where("question IS NOT NULL AND broker_down IS NOT TRUE")
+        # In a stream, the current time is that of the batch, and stays the same on a replay.
+        questions = derive(sendable, batch_time="current_timestamp()").groupBy("question")
+        return questions.agg(
+            *named(
+                first="min_by(struct(request_id, reference_answer, requested_at), request_id)",
+                is_new="min(batch_time) = max(batch_time)",
+            )
+        )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        def unseen() -> DataFrame:
-            seen = self.known.select("question").union(self.forwarded.versions().select("question"))
-            return admission.first_per_question(batch).join(seen, "question", "left_anti")
-
-        _publish(self.forwarded.merge(label, unseen), self.topics, label)
+        with _consumed(batch.where("is_new").select("question", "first.*")) as new:
+            forwarded = self.forwarded.write_once(
+                label, lambda: new.join(narrowed(self.known, new, ["question"]), "question", "anti")
+            )
+        _publish(forwarded, self.topics, label)

@@ -1,17 +1,11 @@
 """The streaming jobs. Each runs a stage and returns everything that it has produced so far.
 
-They share these options:
-
-- `out_dir` holds checkpoints and output. Give the same one again to resume.
-- `topics` is `kafka://host:port` or a folder, to consume from and publish to. Without it a job
-  consumes the dataset's message log and publishes to `out_dir/topics`.
-- `follow` keeps the job running on new input. Otherwise it stops when the input is drained.
+`options` are those of `StreamRun`: `out_dir`, `topics`, `follow` and `files_per_batch`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.clock import Clock, ManualClock, SystemClock
-from gradeloop.dataset import Dataset
 from gradeloop.functions.sql import derive
 from gradeloop.models import Encoder, Model
 from gradeloop.settings import (
@@ -22,50 +16,33 @@ from gradeloop.settings import (
     SCORE_ATTEMPTS,
     THRESHOLD,
 )
-from gradeloop.sources import tables
-from gradeloop.sources.database import ValidatedDatabase, credentials, embedded_url
+from gradeloop.sources.database import TABLE_NAME, ValidatedDatabase, credentials, embedded_url
 from gradeloop.sources.journal import KeyedTable
-from gradeloop.sources.topics import Topics, open_topics
+from gradeloop.sources.tables import (
+    CACHE_CALLS,
+    QUESTION_REQUESTS,
+    STORED_QUESTIONS,
+    VALIDATED_RESULTS,
+)
 from gradeloop.stores import ValidatedStore, read_if_present
-from gradeloop.streaming import monitors
 from gradeloop.streaming.answering import GenerationStage, RetryStage
 from gradeloop.streaming.intake import AdmissionStage, AskOnceStage
 from gradeloop.streaming.judging import QualityStage, ScoringStage
 from gradeloop.streaming.loop import FeedbackLoop
-from gradeloop.streaming.stage import TopicStage
+from gradeloop.streaming.monitors import BandsMonitor, MetricsMonitor, QuotaMonitor, TimeoutMonitor
+from gradeloop.streaming.run import StreamRun
 from gradeloop.streaming.storage import CacheStage, DatabaseStage, UpsertStage
-from gradeloop.workspace import output_folder, report
-
-
-def _destination(spark: SparkSession, out: str, topics: str | None) -> Topics:
-    return open_topics(spark, topics or f"{out}/topics")
-
-
-def _consume(
-    stage: TopicStage | monitors.Monitor, data_dir: str, topics: str | None, follow: bool
-) -> None:
-    if topics:
-        source = open_topics(stage.spark, topics).stream(*stage.consumes)
-    else:
-        source = tables.TOPIC_MESSAGES.stream(stage.spark, data_dir)
-    stage.run(source, follow=follow)
+from gradeloop.workspace import report
 
 
-def admission_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
-) -> DataFrame:
+def admission_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count an access for each request of a stored question, and publish the other requests."""
-    out = output_folder(spark, out_dir, "admission_stream")
-    stored = tables.STORED_QUESTIONS.read(spark, data_dir)
-    counters = KeyedTable(spark, out, tables.STORED_QUESTIONS, ["question"])
+    run = StreamRun(spark, data_dir, "admission_stream", **options)
+    stored = run.data.read(STORED_QUESTIONS)
+    counters = KeyedTable(spark, run.out, STORED_QUESTIONS, ["question"])
     counters.create(stored)
-    stage = AdmissionStage(spark, out, _destination(spark, out, topics), stored, counters)
-    stage.run(tables.QUESTION_REQUESTS.stream(spark, data_dir), follow=follow)
+    stage = AdmissionStage(spark, run.out, run.topics, stored, counters)
+    stage.run(run.stream(QUESTION_REQUESTS), follow=run.follow)
     sent = {
         "topic": f"'{REQUESTS}'",
         "attempt": "1",
@@ -80,36 +57,21 @@ def admission_stream(
     )
 
 
-def ask_once_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
-) -> DataFrame:
+def ask_once_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish only the first request for each unstored question, so repeats cost no model calls."""
-    out = output_folder(spark, out_dir, "ask_once_stream")
-    stored = tables.STORED_QUESTIONS.read(spark, data_dir)
-    stage = AskOnceStage(spark, out, _destination(spark, out, topics), stored)
-    stage.run(tables.QUESTION_REQUESTS.stream(spark, data_dir), follow=follow)
-    return stage.forwarded.versions()
+    run = StreamRun(spark, data_dir, "ask_once_stream", **options)
+    stage = AskOnceStage(spark, run.out, run.topics, run.data.read(STORED_QUESTIONS))
+    stage.run(run.stream(QUESTION_REQUESTS), follow=run.follow)
+    return stage.forwarded.read()
 
 
 def generation_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    model: Model | None = None,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
+    spark: SparkSession, data_dir: str, *, model: Model | None = None, **options
 ) -> DataFrame:
     """Ask the model for every request, and route each answer or transient error to its topic."""
-    out = output_folder(spark, out_dir, "generation_stream")
-    model = model or Dataset(spark, data_dir).recorded_model()
-    stage = GenerationStage(spark, out, _destination(spark, out, topics), model)
-    _consume(stage, data_dir, topics, follow)
+    run = StreamRun(spark, data_dir, "generation_stream", **options)
+    stage = GenerationStage(spark, run.out, run.topics, model or run.data.recorded_model())
+    run.consume(stage)
     return stage.calls.read().drop("request_id", "sent_at")
 
 
@@ -120,16 +82,13 @@ def quality_stream(
     encoder: Encoder | None = None,
     threshold: float = THRESHOLD,
     max_attempts: int = SCORE_ATTEMPTS,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
+    **options,
 ) -> DataFrame:
     """Score answers with the stream encoder, forward the good ones and send poor ones back."""
-    out = output_folder(spark, out_dir, "quality_stream")
-    encoder = encoder or Dataset(spark, data_dir).stream_encoder()
-    destination = _destination(spark, out, topics)
-    stage = QualityStage(spark, out, destination, encoder, threshold, max_attempts)
-    _consume(stage, data_dir, topics, follow)
+    run = StreamRun(spark, data_dir, "quality_stream", **options)
+    encoder = encoder or run.data.stream_encoder()
+    stage = QualityStage(spark, run.out, run.topics, encoder, threshold, max_attempts)
+    run.consume(stage)
     return stage.verdicts.read().selectExpr(
         "seq", "score", "score_error", "decision", "topic", "next_attempt", "retry_reason"
     )
@@ -142,16 +101,13 @@ def scoring_stream(
     encoder: Encoder | None = None,
     threshold: float = THRESHOLD,
     max_attempts: int = SCORE_ATTEMPTS,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
+    **options,
 ) -> DataFrame:
     """Score answers with the service encoder, and return the compact results and retries sent."""
-    out = output_folder(spark, out_dir, "scoring_stream")
-    encoder = encoder or Dataset(spark, data_dir).service_encoder()
-    destination = _destination(spark, out, topics)
-    stage = ScoringStage(spark, out, destination, encoder, threshold, max_attempts)
-    _consume(stage, data_dir, topics, follow)
+    run = StreamRun(spark, data_dir, "scoring_stream", **options)
+    encoder = encoder or run.data.service_encoder()
+    stage = ScoringStage(spark, run.out, run.topics, encoder, threshold, max_attempts)
+    run.consume(stage)
     sent = stage.verdicts.read().where("topic IS NOT NULL")
     return sent.selectExpr(
         "seq",
@@ -172,34 +128,25 @@ def retry_stream(
     clock: Clock | None = None,
     max_attempts: int = ERROR_ATTEMPTS,
     backoff: float = 1.0,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
+    **options,
 ) -> DataFrame:
     """Send requests that met a quota or overload error again, once their delay has passed.
 
     Without a `clock`, a followed stream uses real time and a drained one that of its messages.
     """
-    out = output_folder(spark, out_dir, "retry_stream")
-    clock = clock or (SystemClock() if follow else None)
-    stage = RetryStage(spark, out, _destination(spark, out, topics), clock, max_attempts, backoff)
-    _consume(stage, data_dir, topics, follow)
+    run = StreamRun(spark, data_dir, "retry_stream", **options)
+    clock = clock or (SystemClock() if run.follow else None)
+    stage = RetryStage(spark, run.out, run.topics, clock, max_attempts, backoff)
+    run.consume(stage)
     return stage.states().selectExpr("seq", "question", "state", "next_attempt", "due_at")
 
 
-def upsert_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
-) -> DataFrame:
+def upsert_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep one row per question from the validated results, in a copy of the validated table."""
-    out = output_folder(spark, out_dir, "upsert_stream")
-    stage = UpsertStage(spark, out, ValidatedStore(spark, out, copy_of=data_dir))
-    _consume(stage, data_dir, topics, follow)
-    report(spark, out, **stage.rejects())
+    run = StreamRun(spark, data_dir, "upsert_stream", **options)
+    stage = UpsertStage(spark, run.out, ValidatedStore(spark, run.out, copy_of=data_dir))
+    run.consume(stage)
+    report(spark, run.out, **stage.rejects())
     return stage.store.read().selectExpr(
         "question", "id", "reference_answer", "generated_answer", "score", "attempt", "created_at"
     )
@@ -210,10 +157,8 @@ def upsert_to_database(
     data_dir: str,
     *,
     url: str | None = None,
-    table: str = "resultados_validados",
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
+    table: str = TABLE_NAME,
+    **options,
 ) -> DataFrame:
     """Keep one row per question from the validated results, in the SQL database at the JDBC `url`.
 
@@ -221,21 +166,20 @@ def upsert_to_database(
     environment variables GRADELOOP_DB_USER and GRADELOOP_DB_PASSWORD. Without a `url` the job
     uses an embedded database under `out_dir`, which works on a single machine only.
     """
-    out = output_folder(spark, out_dir, "upsert_to_database")
-    database = ValidatedDatabase(spark, url or embedded_url(spark, out), table, credentials())
-    database.create(read_if_present(spark, tables.VALIDATED_RESULTS, data_dir))
-    stage = DatabaseStage(spark, out, database)
-    _consume(stage, data_dir, topics, follow)
-    report(spark, out, **stage.rejects())
+    run = StreamRun(spark, data_dir, "upsert_to_database", **options)
+    database = ValidatedDatabase(spark, url or embedded_url(spark, run.out), table, credentials())
+    database.create(read_if_present(spark, VALIDATED_RESULTS, data_dir))
+    stage = DatabaseStage(spark, run.out, database)
+    run.consume(stage)
+    report(spark, run.out, **stage.rejects())
     return database.read()
 
 
-def answer_cache_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, follow: bool = False
-) -> DataFrame:
+def answer_cache_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run the answer cache over its puts, lookups and clears, and answer every lookup."""
-    stage = CacheStage(spark, output_folder(spark, out_dir, "answer_cache_stream"))
-    stage.run(tables.CACHE_CALLS.stream(spark, data_dir), follow=follow)
+    run = StreamRun(spark, data_dir, "answer_cache_stream", **options)
+    stage = CacheStage(spark, run.out)
+    stage.run(run.stream(CACHE_CALLS), follow=run.follow)
     return stage.lookups.read()
 
 
@@ -249,99 +193,69 @@ def feedback_loop_stream(
     threshold: float = THRESHOLD,
     score_attempts: int = SCORE_ATTEMPTS,
     error_attempts: int = ERROR_ATTEMPTS,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
+    **options,
 ) -> DataFrame:
     """Run the whole cycle as streams linked by topics, and return how each request ended.
 
     Without a `clock`, retries wait in real time for a `model` of your own or a followed stream.
     Recorded calls are drained on a clock that skips the waits.
     """
-    data = Dataset(spark, data_dir)
-    out = output_folder(spark, out_dir, "feedback_loop_stream")
+    run = StreamRun(spark, data_dir, "feedback_loop_stream", **options)
     if clock is None:
-        clock = SystemClock() if model or follow else ManualClock(SystemClock().now())
+        clock = SystemClock() if model or run.follow else ManualClock(SystemClock().now())
     loop = FeedbackLoop(
         spark,
-        out,
-        _destination(spark, out, topics),
-        ValidatedStore(spark, out, copy_of=data_dir),
-        read_if_present(spark, tables.VALIDATED_RESULTS, data_dir),
-        model or data.recorded_model(),
-        encoder or data.stream_encoder(),
-        clock,
+        run.out,
+        topics=run.topics,
+        store=ValidatedStore(spark, run.out, copy_of=data_dir),
+        known=read_if_present(spark, VALIDATED_RESULTS, data_dir),
+        model=model or run.data.recorded_model(),
+        encoder=encoder or run.data.stream_encoder(),
+        clock=clock,
         threshold=threshold,
         score_attempts=score_attempts,
         error_attempts=error_attempts,
     )
     # The loop publishes to topics of its own, so a broker's past outages do not concern it.
-    requests = derive(tables.QUESTION_REQUESTS.stream(spark, data_dir), broker_down="false")
-    if follow:
+    requests = derive(run.stream(QUESTION_REQUESTS), broker_down="false")
+    if run.follow:
         loop.follow(requests)
     else:
         loop.drain(requests)
     return loop.outcomes().drop("reason")
 
 
-def metrics_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
-) -> DataFrame:
+def metrics_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep since-start counters for the answering, scoring, retry and storage stages."""
-    data = Dataset(spark, data_dir)
-    out = output_folder(spark, out_dir, "metrics_stream")
-    stage = monitors.MetricsMonitor(spark, out, data.recorded_model(), data.service_encoder())
-    _consume(stage, data_dir, topics, follow)
+    run = StreamRun(spark, data_dir, "metrics_stream", **options)
+    stage = MetricsMonitor(spark, run.out, run.data.recorded_model(), run.data.service_encoder())
+    run.consume(stage)
     return stage.totals.latest()
 
 
 def quota_usage_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    quota: int = DAILY_QUOTA,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
+    spark: SparkSession, data_dir: str, *, quota: int = DAILY_QUOTA, **options
 ) -> DataFrame:
     """Watch each day's model calls against the quota, and note when it ran out."""
-    stage = monitors.QuotaMonitor(spark, output_folder(spark, out_dir, "quota_usage_stream"), quota)
-    _consume(stage, data_dir, topics, follow)
+    run = StreamRun(spark, data_dir, "quota_usage_stream", **options)
+    stage = QuotaMonitor(spark, run.out, quota)
+    run.consume(stage)
     return stage.usage()
 
 
 def unanswered_requests_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    timeout_s: int = RESPONSE_TIMEOUT_S,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
+    spark: SparkSession, data_dir: str, *, timeout_s: int = RESPONSE_TIMEOUT_S, **options
 ) -> DataFrame:
     """Flag the requests that got neither an answer nor an error within the timeout."""
-    out = output_folder(spark, out_dir, "unanswered_requests_stream")
-    stage = monitors.TimeoutMonitor(spark, out, timeout_s)
-    _consume(stage, data_dir, topics, follow)
+    run = StreamRun(spark, data_dir, "unanswered_requests_stream", **options)
+    stage = TimeoutMonitor(spark, run.out, timeout_s)
+    run.consume(stage)
     return stage.flagged.read().drop("answered")
 
 
-def score_bands_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    topics: str | None = None,
-    follow: bool = False,
-) -> DataFrame:
+def score_bands_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the score bands of the validated table current while new results overwrite old ones."""
-    out = output_folder(spark, out_dir, "score_bands_stream")
-    validated = read_if_present(spark, tables.VALIDATED_RESULTS, data_dir)
-    stage = monitors.BandsMonitor(spark, out, validated)
-    _consume(stage, data_dir, topics, follow)
+    run = StreamRun(spark, data_dir, "score_bands_stream", **options)
+    stage = BandsMonitor(spark, run.out, read_if_present(spark, VALIDATED_RESULTS, data_dir))
+    run.consume(stage)
     return stage.bands.latest()

@@ -1,4 +1,7 @@
-"""Stages that watch the topics and keep a report current after every batch."""
+"""Stages that watch the topics and keep a report current after every batch.
+
+They only read, and leave broken messages to the stages that act on them.
+"""
 
 from functools import reduce
 
@@ -23,22 +26,13 @@ from gradeloop.settings import (
     TOPICS,
 )
 from gradeloop.sources.journal import KeyedTable
-from gradeloop.sources.messages import decode, on_topics, sound
+from gradeloop.sources.messages import decode, sound
 from gradeloop.sources.tables import Table
-from gradeloop.streaming.stage import Stage, spread
+from gradeloop.streaming.stage import Subscriber, spread
 from gradeloop.workspace import cached, materialize
 
 
-class Monitor(Stage):
-    """A stage that only reads. It leaves broken messages to the stages that consume them."""
-
-    consumes: tuple[str, ...]
-
-    def select(self, source: DataFrame) -> DataFrame:
-        return on_topics(source, *self.consumes).selectExpr("seq", "topic", "sent_at", "payload")
-
-
-class MetricsMonitor(Monitor):
+class MetricsMonitor(Subscriber):
     """Counts how each stage disposes of its messages. The newest part of `totals` is current."""
 
     name = "metrics"
@@ -69,7 +63,7 @@ class MetricsMonitor(Monitor):
         return everything.groupBy("stage", "counter").agg(*named(messages="sum(messages)"))
 
 
-class QuotaMonitor(Monitor):
+class QuotaMonitor(Subscriber):
     """Counts each day's model calls, and notes the call that used up the `quota`.
 
     A late call can move that moment forward, so each day keeps its `quota` earliest call times.
@@ -124,7 +118,7 @@ class QuotaMonitor(Monitor):
         )
 
 
-class TimeoutMonitor(Monitor):
+class TimeoutMonitor(Subscriber):
     """Keeps the requests that have no response within `timeout_s` seconds in `flagged`.
 
     A response can arrive any time before or after its request. So new requests are checked
@@ -166,7 +160,7 @@ class TimeoutMonitor(Monitor):
         return self.responses.read().where(f"slot BETWEEN {low} AND {high + 1}")
 
 
-class BandsMonitor(Monitor):
+class BandsMonitor(Subscriber):
     """Keeps the score bands of the validated table, which starts as `validated`, in `bands`.
 
     `scores` holds each question's current score. A batch moves the questions that it changes out

@@ -49,6 +49,7 @@ class Stage(ABC):
         writer = (
             self.select(source)
             .writeStream.foreachBatch(self._run_batch)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         if every_seconds is None:
@@ -84,19 +85,24 @@ def spread(messages: DataFrame) -> DataFrame:
     return messages if messages.rdd.getNumPartitions() > cores else messages.repartition(cores, "seq")
 
 
-class TopicStage(Stage):
-    """A stage that decodes the messages of the topics it `consumes` and quarantines broken ones."""
+class Subscriber(Stage):
+    """A stage that reads the messages of the topics it `consumes`."""
 
     consumes: tuple[str, ...]
+
+    def select(self, source: DataFrame) -> DataFrame:
+        return on_topics(source, *self.consumes).selectExpr("seq", "topic", "sent_at", "payload")
+
+
+class TopicStage(Subscriber):
+    """A subscriber that acts on its messages. It decodes them and quarantines broken ones."""
+
     fields: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = self.journal("quarantine", f"{MESSAGE_SCHEMA}, reason string")
 
-    def select(self, source: DataFrame) -> DataFrame:
-        return on_topics(source, *self.consumes).selectExpr("seq", "topic", "sent_at", "payload")
-
     def decode(self, messages: DataFrame) -> DataFrame:
         """Decode the stage's `fields`. Only a broken message needs its payload after that."""
         return derive(decode(messages, *self.fields), payload="IF(defect IS NULL, NULL, payload)")

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +46,19 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder.rstrip("/")
 
 
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` as the Parquet table at `path` and return a reader of what was written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+def this_run(folder: str) -> str:
+    """Return a new partition of `folder`, for output that piles up over the runs of a job."""
+    return f"{folder}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def save(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, replace: bool = False
+) -> DataFrame:
+    """Write `rows` as a Parquet table and return a reader of it.
+
+    Fails if `path` exists, unless told to `replace` it.
+    """
+    rows.write.parquet(path, "overwrite" if replace else "error", list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored
 

@@ -3,7 +3,9 @@ from datetime import UTC, datetime
 import pytest
 
 from gradeloop import cli
+from gradeloop.sources.tables import QA_PAIRS, VALIDATED_RESULTS
 from tests.comparing import rows_of
+from tests.datasets import read_rows
 
 
 def run(spark, *argv: str) -> None:
@@ -44,8 +46,15 @@ def test_a_named_encoder_is_used_and_the_result_saved(spark, tiny_dir, out):
     assert set(rows_of(spark.read.parquet(out), "size(embedding)")) == {(384,)}
 
 
-def test_one_jobs_store_is_the_next_jobs_input(spark, tiny_dir, out, capsys):
-    run(spark, "backfill_validated", "--data-dir", tiny_dir, "--out-dir", out, "--save", f"{out}/all")
-    run(spark, "metrics_report", "--data-dir", tiny_dir, "--store-dir", out)
-    count = next(line for line in capsys.readouterr().out.splitlines() if "count" in line)
-    assert int(count.split()[1]) == spark.read.parquet(f"{out}/all").count()
+def test_one_jobs_output_is_the_next_jobs_input(spark, tiny_dir, out, capsys):
+    live = ("--data-dir", tiny_dir, "--out-dir", out, "--topics", f"{out}/topics")
+    for job in ("publish_requests", "generation_stream", "scoring_stream", "upsert_stream"):
+        run(spark, job, *live)
+    run(spark, "export_validated", "--store", out, "--data-dir", f"{out}/exported")
+    capsys.readouterr()
+    run(spark, "metrics_report", "--topics", f"{out}/topics", "--store", out)
+    figures = dict(line.split()[:2] for line in capsys.readouterr().out.splitlines())
+    asked = [row for row in read_rows(tiny_dir, QA_PAIRS) if row[1] is not None]
+    assert int(figures["preguntas-nuevas"]) > len(asked) > int(figures["resultados-validados"])
+    exported = read_rows(f"{out}/exported", VALIDATED_RESULTS)
+    assert int(figures["count"]) == len(exported) > len(read_rows(tiny_dir, VALIDATED_RESULTS))

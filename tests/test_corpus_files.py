@@ -83,7 +83,8 @@ def test_each_question_file_is_read_by_its_own_header(spark, data_dir, tmp_path,
     found = corpus.read_qa_csv(spark, data_dir, csv=folder, out_dir=out)
     assert_same_rows(rows_of(found), expected_pairs(files))
     unusable = {name for name, text in files.items() if text and not places_in(records(text)[0])}
-    listed = {Path(name).name for name, _ in rows_of(spark.read.parquet(f"{out}/set_aside"))}
+    set_aside = rows_of(spark.read.parquet(f"{out}/set_aside"), "file_name")
+    listed = {Path(name).name for (name,) in set_aside}
     assert unusable and {name for name in listed if files[name]} == unusable
 
 

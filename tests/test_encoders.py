@@ -1,18 +1,21 @@
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
+from tokenizers.processors import TemplateProcessing
 
-from gradeloop.models import JoinedTokenEncoder, TaskEncoder, token_vector_encoder
+from gradeloop.models import JoinedTokenEncoder, TaskEncoder, onnx_encoder, token_vector_encoder
 from gradeloop.operators import retries, scoring
 from gradeloop.plans import scoring as jobs
 from gradeloop.sources.tables import ENCODER_WEIGHTS, VALIDATED_RESULTS
 from gradeloop.statements import statements
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.datasets import read_rows
-from tests.tiny_network import write_network
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def plane_encoder() -> TaskEncoder:
@@ -67,14 +70,32 @@ def test_weights_too_large_to_broadcast_are_joined_with_equal_results(spark, odd
     assert_matches_sql(found, statements()[name], odd_dir)
 
 
-@pytest.mark.parametrize("size", ["tiny_dir", "odd_dir"])
-def test_a_network_scores_whole_texts_window_by_window(spark, request, tmp_path, size):
-    data_dir = request.getfixturevalue(size)
-    tokens, _, vectors = zip(*read_rows(data_dir, ENCODER_WEIGHTS))
-    model_dir = write_network(tmp_path, list(tokens), np.array(vectors))
-    found = jobs.pretrained_encoder_scores(spark, data_dir, model_dir=model_dir, window=5)
-    expected = [(r[0], r[-1], None) for r in sql_rows(statements()["score_text_pairs"], data_dir)]
-    assert_same_rows(rows_of(found, "id", "score", "score_error"), expected)
+class OneHotNetwork:
+    """Stands in for a network's session: a token's state marks the token's id."""
+
+    def __init__(self, path, options):
+        self.path = path
+
+    def get_inputs(self):
+        return [SimpleNamespace(name="input_ids"), SimpleNamespace(name="attention_mask")]
+
+    def run(self, outputs, feed):
+        assert feed.keys() == {"input_ids", "attention_mask"} and feed["input_ids"].shape[1] <= 4
+        return [np.eye(4)[feed["input_ids"]]]
+
+
+def test_a_network_encodes_whole_texts_window_by_window(tmp_path, monkeypatch):
+    tokenizer = Tokenizer(WordLevel({"[PAD]": 0, "[CLS]": 1, "a": 2, "b": 3}, "[PAD]"))
+    tokenizer.pre_tokenizer = Whitespace()
+    tokenizer.post_processor = TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
+    tokenizer.enable_truncation(2)
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    monkeypatch.setattr("onnxruntime.InferenceSession", OneHotNetwork)
+
+    encoder = onnx_encoder(str(tmp_path), window=4, batch_size=2)
+    found = encoder.load()(["a a a a a a b", "", "b"])
+    assert encoder.dimensions == 4
+    assert found.tolist() == [[0, 0.3, 0.6, 0.1], [0, 1, 0, 0], [0, 0.5, 0, 0.5]]
 
 
 def test_rescoring_splits_the_table_and_keeps_its_ids(spark, tiny_dir, out):

@@ -122,7 +122,7 @@ def test_a_folder_takes_each_batch_once(spark, out):
     assert rows_of(folder.read(REQUESTS)) == []
     for label in ("first", "first", "second"):
         folder.publish(frame, label)
-    assert rows_of(folder.read(REQUESTS)) == [batch[0]] * 2
+    assert rows_of(folder.read(REQUESTS), *frame.columns) == [batch[0]] * 2
 
 
 def test_kafka_records_keep_their_order_and_results_their_partition(spark):
@@ -143,4 +143,5 @@ def test_kafka_records_keep_their_order_and_results_their_partition(spark):
     frame = spark.createDataFrame(sent, TOPIC_MESSAGES.schema)
     first, second, other = rows_of(topics.to_kafka_records(frame), "key")
     assert first == second != other == (None,)
-    assert topics.open_topics(spark, "kafka://a:1,b:2").options["kafka.bootstrap.servers"] == "a:1,b:2"
+    opened = topics.open_topics(spark, "kafka://a:1,b:2?startingOffsets=latest")
+    assert opened.options == {"kafka.bootstrap.servers": "a:1,b:2", "startingOffsets": "latest"}

@@ -41,7 +41,7 @@ def test_a_journal_builds_each_label_once(spark, out):
 
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, out):
     layout = Table("values", "key bigint, value bigint")
-    table = KeyedTable(spark, out, layout, ["key"], keep="value % 4 != 0", compact_after=3)
+    table = KeyedTable(spark, out, layout, ["key"], keep="value % 4 != 0", compact_every=3)
     expected = {}
     for step in range(7):
         changes = spark.range(step, step + 3).selectExpr("id % 6 AS key", f"id + {step} AS value")

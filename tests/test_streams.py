@@ -1,6 +1,7 @@
 """Streams give the same result in any batches, across restarts and after crashes."""
 
 import json
+import os
 import time
 from collections import Counter
 from pathlib import Path
@@ -148,6 +149,16 @@ def test_cache_entries_and_counters_survive_restarts(spark, tmp_path, out):
     assert spark.read.parquet(f"{out}/cache/quarantine").where("endpoint = 'otro'").count() > 0
 
 
+def test_a_backlog_can_be_taken_a_file_at_a_time(spark, tmp_path, out):
+    calls = sorted(odd_tables()[CACHE_CALLS], key=lambda row: row[0])
+    data_dir = write_dataset(tmp_path, {CACHE_CALLS: calls[:250]})
+    append_rows(data_dir, CACHE_CALLS, calls[250:])
+    os.utime(Path(CACHE_CALLS.path(data_dir), "0.parquet"), (time.time() - 60,) * 2)
+    result = jobs.answer_cache_stream(spark, data_dir, out_dir=out, files_per_batch=1)
+    assert_matches_sql(result, statements()["answer_cache_stream"], data_dir)
+    assert len(list(Path(out).glob("cache/lookups/part=*"))) == 2
+
+
 def test_many_clears_give_the_same_epochs_as_few(spark, odd_dir):
     calls = cache.classify_calls(CACHE_CALLS.read(spark, odd_dir))
     (listed, clears), (summed, counted) = cache.with_epochs(calls), cache.with_epochs(calls, 1)
