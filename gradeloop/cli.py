@@ -132,7 +132,10 @@ def format_metrics_report(report: DataFrame) -> str:
         f"  {'count':<24}{summary['count'].n:>12}",
         *(f"  {name:<24}{summary[name].figure!s:>12}" for name in ("mean", "min", "max")),
         "Score bands",
-        *(f"  {b:<24}{bands[b].n:>12}{bands[b].figure:>8.2f}%" for b in sorted(bands, reverse=True)),
+        *(
+            f"  {name:<24}{bands[name].n:>12}{bands[name].figure:>8.2f}%"
+            for name in sorted(bands, reverse=True)
+        ),
         "Newest results",
         *(
             f"  {latest[place].time:<28}{latest[place].figure:.4f}  {latest[place].question!r}"

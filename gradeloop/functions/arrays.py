@@ -6,23 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cosine(left: str, right: str) -> Column:
-    """The cosine of two vectors in double precision; 0 if either is the zero vector.
+def dot(left: str, right: str) -> Column:
+    """The dot product of two arrays of doubles."""
+    products = f"zip_with({left}, {right}, (x, y) -> x * y)"
+    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")
 
-    It is null for vectors that cannot be compared: null, empty or of unequal length, or holding
-    a null, NaN or infinite value. Those values all surface in the sum of squares.
-    """
-    squares = "aggregate({}, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x)".format
-    dot = (
-        f"aggregate(zip_with({left}, {right}, (x, y) -> CAST(x AS DOUBLE) * y), 0D,"
-        " (total, x) -> total + x)"
-    )
-    return F.expr(
-        f"""CASE WHEN size({left}) > 0 AND size({left}) = size({right}) THEN transform(
-            array(sqrt({squares(left)}) * sqrt({squares(right)})),
-            norms -> CASE WHEN norms = 0 THEN 0D WHEN norms < double('inf') THEN {dot} / norms END
-        )[0] END"""
-    )
+
+def squared_norm(vector: str) -> Column:
+    """The sum of the squares in an array of doubles."""
+    return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x * x)")
+
+
+def cosine(left: str, right: str) -> Column:
+    """The cosine of two arrays of doubles; 0 if either is the zero vector."""
+    norms = F.sqrt(squared_norm(left) * squared_norm(right))
+    return F.coalesce(F.try_divide(dot(left, right), norms), F.lit(0.0))
 
 
 def marks_reached(marks: Sequence[Sequence[int]], position: Sequence[str]) -> Column:

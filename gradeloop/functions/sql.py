@@ -31,10 +31,10 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **columns: str | Column) -> DataFrame:
     """Add or replace columns, each given as a SQL expression or a `Column` over `rows`."""
     return rows.withColumns(
-        {name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()}
+        {name: F.expr(new) if isinstance(new, str) else new for name, new in columns.items()}
     )
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Return an empty table that the optimizer recognises as empty."""
-    return spark.sql(f"SELECT inline(from_json('[]', {literal(f'array<struct<{schema}>>')})) LIMIT 0")
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

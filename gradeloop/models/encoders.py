@@ -230,8 +230,8 @@ class JoinedTokenEncoder(Encoder):
         compared = derive(self.embed(first, right), similarity=cosine("_left", "embedding"))
         return compared.selectExpr(
             *rows.columns,
-            "coalesce(similarity, 0D) AS similarity",
-            "IF(similarity IS NULL, 'token vectors are not finite', NULL) AS encoder_error",
+            "nanvl(similarity, 0D) AS similarity",
+            "IF(isnan(similarity), 'token vectors are not finite', NULL) AS encoder_error",
         )
 
 

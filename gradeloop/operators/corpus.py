@@ -46,18 +46,23 @@ def by_class(rows: DataFrame, classes: Sequence[int]) -> GroupedData:
     return rows.unionByName(every_class, allowMissingColumns=True).groupBy("class_id")
 
 
+def tally(screened: DataFrame) -> DataFrame:
+    """Count the rows, as `n`, per `flaw` and the usable ones per `class_id`."""
+    usable_class = named(class_id="IF(flaw IS NULL, class_id, NULL)")
+    return screened.groupBy("flaw", *usable_class).agg(*named(n="count(*)"))
+
+
 def class_counts(
-    screened: DataFrame, cap: int = CLASS_CAP, classes: Sequence[int] = CLASSES
+    tallied: DataFrame, cap: int = CLASS_CAP, classes: Sequence[int] = CLASSES
 ) -> DataFrame:
     """Return per class, empty ones too, the usable rows and how many a balanced sample takes."""
-    return by_class(screened.where("flaw IS NULL").selectExpr("class_id", "1 AS n"), classes).agg(
-        *named(available="count(n)", selected=f"least(count(n), {cap:d})")
-    )
+    usable = by_class(tallied.where("flaw IS NULL"), classes)
+    counts = usable.agg(*named(available="coalesce(sum(n), 0)"))
+    return derive(counts, selected=f"least(available, {cap:d})")
 
 
-def funnel(screened: DataFrame, cap: int = CLASS_CAP) -> DataFrame:
+def funnel(tallied: DataFrame, cap: int = CLASS_CAP) -> DataFrame:
     """Return one row with the rows loaded, those that each stage removes and those kept."""
-    groups = screened.groupBy("flaw", "class_id").agg(*named(n="count(*)"))
     parts = {
         "loaded": "n",
         "removed_missing": "IF(flaw = 'missing', n, 0)",
@@ -66,4 +71,4 @@ def funnel(screened: DataFrame, cap: int = CLASS_CAP) -> DataFrame:
         "removed_cap": f"IF(flaw IS NULL, greatest(n - {cap:d}, 0), 0)",
         "kept": f"IF(flaw IS NULL, least(n, {cap:d}), 0)",
     }
-    return groups.selectExpr(*(f"coalesce(sum({n}), 0) AS {name}" for name, n in parts.items()))
+    return tallied.selectExpr(*(f"coalesce(sum({n}), 0) AS {name}" for name, n in parts.items()))

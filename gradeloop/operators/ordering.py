@@ -24,7 +24,7 @@ _SHORTLISTS = 256
 
 
 def block_count(rows: DataFrame) -> int:
-    """Return into how many blocks to cut a table so that they fill the shuffle partitions evenly."""
+    """Return how many blocks it takes to fill the shuffle partitions evenly."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -73,7 +73,8 @@ def running(
     position = [*key_hash, *order]
     cuts = _cut_points(rows, position)
     on_a_cut = is_in(key_hash[0], {cut[0] for cut in cuts}) if keys else "true"
-    blocks = derive(rows, _block=F.when(F.expr(on_a_cut), marks_reached(cuts, position)).otherwise(0))
+    block = F.when(F.expr(on_a_cut), marks_reached(cuts, position)).otherwise(0)
+    blocks = derive(rows, _block=block)
     block_keys = [*keys, "_block"]
     kinds = {name: total.partition("(")[0] for name, total in totals.items()}
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeloop.functions.arrays import squared_norm
 from gradeloop.functions.scores import LEVELS, band, percent
 from gradeloop.functions.sql import derive, is_in, literal, named
 from gradeloop.functions.times import utc_day
@@ -215,13 +216,10 @@ def answer_consistency(history: DataFrame, encoder: Encoder) -> DataFrame:
     |sum of u|^2 - sum of |u|^2, and both sums combine before the shuffle.
     """
     answers = history.select("question", "score", "generated_answer")
-    measured = derive(
-        encoder.embed(answers, "generated_answer"),
-        norm="sqrt(aggregate(embedding, 0D, (total, x) -> total + x * x))",
-    )
+    measured = derive(encoder.embed(answers, "generated_answer"), square=squared_norm("embedding"))
     summed = ", ".join(f"sum(embedding[{i}] * scale)" for i in range(encoder.dimensions))
     questions = (
-        derive(measured, scale="IF(norm > 0, 1 / norm, NULL)")
+        derive(measured, scale="IF(square > 0, 1 / sqrt(square), NULL)")
         .groupBy("question")
         .agg(
             *named(
@@ -232,10 +230,9 @@ def answer_consistency(history: DataFrame, encoder: Encoder) -> DataFrame:
             )
         )
     )
-    pairs_total = "aggregate(summed, 0D, (total, x) -> total + x * x) - units"
-    return questions.where("answers > 1").selectExpr(
+    return derive(questions.where("answers > 1"), square=squared_norm("summed")).selectExpr(
         "question",
         "answers",
-        f"IF(units > 1, ({pairs_total}) / answers / (answers - 1), 0D) AS consistency",
+        "IF(units > 1, (square - units) / answers / (answers - 1), 0D) AS consistency",
         "score_range",
     )

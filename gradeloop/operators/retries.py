@@ -69,10 +69,11 @@ def plan_error_retries(
             ELSE 'rejected'
         END""",
     )
+    factor = f"pow({literal(backoff)}, attempt - 1D)"
     planned = derive(
         stated,
         next_attempt="IF(state = 'pending', attempt + 1, NULL)",
-        wait_s=f"IF(state = 'pending', retry_delay_s * pow({literal(backoff)}, attempt - 1D), NULL)",
+        wait_s=f"IF(state = 'pending', retry_delay_s * {factor}, NULL)",
     )
     return derive(planned, due_at=plus_seconds("sent_at", "wait_s"))
 

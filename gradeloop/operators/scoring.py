@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from gradeloop.functions.arrays import cosine
 from gradeloop.functions.scores import clamped, level
-from gradeloop.functions.sql import derive
+from gradeloop.functions.sql import derive, named
 from gradeloop.models import Encoder, Model
 from gradeloop.operators.generation import ANSWERED, generate
 from gradeloop.settings import DIRECT_INSTRUCTION, EMPTY_ANSWERS, ERROR_ATTEMPTS
@@ -35,14 +34,29 @@ def service_score(rows: DataFrame, encoder: Encoder, digits: int | None = 4) ->
     return scored if digits is None else derive(scored, score=f"round(score, {digits:d})")
 
 
-def score_vectors(rows: DataFrame, left: str, right: str) -> DataFrame:
-    """Add `cosine`, the clamped `score` and `failed`. Unusable vectors fail and score 0."""
-    return derive(
-        derive(rows, cosine=cosine(left, right)),
-        cosine="coalesce(cosine, 0D)",
-        score=clamped("cosine"),
-        failed="cosine IS NULL",
+def score_vectors(rows: DataFrame, key: str, left: str, right: str) -> DataFrame:
+    """Return for each unique `key` the `cosine` of its two vectors, the clamped `score`, `failed`.
+
+    Vectors fail, and score 0, if they are null, empty or of unequal length, or hold a value that
+    is null or not finite. Summing exploded values runs as generated code and before the shuffle,
+    which takes a tenth of the time of Spark's interpreted array functions.
+    """
+    values = rows.selectExpr(
+        key,
+        right,
+        f"IF(size({left}) = size({right}), size({left}), NULL) AS length",
+        f"posexplode_outer({left}) AS (place, x)",
+    ).selectExpr(key, "length", "double(x) AS x", f"double(get({right}, place)) AS y")
+    sums = values.groupBy(key).agg(
+        *named(
+            dot="sum(x * y)",
+            norms="sqrt(sum(x * x) * sum(y * y))",
+            complete="count(x * y) = max(length)",
+        )
     )
+    judged = derive(sums, failed="(complete AND norms < double('inf')) IS NOT TRUE")
+    compared = derive(judged, cosine="IF(failed OR norms = 0, 0D, try_divide(dot, norms))")
+    return derive(compared, score=clamped("cosine")).select(key, "cosine", "score", "failed")
 
 
 def answer_and_score(requests: DataFrame, model: Model, encoder: Encoder) -> DataFrame:

@@ -73,8 +73,9 @@ def shapes(messages: DataFrame) -> DataFrame:
 
 
 def hourly_backlog(messages: DataFrame) -> DataFrame:
-    """Return each hour's traffic, quiet hours included, and the requests so far without response."""
-    busy = derive(messages, hour=slot("sent_at", 3600)).groupBy("hour").agg(*named(**_COUNT_BY_KIND))
+    """Return each hour's traffic, quiet hours included, and the backlog of requests so far."""
+    hourly = derive(messages, hour=slot("sent_at", 3600))
+    busy = hourly.groupBy("hour").agg(*named(**_COUNT_BY_KIND))
     spans = derive(
         busy,
         backlog="sum(requests - answers - errors) OVER (ORDER BY hour)",

@@ -52,7 +52,9 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.select("pair_id", "stream_prompt", "direct_prompt")
 
 
-def generate_answers(spark: SparkSession, data_dir: str, *, model: Model | None = None) -> DataFrame:
+def generate_answers(
+    spark: SparkSession, data_dir: str, *, model: Model | None = None
+) -> DataFrame:
     """Ask the model once for every row of the question file, keeping failures as data."""
     data = Dataset(spark, data_dir)
     requests = data.read(QA_PAIRS).selectExpr("pair_id", "question", "1 AS attempt")

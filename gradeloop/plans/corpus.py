@@ -8,7 +8,7 @@ from gradeloop.operators import corpus, sampling
 from gradeloop.settings import CLASS_CAP, CLASSES, MAX_LENGTH, MIN_LENGTH, SEED
 from gradeloop.sources import csv_files
 from gradeloop.sources.tables import CORPUS_FILES, CORPUS_ROWS, QA_PAIRS
-from gradeloop.workspace import materialize, output_folder, report, save, this_run
+from gradeloop.workspace import cached, materialize, output_folder, report, save, this_run
 
 
 def _delivered(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
@@ -60,8 +60,9 @@ def prepare_corpus(
     out = output_folder(spark, out_dir, "prepare_corpus")
     records, quarantined = _raw_records(spark, data_dir, csv, out)
     screened = corpus.screen(records, min_length, max_length)
-    stages = corpus.funnel(screened, cap).first().asDict()
-    classes = [row.asDict() for row in sorted(corpus.class_counts(screened, cap).collect())]
+    with cached(corpus.tally(screened)) as tallied:
+        stages = corpus.funnel(tallied, cap).first().asDict()
+        classes = [row.asDict() for row in sorted(corpus.class_counts(tallied, cap).collect())]
     report(spark, out, quarantined=quarantined.count(), **stages, classes=classes)
     if not stages["kept"]:
         raise ValueError("no record is left after cleaning")
@@ -101,7 +102,11 @@ def write_qa_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 
 
 def clean_corpus(
-    spark: SparkSession, data_dir: str, *, min_length: int = MIN_LENGTH, max_length: int = MAX_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_length: int = MIN_LENGTH,
+    max_length: int = MAX_LENGTH,
 ) -> DataFrame:
     """Keep every complete corpus row whose question has a usable length."""
     screened = corpus.screen(CORPUS_ROWS.read(spark, data_dir), min_length, max_length)
@@ -110,12 +115,12 @@ def clean_corpus(
 
 def prep_funnel(spark: SparkSession, data_dir: str, *, cap: int = CLASS_CAP) -> DataFrame:
     """Show how many corpus rows each stage of preparation removes."""
-    return corpus.funnel(corpus.screen(CORPUS_ROWS.read(spark, data_dir)), cap)
+    return corpus.funnel(corpus.tally(corpus.screen(CORPUS_ROWS.read(spark, data_dir))), cap)
 
 
 def class_counts(spark: SparkSession, data_dir: str, *, cap: int = CLASS_CAP) -> DataFrame:
     """Show for each class the usable corpus rows and how many a balanced sample takes."""
-    return corpus.class_counts(corpus.screen(CORPUS_ROWS.read(spark, data_dir)), cap)
+    return corpus.class_counts(corpus.tally(corpus.screen(CORPUS_ROWS.read(spark, data_dir))), cap)
 
 
 def stratified_sample(

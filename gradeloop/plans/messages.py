@@ -20,7 +20,7 @@ from gradeloop.settings import (
 )
 from gradeloop.sources import messages as wire
 from gradeloop.sources.journal import new_label
-from gradeloop.sources.tables import QA_PAIRS, QA_RESULTS, TOPIC_MESSAGES, VALIDATED_RESULTS
+from gradeloop.sources.tables import QA_PAIRS, QA_RESULTS, VALIDATED_RESULTS
 from gradeloop.sources.topics import open_topics
 from gradeloop.workspace import materialize, output_folder, report, save, this_run
 
@@ -141,8 +141,11 @@ def plan_backoff_retries(
     decoded = wire.decode(errors, "reference_answer", "retry_delay_s")
     judged = derive(
         retries.plan_error_retries(decoded, max_attempts, backoff),
-        reason="""coalesce(defect,
-            CASE state WHEN 'discarded' THEN 'no_attempt_left' WHEN 'rejected' THEN 'bad_delay' END)""",
+        reason="""CASE
+            WHEN defect IS NOT NULL THEN defect
+            WHEN state = 'discarded' THEN 'no_attempt_left'
+            WHEN state = 'rejected' THEN 'bad_delay'
+        END""",
     )
     planned = materialize(derive(judged, payload="IF(reason IS NULL, NULL, payload)"))
     given_up = planned.where("reason IS NOT NULL").select("seq", "topic", "payload", "reason")

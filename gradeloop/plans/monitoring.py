@@ -75,7 +75,7 @@ def retry_progress(spark: SparkSession, data_dir: str, *, every: int = 10) -> Da
 
 
 def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the storage stage: results saved, as inserts or updates, and results that failed."""
+    """Summarise the storage stage: results saved, as inserts or updates, and failures."""
     data = Dataset(spark, data_dir)
     counters = metrics.storage_counters(data.messages())
     return metrics.storage_summary(counters, data.read(VALIDATED_RESULTS))

@@ -24,9 +24,8 @@ def embed_texts(spark: SparkSession, data_dir: str, *, encoder: Encoder | None =
 
 def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pairs of ready-made embeddings by cosine, so that unusable vectors never pass."""
-    pairs = VECTOR_PAIRS.read(spark, data_dir, spread=True)
-    scored = scoring.score_vectors(pairs, "reference_vector", "answer_vector")
-    return scored.select("vector_id", "cosine", "score", "failed")
+    pairs = VECTOR_PAIRS.read(spark, data_dir)
+    return scoring.score_vectors(pairs, "vector_id", "reference_vector", "answer_vector")
 
 
 def score_text_pairs(
@@ -116,7 +115,7 @@ def calibrate_scores(
 def answer_consistency(
     spark: SparkSession, data_dir: str, *, encoder: Encoder | None = None
 ) -> DataFrame:
-    """Show how alike the answers to a question are, that is, whether a cached one stands for all."""
+    """Show how alike the answers to a question are, and so whether one can stand for all."""
     data = Dataset(spark, data_dir)
     return quality_reports.answer_consistency(
         data.evaluations(spread=True), encoder or data.service_encoder()

@@ -24,7 +24,8 @@ def append_results(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     history = History(spark, out, copy_of=data_dir)
     last_id = history.last_id()
     messages = on_topics(Dataset(spark, data_dir).messages(), RESULTS)
-    accepted = materialize(results.storable(sound(decode(messages, *RESULT_FIELDS))).drop("payload"))
+    decoded = sound(decode(messages, *RESULT_FIELDS)).drop("payload")
+    accepted = materialize(results.storable(decoded))
     history.append(derive(history.with_next_ids(accepted, "seq"), created_at="sent_at"))
     saved = accepted.count()
     report(spark, out, saved=saved, failed=messages.count() - saved)
@@ -79,12 +80,11 @@ def page_results(
 def bump_access_counts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Add a batch of requests to the stored questions' counters, and write the table to `out_dir`."""
+    """Add the requests to the stored questions' counters, and write the table to `out_dir`."""
     data = Dataset(spark, data_dir)
     requests = admission.distinct_requests(data.asked(), "question", "requested_at")
-    bumped = materialize(
-        admission.bump_access_counts(data.read(STORED_QUESTIONS), admission.count_accesses(requests))
-    )
+    accesses = admission.count_accesses(requests)
+    bumped = materialize(admission.bump_access_counts(data.read(STORED_QUESTIONS), accesses))
     out = output_folder(spark, out_dir, "bump_access_counts")
     save(STORED_QUESTIONS.to_stored(bumped), STORED_QUESTIONS.path(out))
     return bumped.selectExpr("id", "question", "new_accesses", "access_count", "updated_at")

@@ -19,7 +19,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`.
 
     Without `master` the choice is left to `spark-submit`.

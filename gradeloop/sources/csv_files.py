@@ -25,10 +25,12 @@ _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
 _FILE_DIALECT = _DIALECT | {"encoding": "UTF-8", "multiLine": "true", "lineSep": "\n"}
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
+# A record starts at the beginning of a line that is not blank.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = literal(rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+")
+_RECORD = literal(rf"(?<![^\n])(?![^\S\n]*+(?:\n|\z)){_FIELD}(?:,{_FIELD})*+")
 _EACH_FIELD = literal(rf",({_FIELD})")
 _BLANK = literal(r"^\s*\z")
+_WITHOUT_BYTE_ORDER_MARK = r"trim(LEADING '\ufeff' FROM csv_text)"
 
 
 def _fields(record: str) -> str:
@@ -69,16 +71,11 @@ def _scan(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     return derive(records, **ended)
 
 
-def _with_records(files: DataFrame) -> DataFrame:
-    """Turn each `csv_text` into the array `records`, without line ends and blank lines."""
-    lines = f"regexp_extract_all(trim(LEADING '\ufeff' FROM csv_text), {_RECORD}, 0)"
-    return files.selectExpr(
-        "file_name",
-        f"""transform(
-            filter({lines}, line -> line NOT RLIKE {_BLANK}),
-            line -> {_without_carriage_return("line")}
-        ) AS records""",
-    )
+def _records(files: DataFrame, *keep: str) -> DataFrame:
+    """Split each `csv_text` into rows of `record_no`, from 0, and `record`, without line end."""
+    lines = f"regexp_extract_all({_WITHOUT_BYTE_ORDER_MARK}, {_RECORD}, 0)"
+    split = files.selectExpr("file_name", *keep, f"posexplode({lines}) AS (record_no, record)")
+    return derive(split, record=_without_carriage_return("record"))
 
 
 def _typed_corpus(records: DataFrame) -> DataFrame:
@@ -99,10 +96,8 @@ def parse_raw_files(files: DataFrame) -> DataFrame:
     Each has `file_name`, `class_id`, `title`, `body` and `best_answer`, null where missing.
     A record with too many fields also has its text in `overlong_record`.
     """
-    records = _with_records(files).selectExpr("file_name", "explode_outer(records) AS record")
     fields = F.from_csv("record", _schema(_RAW_FIELDS), _DIALECT)
-    parsed = records.where("record IS NOT NULL").select("file_name", F.inline(F.array(fields)))
-    return _typed_corpus(parsed)
+    return _typed_corpus(_records(files).select("file_name", F.inline(F.array(fields))))
 
 
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
@@ -138,14 +133,11 @@ def _locate_columns(files: DataFrame) -> DataFrame:
 
 def parse_question_files(files: DataFrame) -> QuestionFiles:
     """Read a table of `file_name` and `csv_text`, each file by its own header."""
-    header = f"transform({_fields('get(records, 0)')}, field -> {_unquoted('field')})"
-    # Exploding the one header keeps later filters from splitting the file again.
-    located = _locate_columns(
-        _with_records(files).selectExpr("*", f"explode(array({header})) AS header")
-    )
-    records = located.where("usable").selectExpr(
-        "file_name", "question_at", "answer_at", "posexplode_outer(records) AS (record_no, record)"
-    )
+    first_line = f"regexp_extract({_WITHOUT_BYTE_ORDER_MARK}, {_RECORD}, 0)"
+    names = _fields(f"trim(TRAILING '\\r' FROM {first_line})")
+    header = f"transform({names}, name -> {_unquoted('name')})"
+    located = _locate_columns(derive(files, header=header))
+    records = _records(located.where("usable"), "question_at", "answer_at")
     pairs = derive(records.where("record_no > 0"), fields=_fields("record")).selectExpr(
         "file_name",
         "record_no",

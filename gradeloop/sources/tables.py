@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloop import workspace
 from gradeloop.sources.paths import SharedPath
 
 # Stored column names and what the library calls them. Other columns keep their names.
@@ -29,17 +30,17 @@ LIBRARY_NAMES = {
     "fecha_actualizacion": "updated_at",
 }
 
-# A task is worth starting for this much input, and a scan is only reshuffled up to that much.
-_MIN_TASK_BYTES = 256 << 10
-_MAX_TASK_BYTES = 128 << 20
-
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its stored columns as Spark DDL. The first column is its order."""
+    """A table's name and its stored columns as Spark DDL. The first column is its order.
+
+    `task_rows` is how many of its rows are enough work for a task of their own.
+    """
 
     name: str
     schema: str
+    task_rows: int = 2000
 
     @property
     def stored_columns(self) -> list[str]:
@@ -63,18 +64,10 @@ class Table:
     def read(self, spark: SparkSession, folder: str, *, spread: bool = False) -> DataFrame:
         """Read the table from a dataset folder, where it is one Parquet file or a folder of them.
 
-        Ask for `spread` ahead of costly row-by-row work. A modest table in fewer files than there
-        are cores is then shuffled across the cores. A large table is never shuffled for this.
+        Ask for `spread` ahead of costly row-by-row work; see `workspace.spread`.
         """
-        path = self.path(folder)
-        rows = self.from_stored(spark.read.schema(self.schema).parquet(path))
-        if spread:
-            cores = spark.sparkContext.defaultParallelism
-            size = SharedPath(spark, path).size()
-            tasks = min(cores, size // _MIN_TASK_BYTES)
-            if size <= cores * _MAX_TASK_BYTES and len(rows.inputFiles()) < tasks:
-                return rows.repartition(tasks, self.columns[0])
-        return rows
+        rows = self.from_stored(spark.read.schema(self.schema).parquet(self.path(folder)))
+        return workspace.spread(rows, self.task_rows) if spread else rows
 
     def stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -92,7 +85,9 @@ class Table:
         return self.from_stored(reader.parquet(f"{folder.rstrip('/')}/{{{self.name}.parquet}}"))
 
 
-CORPUS_FILES = Table("corpus_files", "file_name string, layout string, csv_text string")
+CORPUS_FILES = Table(
+    "corpus_files", "file_name string, layout string, csv_text string", task_rows=20
+)
 CORPUS_ROWS = Table(
     "corpus_rows",
     "row_id bigint, clase int, titulo string, contenido string, mejor_respuesta string",

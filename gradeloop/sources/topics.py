@@ -1,4 +1,4 @@
-"""Topics that stages read from and publish to: on Kafka, or in a folder where there is no broker."""
+"""Topics that stages read from and publish to: on Kafka, or in a folder without a broker."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping

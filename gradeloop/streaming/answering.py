@@ -99,11 +99,14 @@ class RetryStage(TopicStage):
         def settle() -> DataFrame:
             planned = plan_error_retries(messages, self.max_attempts, self.backoff)
             waiting = planned.unionByName(self.pending(), allowMissingColumns=True)
-            checked = derive(waiting, checked_at=F.lit(self._now(messages, label)).cast("timestamp"))
+            now = F.lit(self._now(messages, label)).cast("timestamp")
+            checked = derive(waiting, checked_at=now)
             return derive(checked, state="IF(due_at <= checked_at, 'released', state)")
 
         released = self._errors.write_once(label, settle).where("state = 'released'")
-        again = derive(released, topic=f"'{REQUESTS}'", attempt="next_attempt", sent_at="checked_at")
+        again = derive(
+            released, topic=f"'{REQUESTS}'", attempt="next_attempt", sent_at="checked_at"
+        )
         self.topics.publish(encode(again, {REQUESTS: REQUEST_KEYS}), label)
 
     def wake(self) -> None:

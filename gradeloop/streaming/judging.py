@@ -72,7 +72,8 @@ class QualityStage(JudgingStage):
         return derive(wire.decode(messages, *self.fields), payload=rest)
 
     def judge(self, answers: DataFrame) -> DataFrame:
-        return decide_quality(stream_score(answers, self.encoder), self.threshold, self.max_attempts)
+        scored = stream_score(answers, self.encoder)
+        return decide_quality(scored, self.threshold, self.max_attempts)
 
     def encode(self, verdicts: DataFrame) -> DataFrame:
         keys = {RESULTS: wire.SCORED_KEYS, REQUESTS: wire.SCORED_RETRY_KEYS}

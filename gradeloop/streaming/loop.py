@@ -25,13 +25,13 @@ class FeedbackLoop:
         self,
         spark: SparkSession,
         folder: str,
+        *,
         topics: Topics,
         store: ValidatedStore,
         known: DataFrame,
         model: Model,
         encoder: Encoder,
         clock: Clock,
-        *,
         threshold: float = THRESHOLD,
         score_attempts: int = SCORE_ATTEMPTS,
         error_attempts: int = ERROR_ATTEMPTS,
@@ -40,7 +40,9 @@ class FeedbackLoop:
         self.clock = clock
         self.admission = AdmissionStage(spark, folder, topics, known)
         self.generation = GenerationStage(spark, folder, topics, model, clock)
-        self.quality = QualityStage(spark, folder, topics, encoder, threshold, score_attempts, clock)
+        self.quality = QualityStage(
+            spark, folder, topics, encoder, threshold, score_attempts, clock
+        )
         self.retry = RetryStage(spark, folder, topics, clock, error_attempts)
         self.upsert = UpsertStage(spark, folder, store)
 
@@ -79,11 +81,12 @@ class FeedbackLoop:
         given_up = self.retry.states().where("state IN ('discarded', 'rejected')")
         judged = self.quality.verdicts.read().where("decision != 'retry'")
         low_score = f"IF(decision = 'discarded', '{LOW_SCORE}', NULL)"
+        unscored = ("request_id", "'discarded'", "attempt", "NULL")
         return (
             judged.selectExpr("request_id", "decision", "attempt", "score", low_score)
             .union(turned_away.selectExpr("request_id", "decision", "0", "NULL", "NULL"))
-            .union(unanswered.selectExpr("request_id", "'discarded'", "attempt", "NULL", "outcome"))
-            .union(given_up.selectExpr("request_id", "'discarded'", "attempt", "NULL", "error_type"))
+            .union(unanswered.selectExpr(*unscored, "outcome"))
+            .union(given_up.selectExpr(*unscored, "error_type"))
             .toDF("request_id", "state", "attempts", "score", "reason")
         )
 

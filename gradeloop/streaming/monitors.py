@@ -28,8 +28,8 @@ from gradeloop.settings import (
 from gradeloop.sources.journal import KeyedTable
 from gradeloop.sources.messages import decode, sound
 from gradeloop.sources.tables import Table
-from gradeloop.streaming.stage import Subscriber, spread
-from gradeloop.workspace import cached, materialize
+from gradeloop.streaming.stage import Subscriber
+from gradeloop.workspace import cached, materialize, spread
 
 
 class MetricsMonitor(Subscriber):
@@ -107,12 +107,13 @@ class QuotaMonitor(Subscriber):
                 *named(
                     calls="sum(calls)",
                     quota_errors="sum(quota_errors)",
-                    earliest=f"slice(sort_array(flatten(collect_list(earliest))), 1, {self.quota:d})",
+                    earliest="sort_array(flatten(collect_list(earliest)))",
                 )
             )
         )
         return derive(
             days,
+            earliest=f"slice(earliest, 1, {self.quota:d})",
             over_quota=f"greatest(calls - {self.quota:d}, 0)",
             exhausted_at=f"get(earliest, {self.quota - 1:d})",
         )
@@ -135,9 +136,12 @@ class TimeoutMonitor(Subscriber):
             "responses", "question string, slot bigint, first_at timestamp, last_at timestamp"
         )
         flags = Table(
-            "flagged", "seq bigint, question string, attempt int, sent_at timestamp, answered boolean"
+            "flagged",
+            "seq bigint, question string, attempt int, sent_at timestamp, answered boolean",
+        )
+        self.flagged = KeyedTable(
+            spark, self.folder, flags, ["seq", "attempt"], keep="NOT answered"
         )
-        self.flagged = KeyedTable(spark, self.folder, flags, ["seq", "attempt"], keep="NOT answered")
 
     def process(self, batch: DataFrame, label: str) -> None:
         messages = materialize(sound(decode(spread(batch))).drop("payload"))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gradeloop.functions.sql import derive, no_rows
 from gradeloop.sources.journal import Journal
 from gradeloop.sources.messages import MESSAGE_SCHEMA, broken, decode, on_topics, sound
-from gradeloop.workspace import cached, scratch_scope
+from gradeloop.workspace import cached, scratch_scope, spread
 
 # A live stream starts a batch, and so saves its progress, this often.
 TRIGGER_SECONDS = 10
@@ -79,12 +79,6 @@ class Stage(ABC):
         self.batches_done += 1
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Deal a batch that has no more partitions than there are cores evenly to all of them."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages if messages.rdd.getNumPartitions() > cores else messages.repartition(cores, "seq")
-
-
 class Subscriber(Stage):
     """A stage that reads the messages of the topics it `consumes`."""
 

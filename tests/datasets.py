@@ -20,7 +20,7 @@ ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, Tabl
 WORDS = ["sol", "luna", "mar", "río", "niño", "árbol", "λόγο", "дом", "山", "42"]
 HOT_QUESTION = "¿Por qué el cielo es azul de día?"
 QUESTIONS = [
-    "", " ", "q", "Q", "q ", "NA", "café", "café", "🙂" * 80, 'a "b", c\\', "one\ntwo\r\n",
+    "", " ", "q", "Q", "q ", "NA", "café", "cafe\u0301", "🙂" * 80, 'a "b", c\\', "one\ntwo\r\n",
     "${x} %s {0}", "why " * 900, *(f"title {n} with a body" for n in range(25)),
 ]
 
@@ -83,10 +83,10 @@ class _OddValues(random.Random):
 
     def text(self) -> str:
         if self.random() < 0.15:
-            return self.pick("", "  　", "unknown words", "NA", "mar_sol " * 400, "\r")
+            return self.pick("", " \u00a0\u3000", "unknown words", "NA", "mar_sol " * 400, "\r")
         words = self.choices(WORDS, [6, 5, 4, 1, 1, 1, 1, 1, 1, 1], k=self.randint(1, 6))
         text = self.pick(" ", ", ", '"\n', "\\").join(words)
-        return self.pick(text, text, text.upper(), f"  {text}\t\x85")
+        return self.pick(text, text, text.upper(), f"\u2003 {text}\t\x85")
 
     def maybe(self, value: object) -> object:
         return None if self.random() < 0.08 else value
@@ -162,7 +162,10 @@ def odd_tables(seed: int = 7) -> dict[Table, list[tuple]]:
     topics = (*settings.TOPICS, settings.ANSWERS, *[settings.REQUESTS] * 4, "otro")
     statuses = (*[200] * 9, 429, 429, 500, 503, 400, 504, None)
     endpoints = (*["verificar"] * 50, *["almacenar"] * 20, "limpiar", "otro")
-    hot_replies = [(-9000 + n, HOT_QUESTION, n, s, "sol mar", None) for n, s in ((1, 200), (2, 503))]
+    hot_replies = [
+        (-9001, HOT_QUESTION, 1, 200, "sol mar", None),
+        (-9002, HOT_QUESTION, 2, 503, "sol mar", None),
+    ]
     return {
         tables.CORPUS_FILES: [
             *((f"{n}.csv", kind, odd.csv_file(kind)) for n, kind in enumerate(["raw", "qa"] * 9)),
@@ -186,7 +189,10 @@ def odd_tables(seed: int = 7) -> dict[Table, list[tuple]]:
             for i, q in zip(ids(13), QUESTIONS[2::3])
         ],
         tables.QA_RESULTS: [
-            (i, question(), text(), pick(*[text()] * 6, "[ERROR: x]"), odd.score(), "alta", odd.time())
+            (
+                *(i, question(), text(), pick(*[text()] * 6, "[ERROR: x]")),
+                *(odd.score(), "alta", odd.time()),
+            )
             for i in {7, 101, *ids(150)}
         ],
         tables.STORED_QUESTIONS: [

@@ -34,8 +34,8 @@ def test_options_take_the_types_of_the_jobs_arguments():
 def test_the_report_prints_its_sections_with_bands_by_descending_label(spark, small_dir, capsys):
     run(spark, "metrics_report", "--data-dir", small_dir)
     text = capsys.readouterr().out
-    landmarks = ["Messages per topic", "preguntas-nuevas", "Validated scores", "mean", "Score bands"]
-    landmarks += ["(Malo)", "(Excelente)", "(Bueno)", "(Regular)", "Newest results"]
+    landmarks = ["Messages per topic", "preguntas-nuevas", "Validated scores", "mean"]
+    landmarks += ["Score bands", "(Malo)", "(Excelente)", "(Bueno)", "(Regular)", "Newest results"]
     assert sorted(landmarks, key=text.index) == landmarks
     assert len(text.partition("Newest results\n")[2].splitlines()) == 5
 

@@ -117,7 +117,7 @@ def test_preparation_fails_without_input_or_usable_records(spark, tmp_path, out)
 def test_mixed_line_ends_stray_quotes_and_huge_fields(spark):
     huge = 'say "no",\n' * 50_000
     escaped = huge.replace('"', '""')
-    text = f'﻿1,a,b,c\r\n\r\n2,5" disk,"x\r\ny",d\n\n  \n3,"{escaped}",b,"c"\r\n'
+    text = f'\ufeff1,a,b,c\r\n\r\n2,5" disk,"x\r\ny",d\n\n  \n3,"{escaped}",b,"c"\r\n'
     files = spark.createDataFrame([("a.csv", text)], "file_name string, csv_text string")
     found = rows_of(csv_files.parse_raw_files(files), "class_id", "title", "body", "best_answer")
     assert found == [(1, "a", "b", "c"), (2, '5" disk', "x\r\ny", "d"), (3, huge, "b", "c")]
@@ -126,14 +126,14 @@ def test_mixed_line_ends_stray_quotes_and_huge_fields(spark):
 def test_pairs_from_files_are_numbered_in_file_order(spark, tmp_path):
     files = {
         "b.csv": "mejor_respuesta,pregunta\n" + "".join(f"r,b{n}\n" for n in range(30)),
-        "a.csv": "﻿pregunta,respuesta\n" + "".join(f"a{n},r\n" for n in range(3)),
+        "a.csv": "\ufeffpregunta,respuesta\n" + "".join(f"a{n},r\n" for n in range(3)),
     }
     pairs = Dataset(spark, "").question_file(put_on_disk(tmp_path / "qa", files))
     questions = [f"a{n}" for n in range(3)] + [f"b{n}" for n in range(30)]
     assert sorted(rows_of(pairs, "pair_id", "question")) == list(enumerate(questions, 1))
 
 
-awkward_text = st.none() | st.text('ab ,"\\\n\r\t#🙂﻿\x85', max_size=6) | st.just("pregunta")
+awkward_text = st.none() | st.text('ab ,"\\\n\r\t#🙂\ufeff\x85', max_size=6) | st.just("pregunta")
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)

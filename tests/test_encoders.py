@@ -35,7 +35,8 @@ def test_stream_and_service_scores_differ_on_negative_and_empty(spark):
     rows = answers(spark, "west", "slant", "", " ", None)
     stream = scoring.stream_score(rows, plane_encoder())
     empty = (0.0, "respuestas_vacias")
-    assert rows_of(stream, "score", "score_error") == [(-1, None), (0.6, None), empty, (1, None), empty]
+    expected = [(-1, None), (0.6, None), empty, (1, None), empty]
+    assert rows_of(stream, "score", "score_error") == expected
     service = scoring.service_score(rows, plane_encoder())
     assert rows_of(service, "score") == [(0,), (0.6,), (1,), (1,), (0,)]
 

@@ -78,7 +78,8 @@ def test_quantiles_are_scores_of_about_the_right_rank(spark, data_dir):
 def test_popularity_exponent_maximises_the_likelihood(spark, data_dir):
     counts = list(Counter(row[2] for row in set(asked(data_dir))).values())
     [found] = rows_of(traffic_jobs.fit_popularity_exponent(spark, data_dir))
-    assert found == (len(counts), sum(counts), pytest.approx(most_likely_exponent(counts), rel=1e-9))
+    exponent = pytest.approx(most_likely_exponent(counts), rel=1e-9)
+    assert found == (len(counts), sum(counts), exponent)
 
 
 @pytest.mark.parametrize("exponent", [0.3, 1.0, 2.5])
@@ -100,7 +101,7 @@ def test_popularity_exponent_at_its_limits(spark, counts, exponent):
 def test_pass_model_ranks_held_out_questions_and_can_be_reloaded(spark, medium_dir, out):
     predicted = learning_jobs.predict_pass(spark, medium_dir, out_dir=out)
     rows = sorted(rows_of(predicted))
-    passed, failed = (np.array([p for _, label, p in rows if label is side]) for side in (True, False))
+    passed, failed = (np.array([r[2] for r in rows if r[1] is side]) for side in (True, False))
     area = (np.sign(passed[:, None] - failed).mean() + 1) / 2
     assert area > 0.75
     reported = json.loads(Path(out, "report.json").read_text())["held_out_area_under_roc"]
@@ -118,14 +119,16 @@ def test_pass_model_is_repeatable(spark, odd_dir):
 def test_class_model_recovers_held_out_classes(spark, request, out, size, least):
     data_dir = request.getfixturevalue(size)
     found = sorted(rows_of(learning_jobs.classify_questions(spark, data_dir, out_dir=out)))
-    labels = [(r[0], r[1] if r[1] in range(1, 11) else None) for r in read_rows(data_dir, CORPUS_ROWS)]
+    corpus = read_rows(data_dir, CORPUS_ROWS)
+    labels = [(row[0], row[1] if row[1] in range(1, 11) else None) for row in corpus]
     assert [row[:2] for row in found] == [(i, c) for i, c in labels if c is None or i % 5 == 0]
     accuracy = np.mean([label == guess for _, label, guess in found if label])
     assert accuracy > least and {guess for _, _, guess in found} <= set(range(1, 11))
     reported = json.loads(Path(out, "report.json").read_text())["held_out_accuracy"]
     assert reported == pytest.approx(accuracy)
     new = spark.createDataFrame([("",)], "question string")
-    assert learning.predict_class(new, PipelineModel.load(f"{out}/model")).first()[1] in range(1, 11)
+    model = PipelineModel.load(f"{out}/model")
+    assert learning.predict_class(new, model).first().predicted_class in range(1, 11)
 
 
 def test_classifiers_cope_with_one_label_and_no_words(spark, tmp_path):

@@ -59,7 +59,8 @@ def test_tasks_share_the_rate_limit(spark, tmp_path):
 
 
 def test_bulk_evaluation_waits_only_after_transient_failures(spark, tmp_path, out):
-    script = {"skipped": [], "late": [429, 502, " sol\n"], "blank": [400, " ", "mar"], "never": [503] * 3}
+    script = {"skipped": [], "late": [429, 502, " sol\n"], "blank": [400, " ", "mar"]}
+    script["never"] = [503] * 3
     model = ScriptedModel(tmp_path, lambda question, call: script[question][call - 1])
     csv = tmp_path / "questions.csv"
     csv.write_text("pregunta,mejor_respuesta\n" + "".join(f"{q},sol\n" for q in [*script, "cut"]))

@@ -25,8 +25,8 @@ def assert_reads(spark, field: str, key: str, cases: dict[str, object]) -> None:
 
 
 def test_only_exactly_one_json_object_is_sound(spark):
-    not_objects = [" ", "{bad", "{'a': 1}", '{"a": 1,}', "{} x", "{}{}", "{},{}", "{}]", "[{}]", "1"]
-    not_objects += ["null", '{"a": 01}', '{"a": "tab\there"}', "{},null] x", '{"other": [1,}']
+    not_objects = [" ", "{bad", "{'a': 1}", '{"a": 1,}', "{} x", "{}{}", "{},{}", "{}]", "[{}]"]
+    not_objects += ["1", "null", '{"a": 01}', '{"a": "tab\there"}', "{},null] x", '{"other": [1,}']
     cases = dict.fromkeys(not_objects, "not_json_object") | {
         None: "no_payload",
         "": "no_payload",
@@ -40,7 +40,8 @@ def test_only_exactly_one_json_object_is_sound(spark):
 
 
 def test_texts_are_kept_exactly_and_keys_are_case_sensitive(spark):
-    payloads = ['{"pregunta": " \\u00f1\\ud83d\\ude42\\n"}', '{"Pregunta": "x"}', '{"pregunta": "5"}']
+    payloads = ['{"pregunta": " \\u00f1\\ud83d\\ude42\\n"}', '{"Pregunta": "x"}']
+    payloads += ['{"pregunta": "5"}']
     payloads += ['{"pregunta": "a", "pregunta": "b"}', '{"pr\\u0065gunta": "null"}']
     assert decoded(spark, "question", payloads) == [" ñ🙂\n", "", "5", "b", "null"]
 
@@ -56,7 +57,8 @@ def test_attempt_follows_the_topics_counters(spark, topic, expected):
 
 
 def test_numbers_may_be_quoted_but_must_be_finite(spark):
-    numbers = {"0.6": 0.6, '"0.6"': 0.6, "-1e-3": -0.001, "1": 1.0, "0.30000000000000004": 0.1 + 0.2}
+    numbers = {"0.6": 0.6, '"0.6"': 0.6, "-1e-3": -0.001, "1": 1.0}
+    numbers["0.30000000000000004"] = 0.1 + 0.2
     others = ["null", "true", '"NaN"', '"Infinity"', "1e999", '"1d"', '"0x1p3"', '""', "[1]"]
     assert_reads(spark, "score", "score", numbers | dict.fromkeys(others))
 
@@ -95,8 +97,10 @@ def test_published_requests_read_back_unchanged(spark, odd_dir):
 
 def test_low_scores_are_requeued_within_their_budget(spark, tmp_path, out):
     stored = [(1, "a", "r", "g", 0.42, 1, START), (2, "b", "r", "g", 0.42, 2, START)]
-    jobs.requeue_low_scores(spark, write_dataset(tmp_path, {VALIDATED_RESULTS: stored}), out_dir=out)
-    sent = messages.decode(topics.open_topics(spark, f"{out}/topics").read(REQUESTS), "retry_reason")
+    data_dir = write_dataset(tmp_path, {VALIDATED_RESULTS: stored})
+    jobs.requeue_low_scores(spark, data_dir, out_dir=out)
+    requests = topics.open_topics(spark, f"{out}/topics").read(REQUESTS)
+    sent = messages.decode(requests, "retry_reason")
     assert rows_of(sent, "question", "attempt", "retry_reason") == [("a", 2, "score_bajo_0.4200")]
     assert rows_of(spark.read.parquet(f"{out}/no_attempt_left"), "id") == [(2,)]
 
@@ -139,7 +143,8 @@ def test_kafka_records_keep_their_order_and_results_their_partition(spark):
     assert len({seq for seq, _, _ in read}) == 12 and {payload for _, _, payload in read} == {"ñ"}
     assert [offset for _, offset, _ in read] == sorted(offset for _, offset, _ in read)
 
-    sent = [message(n, topic, pregunta="q", score=n) for n, topic in enumerate([RESULTS] * 2 + [ANSWERS])]
+    names = [RESULTS, RESULTS, ANSWERS]
+    sent = [message(n, topic, pregunta="q", score=n) for n, topic in enumerate(names)]
     frame = spark.createDataFrame(sent, TOPIC_MESSAGES.schema)
     first, second, other = rows_of(topics.to_kafka_records(frame), "key")
     assert first == second != other == (None,)

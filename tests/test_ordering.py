@@ -8,10 +8,12 @@ from hypothesis import strategies as st
 
 from gradeloop.operators.joins import look_up, narrowed
 from gradeloop.operators.ordering import numbered, running, top_per_group
+from gradeloop.workspace import spread
 from tests.comparing import assert_same_rows, rows_of
 from tests.settings import AS_IF_LARGE, configured
 
 longs = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 200)
+small_values = st.none() | st.integers(-9, 9)
 
 
 def skewed(spark, rows: int = 90_000):
@@ -28,7 +30,7 @@ def largest_task_share(frame) -> float:
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
     rows=st.lists(
-        st.tuples(st.sampled_from("aaab c"), st.integers(0, 2), longs, st.none() | st.integers(-9, 9)),
+        st.tuples(st.sampled_from("aaab c"), st.integers(0, 2), longs, small_values),
         min_size=60,
         max_size=150,
         unique_by=lambda row: row[2],
@@ -100,3 +102,10 @@ def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch(spark):
     table = spark.range(5_000_000)
     assert sorted(rows_of(narrowed(table, spark.range(-1, 2), ["id"]))) == [(0,), (1,)]
     assert narrowed(table, table, ["id"]) is table
+
+
+def test_only_a_lopsided_scan_of_some_size_is_spread(spark):
+    lopsided = spark.range(100_000, numPartitions=2).where("id < 50000")
+    assert largest_task_share(spread(lopsided)) < 1.2 / spark.sparkContext.defaultParallelism + 0.05
+    for fine in (spark.range(100_000), lopsided.where("id < 100"), spark.range(0)):
+        assert spread(fine) is fine

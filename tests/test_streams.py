@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from gradeloop.clock import ManualClock
 from gradeloop.dataset import Dataset
 from gradeloop.operators import cache
-from gradeloop.settings import ANSWERS, OVERLOAD_ERRORS, QUOTA_ERRORS, REQUESTS, RESULTS, TOPICS
+from gradeloop.settings import ANSWERS, OVERLOAD_ERRORS, QUOTA_ERRORS, REQUESTS, TOPICS
 from gradeloop.sources.journal import KeyedTable
 from gradeloop.sources.messages import decode
 from gradeloop.sources.tables import (
@@ -104,7 +104,8 @@ def test_a_question_is_forwarded_once(spark, tmp_path, out):
 
 def test_generation_routes_answers_and_errors(spark, tmp_path, out):
     result, data_dir = check(spark, "generation_stream", TOPIC_MESSAGES, tmp_path, out)
-    columns = ("seq", "topic", "question", "attempt", "nullif(generated_answer, '')", "error_message")
+    answer = "nullif(generated_answer, '')"
+    columns = ("seq", "topic", "question", "attempt", answer, "error_message")
     routed = rows_of(result.where("topic IS NOT NULL"), *columns)
     assert_same_rows(published(spark, out, *columns), routed)
     assert_quarantined(spark, out, "generation", "request", data_dir)
@@ -136,7 +137,8 @@ def test_retries_are_released_once_and_never_early(spark, tmp_path, out):
 def test_upserts_equal_applying_one_message_at_a_time(spark, tmp_path, out, job):
     table, data_dir = run_in_batches(spark, job, TOPIC_MESSAGES, tmp_path, out)
     results = expand("""WITH @messages
-        SELECT question, reference_answer, generated_answer, score, attempt, sent_at, sound, storable
+        SELECT question, reference_answer, generated_answer, score, attempt, sent_at,
+            sound, storable
         FROM messages WHERE kind = 'result' ORDER BY seq""")
     messages = sql_rows(results, data_dir)
     assert_upserted(table, data_dir, [row[:6] for row in messages if row[7]])
@@ -168,9 +170,11 @@ def test_many_clears_give_the_same_epochs_as_few(spark, odd_dir):
 
 def test_the_loop_ends_every_request_once(spark, tmp_path, out):
     result, data_dir = check(spark, "feedback_loop_stream", QUESTION_REQUESTS, tmp_path, out, 2)
-    sent = [row[1:] for row in published(spark, out, "topic", "request_id", "attempt") if row[0] == REQUESTS]
+    messages = published(spark, out, "topic", "request_id", "attempt")
+    sent = [row[1:] for row in messages if row[0] == REQUESTS]
     assert_same_rows(sent, [row[:2] for row in sql_rows(statements()["feedback_loop"], data_dir)])
-    passed = result.where("state = 'validated'").join(Dataset(spark, data_dir).asked(), "request_id")
+    asked = Dataset(spark, data_dir).asked()
+    passed = result.where("state = 'validated'").join(asked, "request_id")
     stored = ValidatedStore(spark, out).read()
     assert set(rows_of(passed, "question")) < set(rows_of(stored, "question"))
 
@@ -182,7 +186,7 @@ def test_a_crash_before_publishing_does_not_ask_the_model_again(spark, tmp_path,
 
     log = [message(n, REQUESTS, pregunta=question) for n, question in enumerate("ab")]
     source = TOPIC_MESSAGES.stream(spark, write_dataset(tmp_path, {TOPIC_MESSAGES: log}))
-    model = ScriptedModel(tmp_path, lambda question, call: 429 if question == "b" else f"no. {call}")
+    model = ScriptedModel(tmp_path, lambda q, call: 429 if q == "b" else f"no. {call}")
     with pytest.raises(StreamingQueryException, match="broker is down"):
         GenerationStage(spark, out, Unreachable(spark, out), model.live()).run(source)
     GenerationStage(spark, out, FolderTopics(spark, f"{out}/topics"), model.live()).run(source)
@@ -210,7 +214,8 @@ def test_quality_forwards_unknown_keys_and_stamps_its_times(spark, tmp_path, out
     log.append(message(2, ANSWERS))
     before = time.time()
     jobs.quality_stream(spark, write_dataset(tmp_path, {TOPIC_MESSAGES: log}), out_dir=out)
-    passed, retried, empty = (json.loads(p) for _, p in sorted(published(spark, out, "seq", "payload")))
+    sent = sorted(published(spark, out, "seq", "payload"))
+    passed, retried, empty = (json.loads(payload) for _, payload in sent)
     assert passed.items() >= (extra | {"score": 1.0, "intento": 1}).items()
     again = {"intento": 2, "reintentos": 1, "motivo_reintento": "score_bajo"}
     assert retried.items() >= (extra | again).items()
@@ -226,9 +231,15 @@ def test_live_stages_wait_for_the_clock_and_then_finish(spark, tmp_path, out):
     }
     data = Dataset(spark, write_dataset(tmp_path, rows))
     store, clock = ValidatedStore(spark, out), ManualClock(START)
-    topics = FolderTopics(spark, f"{out}/topics")
     loop = FeedbackLoop(
-        spark, out, topics, store, store.read(), data.recorded_model(), data.stream_encoder(), clock
+        spark,
+        out,
+        topics=FolderTopics(spark, f"{out}/topics"),
+        store=store,
+        known=store.read(),
+        model=data.recorded_model(),
+        encoder=data.stream_encoder(),
+        clock=clock,
     )
     queries = loop.start(QUESTION_REQUESTS.stream(spark, data.folder), every_seconds=0.1)
 
