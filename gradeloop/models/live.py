@@ -86,13 +86,15 @@ class LiveModel(Model):
 
     `connect` runs once per task and returns that function, which `threads` threads then share.
     It reports a failure by raising, with the HTTP status in the exception's `status_code`,
-    `status` or `code`. The rows are dealt to `tasks` tasks, and each keeps to its share of
+    `status` or `code`.
+
+    The rows are dealt to `tasks` tasks, by default one per core, and each keeps to its share of
     `calls_per_second`. Replies are written out before anything reads them, so only a task that
     dies midway repeats calls. Leave speculative execution off for the same reason.
     """
 
     connect: Callable[[], Complete]
-    tasks: int = 8
+    tasks: int | None = None
     threads: int = 4
     calls_per_second: float | None = None
     sleep: Callable[[float], None] = time.sleep
@@ -115,7 +117,8 @@ class LiveModel(Model):
 
     def _ask(self, requests: DataFrame, instruction: str, tries: int) -> DataFrame:
         connect, threads, sleep = self.connect, self.threads, self.sleep
-        interval = self.tasks / self.calls_per_second if self.calls_per_second else 0.0
+        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        interval = tasks / self.calls_per_second if self.calls_per_second else 0.0
 
         @F.arrow_udf(_REPLY_SCHEMA)
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -125,5 +128,5 @@ class LiveModel(Model):
                     replies = pool.map(lambda text: caller.ask(text, tries), prompts.to_pylist())
                     yield pa.array(list(replies), _REPLY_TYPE)
 
-        dealt = requests.repartition(self.tasks)
+        dealt = requests.repartition(tasks)
         return materialize(derive(dealt, _reply=ask.asNondeterministic()(prompt(instruction))))

@@ -22,38 +22,35 @@ from gradeloop.workspace import materialize
 # Up to this many clears are looked up in a list. More are counted by a running sum.
 LISTED_CLEARS = 4096
 
+# The cache's endpoints, and what a call needs in order to have an effect.
+_LOOKUP = "endpoint = 'verificar'"
+_PUT = "endpoint = 'almacenar'"
+_CLEAR = "endpoint = 'limpiar'"
+_COMPLETE = f"""question IS NOT NULL
+    AND ({_LOOKUP} OR {_PUT} AND generated_answer IS NOT NULL AND score IS NOT NULL)"""
+
 _BEFORE_ALL_CALLS = -(2**63)
 
 
-def classify_calls(calls: DataFrame) -> DataFrame:
-    """Add `question_hash` and `kind`: `lookup`, `put`, `clear`, or null for an invalid call."""
-    return derive(
-        calls,
-        question_hash="md5(question)",
-        kind="""CASE
-            WHEN endpoint = 'limpiar' THEN 'clear'
-            WHEN question IS NULL THEN NULL
-            WHEN endpoint = 'verificar' THEN 'lookup'
-            WHEN endpoint = 'almacenar' AND generated_answer IS NOT NULL AND score IS NOT NULL
-                THEN 'put'
-        END""",
-    )
+def invalid_calls(calls: DataFrame) -> DataFrame:
+    """Return the calls that name no known endpoint or lack a field that theirs needs."""
+    return calls.where(f"({_CLEAR} OR {_COMPLETE}) IS NOT TRUE")
 
 
 def with_epochs(calls: DataFrame, listed_clears: int = LISTED_CLEARS) -> tuple[DataFrame, int]:
-    """Return the classified lookups and puts with their `epoch`, and the last epoch.
+    """Return the valid lookups and puts with `question_hash` and `epoch`, and the last epoch.
 
     A call's epoch is the number of clears before it. Calls of different epochs never meet.
     """
-    clears = calls.where("kind = 'clear'").select("call_id")
+    clears = calls.where(_CLEAR).select("call_id")
     marks = sorted(map(tuple, clears.orderBy("call_id").take(listed_clears + 1)))
     if len(marks) <= listed_clears:
         placed, last_epoch = derive(calls, epoch=marks_reached(marks, ["call_id"])), len(marks)
     else:
-        placed = running(calls, ["call_id"], {"epoch": "sum(IF(kind = 'clear', 1, 0))"})
+        placed = running(calls, ["call_id"], {"epoch": f"sum(IF({_CLEAR}, 1, 0))"})
         last_epoch = clears.count()
-    effective = placed.where("kind IN ('lookup', 'put')").selectExpr(
-        "call_id", "question_hash", "epoch", "kind", "generated_answer", "score"
+    effective = derive(placed.where(_COMPLETE), question_hash="md5(question)").selectExpr(
+        "call_id", "question_hash", "epoch", "endpoint", "generated_answer", "score"
     )
     return effective, last_epoch
 
@@ -64,7 +61,7 @@ def _after_entries(calls: DataFrame, entries: DataFrame | None) -> DataFrame:
     if entries is None:
         return calls
     return calls.unionByName(
-        derive(entries, call_id=f"{_BEFORE_ALL_CALLS}L", epoch="0", kind="'put'")
+        derive(entries, call_id=f"{_BEFORE_ALL_CALLS}L", epoch="0", endpoint="'almacenar'")
     )
 
 
@@ -74,14 +71,14 @@ def answer_lookups(calls: DataFrame, entries: DataFrame | None = None) -> DataFr
         running(
             _after_entries(calls, entries),
             ["call_id"],
-            {"put_id": "max(IF(kind = 'put', call_id, NULL))", "calls": "sum(1)"},
+            {"put_id": f"max(IF({_PUT}, call_id, NULL))", "calls": "sum(1)"},
             keys=["question_hash", "epoch"],
         )
     )
-    puts = traced.where("kind = 'put'").selectExpr(
+    puts = traced.where(_PUT).selectExpr(
         "question_hash", "put_id", "generated_answer", "score", "access_count - calls AS base"
     )
-    lookups = traced.where("kind = 'lookup'").select("call_id", "question_hash", "put_id", "calls")
+    lookups = traced.where(_LOOKUP).select("call_id", "question_hash", "put_id", "calls")
     return look_up(lookups, puts, ["question_hash", "put_id"]).selectExpr(
         "call_id",
         "question_hash",
@@ -96,31 +93,24 @@ def entries_after(calls: DataFrame, last_epoch: int, entries: DataFrame | None =
     """Return the entries that calls with epochs leave in a cache that starts as `entries`."""
     lasting = _after_entries(calls, entries).where(f"epoch = {last_epoch:d}")
     last_put = "max(struct(call_id AS put_id, generated_answer, score, access_count))"
-    puts = lasting.where("kind = 'put'").groupBy("question_hash")
-    lookups = lasting.where("kind = 'lookup'").select("question_hash", "call_id")
+    by_question = lasting.where(_PUT).groupBy("question_hash")
+    puts = materialize(by_question.agg(*named(put=last_put)).select("question_hash", "put.*"))
+    lookups = lasting.where(_LOOKUP).select("question_hash", "call_id")
     hits = (
-        look_up(lookups, puts.agg(*named(put_id="max(call_id)")), ["question_hash"], "inner")
+        look_up(lookups, puts.select("question_hash", "put_id"), ["question_hash"], "inner")
         .where("call_id > put_id")
         .groupBy("question_hash")
         .agg(*named(hits="count(*)"))
     )
-    return (
-        puts.agg(*named(put=last_put))
-        .join(hits, "question_hash", "left")
-        .selectExpr(
-            "question_hash",
-            "put.generated_answer",
-            "put.score",
-            "put.access_count + coalesce(hits, 0) AS access_count",
-        )
-    )
+    counted = puts.join(hits, "question_hash", "left")
+    return derive(counted, access_count="access_count + coalesce(hits, 0)").drop("put_id", "hits")
 
 
 def statistics(calls: DataFrame, last_epoch: int) -> DataFrame:
     """Return one row with the final size and the hit rate of calls with epochs."""
     keys = ["question_hash", "epoch"]
-    cached = calls.where("kind = 'put'").groupBy(*keys).agg(*named(since="min(call_id)"))
-    lookups = look_up(calls.where("kind = 'lookup'"), cached, keys)
+    cached = materialize(calls.where(_PUT).groupBy(*keys).agg(*named(since="min(call_id)")))
+    lookups = look_up(calls.where(_LOOKUP), cached, keys)
     events = lookups.selectExpr("IF(call_id > since, 'hit', 'miss') AS event").unionByName(
         cached.where(f"epoch = {last_epoch:d}").selectExpr("'entry' AS event")
     )

@@ -104,6 +104,21 @@ def numbered(
     return derive(counted, **{name: f"{name} + {first - 1:d}L"})
 
 
+def leading(rows: DataFrame, order: Sequence[str], count: int, *, ascending: bool) -> DataFrame:
+    """Return the first `count` stored rows in the order of the given columns.
+
+    The cut-off is found on the first column alone. As a filter it then lets the scan skip the
+    row groups beyond it, instead of reading every text in the table for a handful of rows.
+    """
+    column = order[0]
+    firsts = rows.select(column).orderBy(column, ascending=ascending).limit(count)
+    if ascending:
+        within = F.col(column) <= firsts.agg(F.max(column)).scalar()
+    else:
+        within = F.col(column) >= firsts.agg(F.min(column)).scalar()
+    return rows.where(within).orderBy(*order, ascending=ascending).limit(count)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str = "place"
 ) -> DataFrame:

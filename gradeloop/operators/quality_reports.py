@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gradeloop.functions.arrays import squared_norm
 from gradeloop.functions.scores import LEVELS, band, percent
@@ -11,6 +10,7 @@ from gradeloop.functions.sql import derive, is_in, literal, named
 from gradeloop.functions.times import utc_day
 from gradeloop.models import Encoder, Model
 from gradeloop.operators.corpus import by_class
+from gradeloop.operators.ordering import leading
 from gradeloop.operators.scoring import answer_and_score, service_score, similarity, stream_score
 from gradeloop.settings import CLASSES, THRESHOLD
 from gradeloop.workspace import materialize
@@ -36,7 +36,7 @@ def score_bands(rows: DataFrame, count: str = "answers") -> DataFrame:
 
 def latest_results(validated: DataFrame, count: int = 5, width: int = 70) -> DataFrame:
     """Return the newest results for display, with their `place` from 1."""
-    newest = validated.orderBy(F.desc("created_at"), F.desc("id")).limit(count)
+    newest = leading(validated, ["created_at", "id"], count, ascending=False)
     return newest.selectExpr(
         "row_number() OVER (ORDER BY created_at DESC, id DESC) AS place",
         f"left(question, {width:d}) AS question",
@@ -88,7 +88,7 @@ def threshold_sweep(history: DataFrame, step_pct: int = 5) -> DataFrame:
     ).drop("all_answers", "all_questions")
 
 
-def score_quantiles(rows: DataFrame, percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def score_quantiles(rows: DataFrame, percents: Sequence[int], accuracy: int = 1000) -> DataFrame:
     """Return a score at each percentile, off by at most 1 / `accuracy` in rank."""
     listed = f"array({', '.join(map(literal, percents))})"
     fractions = f"array({', '.join(literal(pct / 100) for pct in percents)})"

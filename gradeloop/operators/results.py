@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gradeloop.functions.sql import derive, is_in, literal, named
-from gradeloop.operators.ordering import block_count, running
+from gradeloop.operators.ordering import block_count, leading, running
 from gradeloop.settings import FAILURE_PREFIX
 
 STORABLE = "reference_answer IS NOT NULL AND generated_answer IS NOT NULL AND score IS NOT NULL"
@@ -64,7 +63,7 @@ def by_id(history: DataFrame, ids: Sequence[int]) -> DataFrame:
 
 def page(history: DataFrame, limit: int, offset: int) -> DataFrame:
     """Return `limit` rows after skipping `offset`, newest id first."""
-    return history.orderBy(F.desc("id")).offset(offset).limit(limit)
+    return leading(history, ["id"], offset + limit, ascending=False).offset(offset)
 
 
 def reconcile(validated: DataFrame, results: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from gradeloop.functions.sql import derive, is_in, literal
 from gradeloop.functions.text import shortened
 from gradeloop.operators.joins import look_up
-from gradeloop.operators.ordering import numbered, top_per_group
+from gradeloop.operators.ordering import leading, numbered, top_per_group
 from gradeloop.settings import CLASS_CAP, CLASSES, SEED
+from gradeloop.workspace import materialize
 
 # A candidate is accepted with probability above ln 2, so all of them fail less than once in 1e32.
 _ZIPF_CANDIDATES = 64
@@ -42,9 +43,19 @@ def stratified_sample(
 
 
 def uniform_sample(rows: DataFrame, identity: str, size: int, seed: int = SEED) -> DataFrame:
-    """Draw `size` rows without replacement, or all if there are fewer. `identity` is unique."""
+    """Draw `size` stored rows without replacement, or all if there are fewer.
+
+    They are the rows with the smallest MD5 of the seed and the unique `identity`. Only hashes low
+    enough to stand a chance are ranked, and that bound is raised should it leave too few.
+    """
     shuffled = derive(rows, _draw=_shuffled(identity, seed))
-    return shuffled.orderBy("_draw", identity).limit(size).drop("_draw")
+    share = 2 * max(size, 1) / max(rows.count(), 1)
+    while True:
+        low = shuffled if share >= 1 else shuffled.where(f"_draw < '{int(share * 2**64):016x}'")
+        drawn = materialize(low.orderBy("_draw", identity).limit(size).drop("_draw"))
+        if share >= 1 or drawn.count() == size:
+            return drawn
+        share *= 4
 
 
 def zipf_sample(
@@ -89,7 +100,7 @@ def slice_rows(rows: DataFrame, order: str, start: int = 0, limit: int | None =
 def preview(pairs: DataFrame, order: str, count: int = 3, width: int = 200) -> DataFrame:
     """Return the first `count` pairs with question and answer shortened to `width`."""
     return derive(
-        pairs.orderBy(order).limit(count),
+        leading(pairs, [order], count, ascending=True),
         question=shortened("question", width),
         reference_answer=shortened("reference_answer", width),
     )

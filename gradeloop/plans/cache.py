@@ -10,7 +10,7 @@ from gradeloop.workspace import output_folder, save
 
 
 def _logged_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    return cache.with_epochs(cache.classify_calls(CACHE_CALLS.read(spark, data_dir)))
+    return cache.with_epochs(CACHE_CALLS.read(spark, data_dir))
 
 
 def memo_snapshot(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

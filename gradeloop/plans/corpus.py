@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloop.dataset import Dataset
+from gradeloop.functions.sql import derive
 from gradeloop.operators import corpus, sampling
 from gradeloop.settings import CLASS_CAP, CLASSES, MAX_LENGTH, MIN_LENGTH, SEED
 from gradeloop.sources import csv_files
-from gradeloop.sources.tables import CORPUS_FILES, CORPUS_ROWS, QA_PAIRS
+from gradeloop.sources.tables import CORPUS_FILES, CORPUS_ROWS, QA_PAIRS, QUESTION_REQUESTS
 from gradeloop.workspace import cached, materialize, output_folder, report, save, this_run
 
 
@@ -94,6 +96,19 @@ def read_qa_csv(
     return files.pairs.select("question", "reference_answer")
 
 
+def import_questions(
+    spark: SparkSession, data_dir: str, *, csv: str, as_requests: bool = False
+) -> DataFrame:
+    """Make the CSV files under `csv` the question file of a dataset that has none yet.
+
+    With `as_requests` they become its request table instead, with one request per pair.
+    """
+    pairs = Dataset(spark, data_dir).question_file(csv)
+    rows = derive(pairs, request_id="pair_id", requested_at="now()", broker_down="false")
+    table = QUESTION_REQUESTS if as_requests else QA_PAIRS
+    return table.from_stored(save(table.to_stored(rows), table.path(data_dir)))
+
+
 def write_qa_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Export the question file to the CSV folder `out_dir/questions` and return what reads back."""
     out = output_folder(spark, out_dir, "write_qa_csv")

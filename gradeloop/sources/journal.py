@@ -24,7 +24,11 @@ def write_atomically(
     """Make `rows` appear as the Parquet folder `folder/name` in one step."""
     spark = rows.sparkSession
     staging = SharedPath(spark, f"{folder}/_staging/{uuid.uuid4().hex}")
-    rows.write.parquet(str(staging), partitionBy=partition_by)
+    try:
+        rows.write.parquet(str(staging), partitionBy=partition_by)
+    except Exception:
+        staging.remove()
+        raise
     staging.rename(SharedPath(spark, f"{folder}/{name}"))
 
 

@@ -1,6 +1,6 @@
 """Stages that take incoming questions and publish the ones that the model should answer."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def _publish(requests: DataFrame, topics: Topics, label: str) -> None:
 
 
 class AdmissionStage(Stage):
-    """Publishes every request whose question is not among the `known` ones.
+    """Publishes every request whose question is not among those that `known` returns.
 
     `decisions` keeps each request with its decision. If a table of `counters` is given, requests
     for known questions are added to it. Spark's state store remembers the request ids, so a
@@ -47,7 +47,7 @@ class AdmissionStage(Stage):
         spark: SparkSession,
         folder: str,
         topics: Topics,
-        known: DataFrame,
+        known: Callable[[], DataFrame],
         counters: KeyedTable | None = None,
     ):
         super().__init__(spark, folder)
@@ -61,7 +61,7 @@ class AdmissionStage(Stage):
 
     def process(self, batch: DataFrame, label: str) -> None:
         with _consumed(batch) as new:
-            decided = self.decisions.write_once(label, lambda: admission.admit(new, self.known))
+            decided = self.decisions.write_once(label, lambda: admission.admit(new, self.known()))
         _publish(decided.where("decision = 'sent'"), self.topics, label)
         if self.counters:
             known = decided.where("decision = 'known'")

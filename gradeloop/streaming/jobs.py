@@ -41,7 +41,7 @@ def admission_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame
     stored = run.data.read(STORED_QUESTIONS)
     counters = KeyedTable(spark, run.out, STORED_QUESTIONS, ["question"])
     counters.create(stored)
-    stage = AdmissionStage(spark, run.out, run.topics, stored, counters)
+    stage = AdmissionStage(spark, run.out, run.topics, lambda: stored, counters)
     stage.run(run.stream(QUESTION_REQUESTS), follow=run.follow)
     sent = {
         "topic": f"'{REQUESTS}'",
@@ -193,22 +193,28 @@ def feedback_loop_stream(
     threshold: float = THRESHOLD,
     score_attempts: int = SCORE_ATTEMPTS,
     error_attempts: int = ERROR_ATTEMPTS,
+    track_store: bool = False,
     **options,
 ) -> DataFrame:
     """Run the whole cycle as streams linked by topics, and return how each request ended.
 
+    The dataset's validated questions count as known. With `track_store`, so do those that the
+    loop has stored since, which saves model calls but makes the outcome depend on timing.
+
     Without a `clock`, retries wait in real time for a `model` of your own or a followed stream.
     Recorded calls are drained on a clock that skips the waits.
     """
     run = StreamRun(spark, data_dir, "feedback_loop_stream", **options)
     if clock is None:
         clock = SystemClock() if model or run.follow else ManualClock(SystemClock().now())
+    store = ValidatedStore(spark, run.out, copy_of=data_dir)
+    given = read_if_present(spark, VALIDATED_RESULTS, data_dir)
     loop = FeedbackLoop(
         spark,
         run.out,
         topics=run.topics,
-        store=ValidatedStore(spark, run.out, copy_of=data_dir),
-        known=read_if_present(spark, VALIDATED_RESULTS, data_dir),
+        store=store,
+        known=store.read if track_store else lambda: given,
         model=model or run.data.recorded_model(),
         encoder=encoder or run.data.stream_encoder(),
         clock=clock,

@@ -1,5 +1,7 @@
 """The whole cycle as five streams. One Spark query cannot be cyclic, so topics link them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +20,7 @@ from gradeloop.streaming.storage import UpsertStage
 class FeedbackLoop:
     """Admission, answering, scoring, retries and storage, each with a checkpoint in `folder`.
 
-    Requests for the `known` questions are not admitted. Error retries wait on `clock`.
+    `known` returns, for each batch, the questions not to admit. Error retries wait on `clock`.
     """
 
     def __init__(
@@ -28,7 +30,7 @@ class FeedbackLoop:
         *,
         topics: Topics,
         store: ValidatedStore,
-        known: DataFrame,
+        known: Callable[[], DataFrame],
         model: Model,
         encoder: Encoder,
         clock: Clock,

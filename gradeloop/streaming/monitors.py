@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.functions.scores import band
 from gradeloop.functions.sql import derive, literal, named
-from gradeloop.functions.times import slot, utc_day
+from gradeloop.functions.times import utc_day
 from gradeloop.models import Encoder, Model
 from gradeloop.operators import metrics
 from gradeloop.operators.ordering import top_per_group
@@ -151,17 +151,23 @@ class TimeoutMonitor(Subscriber):
 
         def changed_flags() -> DataFrame:
             requests = messages.where(IS_REQUEST).drop("topic")
-            raised = flag_answered(requests, self._slots_around(requests), self.timeout_s)
-            checked_again = flag_answered(self.flagged.read(), new_slots, self.timeout_s)
-            return raised.where("NOT answered").unionByName(checked_again.where("answered"))
+            slots = self.responses.read().where(self._near("first_at", requests))
+            raised = flag_answered(requests, slots, self.timeout_s).where("NOT answered")
+            flags = self.flagged.read().where(self._near("sent_at", messages.where(IS_RESPONSE)))
+            withdrawn = flag_answered(flags, new_slots, self.timeout_s).where("answered")
+            return raised.unionByName(withdrawn)
 
         self.flagged.merge(label, changed_flags)
 
-    def _slots_around(self, requests: DataFrame) -> DataFrame:
-        """Read only the responses of the requests' period, which skips most old row groups."""
-        slotted = derive(requests, slot=slot("sent_at", self.timeout_s))
-        low, high = slotted.selectExpr("coalesce(min(slot), 0)", "coalesce(max(slot), 0)").first()
-        return self.responses.read().where(f"slot BETWEEN {low} AND {high + 1}")
+    def _near(self, time: str, messages: DataFrame) -> str:
+        """A filter on `time` for the period of the messages, which skips most old row groups."""
+        first, last = messages.selectExpr(
+            "unix_seconds(min(sent_at))", "unix_seconds(max(sent_at))"
+        ).first()
+        if first is None:
+            return "false"
+        start, end = first - self.timeout_s, last + self.timeout_s + 1
+        return f"{time} BETWEEN timestamp_seconds({start}) AND timestamp_seconds({end})"
 
 
 class BandsMonitor(Subscriber):

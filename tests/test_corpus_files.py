@@ -12,7 +12,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from gradeloop.dataset import Dataset
 from gradeloop.functions.text import MISSING_WORDS
 from gradeloop.plans import corpus
 from gradeloop.sources import csv_files
@@ -128,9 +127,12 @@ def test_pairs_from_files_are_numbered_in_file_order(spark, tmp_path):
         "b.csv": "mejor_respuesta,pregunta\n" + "".join(f"r,b{n}\n" for n in range(30)),
         "a.csv": "\ufeffpregunta,respuesta\n" + "".join(f"a{n},r\n" for n in range(3)),
     }
-    pairs = Dataset(spark, "").question_file(put_on_disk(tmp_path / "qa", files))
+    folder = put_on_disk(tmp_path / "qa", files)
+    pairs = corpus.import_questions(spark, str(tmp_path), csv=folder)
+    requests = corpus.import_questions(spark, str(tmp_path), csv=folder, as_requests=True)
     questions = [f"a{n}" for n in range(3)] + [f"b{n}" for n in range(30)]
     assert sorted(rows_of(pairs, "pair_id", "question")) == list(enumerate(questions, 1))
+    assert sorted(rows_of(requests, "request_id", "question")) == list(enumerate(questions, 1))
 
 
 awkward_text = st.none() | st.text('ab ,"\\\n\r\t#🙂\ufeff\x85', max_size=6) | st.just("pregunta")

@@ -1,4 +1,6 @@
+import hashlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -47,6 +49,17 @@ def test_samples_do_not_depend_on_partitioning_but_on_the_seed(spark):
         assert sorted(rows_of(draw(rows, 2))) != first
 
 
+def test_a_uniform_sample_is_exact_even_if_its_first_bound_is_too_tight(spark):
+    def digest(seed: int, row: int) -> str:
+        return hashlib.md5(f"{seed}:{row}".encode()).hexdigest()
+
+    unlucky = next(seed for seed in range(99) if min(digest(seed, n) for n in range(64)) > "08")
+    for seed, size in ((unlucky, 1), (1, 10), (1, 100)):
+        expected = sorted(range(64), key=partial(digest, seed))[:size]
+        drawn = sampling.uniform_sample(spark.range(64), "id", size, seed)
+        assert {row for (row,) in rows_of(drawn)} == set(expected)
+
+
 def test_a_class_gives_the_cap_or_all_it_has(spark):
     labels = [0] * 3 + [1] * 3 + [2] + [11] * 3 + [None]
     rows = spark.createDataFrame(enumerate(labels), "id int, class_id int")

@@ -162,7 +162,7 @@ def test_a_backlog_can_be_taken_a_file_at_a_time(spark, tmp_path, out):
 
 
 def test_many_clears_give_the_same_epochs_as_few(spark, odd_dir):
-    calls = cache.classify_calls(CACHE_CALLS.read(spark, odd_dir))
+    calls = CACHE_CALLS.read(spark, odd_dir)
     (listed, clears), (summed, counted) = cache.with_epochs(calls), cache.with_epochs(calls, 1)
     assert clears == counted > 1
     assert_same_rows(rows_of(summed), rows_of(listed))
@@ -179,6 +179,18 @@ def test_the_loop_ends_every_request_once(spark, tmp_path, out):
     assert set(rows_of(passed, "question")) < set(rows_of(stored, "question"))
 
 
+def test_a_loop_that_tracks_its_store_does_not_ask_a_validated_question_again(spark, tmp_path, out):
+    rows = {
+        QUESTION_REQUESTS: [(1, START, "q", "sol", False)],
+        MODEL_REPLIES: [(1, "q", 1, 200, "sol", None)],
+    }
+    data_dir = write_dataset(tmp_path, rows)
+    jobs.feedback_loop_stream(spark, data_dir, out_dir=out, track_store=True)
+    append_rows(data_dir, QUESTION_REQUESTS, [(2, START, "q", "sol", False)])
+    ended = jobs.feedback_loop_stream(spark, data_dir, out_dir=out, track_store=True)
+    assert sorted(rows_of(ended)) == [(1, "validated", 1, 1.0), (2, "known", 0, None)]
+
+
 def test_a_crash_before_publishing_does_not_ask_the_model_again(spark, tmp_path, out):
     class Unreachable(FolderTopics):
         def publish(self, messages, label):
@@ -236,7 +248,7 @@ def test_live_stages_wait_for_the_clock_and_then_finish(spark, tmp_path, out):
         out,
         topics=FolderTopics(spark, f"{out}/topics"),
         store=store,
-        known=store.read(),
+        known=store.read,
         model=data.recorded_model(),
         encoder=data.stream_encoder(),
         clock=clock,
