@@ -95,6 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data-dir", default=".", help="dataset folder (default: %(default)s)")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
+    common.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     common.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
 
@@ -164,5 +167,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gradeloop").setLevel(logging.INFO)
-    with build_session(arguments.master) as spark:
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    with build_session(arguments.master, settings) as spark:
         run(spark, arguments)

@@ -1,5 +1,6 @@
 """Expressions over vectors and sorted lists."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -30,10 +31,10 @@ def marks_reached(marks: Sequence[Sequence[int]], position: Sequence[str]) -> Co
     """
     if not marks:
         return F.lit(0)
-    table = ", ".join("array(" + ", ".join(f"{part:d}L" for part in mark) + ")" for mark in marks)
+    table = f"from_json('{json.dumps(marks)}', 'array<array<bigint>>')"
     row = ", ".join(f"CAST({part} AS BIGINT)" for part in position)
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(marks).bit_length())))
     search = f"""aggregate(array({steps}), 0, (reached, step) ->
-        IF(get(array({table}), reached + step - 1) <= here, reached + step, reached))"""
+        IF(get({table}, reached + step - 1) <= here, reached + step, reached))"""
     # The outer lambda computes the row's position once instead of in every step.
     return F.expr(f"transform(array(array({row})), here -> {search})[0]")

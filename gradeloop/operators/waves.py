@@ -19,29 +19,37 @@ ANSWER_LOG = Table(
 )
 
 
+def _waiting(pairs: DataFrame, log: KeyedTable) -> DataFrame:
+    unfinished = pairs.join(log.read(), "pair_id", "left").where(f"outcome IS NULL OR {TRANSIENT}")
+    return unfinished.selectExpr("pair_id", "question", "coalesce(attempt, 0) + 1 AS attempt")
+
+
+def _ask(wave: DataFrame, model: Model, log: KeyedTable) -> DataFrame:
+    with scratch_scope():
+        return log.merge(new_label(), lambda: generate(wave, model))
+
+
 def answer_in_waves(
-    pairs: DataFrame, model: Model, log: KeyedTable, wave_size: int, max_calls: int | None = None
+    pairs: DataFrame,
+    model: Model,
+    log: KeyedTable,
+    wave_size: int | None = None,
+    max_calls: int | None = None,
 ) -> None:
     """Ask once for each pair that `log` lacks or shows with a transient error, and record it.
 
-    Pairs with fewer attempts go first. A crash loses at most one wave of `wave_size` calls. The
-    run ends early after `max_calls`, or when a whole wave is refused for lack of quota.
+    Pairs with fewer attempts go first. A crash loses at most one wave of `wave_size` calls, by
+    default a tenth of the work but no less than 100,000. The run ends early after `max_calls`, or
+    when a whole wave is refused for lack of quota.
     """
-    if wave_size < 1:
-        raise ValueError("wave_size must be at least 1")
-    waiting = (
-        pairs.join(log.read(), "pair_id", "left")
-        .where(f"outcome IS NULL OR {TRANSIENT}")
-        .selectExpr("pair_id", "question", "coalesce(attempt, 0) + 1 AS attempt")
-    )
     with scratch_scope():
-        queue = numbered(waiting, ["attempt", "pair_id"], "turn", first=0)
-        if max_calls is not None:
-            queue = queue.where(f"turn < {max_calls:d}")
-        waves = materialize(derive(queue, wave=f"turn DIV {wave_size:d}"), partition_by=["wave"])
-        for wave in range(math.ceil(waves.count() / wave_size)):
-            with scratch_scope():
-                asked = generate(waves.where(f"wave = {wave}"), model)
-                saved = log.merge(new_label(), lambda asked=asked: asked)
+        waiting = materialize(_waiting(pairs, log))
+        calls = waiting.count() if max_calls is None else min(waiting.count(), max_calls)
+        wave_size = wave_size or max(100_000, math.ceil(calls / 10))
+        queue = numbered(waiting, ["attempt", "pair_id"], "turn", first=0, stored=True)
+        planned = derive(queue.where(f"turn < {calls:d}"), wave=f"turn DIV {wave_size:d}")
+        waves = materialize(planned, partition_by=["wave"])
+        for wave in range(math.ceil(calls / wave_size)):
+            saved = _ask(waves.where(f"wave = {wave}"), model, log)
             if saved.where(f"outcome != '{OUT_OF_QUOTA}'").isEmpty():
                 break

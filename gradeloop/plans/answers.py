@@ -84,7 +84,7 @@ def hosted_model_answers(
     model: Model | None = None,
     csv: str | None = None,
     out_dir: str | None = None,
-    wave_size: int = 100_000,
+    wave_size: int | None = None,
     max_calls: int | None = None,
 ) -> DataFrame:
     """Answer a large question file in saved waves, so that a stopped run resumes where it was.

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradeloop.functions.sql import derive, literal, named
 from gradeloop.functions.text import null_if_missing
@@ -20,9 +19,9 @@ QUESTION_HEADER = "pregunta"
 ANSWER_HEADERS = ("respuesta", "mejor_respuesta")
 
 _RAW_FIELDS = ("class_id", "title", "body", "best_answer")
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
-# Left to itself, Spark takes a file's first line break for its line ending, even a quoted one.
-_FILE_DIALECT = _DIALECT | {"encoding": "UTF-8", "multiLine": "true", "lineSep": "\n"}
+# Left to itself, Spark escapes with a backslash, drops a NUL next to a quote, and takes a file's
+# first line break for its line ending, even a quoted one.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 # A record starts at the beginning of a line that is not blank.
@@ -47,16 +46,15 @@ def _without_carriage_return(text: str) -> str:
     return f"IF(endswith({text}, '\\r'), left({text}, length({text}) - 1), {text})"
 
 
-def _schema(fields: Sequence[str]) -> str:
-    """Text columns for the fields, and `misfit` for a record that has more or fewer."""
-    return ", ".join(f"{name} string" for name in (*fields, "misfit"))
-
-
 def _scan(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """Stream through the files, and return `file_name`, `misfit`, `width` and the `fields`."""
+    """Stream through the files, and return each record's `file_name`, `fields` and `width`.
+
+    A record with more or fewer fields than that also has its text in `misfit`.
+    """
+    schema = ", ".join(f"{name} string" for name in (*fields, "misfit"))
     records = (
-        spark.read.options(**_FILE_DIALECT)
-        .csv(path, _schema(fields))
+        spark.read.options(**_DIALECT)
+        .csv(path, schema, multiLine=True, columnNameOfCorruptRecord="misfit")
         .selectExpr(
             "_metadata.file_path AS file_name",
             "*",
@@ -86,8 +84,8 @@ def _typed_corpus(records: DataFrame) -> DataFrame:
         title=null_if_missing("title"),
         body=null_if_missing("body"),
         best_answer=null_if_missing("best_answer"),
-        overlong_record=f"IF(size({_fields('misfit')}) > 4, misfit, NULL)",
-    ).drop("misfit")
+        overlong_record=f"IF(width > {len(_RAW_FIELDS)}, misfit, NULL)",
+    ).selectExpr("file_name", *_RAW_FIELDS, "overlong_record")
 
 
 def parse_raw_files(files: DataFrame) -> DataFrame:
@@ -96,13 +94,14 @@ def parse_raw_files(files: DataFrame) -> DataFrame:
     Each has `file_name`, `class_id`, `title`, `body` and `best_answer`, null where missing.
     A record with too many fields also has its text in `overlong_record`.
     """
-    fields = F.from_csv("record", _schema(_RAW_FIELDS), _DIALECT)
-    return _typed_corpus(_records(files).select("file_name", F.inline(F.array(fields))))
+    records = derive(_records(files), fields=_fields("record"))
+    texts = {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(_RAW_FIELDS)}
+    return _typed_corpus(derive(records, **texts, width="size(fields)", misfit="record"))
 
 
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """Like `parse_raw_files` for the files under `path`, which must exist."""
-    return _typed_corpus(_scan(spark, path, _RAW_FIELDS).drop("width"))
+    return _typed_corpus(_scan(spark, path, _RAW_FIELDS))
 
 
 @dataclass(frozen=True)
@@ -197,9 +196,9 @@ def write_question_files(pairs: DataFrame, path: str) -> DataFrame:
         f"nullif(question, '') AS {QUESTION_HEADER}",
         f"nullif(reference_answer, '') AS {ANSWER_HEADERS[0]}",
     )
-    layout = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-    fields.write.options(**layout).csv(
-        path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    writer = fields.write.options(
+        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    written = pairs.sparkSession.read.options(**layout).csv(path, fields.schema, multiLine=True)
-    return written.toDF("question", "reference_answer")
+    writer.csv(path, mode="overwrite", header=True)
+    reader = pairs.sparkSession.read.options(**_DIALECT, header=True, multiLine=True)
+    return reader.csv(path, fields.schema).toDF("question", "reference_answer")

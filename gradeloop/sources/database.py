@@ -97,6 +97,7 @@ def embedded_url(spark: SparkSession, folder: str) -> str:
     os.makedirs(location.path, exist_ok=True)
     system = spark.sparkContext._jvm.java.lang.System
     system.setProperty("derby.stream.error.file", f"{location.path}/derby.log")
+    system.setProperty("derby.storage.pageCacheSize", "8000")
     return f"jdbc:derby:{location.path}/derby;create=true"
 
 
@@ -166,7 +167,7 @@ class ValidatedDatabase:
         )
         self._execute(f"TRUNCATE TABLE {self.staging}")
         writer = staged.selectExpr("id", *self.dialect.columns).write
-        writer.option("numPartitions", self.connections).jdbc(
+        writer.options(numPartitions=self.connections, batchsize=10_000).jdbc(
             self.url, self.staging, "append", self.properties
         )
 

@@ -18,7 +18,7 @@ from gradeloop.settings import ERROR_TOPICS, REQUESTS, RETRY_DELAY_S
 MESSAGE_SCHEMA = "seq bigint, topic string, sent_at timestamp, payload string"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER = literal(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z")
+_NUMBER = literal(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z")
 _NOT_ONLY_TEXT = literal(r"""^([\[{]|(true|false|-?\d[\d.E-]*|"-?Infinity")\z)""")
 _DATE = r"^\d{4}-\d\d-\d\d"
 _DATE_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(\.\d+)?"

@@ -3,13 +3,12 @@
 import csv
 import hashlib
 import io
+import itertools
 import json
 import re
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from gradeloop.functions.text import MISSING_WORDS
@@ -135,14 +134,26 @@ def test_pairs_from_files_are_numbered_in_file_order(spark, tmp_path):
     assert sorted(rows_of(requests, "request_id", "question")) == list(enumerate(questions, 1))
 
 
-awkward_text = st.none() | st.text('ab ,"\\\n\r\t#🙂\ufeff\x85', max_size=6) | st.just("pregunta")
+AWKWARD_TEXTS = [
+    "".join(characters)
+    for length in range(5)
+    for characters in itertools.product('\0a ,"\\\n\r\t#🙂\ufeff\uffff\x85', repeat=length)
+]
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(pairs=st.lists(st.tuples(awkward_text, awkward_text), min_size=150, max_size=200))
-def test_written_files_read_back_without_loss(spark, tmp_path_factory, pairs):
-    folder = tmp_path_factory.getbasetemp() / "round_trip"
+def test_every_short_awkward_text_is_parsed_intact(spark):
+    text = io.StringIO()
+    csv.writer(text).writerows([1, field, field, field] for field in AWKWARD_TEXTS)
+    files = spark.createDataFrame([("a.csv", text.getvalue())], "file_name string, csv_text string")
+    found = rows_of(csv_files.parse_raw_files(files), "title", "body", "best_answer")
+    assert found == [(field or None,) * 3 for field in AWKWARD_TEXTS]
+
+
+def test_written_files_replace_earlier_ones_and_read_back_without_loss(spark, tmp_path):
+    pairs = [(text, text) for text in AWKWARD_TEXTS] + [("pregunta", "respuesta"), (None, "NA")]
+    folder = tmp_path / "questions"
     frame = spark.createDataFrame(pairs, "question string, reference_answer string")
+    csv_files.write_question_files(frame.limit(5), str(folder))
     expected = [(question or None, answer or None) for question, answer in pairs]
     assert_same_rows(rows_of(csv_files.write_question_files(frame, str(folder))), expected)
     written = {file.name: file.read_bytes().decode() for file in folder.glob("*.csv")}
