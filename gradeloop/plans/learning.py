@@ -1,5 +1,6 @@
-"""Jobs that train a classifier, measure it on held-out rows and save it as `out_dir/model`."""
+"""Jobs that train a classifier, test it and save it as `out_dir/model`, and one that uses it."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,25 @@ def classify_questions(
     accuracy = predicted.selectExpr("avg(CAST(predicted_class = class_id AS DOUBLE))").first()[0]
     report(spark, out, held_out_accuracy=accuracy)
     return predicted
+
+
+def label_questions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv: str | None = None,
+    pass_model: str | None = None,
+    class_model: str | None = None,
+) -> DataFrame:
+    """Apply the models that `predict_pass` and `classify_questions` saved to a question file.
+
+    The file is the one under `csv`, or else the dataset's. Pairs without a question are left out.
+    """
+    if not (pass_model or class_model):
+        raise ValueError("name the folder of at least one saved model")
+    pairs = Dataset(spark, data_dir).question_file(csv).where("question IS NOT NULL")
+    if pass_model:
+        pairs = learning.predict_pass(pairs, PipelineModel.load(pass_model))
+    if class_model:
+        pairs = learning.predict_class(pairs, PipelineModel.load(class_model))
+    return pairs

@@ -129,18 +129,16 @@ class ValidatedDatabase:
         self.connections = connections
 
     def create(self, rows: DataFrame) -> None:
-        """Create the table if it is absent and, while it is empty, fill it with `rows`."""
-        last_id = rows.selectExpr("greatest(max(id), 0)").first()[0]
-        statements = {
-            self.table: self.dialect.create(self.table, last_id + 1),
-            self.staging: f"CREATE TABLE {self.staging} (id BIGINT, {self.dialect.definitions()})",
-        }
-        for table, statement in statements.items():
-            if not self._exists(table):
-                self._execute(statement)
-        if self._id_range() is None:
+        """Create the table as a copy of `rows`, unless it exists."""
+        if not self._exists(self.staging):
+            self._execute(f"CREATE TABLE {self.staging} (id BIGINT, {self.dialect.definitions()})")
+        if not self._exists(self.table):
+            last_id = rows.selectExpr("greatest(max(id), 0)").first()[0]
             self._stage(rows)
-            self._execute(self.dialect.insert_new(self.table, self.staging, with_ids=True))
+            self._execute(
+                self.dialect.create(self.table, last_id + 1),
+                self.dialect.insert_new(self.table, self.staging, with_ids=True),
+            )
 
     def merge(self, rows: DataFrame) -> None:
         """Insert or update rows of distinct questions. The database gives new ones their ids."""

@@ -110,13 +110,17 @@ def test_pass_model_ranks_held_out_questions_and_can_be_reloaded(spark, medium_d
     assert sorted(rows_of(again)) == rows
 
 
-def test_pass_model_is_repeatable(spark, odd_dir):
-    first, second = (sorted(rows_of(learning_jobs.predict_pass(spark, odd_dir))) for _ in range(2))
-    assert first and first == second
+def test_pass_model_is_repeatable_and_applies_to_new_questions(spark, odd_dir, out):
+    first = dict(rows_of(learning_jobs.predict_pass(spark, odd_dir), "question", "probability"))
+    learning_jobs.predict_pass(spark, odd_dir, out_dir=out)
+    labelled = learning_jobs.label_questions(spark, odd_dir, pass_model=f"{out}/model")
+    second = dict(rows_of(labelled, "question", "probability"))
+    shared = first.keys() & second.keys()
+    assert len(shared) > 3 and all(first[question] == second[question] for question in shared)
 
 
 @pytest.mark.parametrize(("size", "least"), [("small_dir", 0.55), ("medium_dir", 0.75)])
-def test_class_model_recovers_held_out_classes(spark, request, out, size, least):
+def test_class_model_recovers_held_out_classes(spark, request, odd_dir, out, size, least):
     data_dir = request.getfixturevalue(size)
     found = sorted(rows_of(learning_jobs.classify_questions(spark, data_dir, out_dir=out)))
     corpus = read_rows(data_dir, CORPUS_ROWS)
@@ -126,9 +130,9 @@ def test_class_model_recovers_held_out_classes(spark, request, out, size, least)
     assert accuracy > least and {guess for _, _, guess in found} <= set(range(1, 11))
     reported = json.loads(Path(out, "report.json").read_text())["held_out_accuracy"]
     assert reported == pytest.approx(accuracy)
-    new = spark.createDataFrame([("",)], "question string")
-    model = PipelineModel.load(f"{out}/model")
-    assert learning.predict_class(new, model).first().predicted_class in range(1, 11)
+    labelled = learning_jobs.label_questions(spark, odd_dir, class_model=f"{out}/model")
+    guesses = set(rows_of(labelled, "question", "predicted_class"))
+    assert len(guesses) == len(dict(guesses)) and dict(guesses)[""] in range(1, 11)
 
 
 def test_classifiers_cope_with_one_label_and_no_words(spark, tmp_path):
