@@ -131,16 +131,21 @@ def entries_from_answers(answers: DataFrame) -> DataFrame:
     )
 
 
-def _visits(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Return each distinct request with its entry, and `visit`: which of its question's it is."""
-    hashed = requests.selectExpr("request_id", "md5(question) AS question_hash")
-    visits = running(hashed.distinct(), ["request_id"], {"visit": "sum(1)"}, keys=["question_hash"])
-    return look_up(visits, entries, ["question_hash"], like=hashed)
+def accesses_of(requests: DataFrame) -> DataFrame:
+    """Return `request_id` and `question_hash` once per request, as a stored table."""
+    return materialize(distinct_requests(requests, "md5(question) AS question_hash"))
 
 
-def serve(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Look up requests in `request_id` order. A hit shows the counter after its own access."""
-    return _visits(requests, entries).selectExpr(
+def _visits(accesses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to each access its entry and `visit`, which counts its question's accesses from 1."""
+    keys = ["question_hash"]
+    visits = running(accesses, ["request_id"], {"visit": "sum(1)"}, keys=keys, stored=True)
+    return look_up(visits, entries, keys, like=accesses)
+
+
+def serve(accesses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Look up accesses in `request_id` order. A hit shows the counter after its own access."""
+    return _visits(accesses, entries).selectExpr(
         "request_id",
         "question_hash",
         "access_count IS NOT NULL AS hit",
@@ -150,24 +155,25 @@ def serve(requests: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def fill_on_miss(requests: DataFrame, model: Model, encoder: Encoder) -> DataFrame:
+def fill_on_miss(
+    requests: DataFrame, accesses: DataFrame, model: Model, encoder: Encoder
+) -> DataFrame:
     """Return the entries that `requests` leave in an empty cache that asks the model on a miss.
 
     Only a question's first request reaches the model and the encoder. If that call fails, the
     question stays out of the cache and its other requests in the batch share the failure.
     """
-    asked = distinct_requests(requests, "question", "reference_answer").groupBy("question")
-    first = "min_by(reference_answer, request_id)"
-    questions = materialize(asked.agg(*named(reference_answer=first, access_count="count(*)")))
-    answered = generate(derive(questions, attempt="1"), model, DIRECT_INSTRUCTION).where(ANSWERED)
-    return service_score(answered, encoder, None).selectExpr(
-        "md5(question) AS question_hash", "generated_answer", "score", "access_count"
-    )
+    first = named(reference_answer="min_by(reference_answer, request_id)", attempt="1")
+    misses = materialize(requests.groupBy("question").agg(*first))
+    answered = generate(misses, model, DIRECT_INSTRUCTION).where(ANSWERED)
+    entries = entries_from_answers(service_score(answered, encoder, None)).drop("access_count")
+    counts = accesses.groupBy("question_hash").agg(*named(access_count="count(*)"))
+    return entries.join(counts, "question_hash")
 
 
-def serve_while_filling(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Return what each request got while `fill_on_miss` built `entries` from the requests."""
-    return _visits(requests, entries).selectExpr(
+def serve_while_filling(accesses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Return what each access got while `fill_on_miss` built `entries`."""
+    return _visits(accesses, entries).selectExpr(
         "request_id",
         "access_count IS NOT NULL AND visit > 1 AS hit",
         "generated_answer",

@@ -26,7 +26,8 @@ def _waiting(pairs: DataFrame, log: KeyedTable) -> DataFrame:
 
 def _ask(wave: DataFrame, model: Model, log: KeyedTable) -> DataFrame:
     with scratch_scope():
-        return log.merge(new_label(), lambda: generate(wave, model))
+        # As a table of its own the wave is planned at its true size, not that of the whole queue.
+        return log.merge(new_label(), lambda: generate(materialize(wave), model))
 
 
 def answer_in_waves(

@@ -28,7 +28,8 @@ def memo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def memo_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the requests from a cache of the stored answers, counting every access."""
     data = Dataset(spark, data_dir)
-    return cache.serve(data.asked(), cache.entries_from_answers(data.read(STORED_QUESTIONS)))
+    entries = cache.entries_from_answers(data.read(STORED_QUESTIONS))
+    return cache.serve(cache.accesses_of(data.asked()), entries)
 
 
 def answer_through_cache(
@@ -45,7 +46,8 @@ def answer_through_cache(
     """
     data = Dataset(spark, data_dir)
     encoder = encoder or data.service_encoder()
-    filled = cache.fill_on_miss(data.asked(), model or data.recorded_model(), encoder)
+    accesses = cache.accesses_of(data.asked())
+    filled = cache.fill_on_miss(data.asked(), accesses, model or data.recorded_model(), encoder)
     out = output_folder(spark, out_dir, "answer_through_cache")
     entries = save(filled, ANSWER_CACHE.path(out), replace=True)
-    return cache.serve_while_filling(data.asked(), entries)
+    return cache.serve_while_filling(accesses, entries)

@@ -1,7 +1,10 @@
-"""Stages that take incoming questions and publish the ones that the model should answer."""
+"""Stages that take incoming questions and publish the ones that the model should answer.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+Both keep state in Spark's state store, which advances only when a batch's rows are computed. So
+they write each batch out first, which computes it exactly once, on a replay too.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,21 +16,13 @@ from gradeloop.sources.journal import KeyedTable
 from gradeloop.sources.messages import REQUEST_KEYS, encode
 from gradeloop.sources.topics import Topics
 from gradeloop.streaming.stage import Stage
-from gradeloop.workspace import cached
+from gradeloop.workspace import materialize
 
 _REQUEST_SCHEMA = (
     "question string, request_id bigint, reference_answer string, requested_at timestamp"
 )
 
 
-@contextmanager
-def _consumed(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a stateful query's batch once. Its state only advances that way, also on a replay."""
-    with cached(batch) as rows:
-        rows.count()
-        yield rows
-
-
 def _publish(requests: DataFrame, topics: Topics, label: str) -> None:
     topics.publish(encode(admission.as_first_attempts(requests), {REQUESTS: REQUEST_KEYS}), label)
 
@@ -60,8 +55,8 @@ class AdmissionStage(Stage):
         return source.dropDuplicates(["request_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with _consumed(batch) as new:
-            decided = self.decisions.write_once(label, lambda: admission.admit(new, self.known()))
+        new = materialize(batch)
+        decided = self.decisions.write_once(label, lambda: admission.admit(new, self.known()))
         _publish(decided.where("decision = 'sent'"), self.topics, label)
         if self.counters:
             known = decided.where("decision = 'known'")
@@ -100,8 +95,6 @@ class AskOnceStage(Stage):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with _consumed(batch.where("is_new").select("question", "first.*")) as new:
-            forwarded = self.forwarded.write_once(
-                label, lambda: new.join(narrowed(self.known, new, ["question"]), "question", "anti")
-            )
-        _publish(forwarded, self.topics, label)
+        new = materialize(batch.where("is_new").select("question", "first.*"))
+        unknown = new.join(narrowed(self.known, new, ["question"]), "question", "left_anti")
+        _publish(self.forwarded.write_once(label, lambda: unknown), self.topics, label)
