@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.models import Encoder, Model, RecordedModel, token_vector_encoder
-from gradeloop.operators.joins import look_up
-from gradeloop.operators.ordering import numbered
 from gradeloop.operators.results import storable, without_failures
+from gradeloop.scaling.joins import look_up
+from gradeloop.scaling.ordering import numbered
 from gradeloop.settings import RESULTS, TOPICS
 from gradeloop.sources import tables
 from gradeloop.sources.csv_files import read_question_files

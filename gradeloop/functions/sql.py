@@ -35,6 +35,11 @@ def derive(rows: DataFrame, /, **columns: str | Column) -> DataFrame:
     )
 
 
+def column_names(schema: str) -> list[str]:
+    """Return the names in a flat schema such as `id bigint, text string`."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Return an empty table that the optimizer recognises as empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -14,7 +14,7 @@ from gradeloop.functions.arrays import cosine
 from gradeloop.functions.sql import derive, named
 from gradeloop.functions.text import TOKEN_GAP, tokens
 from gradeloop.models.shipping import send_with_tasks
-from gradeloop.operators.joins import look_up
+from gradeloop.scaling.joins import look_up
 from gradeloop.workspace import materialize
 
 send_with_tasks(__name__)

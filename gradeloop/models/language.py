@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gradeloop.functions.sql import derive, named
 from gradeloop.functions.text import stripped
-from gradeloop.operators.joins import look_up, narrowed
+from gradeloop.scaling.joins import look_up, narrowed
 
 
 class Model(ABC):

@@ -13,9 +13,9 @@ from gradeloop.functions.sql import derive, named
 from gradeloop.models import Encoder, Model
 from gradeloop.operators.admission import distinct_requests
 from gradeloop.operators.generation import ANSWERED, generate
-from gradeloop.operators.joins import look_up
-from gradeloop.operators.ordering import running
 from gradeloop.operators.scoring import service_score
+from gradeloop.scaling.joins import look_up
+from gradeloop.scaling.ordering import running
 from gradeloop.settings import DIRECT_INSTRUCTION
 from gradeloop.workspace import materialize
 

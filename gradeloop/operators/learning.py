@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from gradeloop.functions.sql import derive
 from gradeloop.functions.text import TOKEN
+from gradeloop.scaling.partitions import gathered
 
 # The number of word features, which bounds the size of a model.
 FEATURES = 1 << 16
@@ -59,7 +60,7 @@ def train_class_model(examples: DataFrame) -> PipelineModel:
         NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="class_name", labels=indexer.labels),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(examples))
+    return Pipeline(stages=stages).fit(indexer.transform(gathered(examples)))
 
 
 def predict_class(rows: DataFrame, model: PipelineModel) -> DataFrame:

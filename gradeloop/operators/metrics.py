@@ -12,11 +12,11 @@ from gradeloop.functions.scores import percent
 from gradeloop.functions.sql import derive, is_in, named
 from gradeloop.models import Encoder, Model
 from gradeloop.operators.generation import generate
-from gradeloop.operators.joins import flag_questions
-from gradeloop.operators.ordering import running
 from gradeloop.operators.results import STORABLE
 from gradeloop.operators.retries import decide_quality, plan_error_retries
 from gradeloop.operators.scoring import service_score
+from gradeloop.scaling.joins import flag_questions
+from gradeloop.scaling.ordering import running
 from gradeloop.settings import (
     ANSWERS,
     ERROR_TOPICS,

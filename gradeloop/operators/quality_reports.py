@@ -10,8 +10,9 @@ from gradeloop.functions.sql import derive, is_in, literal, named
 from gradeloop.functions.times import utc_day
 from gradeloop.models import Encoder, Model
 from gradeloop.operators.corpus import by_class
-from gradeloop.operators.ordering import leading
 from gradeloop.operators.scoring import answer_and_score, service_score, similarity, stream_score
+from gradeloop.scaling.ordering import leading
+from gradeloop.scaling.partitions import gathered
 from gradeloop.settings import CLASSES, THRESHOLD
 from gradeloop.workspace import materialize
 
@@ -92,7 +93,7 @@ def score_quantiles(rows: DataFrame, percents: Sequence[int], accuracy: int = 10
     """Return a score at each percentile, off by at most 1 / `accuracy` in rank."""
     listed = f"array({', '.join(map(literal, percents))})"
     fractions = f"array({', '.join(literal(pct / 100) for pct in percents)})"
-    sketched = rows.selectExpr(
+    sketched = gathered(rows).selectExpr(
         f"{listed} AS pct", f"approx_percentile(score, {fractions}, {accuracy:d}) AS score"
     )
     return sketched.selectExpr("inline(arrays_zip(pct, score))")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gradeloop.functions.sql import derive, is_in, literal, named
-from gradeloop.operators.ordering import block_count, leading, running
+from gradeloop.scaling.ordering import block_count, leading, running
 from gradeloop.settings import FAILURE_PREFIX
 
 STORABLE = "reference_answer IS NOT NULL AND generated_answer IS NOT NULL AND score IS NOT NULL"

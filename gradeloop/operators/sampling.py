@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from gradeloop.functions.sql import derive, is_in, literal
 from gradeloop.functions.text import shortened
-from gradeloop.operators.joins import look_up
-from gradeloop.operators.ordering import leading, numbered, top_per_group
+from gradeloop.scaling.joins import look_up
+from gradeloop.scaling.ordering import leading, numbered, top_per_group
 from gradeloop.settings import CLASS_CAP, CLASSES, SEED
 from gradeloop.workspace import materialize
 

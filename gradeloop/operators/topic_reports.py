@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from gradeloop.functions.scores import percent
 from gradeloop.functions.sql import derive, is_in, named
 from gradeloop.functions.times import slot
-from gradeloop.operators.joins import look_up
-from gradeloop.operators.ordering import running, top_per_group
+from gradeloop.scaling.joins import look_up
+from gradeloop.scaling.ordering import running, top_per_group
 from gradeloop.settings import (
     ANSWERS,
     ERROR_ATTEMPTS,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gradeloop.functions.sql import derive
 from gradeloop.models import Model
 from gradeloop.operators.generation import TRANSIENT, generate
-from gradeloop.operators.ordering import numbered
+from gradeloop.scaling.ordering import numbered
 from gradeloop.settings import OUT_OF_QUOTA
 from gradeloop.sources.journal import KeyedTable, new_label
 from gradeloop.sources.tables import Table

@@ -10,10 +10,11 @@ from gradeloop.operators import corpus, quality_reports, sampling
 from gradeloop.operators.admission import distinct_requests
 from gradeloop.operators.feedback import run_attempts
 from gradeloop.operators.generation import generate
-from gradeloop.operators.joins import look_up
 from gradeloop.operators.results import FAILURE_TEXT
 from gradeloop.operators.scoring import answer_and_score, evaluate
 from gradeloop.operators.waves import ANSWER_LOG, answer_in_waves
+from gradeloop.paths import SharedPath
+from gradeloop.scaling.joins import look_up
 from gradeloop.settings import (
     CLASS_CAP,
     DIRECT_INSTRUCTION,
@@ -25,7 +26,6 @@ from gradeloop.settings import (
 )
 from gradeloop.sources.csv_files import write_question_files
 from gradeloop.sources.journal import KeyedTable
-from gradeloop.sources.paths import SharedPath
 from gradeloop.sources.tables import CORPUS_ROWS, QA_PAIRS, QA_RESULTS
 from gradeloop.stores import History, ValidatedStore
 from gradeloop.workspace import materialize, output_folder, report, save, this_run

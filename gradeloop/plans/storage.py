@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeloop.dataset import RESULT_FIELDS, Dataset
 from gradeloop.functions.sql import derive, literal
 from gradeloop.operators import admission, results
-from gradeloop.operators.joins import flag_questions
+from gradeloop.scaling.joins import flag_questions
 from gradeloop.settings import RESULTS, THRESHOLD
 from gradeloop.sources.messages import decode, on_topics, sound
 from gradeloop.sources.tables import QA_RESULTS, STORED_QUESTIONS, VALIDATED_RESULTS

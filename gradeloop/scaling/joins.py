@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradeloop.functions.sql import derive
 
@@ -24,12 +25,12 @@ def _key_hash(keys: Sequence[str]) -> str:
 def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Return into how many pieces to split each key that would crowd its shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hottest, total = (
-        rows.sample(_SAMPLED_SHARE, seed=0)
-        .selectExpr(f"approx_top_k({_key_hash(keys)}, {_SALTED_KEYS}, 512)", "count(*)")
-        .first()
-    )
-    loads = {key_hash: count * partitions / total for key_hash, count in hottest}
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{_key_hash(keys)} AS key_hash")
+    # The rollup's grand total comes first, under a null key.
+    counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
+    hottest = dict(counts.take(_SALTED_KEYS + 1))
+    total = hottest.pop(None, 0)
+    loads = {key_hash: count * partitions / total for key_hash, count in hottest.items()}
     return {key_hash: math.ceil(8 * load) for key_hash, load in loads.items() if load > 0.25}
 
 

@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloop.functions.sql import named, no_rows
-from gradeloop.sources.paths import SharedPath
+from gradeloop.functions.sql import column_names, named, no_rows
+from gradeloop.paths import SharedPath
+from gradeloop.scaling.joins import narrowed
 from gradeloop.sources.tables import Table
 
 Build = Callable[[], DataFrame]
@@ -65,7 +66,7 @@ class Journal:
         if name is None:
             number = int(parts[-1].removeprefix("part=").partition("-")[0]) + 1 if parts else 0
             name = f"part={number:010d}-{label}"
-            columns = Table(label, self.schema).stored_columns
+            columns = column_names(self.schema)
             write_atomically(build().selectExpr(*columns), self.path, name)
         return self.read([name])
 
@@ -91,6 +92,8 @@ class KeyedTable:
     """
 
     _SNAPSHOT = "-snapshot"
+    # Parts are numbered with leading zeros, so file paths sort in writing order.
+    _WRITTEN = "_metadata.file_path AS written"
     # Opening a part costs about as much as reading this many bytes.
     _OPEN_COST = 4 << 20
 
@@ -129,17 +132,25 @@ class KeyedTable:
             self.replace(new_label(), self.read)
         return changed
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """Return the current rows: all, or only those whose key occurs in `among`."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """Return the current rows: all, or at least those whose key occurs in `near`."""
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if near is None else narrowed(rows, near, self.keys)
+
         snapshot, changes = self._current_parts()
-        rows = self.table.from_stored(self.journal.read(snapshot))
+        rows = narrow(self.table.from_stored(self.journal.read(snapshot)))
         if changes:
-            newest = self._newest(changes)
+            changed = narrow(self.table.from_stored(self.journal.read(changes), self._WRITTEN))
+            newest = self._newest(changed) if len(changes) > 1 else changed.drop("written")
             rows = rows.join(newest, self.keys, "left_anti").unionByName(newest)
-        if among is not None:
-            rows = rows.join(among.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
         return rows.where(self.keep).selectExpr(*self.table.columns)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Return exactly the current rows whose key occurs in `rows`."""
+        keys = rows.selectExpr(*self.keys).distinct()
+        return self.read(near=rows).join(keys, self.keys, "left_semi")
+
     def versions(self) -> DataFrame:
         """Return the current rows mixed with recently replaced ones, which takes no shuffle."""
         snapshot, changes = self._current_parts()
@@ -151,9 +162,13 @@ class KeyedTable:
 
     def _current_parts(self) -> tuple[list[str], list[str]]:
         """Return the newest snapshot, if there is one, and the changes written after it."""
-        parts = self.journal.parts()
-        snapshot = [part for part in parts if part.endswith(self._SNAPSHOT)][-1:]
-        return snapshot, [part for part in parts if [part] > snapshot]
+        snapshot, changes = [], []
+        for part in self.journal.parts():
+            if part.endswith(self._SNAPSHOT):
+                snapshot, changes = [part], []
+            else:
+                changes.append(part)
+        return snapshot, changes
 
     def _compaction_pays(self) -> bool:
         snapshot, changes = self._current_parts()
@@ -162,15 +177,6 @@ class KeyedTable:
         cost = self.journal.size(changes) + len(changes) * self._OPEN_COST
         return 4 * cost >= self.journal.size(snapshot)
 
-    def _newest(self, changes: list[str]) -> DataFrame:
-        rows = self.journal.read(changes)
-        if len(changes) == 1:
-            return self.table.from_stored(rows)
-        stored_names = dict(zip(self.table.columns, self.table.stored_columns))
-        # Parts are numbered with leading zeros, so file paths sort in writing order.
-        newest = (
-            rows.selectExpr("struct(*) AS version", "_metadata.file_path AS file_path")
-            .groupBy(*(f"version.{stored_names[key]}" for key in self.keys))
-            .agg(*named(version="max_by(version, file_path)"))
-        )
-        return self.table.from_stored(newest.select("version.*"))
+    def _newest(self, changed: DataFrame) -> DataFrame:
+        version = f"max_by(struct({', '.join(self.table.columns)}), written)"
+        return changed.groupBy(*self.keys).agg(*named(version=version)).select("version.*")

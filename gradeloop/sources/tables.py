@@ -1,12 +1,12 @@
 """The Parquet tables of a dataset folder, and their columns under the names the library uses."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloop import workspace
-from gradeloop.sources.paths import SharedPath
+from gradeloop.functions.sql import column_names
+from gradeloop.paths import SharedPath
+from gradeloop.scaling import partitions
 
 # Stored column names and what the library calls them. Other columns keep their names.
 LIBRARY_NAMES = {
@@ -44,7 +44,7 @@ class Table:
 
     @property
     def stored_columns(self) -> list[str]:
-        return re.findall(r"(?:^|,)\s*(\w+)\s", self.schema)
+        return column_names(self.schema)
 
     @property
     def columns(self) -> list[str]:
@@ -53,9 +53,9 @@ class Table:
     def path(self, folder: str) -> str:
         return f"{folder.rstrip('/')}/{self.name}.parquet"
 
-    def from_stored(self, rows: DataFrame) -> DataFrame:
-        """Select the stored columns under their library names."""
-        return rows.selectExpr(*map("{} AS {}".format, self.stored_columns, self.columns))
+    def from_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Select the stored columns under their library names, and any `extra` expressions."""
+        return rows.selectExpr(*map("{} AS {}".format, self.stored_columns, self.columns), *extra)
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns under their stored names."""
@@ -64,10 +64,10 @@ class Table:
     def read(self, spark: SparkSession, folder: str, *, spread: bool = False) -> DataFrame:
         """Read the table from a dataset folder, where it is one Parquet file or a folder of them.
 
-        Ask for `spread` ahead of costly row-by-row work; see `workspace.spread`.
+        Ask for `spread` ahead of costly row-by-row work; see `partitions.spread`.
         """
         rows = self.from_stored(spark.read.schema(self.schema).parquet(self.path(folder)))
-        return workspace.spread(rows, self.task_rows) if spread else rows
+        return partitions.spread(rows, self.task_rows) if spread else rows
 
     def stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloop.functions.sql import derive, literal, no_rows
+from gradeloop.paths import SharedPath
 from gradeloop.settings import RESULTS, TOPICS
 from gradeloop.sources.journal import write_atomically
 from gradeloop.sources.messages import MESSAGE_SCHEMA, on_topics, question_key
-from gradeloop.sources.paths import SharedPath
 
 _COLUMNS = ("seq", "topic", "sent_at", "payload")
 

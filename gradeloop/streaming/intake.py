@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.functions.sql import derive, named
 from gradeloop.operators import admission
-from gradeloop.operators.joins import narrowed
+from gradeloop.scaling.joins import narrowed
 from gradeloop.settings import REQUESTS
 from gradeloop.sources.journal import KeyedTable
 from gradeloop.sources.messages import REQUEST_KEYS, encode
@@ -63,7 +63,7 @@ class AdmissionStage(Stage):
             self.counters.merge(
                 label,
                 lambda: admission.bump_access_counts(
-                    self.counters.read(among=known), admission.count_accesses(known)
+                    self.counters.matching(known), admission.count_accesses(known)
                 ),
             )
 

@@ -12,10 +12,11 @@ from gradeloop.functions.sql import derive, literal, named
 from gradeloop.functions.times import utc_day
 from gradeloop.models import Encoder, Model
 from gradeloop.operators import metrics
-from gradeloop.operators.ordering import top_per_group
 from gradeloop.operators.quality_reports import band_shares, score_bands
 from gradeloop.operators.results import storable
 from gradeloop.operators.topic_reports import IS_REQUEST, IS_RESPONSE, flag_answered, response_slots
+from gradeloop.scaling.ordering import top_per_group
+from gradeloop.scaling.partitions import spread
 from gradeloop.settings import (
     DAILY_QUOTA,
     QUOTA_ERRORS,
@@ -29,7 +30,7 @@ from gradeloop.sources.journal import KeyedTable
 from gradeloop.sources.messages import decode, sound
 from gradeloop.sources.tables import Table
 from gradeloop.streaming.stage import Subscriber
-from gradeloop.workspace import cached, materialize, spread
+from gradeloop.workspace import cached, materialize
 
 
 class MetricsMonitor(Subscriber):
@@ -206,7 +207,7 @@ class BandsMonitor(Subscriber):
             .groupBy("question")
             .agg(*named(seq="max(seq)", score="max_by(score, seq)"))
         )
-        old = self.scores.read(among=last).selectExpr(
+        old = self.scores.read(near=last).selectExpr(
             "question", "seq AS old_seq", "score AS old_score"
         )
         return last.join(old, "question", "left").where("old_seq IS NULL OR seq > old_seq")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeloop.functions.sql import derive, no_rows
+from gradeloop.scaling.partitions import spread
 from gradeloop.sources.journal import Journal
 from gradeloop.sources.messages import MESSAGE_SCHEMA, broken, decode, on_topics, sound
-from gradeloop.workspace import cached, scratch_scope, spread
+from gradeloop.workspace import cached, scratch_scope
 
 # A live stream starts a batch, and so saves its progress, this often.
 TRIGGER_SECONDS = 10

@@ -11,9 +11,8 @@ from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gradeloop.sources.paths import SharedPath
+from gradeloop.paths import SharedPath
 
 log = logging.getLogger("gradeloop")
 
@@ -102,21 +101,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, task_rows: int = 2000) -> DataFrame:
-    """Deal a scan evenly to the cores, by its first column, ahead of costly row-by-row work.
-
-    Only a modest input whose rows sit in a few partitions is shuffled, such as one Parquet row
-    group or a topic with few partitions. No task gets much less than `task_rows` rows.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores:
-        return rows
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    tasks = min(cores, sum(sizes) // task_rows)
-    uneven = max(sizes, default=0) * tasks >= 2 * sum(sizes) > 0
-    return rows.repartition(tasks, rows.columns[0]) if uneven else rows
-
-
 def report(spark: SparkSession, folder: str, **figures: object) -> None:
     """Log a run's key figures and keep them beside its output as `report.json`."""
     text = json.dumps(figures, ensure_ascii=False)

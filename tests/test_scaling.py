@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gradeloop.operators.joins import look_up, narrowed
-from gradeloop.operators.ordering import numbered, running, top_per_group
-from gradeloop.workspace import spread
+from gradeloop.scaling.joins import look_up, narrowed
+from gradeloop.scaling.ordering import numbered, running, top_per_group
+from gradeloop.scaling.partitions import spread
 from tests.comparing import assert_same_rows, rows_of
 from tests.settings import AS_IF_LARGE, configured
 

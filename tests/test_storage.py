@@ -50,7 +50,7 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, out):
         expected |= {n % 6: n + step for n in range(step, step + 3)}
         assert dict(rows_of(table.read())) == {k: v for k, v in expected.items() if v % 4}
     assert sum(part.endswith("snapshot") for part in table.journal.parts()) == 2
-    assert rows_of(table.read(among=spark.sql("SELECT 1L AS key"))) == [(1, expected[1])]
+    assert rows_of(table.matching(spark.sql("SELECT 1L AS key"))) == [(1, expected[1])]
 
 
 def test_an_upsert_keeps_the_first_reference_and_takes_the_last_answer(spark, out):

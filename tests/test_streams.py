@@ -31,6 +31,7 @@ from gradeloop.streaming.loop import FeedbackLoop
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.datasets import START, append_rows, at, message, odd_tables, write_dataset
 from tests.fake_models import ScriptedModel
+from tests.settings import configured
 from tests.upserts import assert_upserted
 
 
@@ -53,7 +54,9 @@ def run_in_batches(spark, job, table, folder: Path, out: str, batches: int = 3):
     for start in range(size, len(arriving), size):
         repeats = arriving[:start:10] if table is QUESTION_REQUESTS else []
         append_rows(data_dir, table, arriving[start : start + size] + repeats)
-        result = job(spark, data_dir, out_dir=out)
+        # Only the smallest tables are broadcast now, so that narrowing and salting take part.
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+            result = job(spark, data_dir, out_dir=out)
     return result, data_dir
 
 
