@@ -196,13 +196,15 @@ def feedback_loop(
     threshold: float = THRESHOLD,
     score_attempts: int = SCORE_ATTEMPTS,
     error_attempts: int = ERROR_ATTEMPTS,
+    pause_s: float = 0.0,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Answer, score and ask again until every new request is validated or discarded.
 
     Returns a row per request and attempt. `out_dir/attempts` holds that log with the answers and
     the reason for each retry and discard. Validated answers are upserted into the validated table
-    in `out_dir`, which starts as a copy of the dataset's.
+    in `out_dir`, which starts as a copy of the dataset's. `pause_s` gives a live model time to
+    recover from quota and overload errors before the next attempt.
     """
     data = Dataset(spark, data_dir)
     out = output_folder(spark, out_dir, "feedback_loop")
@@ -216,6 +218,7 @@ def feedback_loop(
         threshold=threshold,
         score_attempts=score_attempts,
         error_attempts=error_attempts,
+        pause_s=pause_s,
     )
     validated = log.where("decision = 'validated'")
     store.upsert(derive(validated, seq="request_id", created_at="current_timestamp()"))

@@ -1,4 +1,4 @@
-"""Stages that ask the model and send transient failures round again."""
+"""Stages that ask the model and retry its transient failures."""
 
 from datetime import datetime
 

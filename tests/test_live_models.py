@@ -100,7 +100,9 @@ def test_a_run_stops_when_the_quota_is_gone(spark, tmp_path):
     assert model.calls() == {"a": 1, "b": 1}
 
 
-def test_the_loop_asks_once_per_attempt_and_keeps_every_outcome(spark, tmp_path, out):
+def test_the_loop_asks_once_per_attempt_and_keeps_every_outcome(spark, tmp_path, out, monkeypatch):
+    pauses = []
+    monkeypatch.setattr("gradeloop.operators.feedback.sleep", pauses.append)
     script = {"good": ["sol"], "second": ["mar", "sol"], "third": [429, 503, "sol"]}
     script |= {"poor": [429, "mar"], "spent": ["mar", 429, 429], "refused": [400]}
     model = ScriptedModel(tmp_path, lambda question, call: script[question][call - 1])
@@ -108,7 +110,9 @@ def test_the_loop_asks_once_per_attempt_and_keeps_every_outcome(spark, tmp_path,
         QUESTION_REQUESTS: requests([*script, "known"]) * 2,
         VALIDATED_RESULTS: [(9, "known", "r", "g", 0.9, 1, START)],
     }
-    answers.feedback_loop(spark, write_dataset(tmp_path, rows), model=model.live(), out_dir=out)
+    data_dir = write_dataset(tmp_path, rows)
+    answers.feedback_loop(spark, data_dir, model=model.live(), pause_s=60, out_dir=out)
+    assert pauses == [60, 60]
     assert model.calls() == {question: len(replies) for question, replies in script.items()}
     assert_same_rows(
         rows_of(ValidatedStore(spark, out).read(), "question", "attempt"),

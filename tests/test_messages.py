@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from gradeloop.functions.sql import no_rows
 from gradeloop.plans import messages as jobs
 from gradeloop.settings import ANSWERS, OVERLOAD_ERRORS, QUOTA_ERRORS, REQUESTS, RESULTS
 from gradeloop.sources import messages, topics
@@ -148,5 +149,27 @@ def test_kafka_records_keep_their_order_and_results_their_partition(spark):
     frame = spark.createDataFrame(sent, TOPIC_MESSAGES.schema)
     first, second, other = rows_of(topics.to_kafka_records(frame), "key")
     assert first == second != other == (None,)
-    opened = topics.open_topics(spark, "kafka://a:1,b:2?startingOffsets=latest")
-    assert opened.options == {"kafka.bootstrap.servers": "a:1,b:2", "startingOffsets": "latest"}
+
+
+def test_the_kafka_connector_gets_the_servers_topics_and_options(spark, monkeypatch):
+    calls = []
+    records = no_rows(
+        spark, "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+    )
+
+    def connector(self, **options):
+        calls.append(options)
+        return records
+
+    monkeypatch.setattr(type(spark.read), "load", connector)
+    monkeypatch.setattr(type(spark.readStream), "load", connector)
+    monkeypatch.setattr(type(records.write), "save", connector)
+    kafka = topics.open_topics(spark, "kafka://a:1,b:2?startingOffsets=latest")
+    kafka.stream(REQUESTS, ANSWERS)
+    kafka.publish(kafka.read(RESULTS), "label")
+
+    assert {(c["format"], c["kafka.bootstrap.servers"]) for c in calls} == {("kafka", "a:1,b:2")}
+    assert [(call["subscribe"], call["startingOffsets"]) for call in calls[:2]] == [
+        (f"{REQUESTS},{ANSWERS}", "latest"),
+        (RESULTS, "earliest"),
+    ]

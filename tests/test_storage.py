@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from gradeloop import workspace
 from gradeloop.plans import cache, quality, storage
-from gradeloop.sources.database import DIALECTS, ValidatedDatabase
+from gradeloop.sources.database import DIALECTS, ValidatedDatabase, embedded_url
 from gradeloop.sources.journal import Journal, KeyedTable
 from gradeloop.sources.tables import (
     ANSWER_CACHE,
@@ -157,3 +158,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         assert Path(file).is_relative_to(workspace.shared_folder(spark).removeprefix("file:"))
         assert Path(file).exists()
     assert not Path(file).exists()
+
+
+def test_a_cluster_gets_no_machine_local_folder_or_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)
+    with pytest.raises(ValueError, match="JDBC URL"):
+        embedded_url(cluster, "/shared")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert workspace.shared_folder(cluster) == "hdfs:///shared"
