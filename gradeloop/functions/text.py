@@ -17,7 +17,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A token is a run of Unicode letters and numbers. Java and RE2 read these patterns alike.
+# A token is a run of Unicode letters and numbers.
 TOKEN = r"[\p{L}\p{N}]+"
 TOKEN_GAP = r"[^\p{L}\p{N}]+"
 
@@ -37,11 +37,6 @@ def shortened(text: str, width: int) -> Column:
     return F.expr(f"IF(length({text}) > {width:d}, left({text}, {width:d}) || '...', {text})")
 
 
-def tokens(text: str) -> Column:
-    """The lower-cased tokens of the text, repeats included; none for a null text."""
-    return F.expr(f"regexp_extract_all(lower(coalesce({text}, '')), {literal(TOKEN)}, 0)")
-
-
 def prompt(instruction: str, question: str = "question") -> Column:
     """What the model is sent for a question; null for a null question."""
     return F.concat(F.lit(f"{instruction}\n\nPregunta: "), question, F.lit("\n\nRespuesta:"))

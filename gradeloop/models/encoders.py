@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradeloop.functions.arrays import cosine
 from gradeloop.functions.sql import derive, named
-from gradeloop.functions.text import TOKEN_GAP, tokens
+from gradeloop.functions.text import TOKEN_GAP
 from gradeloop.models.shipping import send_with_tasks
 from gradeloop.scaling.joins import look_up
 from gradeloop.workspace import materialize
@@ -134,6 +134,12 @@ def _tokenize(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), pc.list_parent_indices(pieces).filter(filled).to_numpy()
 
 
+def _token_lists(texts: pa.Array) -> pa.Array:
+    """Return each text's tokens. The JVM would not do: its Unicode tables are of another age."""
+    words, owners = _tokenize(texts.fill_null("").to_pylist())
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), words)
+
+
 def hashed_word_encoder(buckets: int = 384) -> Encoder:
     """Return an encoder that needs no model: it counts a text's tokens in MD5 buckets.
 
@@ -209,6 +215,7 @@ class JoinedTokenEncoder(Encoder):
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = materialize(derive(rows, _text=f"unhex(sha2(coalesce({text}, ''), 256))"))
+        tokens = F.arrow_udf(_token_lists, "array<string>")
         each_token = F.posexplode_outer(tokens(text)).alias("place", "token")
         words = materialize(keyed.dropDuplicates(["_text"]).select("_text", each_token))
         means = ", ".join(f"coalesce(avg(vector[{i}]), 0)" for i in range(self.dimensions))

@@ -1,27 +1,27 @@
 """Pretrained neural sentence encoders, run with ONNX Runtime inside the tasks."""
 
-import os
-
 import numpy as np
+from pyspark.sql import SparkSession
 
 from gradeloop.models.encoders import Encode, Encoder, TaskEncoder
 from gradeloop.models.shipping import send_with_tasks
+from gradeloop.paths import SharedPath
 
 send_with_tasks(__name__)
 
 
-def _load(folder: str, window: int, batch_size: int) -> Encode:
+def _load(model: bytes, vocabulary: bytes, window: int, batch_size: int) -> Encode:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
+    tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_padding()
     tokenizer.no_truncation()
     room = window - tokenizer.num_special_tokens_to_add(False)
     options = onnxruntime.SessionOptions()
     # Spark already runs one task per core.
     options.intra_op_num_threads = 1
-    network = onnxruntime.InferenceSession(os.path.join(folder, "model.onnx"), options)
+    network = onnxruntime.InferenceSession(model, options)
     inputs = [declared.name for declared in network.get_inputs()]
 
     def windows(text: str) -> list[list[int]]:
@@ -58,12 +58,30 @@ def _load(folder: str, window: int, batch_size: int) -> Encode:
     return encode
 
 
-def onnx_encoder(folder: str, *, window: int = 256, batch_size: int = 32) -> Encoder:
+def onnx_encoder(
+    folder: str, *, window: int = 256, batch_size: int = 32, max_bytes: int = 1 << 29
+) -> Encoder:
     """Return the encoder in `folder`, which holds `model.onnx` and `tokenizer.json`.
 
     The model's first output is one state per token, and a text's vector is their mean. A text of
-    more than `window` tokens is encoded window by window, so all of it counts. Every machine must
-    be able to read the folder; `spark-submit --archives` can ship it.
+    more than `window` tokens is encoded window by window, so all of it counts.
+
+    The folder may be on any file system that the active session can read. Its files, which may
+    have up to `max_bytes`, are broadcast, and each Python worker loads them once for all its tasks.
     """
-    dimensions = _load(folder, window, batch_size)([""]).shape[1]
-    return TaskEncoder(lambda: _load(folder, window, batch_size), dimensions)
+    spark = SparkSession.active()
+    files = [SharedPath(spark, f"{folder}/{name}") for name in ("model.onnx", "tokenizer.json")]
+    if (size := sum(file.size() for file in files)) > max_bytes:
+        raise ValueError(f"the encoder in {folder} has {size} bytes, more than {max_bytes}")
+    contents = [file.read_bytes() for file in files]
+    dimensions = _load(*contents, window, batch_size)([""]).shape[1]
+    shared = spark.sparkContext.broadcast({"files": contents})
+
+    def load() -> Encode:
+        # A worker keeps a broadcast's value from task to task, and with it what is put there.
+        kept = shared.value
+        if "encode" not in kept:
+            kept["encode"] = _load(*kept["files"], window, batch_size)
+        return kept["encode"]
+
+    return TaskEncoder(load, dimensions)

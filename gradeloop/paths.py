@@ -36,10 +36,17 @@ class SharedPath:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(re.findall(rf"/({re.escape(prefix)}[\w-]*)(?:,|}}$)", listing))
 
-    def write_text(self, text: str) -> None:
+    def read_bytes(self) -> bytes:
+        stream = self._files.open(self._path)
+        try:
+            return b"".join(iter(lambda: stream.readNBytes(8 << 20), b""))
+        finally:
+            stream.close()
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

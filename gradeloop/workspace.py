@@ -105,4 +105,4 @@ def report(spark: SparkSession, folder: str, **figures: object) -> None:
     """Log a run's key figures and keep them beside its output as `report.json`."""
     text = json.dumps(figures, ensure_ascii=False)
     log.info("report: %s", text)
-    SharedPath(spark, f"{folder}/report.json").write_text(text + "\n")
+    SharedPath(spark, f"{folder}/report.json").write_bytes(f"{text}\n".encode())

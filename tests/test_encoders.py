@@ -13,9 +13,11 @@ from tokenizers.processors import TemplateProcessing
 from gradeloop.models import JoinedTokenEncoder, TaskEncoder, onnx_encoder, token_vector_encoder
 from gradeloop.operators import retries, scoring
 from gradeloop.plans import scoring as jobs
-from gradeloop.sources.tables import ENCODER_WEIGHTS, VALIDATED_RESULTS
+from gradeloop.sources.tables import ENCODER_WEIGHTS, QA_RESULTS, VALIDATED_RESULTS
 from gradeloop.statements import statements
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.datasets import START, write_dataset
+from tests.networks import write_one_hot_network
 
 
 def plane_encoder() -> TaskEncoder:
@@ -71,6 +73,32 @@ def test_weights_too_large_to_broadcast_are_joined_with_equal_results(spark, odd
     assert_matches_sql(found, statements()[name], odd_dir)
 
 
+def test_recently_added_letters_are_tokenized_alike_whatever_the_table_size(spark):
+    weights = spark.createDataFrame([("sol", [1.0, 0.0])], "token string, vector array<float>")
+    texts = [("sol", f"sol{letter}") for letter in "\ua7c0\ua7cb\U00031350"]
+    rows = spark.createDataFrame(texts, "left string, right string")
+    broadcast, joined = (token_vector_encoder(weights, broadcast_bytes=size) for size in (99, 1))
+    assert isinstance(joined, JoinedTokenEncoder) and not isinstance(broadcast, JoinedTokenEncoder)
+    assert_same_rows(*(rows_of(way.compare(rows, "left", "right")) for way in (broadcast, joined)))
+
+
+def test_the_job_runs_a_real_network_that_no_task_has_to_open(spark, tmp_path):
+    history = [(1, "q", "a", "a b", 0.2, "baja", START), (2, "q", "a", "b", 0.9, "alta", START)]
+    data_dir, model_dir = write_dataset(tmp_path, {QA_RESULTS: history}), tmp_path / "model"
+    write_one_hot_network(model_dir, ["a", "b"])
+    scored = jobs.pretrained_encoder_scores(spark, data_dir, model_dir=model_dir.as_uri())
+    (model_dir / "model.onnx").write_bytes(b"")
+    assert sorted(rows_of(scored)) == [(1, 0.2, 0.7071, True, None), (2, 0.9, 0.0, False, None)]
+
+
+def test_a_network_is_measured_first_and_loaded_once(spark, tmp_path):
+    write_one_hot_network(tmp_path / "model", ["a"])
+    encoder = onnx_encoder(str(tmp_path / "model"))
+    assert encoder.load() is encoder.load()
+    with pytest.raises(ValueError, match="more than 10"):
+        onnx_encoder(str(tmp_path / "model"), max_bytes=10)
+
+
 class OneHotNetwork:
     """Stands in for a network's session: a token's state marks the token's id."""
 
@@ -85,12 +113,13 @@ class OneHotNetwork:
         return [np.eye(4)[feed["input_ids"]]]
 
 
-def test_a_network_encodes_whole_texts_window_by_window(tmp_path, monkeypatch):
+def test_a_network_encodes_whole_texts_window_by_window(spark, tmp_path, monkeypatch):
     tokenizer = Tokenizer(WordLevel({"[PAD]": 0, "[CLS]": 1, "a": 2, "b": 3}, "[PAD]"))
     tokenizer.pre_tokenizer = Whitespace()
     tokenizer.post_processor = TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
     tokenizer.enable_truncation(2)
     tokenizer.save(str(tmp_path / "tokenizer.json"))
+    (tmp_path / "model.onnx").touch()
     monkeypatch.setattr("onnxruntime.InferenceSession", OneHotNetwork)
 
     encoder = onnx_encoder(str(tmp_path), window=4, batch_size=2)
