@@ -1,15 +1,8 @@
 """Classifiers over question text, as Spark ML pipelines that can be saved and loaded."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizer,
-    HashingTF,
-    IndexToString,
-    RegexTokenizer,
-    SQLTransformer,
-    StringIndexer,
-)
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -17,23 +10,25 @@ from gradeloop.functions.sql import derive
 from gradeloop.functions.text import TOKEN
 from gradeloop.scaling.partitions import gathered
 
-# The number of word features, which bounds the size of a model.
+# Every word is hashed to one of so many features, which bounds a model without dropping a word.
 FEATURES = 1 << 16
 
 
-def _tokenizer() -> RegexTokenizer:
-    return RegexTokenizer(inputCol="question", outputCol="tokens", pattern=TOKEN, gaps=False)
+def _word_features() -> list[Transformer]:
+    return [
+        RegexTokenizer(inputCol="question", outputCol="tokens", pattern=TOKEN, gaps=False),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
+    ]
 
 
 def train_pass_model(examples: DataFrame) -> PipelineModel:
     """Learn from `question` and `passed` how likely an answer to a question is to pass."""
-    words = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
     # Without standardisation the penalty weighs most on rare words, which carry the most noise.
     regression = LogisticRegression(
         family="binomial", regParam=0.01, standardization=False, maxIter=30, probabilityCol="odds"
     )
     labelled = examples.selectExpr("question", "CAST(passed AS DOUBLE) AS label")
-    return Pipeline(stages=[_tokenizer(), words, regression]).fit(labelled)
+    return Pipeline(stages=[*_word_features(), regression]).fit(labelled)
 
 
 def predict_pass(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -53,10 +48,7 @@ def train_class_model(examples: DataFrame) -> PipelineModel:
     labels = StringIndexer(inputCol="class_id", outputCol="label", stringOrderType="alphabetAsc")
     indexer = labels.fit(examples)
     stages = [
-        _tokenizer(),
-        # A word counts once per text. The empty word leaves a feature even if no text has another.
-        SQLTransformer(statement="SELECT *, array_union(tokens, array('')) AS words FROM __THIS__"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=FEATURES),
+        *_word_features(),
         NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="class_name", labels=indexer.labels),
     ]

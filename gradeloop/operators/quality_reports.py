@@ -12,7 +12,7 @@ from gradeloop.models import Encoder, Model
 from gradeloop.operators.corpus import by_class
 from gradeloop.operators.scoring import answer_and_score, service_score, similarity, stream_score
 from gradeloop.scaling.ordering import leading
-from gradeloop.scaling.partitions import gathered
+from gradeloop.scaling.partitions import by_lane
 from gradeloop.settings import CLASSES, THRESHOLD
 from gradeloop.workspace import materialize
 
@@ -90,13 +90,18 @@ def threshold_sweep(history: DataFrame, step_pct: int = 5) -> DataFrame:
 
 
 def score_quantiles(rows: DataFrame, percents: Sequence[int], accuracy: int = 1000) -> DataFrame:
-    """Return a score at each percentile, off by at most 1 / `accuracy` in rank."""
-    listed = f"array({', '.join(map(literal, percents))})"
-    fractions = f"array({', '.join(literal(pct / 100) for pct in percents)})"
-    sketched = gathered(rows).selectExpr(
-        f"{listed} AS pct", f"approx_percentile(score, {fractions}, {accuracy:d}) AS score"
+    """Return a score at each percentile, off by at most 1 / `accuracy` in rank.
+
+    Each lane is summed up by evenly spaced scores that stand for equal shares of its rows.
+    """
+    spaced = ", ".join(literal((step + 0.5) / accuracy) for step in range(accuracy))
+    sketch = f"approx_percentile(score, array({spaced}), {2 * accuracy:d})"
+    lanes = by_lane(rows).agg(*named(scores=sketch, weight="count(score)"))
+    ranked = lanes.selectExpr("explode(scores) AS score", "weight").selectExpr(
+        "score", "100D * sum(weight) OVER (ORDER BY score) / sum(weight) OVER () AS reached"
     )
-    return sketched.selectExpr("inline(arrays_zip(pct, score))")
+    wanted = derive(ranked, pct=f"explode(array({', '.join(map(literal, percents))}))")
+    return wanted.where("reached >= pct").groupBy("pct").agg(*named(score="min(score)"))
 
 
 def quality_by_class(

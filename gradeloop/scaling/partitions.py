@@ -1,8 +1,10 @@
 """Fitting the partitions of a scan to the work that follows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+LANES = 1024
+
 
 def spread(rows: DataFrame, task_rows: int = 2000) -> DataFrame:
     """Deal a scan evenly to the cores, by its first column, ahead of costly row-by-row work.
@@ -20,9 +22,17 @@ def spread(rows: DataFrame, task_rows: int = 2000) -> DataFrame:
 
 
 def gathered(rows: DataFrame) -> DataFrame:
-    """Scan in a few tasks per core, without a shuffle, ahead of a sketch or a model's counts.
+    """Deal a scan of very many partitions to `LANES` tasks, ahead of fitting a model's counts.
+
+    Every task sends its large partial result to the one that merges them, so their number must not
+    grow with the table. The scan itself keeps all its parallelism.
+    """
+    return rows.repartition(LANES) if rows.rdd.getNumPartitions() > LANES else rows
+
+
+def by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by `keys` and a lane of input partitions, as the first of two levels of merging.
 
-    Every task sends its large partial result to the one that merges them, so the number of tasks
-    must not grow with the table.
+    The task that merges a key's sketches in the end then gets at most `LANES` of them.
     """
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("_lane", F.spark_partition_id() % LANES).groupBy(*keys, "_lane")
