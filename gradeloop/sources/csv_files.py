@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.functions.sql import derive, literal, named
-from gradeloop.functions.text import null_if_missing
+from gradeloop.functions.text import WHITE_SPACE, null_if_missing
 from gradeloop.workspace import materialize
 
 # Header names of the question column and of the answer column, the preferred one first.
@@ -26,9 +26,9 @@ _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "e
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 # A record starts at the beginning of a line that is not blank.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = literal(rf"(?<![^\n])(?![^\S\n]*+(?:\n|\z)){_FIELD}(?:,{_FIELD})*+")
+_RECORD = literal(rf"(?<![^\n])(?![{WHITE_SPACE}&&[^\n]]*+(?:\n|\z)){_FIELD}(?:,{_FIELD})*+")
 _EACH_FIELD = literal(rf",({_FIELD})")
-_BLANK = literal(r"^\s*\z")
+_BLANK = literal(rf"^[{WHITE_SPACE}]*\z")
 _WITHOUT_BYTE_ORDER_MARK = r"trim(LEADING '\ufeff' FROM csv_text)"
 
 

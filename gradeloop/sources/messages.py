@@ -22,6 +22,11 @@ _NUMBER = literal(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z")
 _NOT_ONLY_TEXT = literal(r"""^([\[{]|(true|false|-?\d[\d.E-]*|"-?Infinity")\z)""")
 _DATE = r"^\d{4}-\d\d-\d\d"
 _DATE_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INSIDE_BRACES = literal(r"(?s)\{(.*)\}")
+# A list without nested lists is taken whole, so that a long vector is a single piece.
+_UP_TO_A_COMMA = literal(rf'(?:{_STRING}|\[(?:{_STRING}|[^"\[\]]++)*+\]|[^",\[]++|\[)++')
+_BRACKET = literal(r"[\[\]{}]")
 
 # Every value is parsed as text into `body`, which is the fastest way. That loses the difference
 # between 5 and "5" and between null and absent. The readers below look at the payload again for
@@ -204,8 +209,26 @@ def with_key_names(messages: DataFrame) -> DataFrame:
 
 
 def _payload_without(keys: Iterable[str]) -> str:
-    return f"""to_json(map_filter(
-        from_json(payload, 'map<string, variant>'), (key, value) -> NOT {is_in("key", keys)}))"""
+    """A sound payload less the members with these keys. All others keep their exact text.
+
+    It is cut at commas outside strings. A piece at the top level begins a member and decides
+    for the pieces nested in it.
+    """
+    members = f"regexp_extract(payload, {_INSIDE_BRACES})"
+    key = f"json_object_keys('{{' || regexp_extract(text, {literal(_STRING)}, 0) || ':0}}')[0]"
+    bare = f"regexp_replace(text, {literal(_STRING)}, '')"
+    deeper = f"length(translate({bare}, ']}}', '')) - length(translate({bare}, '[{{', ''))"
+    pieces = f"""transform(regexp_extract_all({members}, {_UP_TO_A_COMMA}, 0), text -> struct(
+        text AS text,
+        ({is_in(key, keys)}) IS FALSE AS wanted,
+        IF(text RLIKE {_BRACKET}, {deeper}, 0) AS deeper))"""
+    keeping = "IF(done.depth = 0, piece.wanted, done.keeping)"
+    return f"""aggregate({pieces}, struct(0 AS depth, false AS keeping, '' AS text),
+        (done, piece) -> struct(
+            done.depth + piece.deeper AS depth,
+            {keeping} AS keeping,
+            IF({keeping}, done.text || ',' || piece.text, done.text) AS text),
+        done -> '{{' || substr(done.text, 2) || '}}')"""
 
 
 def payload_without_texts() -> Column:

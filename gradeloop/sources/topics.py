@@ -1,7 +1,7 @@
 """Topics that stages read from and publish to: on Kafka, or in a folder without a broker."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import parse_qsl
 
@@ -81,13 +81,22 @@ class KafkaTopics(Topics):
         to_kafka_records(messages).write.save(format="kafka", mode="append", **self.options)
 
     def read(self, *topics: str) -> DataFrame:
-        options = self.options | {"subscribe": ",".join(topics), "startingOffsets": "earliest"}
+        options = self._subscription(topics) | {"startingOffsets": "earliest"}
         return from_kafka_records(self.spark.read.load(format="kafka", **options))
 
     def stream(self, *topics: str) -> DataFrame:
-        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest"} | self.options
+        options = self._subscription(topics)
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
+    def _subscription(self, topics: Sequence[str]) -> dict[str, str]:
+        defaults = {
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+            # All results for a popular question share a partition, which must not be one task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+        return defaults | self.options
+
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Return messages as the Kafka sink takes them.

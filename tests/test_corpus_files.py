@@ -158,3 +158,15 @@ def test_written_files_replace_earlier_ones_and_read_back_without_loss(spark, tm
     assert_same_rows(rows_of(csv_files.write_question_files(frame, str(folder))), expected)
     written = {file.name: file.read_bytes().decode() for file in folder.glob("*.csv")}
     assert_same_rows(expected_pairs(written), expected)
+
+
+def test_lines_of_any_white_space_are_no_records(spark, tmp_path):
+    blank = "\u00a0\n \t\u3000\r\n\x85\n"
+    texts = {"raw": "1,a,b,c", "qa": "pregunta,respuesta\nq,a"}
+    files = {name: f"{blank}{text}\n{blank}\u2003" for name, text in texts.items()}
+    raw, qa = (spark.createDataFrame([file], ["file_name", "csv_text"]) for file in files.items())
+    raw_path, qa_path = (put_on_disk(tmp_path / name, {"a.csv": files[name]}) for name in files)
+    for found in (csv_files.parse_raw_files(raw), csv_files.read_raw_files(spark, raw_path)):
+        assert rows_of(found, "class_id", "best_answer") == [(1, "c")]
+    for read in (csv_files.parse_question_files(qa), csv_files.read_question_files(spark, qa_path)):
+        assert rows_of(read.pairs, "question", "reference_answer") == [("q", "a")]
