@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gradeloop.functions.sql import derive, is_in, literal
 from gradeloop.functions.text import shortened
 from gradeloop.scaling.joins import look_up
-from gradeloop.scaling.ordering import leading, numbered, top_per_group
+from gradeloop.scaling.ordering import Positions, leading, top_per_group
 from gradeloop.settings import CLASS_CAP, CLASSES, SEED
 from gradeloop.workspace import materialize
 
@@ -82,19 +82,19 @@ def zipf_sample(
     rank = f"""filter(
         transform(sequence(0, {_ZIPF_CANDIDATES - 1}), try_no -> floor({proposal})),
         (rank, try_no) -> {uniform(1)} * {weight("rank")} <= {weight("1")})[0]"""
+    positions = Positions(rows, order)
     drawn = rows.sparkSession.range(1, draws + 1).selectExpr(
-        "CAST(id AS INT) AS draw_no", f"least({rank}, {rows.count()}) - 1 AS row_no"
+        "CAST(id AS INT) AS draw_no", f"least({rank}, {positions.total}) - 1 AS row_no"
     )
-    listed = numbered(rows, [order], "row_no", first=0, stored=True)
-    return look_up(drawn, listed, ["row_no"], "inner")
+    return look_up(drawn, materialize(positions.at(drawn, "row_no")), ["row_no"], "inner")
 
 
 def slice_rows(rows: DataFrame, order: str, start: int = 0, limit: int | None = None) -> DataFrame:
     """Number stored rows from 0 as `row_no`, skip `start` of them and keep up to `limit`."""
     if start < 0 or (limit or 0) < 0:
         raise ValueError("start and limit must not be negative")
-    rest = numbered(rows, [order], "row_no", first=0, stored=True).where(f"row_no >= {start:d}")
-    return rest if limit is None else rest.where(f"row_no < {start + limit:d}")
+    positions = Positions(rows, order)
+    return positions.between(start, positions.total if limit is None else start + limit, "row_no")
 
 
 def preview(pairs: DataFrame, order: str, count: int = 3, width: int = 200) -> DataFrame:

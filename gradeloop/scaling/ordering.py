@@ -4,7 +4,9 @@ A plain window function sorts each of its partitions in a single task. That fail
 over a whole table, and for a question that holds a large share of all rows.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +106,46 @@ def numbered(
     return derive(counted, **{name: f"{name} + {first - 1:d}L"})
 
 
+class Positions:
+    """Finds stored rows by their position, from 0, in the order of a unique integer column.
+
+    The rows are counted per block on that column alone. Only blocks that hold a wanted position
+    are then numbered.
+    """
+
+    def __init__(self, rows: DataFrame, order: str):
+        self._rows = rows
+        self._order = order
+        self._cuts = _cut_points(rows, [order])
+        self._block = marks_reached(self._cuts, [order]).alias("_block")
+        counts = dict(rows.groupBy(self._block).count().collect())
+        sizes = (counts.get(block, 0) for block in range(len(self._cuts) + 1))
+        *self._starts, self.total = accumulate(sizes, initial=0)
+
+    def between(self, start: int, end: int, name: str) -> DataFrame:
+        """Return the rows from position `start` to before `end`, with the position as `name`."""
+        first, last = (bisect_right(self._starts, at) - 1 for at in (start, max(start, end - 1)))
+        near = self._rows
+        if first > 0:
+            near = near.where(F.col(self._order) >= self._cuts[first - 1][0])
+        if last < len(self._cuts):
+            near = near.where(F.col(self._order) < self._cuts[last][0])
+        return self._numbered(near, name).where(f"{name} >= {start:d} AND {name} < {end:d}")
+
+    def at(self, wanted: DataFrame, name: str) -> DataFrame:
+        """Return once each row whose position is in the column `name` of `wanted`."""
+        reached = marks_reached([(start,) for start in self._starts[1:]], [name])
+        blocks = [block for (block,) in wanted.select(reached).distinct().collect()]
+        ids = self._numbered(self._rows.select(self._order).where(self._block.isin(blocks)), name)
+        return self._rows.join(materialize(ids.join(wanted, name, "left_semi")), self._order)
+
+    def _numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        starts = f"from_json('{self._starts}', 'array<bigint>')"
+        place = f"row_number() OVER (PARTITION BY _block ORDER BY {self._order})"
+        position = f"{starts}[_block] + {place} - 1 AS {name}"
+        return rows.select("*", self._block).selectExpr(*rows.columns, position)
+
+
 def leading(rows: DataFrame, order: Sequence[str], count: int, *, ascending: bool) -> DataFrame:
     """Return the first `count` stored rows in the order of the given columns.
 
