@@ -17,6 +17,20 @@ def literal(value: str | float) -> str:
     return f"{value}D" if isinstance(value, float) else str(int(value))
 
 
+def quoted(name: str) -> str:
+    """Return the SQL for the column with exactly this name, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """Return a name for a working column that none of the table's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def is_in(column: str, values: Iterable[str | int]) -> str:
     """Return the SQL condition that `column` is one of `values`, which may be none."""
     listed = ", ".join(map(literal, values))

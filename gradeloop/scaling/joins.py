@@ -6,32 +6,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloop.functions.sql import derive
+from gradeloop.functions.sql import derive, quoted, unused_name
 
 _SAMPLED_SHARE = 0.02
 _SALTED_KEYS = 32
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Return Spark's estimate of the table's size."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(table: DataFrame) -> bool:
     """Return whether Spark's size estimate for the table is within its limit for a broadcast."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _key_hash(keys: Sequence[str]) -> str:
+def key_hash(keys: Sequence[str]) -> str:
+    """Return the SQL for a 64-bit hash of the key columns."""
     return f"xxhash64({', '.join(keys)})"
 
 
 def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Return into how many pieces to split each key that would crowd its shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{_key_hash(keys)} AS key_hash")
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{key_hash(keys)} AS key_hash")
     # The rollup's grand total comes first, under a null key.
     counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
     hottest = dict(counts.take(_SALTED_KEYS + 1))
     total = hottest.pop(None, 0)
-    loads = {key_hash: count * partitions / total for key_hash, count in hottest.items()}
-    return {key_hash: math.ceil(8 * load) for key_hash, load in loads.items() if load > 0.25}
+    loads = {hashed: count * partitions / total for hashed, count in hottest.items()}
+    return {hashed: math.ceil(8 * load) for hashed, load in loads.items() if load > 0.25}
 
 
 def look_up(
@@ -55,12 +60,13 @@ def look_up(
     if is_small(table):
         return rows.join(table, list(keys), how)
     hot = _salts_by_key_hash(rows if like is None else like, keys)
-    listed = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
-    salts = f"coalesce(map({listed})[{_key_hash(keys)}], 1)" if hot else "1"
-    ids = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
-    dealt = derive(rows, _salt=f"pmod(hash({', '.join(['0', *ids])}), {salts})")
-    copied = derive(table, _salt=f"explode(sequence(0, {salts} - 1))")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    listed = ", ".join(f"{hashed}L, {count}" for hashed, count in hot.items())
+    salts = f"coalesce(map({listed})[{key_hash(keys)}], 1)" if hot else "1"
+    salt = unused_name(rows, "salt")
+    ids = [quoted(name) for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    dealt = rows.withColumn(salt, F.expr(f"pmod(hash({', '.join(['0', *ids])}), {salts})"))
+    copied = table.withColumn(salt, F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,10 +75,10 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     If those keys are few, as in a micro-batch, the other rows are dropped at the scan, so that a
     large table is not shuffled for their sake.
     """
-    wanted = rows.selectExpr(f"{_key_hash(keys)} AS _wanted")
+    wanted = rows.selectExpr(f"{key_hash(keys)} AS _wanted")
     if is_small(table) or not is_small(wanted):
         return table
-    hashed = derive(table, _wanted=_key_hash(keys))
+    hashed = derive(table, _wanted=key_hash(keys))
     return hashed.join(wanted.distinct(), "_wanted", "left_semi").drop("_wanted")
 
 
