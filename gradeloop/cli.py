@@ -17,6 +17,7 @@ from gradeloop.plans import (
     answers,
     cache,
     corpus,
+    database,
     learning,
     messages,
     monitoring,
@@ -36,6 +37,7 @@ _JOB_MODULES = (
     quality,
     messages,
     storage,
+    database,
     cache,
     monitoring,
     traffic,

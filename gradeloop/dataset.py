@@ -12,8 +12,8 @@ from gradeloop.scaling.ordering import numbered
 from gradeloop.settings import RESULTS, TOPICS
 from gradeloop.sources import tables
 from gradeloop.sources.csv_files import read_question_files
-from gradeloop.sources.database import ValidatedDatabase, credentials
-from gradeloop.sources.journal import KeyedTable
+from gradeloop.sources.database import ValidatedDatabase
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.messages import decode, on_topics, sound
 from gradeloop.sources.topics import open_topics
 from gradeloop.workspace import materialize
@@ -73,11 +73,15 @@ class Dataset:
         if not store:
             return self.read(tables.VALIDATED_RESULTS)
         if store.startswith("jdbc:"):
-            return ValidatedDatabase(self.spark, store, properties=credentials()).read()
-        table = KeyedTable(self.spark, store, tables.VALIDATED_RESULTS, ["question"])
-        if not table.exists():
-            raise FileNotFoundError(f"{store} holds no validated table")
-        return table.read()
+            return ValidatedDatabase(self.spark, store).read()
+        return self.live(tables.VALIDATED_RESULTS, store)
+
+    def live(self, table: tables.Table, store: str) -> DataFrame:
+        """Return a table with one row per question as a job keeps it in its output folder."""
+        kept = KeyedTable(self.spark, store, table, ["question"])
+        if not kept.exists():
+            raise FileNotFoundError(f"{store} holds no table {table.name}")
+        return kept.read()
 
     def log(self, topics: str | None = None) -> DataFrame:
         """Return the dataset's message log, or what is on the `topics` in Kafka or a folder."""
@@ -93,6 +97,7 @@ class Dataset:
         """Return the sound messages of the topics with `question`, `attempt` and `fields`."""
         return sound(decode(on_topics(self.messages(), *topics), *fields)).drop("payload")
 
-    def storable_results(self) -> DataFrame:
-        """Return the result messages that a table would accept."""
-        return storable(self.sound_messages([RESULTS], *RESULT_FIELDS))
+    def storable_results(self, topics: str | None = None) -> DataFrame:
+        """Return the result messages, of the dataset or on the `topics`, that a table takes."""
+        messages = on_topics(self.log(topics) if topics else self.messages(), RESULTS)
+        return storable(sound(decode(messages, *RESULT_FIELDS)).drop("payload"))

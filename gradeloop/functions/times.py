@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The years 1 to 9999, in seconds since the epoch.
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def slot(time: str, seconds: int) -> Column:
@@ -34,4 +35,9 @@ def from_micros(micros: int | None) -> datetime | None:
     """The UTC time of a collected `unix_micros` value."""
     if micros is None:
         return None
-    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+    return _EPOCH + timedelta(microseconds=micros)
+
+
+def to_micros(time: datetime) -> int:
+    """The `unix_micros` value of a time with a zone."""
+    return (time - _EPOCH) // timedelta(microseconds=1)

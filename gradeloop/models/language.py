@@ -30,6 +30,17 @@ class Model(ABC):
         Adds `tries`, the calls made, and `generated_answer`, that text stripped or else null.
         """
 
+    @abstractmethod
+    def first_reply(self, requests: DataFrame, instruction: str) -> DataFrame:
+        """Ask up to `chances` times, as each row says, until a reply has any text.
+
+        Adds `tries`, the calls made, and `generated_answer`, that text as it came or else null.
+        """
+
+    def backing_off(self) -> "Model":
+        """Return the model in a form that slows down while its quota is used up."""
+        return self
+
 
 class RecordedModel(Model):
     """Plays back a table of recorded calls, which makes asking a join.
@@ -56,6 +67,19 @@ class RecordedModel(Model):
         )
         return derive(look_up(requests, answers, ["question"]), tries=f"coalesce(tries, {tries:d})")
 
+    def first_reply(self, requests: DataFrame, instruction: str) -> DataFrame:
+        answers = (
+            self._replies(requests, ["question"])
+            .where("attempt >= 1 AND http_status = 200 AND generated_answer != ''")
+            .groupBy("question")
+            .agg(*named(tries="min(attempt)", generated_answer="min_by(generated_answer, attempt)"))
+        )
+        return derive(
+            look_up(requests, answers, ["question"]),
+            tries="least(tries, chances)",
+            generated_answer="IF(tries <= chances, generated_answer, NULL)",
+        )
+
     def _replies(self, requests: DataFrame, keys: list[str]) -> DataFrame:
         first = "min_by(struct(http_status, generated_answer, error_message), reply_id)"
         return (

@@ -4,10 +4,11 @@ import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloop.functions.sql import derive
@@ -52,32 +53,40 @@ def _storable(text: str) -> str:
 class _Caller:
     """One task's connection to the model, whose threads share one pace."""
 
-    def __init__(self, complete: Complete, interval: float, sleep: Callable[[float], None]):
+    def __init__(
+        self, complete: Complete, interval: float, sleep: Callable[[float], None], max_pause: float
+    ):
         self._complete = complete
         self._interval = interval
         self._sleep = sleep
+        self._max_pause = max_pause
+        self._pause = 0.0
         self._turn = threading.Lock()
 
-    def ask(self, text: str | None, tries: int) -> dict:
-        if text is None:
+    def ask(self, text: str | None, tries: int, *, patient: bool) -> dict:
+        """Call until a reply has text. A patient caller wants it visible, and waits out errors."""
+        if text is None or tries < 1:
             return {"tries": 0}
         for made in range(1, tries + 1):
             reply = self._call(text)
-            if (reply.get("generated_answer") or "").strip(WHITE_SPACE):
+            if (reply.get("generated_answer") or "").strip(WHITE_SPACE if patient else ""):
                 break
-            if made < tries and reply["http_status"] in TRANSIENT_STATUSES:
+            if patient and made < tries and reply["http_status"] in TRANSIENT_STATUSES:
                 self._sleep(min(5 * made, 20))
         return reply | {"tries": made}
 
     def _call(self, text: str) -> dict:
-        if self._interval:
-            with self._turn:
-                self._sleep(self._interval)
+        with self._turn:
+            if wait := self._interval + self._pause:
+                self._sleep(wait)
         try:
             answer = self._complete(text)
-            return {"http_status": 200, "generated_answer": _storable(answer) if answer else None}
+            reply = {"http_status": 200, "generated_answer": _storable(answer) if answer else None}
         except Exception as error:
-            return {"http_status": _http_status(error), "error_message": _storable(str(error))}
+            reply = {"http_status": _http_status(error), "error_message": _storable(str(error))}
+        refused = reply["http_status"] == 429
+        self._pause = min(max(2 * self._pause, 1.0), self._max_pause) if refused else 0.0
+        return reply
 
 
 @dataclass(frozen=True)
@@ -91,6 +100,8 @@ class LiveModel(Model):
     The rows are dealt to `tasks` tasks, by default one per core, and each keeps to its share of
     `calls_per_second`. Replies are written out before anything reads them, so only a task that
     dies midway repeats calls. Leave speculative execution off for the same reason.
+
+    After each quota error in a row, a task pauses twice as long, up to `max_quota_pause_s`.
     """
 
     connect: Callable[[], Complete]
@@ -98,9 +109,10 @@ class LiveModel(Model):
     threads: int = 4
     calls_per_second: float | None = None
     sleep: Callable[[float], None] = time.sleep
+    max_quota_pause_s: float = 0.0
 
     def reply(self, requests: DataFrame, instruction: str) -> DataFrame:
-        replies = self._ask(requests, instruction, tries=1)
+        replies = self._ask(requests, instruction, F.lit(1))
         return replies.selectExpr(
             *requests.columns,
             "_reply.http_status",
@@ -110,23 +122,33 @@ class LiveModel(Model):
 
     def first_answer(self, requests: DataFrame, instruction: str, tries: int) -> DataFrame:
         return derive(
-            self._ask(requests, instruction, tries),
+            self._ask(requests, instruction, F.lit(tries), patient=True),
             tries="_reply.tries",
             generated_answer=F.nullif(stripped("_reply.generated_answer"), F.lit("")),
         ).drop("_reply")
 
-    def _ask(self, requests: DataFrame, instruction: str, tries: int) -> DataFrame:
+    def first_reply(self, requests: DataFrame, instruction: str) -> DataFrame:
+        replies = self._ask(requests, instruction, F.col("chances"))
+        return replies.selectExpr(*requests.columns, "_reply.tries", "_reply.generated_answer")
+
+    def backing_off(self) -> Model:
+        return replace(self, max_quota_pause_s=self.max_quota_pause_s or 60.0)
+
+    def _ask(
+        self, requests: DataFrame, instruction: str, tries: Column, *, patient: bool = False
+    ) -> DataFrame:
         connect, threads, sleep = self.connect, self.threads, self.sleep
         tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
         interval = tasks / self.calls_per_second if self.calls_per_second else 0.0
+        max_pause = self.max_quota_pause_s
 
         @F.arrow_udf(_REPLY_SCHEMA)
-        def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            caller = _Caller(connect(), interval, sleep)
+        def ask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            call = partial(_Caller(connect(), interval, sleep, max_pause).ask, patient=patient)
             with ThreadPoolExecutor(threads) as pool:
-                for prompts in batches:
-                    replies = pool.map(lambda text: caller.ask(text, tries), prompts.to_pylist())
+                for prompts, allowed in batches:
+                    replies = pool.map(call, prompts.to_pylist(), allowed.to_pylist())
                     yield pa.array(list(replies), _REPLY_TYPE)
 
-        dealt = requests.repartition(tasks)
-        return materialize(derive(dealt, _reply=ask.asNondeterministic()(prompt(instruction))))
+        reply = ask.asNondeterministic()(prompt(instruction), tries)
+        return materialize(derive(requests.repartition(tasks), _reply=reply))

@@ -12,7 +12,6 @@ from gradeloop.functions.scores import percent
 from gradeloop.functions.sql import derive, named
 from gradeloop.models import Encoder, Model
 from gradeloop.operators.admission import distinct_requests
-from gradeloop.operators.generation import ANSWERED, generate
 from gradeloop.operators.scoring import service_score
 from gradeloop.scaling.joins import look_up
 from gradeloop.scaling.ordering import running
@@ -155,28 +154,69 @@ def serve(accesses: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_own_reference(answered: DataFrame, requests: DataFrame, accesses: DataFrame) -> DataFrame:
+    """Give an answer that took several misses the human answer of the request that got it."""
+    keys = ["question_hash"]
+    late = materialize(answered.where("misses > 1").select(*keys, "misses"))
+    waited = look_up(accesses, late, keys, "inner")
+    visits = running(waited, ["request_id"], {"visit": "sum(1)"}, keys=keys)
+    lucky = materialize(visits.where("visit = misses").select(*keys, "request_id"))
+    references = requests.join(lucky, "request_id").selectExpr(*keys, "reference_answer AS own")
+    return derive(
+        answered.join(references.distinct(), keys, "left"),
+        reference_answer="IF(misses > 1, own, reference_answer)",
+    ).drop("own")
+
+
 def fill_on_miss(
-    requests: DataFrame, accesses: DataFrame, model: Model, encoder: Encoder
+    requests: DataFrame,
+    accesses: DataFrame,
+    model: Model,
+    encoder: Encoder,
+    *,
+    saved: DataFrame | None = None,
+    ask_again: bool = True,
 ) -> DataFrame:
-    """Return the entries that `requests` leave in an empty cache that asks the model on a miss.
+    """Serve `requests` from a cache that starts as `saved` and asks the model on a miss.
 
-    Only a question's first request reaches the model and the encoder. If that call fails, the
-    question stays out of the cache and its other requests in the batch share the failure.
+    Returns each served question's `hits`, `misses` and final entry, null if it has none. After a
+    failed call the question's next request asks again, unless `ask_again` is off. Hits reach
+    neither the model nor the encoder.
     """
-    first = named(reference_answer="min_by(reference_answer, request_id)", attempt="1")
-    misses = materialize(requests.groupBy("question").agg(*first))
-    answered = generate(misses, model, DIRECT_INSTRUCTION).where(ANSWERED)
-    entries = entries_from_answers(service_score(answered, encoder, None)).drop("access_count")
-    counts = accesses.groupBy("question_hash").agg(*named(access_count="count(*)"))
-    return entries.join(counts, "question_hash")
+    keys = ["question_hash"]
+    served = accesses.groupBy(*keys).agg(*named(served="count(*)"))
+    uncached = served if saved is None else served.join(saved, keys, "left_anti")
+    first = named(reference_answer="min_by(reference_answer, request_id)")
+    questions = derive(requests.groupBy("question").agg(*first), question_hash="md5(question)")
+    chances = "served" if ask_again else "1"
+    missed = materialize(derive(questions.join(uncached, keys), chances=chances))
+
+    replies = model.first_reply(missed, DIRECT_INSTRUCTION).withColumnRenamed("tries", "misses")
+    answered = replies.where("generated_answer IS NOT NULL")
+    if ask_again:
+        answered = _with_own_reference(materialize(answered), requests, accesses)
+    entries = service_score(answered, encoder, None).selectExpr(
+        *keys, "generated_answer", "score", "1L AS access_count", "misses"
+    )
+    if saved is not None:
+        entries = entries.unionByName(derive(saved, misses="0"))
+    return derive(served.join(entries, keys, "left"), misses="coalesce(misses, served)").selectExpr(
+        *keys,
+        "served - misses AS hits",
+        "misses",
+        "generated_answer",
+        "score",
+        "access_count + served - misses AS access_count",
+    )
 
 
-def serve_while_filling(accesses: DataFrame, entries: DataFrame) -> DataFrame:
-    """Return what each access got while `fill_on_miss` built `entries`."""
-    return _visits(accesses, entries).selectExpr(
+def serve_while_filling(accesses: DataFrame, filled: DataFrame) -> DataFrame:
+    """Return what each access got on the way to the stored result of `fill_on_miss`."""
+    cached = filled.where("access_count IS NOT NULL")
+    return _visits(accesses, cached).selectExpr(
         "request_id",
-        "access_count IS NOT NULL AND visit > 1 AS hit",
-        "generated_answer",
-        "score",
-        "IF(access_count IS NULL, NULL, visit) AS access_count",
+        "(visit > misses) IS TRUE AS hit",
+        "IF(visit >= misses, generated_answer, NULL) AS generated_answer",
+        "IF(visit >= misses, score, NULL) AS score",
+        "IF(visit >= misses, visit - misses + 1, NULL) AS access_count",
     )

@@ -35,24 +35,29 @@ def collapse_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def upserted_rows(current: DataFrame, updates: DataFrame, last_id: int) -> DataFrame:
+def upserted_rows(
+    current: DataFrame, updates: DataFrame, last_id: int, *, sequenced: bool = False
+) -> DataFrame:
     """Return the rows that `updates` change in, or add to, the validated table `current`.
 
     A stored question keeps its `id` and `reference_answer`. Everything else comes from its last
     update, even if the score is lower. New questions are hashed into lanes that hand out ids
     above `last_id` in turn, which makes the ids unique and compact without a global sort.
+
+    `sequenced` updates continue one order from batch to batch. A row remembers the last of them as
+    `last_seq` and ignores earlier ones, so a message that is delivered again changes nothing.
     """
-    stored = current.selectExpr("question", "id", "reference_answer AS stored_reference")
+    stored = current.selectExpr("question", "id", "reference_answer AS old_reference", "last_seq")
+    changed = collapse_updates(updates).join(stored, "question", "left")
+    if sequenced:
+        changed = derive(changed.where("last_seq IS NULL OR seq > last_seq"), last_seq="seq")
     lanes = block_count(updates)
-    changed = derive(
-        collapse_updates(updates).join(stored, "question", "left"),
-        lane=f"pmod(xxhash64(question), {lanes})",
-    )
+    changed = derive(changed, lane=f"pmod(xxhash64(question), {lanes})")
     turn = "row_number() OVER (PARTITION BY lane ORDER BY id NULLS FIRST, question)"
     return derive(
         changed,
         id=f"coalesce(id, {last_id:d}L + ({turn} - 1L) * {lanes} + lane + 1)",
-        reference_answer="coalesce(stored_reference, reference_answer)",
+        reference_answer="coalesce(old_reference, reference_answer)",
     ).selectExpr(*current.columns)
 
 

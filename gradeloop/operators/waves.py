@@ -1,56 +1,92 @@
 """Answering a large table in waves, each saved before the next one starts."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from gradeloop.functions.sql import derive
+from gradeloop.clock import Clock
+from gradeloop.functions.sql import derive, is_in
 from gradeloop.models import Model
-from gradeloop.operators.generation import TRANSIENT, generate
+from gradeloop.operators.generation import ANSWERED, with_outcome
 from gradeloop.scaling.ordering import numbered
-from gradeloop.settings import OUT_OF_QUOTA
-from gradeloop.sources.journal import KeyedTable, new_label
+from gradeloop.settings import OUT_OF_QUOTA, STREAM_INSTRUCTION
+from gradeloop.sources.journal import new_label
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.tables import Table
 from gradeloop.workspace import materialize, scratch_scope
 
 ANSWER_LOG = Table(
     "answers",
-    "pair_id bigint, attempt int, outcome string, generated_answer string, error_message string",
+    "pair_id bigint, attempt int, outcome string, generated_answer string, error_message string,"
+    " http_status int",
 )
+WAVE_SIZE = 100_000
+QUOTA_WAIT_S = 3600.0
 
+# Statuses that concern the prompt itself, so that asking again would only cost again: a reply
+# without text, a bad or too large request, and content that the host will not process.
+_FINAL_STATUSES = (200, 400, 413, 422, 451)
 
-def _waiting(pairs: DataFrame, log: KeyedTable) -> DataFrame:
-    unfinished = pairs.join(log.read(), "pair_id", "left").where(f"outcome IS NULL OR {TRANSIENT}")
-    return unfinished.selectExpr("pair_id", "question", "coalesce(attempt, 0) + 1 AS attempt")
+
+class QuotaExhausted(RuntimeError):
+    """A whole wave was refused for lack of quota. All calls up to then are saved."""
+
+
+def progress(pairs: DataFrame, log: KeyedTable) -> DataFrame:
+    """Add to every pair its last call and its `state`: `answered`, `refused` or `pending`.
+
+    Only an answer, a refusal of that very prompt or a missing question finishes a pair. Any other
+    failure, such as a timeout or an expired key, leaves it pending, like one never asked.
+    """
+    return derive(
+        pairs.join(log.read(), "pair_id", "left"),
+        attempt="coalesce(attempt, 0)",
+        state=f"""CASE
+            WHEN {ANSWERED} THEN 'answered'
+            WHEN question IS NULL OR {is_in("http_status", _FINAL_STATUSES)} THEN 'refused'
+            ELSE 'pending'
+        END""",
+    )
 
 
 def _ask(wave: DataFrame, model: Model, log: KeyedTable) -> DataFrame:
-    with scratch_scope():
+    def replies() -> DataFrame:
         # As a table of its own the wave is planned at its true size, not that of the whole queue.
-        return log.merge(new_label(), lambda: generate(materialize(wave), model))
+        return with_outcome(model.reply(materialize(wave), STREAM_INSTRUCTION))
+
+    with scratch_scope():
+        return log.merge(new_label(), replies)
 
 
 def answer_in_waves(
     pairs: DataFrame,
     model: Model,
     log: KeyedTable,
-    wave_size: int | None = None,
+    *,
+    wave_size: int = WAVE_SIZE,
     max_calls: int | None = None,
+    clock: Clock | None = None,
+    quota_wait_s: float = QUOTA_WAIT_S,
 ) -> None:
-    """Ask once for each pair that `log` lacks or shows with a transient error, and record it.
+    """Ask once for each pending pair, or for `max_calls` of them, and record it in `log`.
 
-    Pairs with fewer attempts go first. A crash loses at most one wave of `wave_size` calls, by
-    default a tenth of the work but no less than 100,000. The run ends early after `max_calls`, or
-    when a whole wave is refused for lack of quota.
+    Pairs with fewer attempts go first, and a crash loses at most one wave of `wave_size` calls.
+    Calls slow down while the host reports a lack of quota. If it refuses a whole wave for that,
+    the run waits `quota_wait_s` on `clock` and goes on or, without a clock, raises.
     """
     with scratch_scope():
-        waiting = materialize(_waiting(pairs, log))
+        pending = progress(pairs, log).where("state = 'pending'")
+        waiting = materialize(pending.selectExpr("pair_id", "question", "attempt + 1 AS attempt"))
         calls = waiting.count() if max_calls is None else min(waiting.count(), max_calls)
-        wave_size = wave_size or max(100_000, math.ceil(calls / 10))
         queue = numbered(waiting, ["attempt", "pair_id"], "turn", first=0, stored=True)
         planned = derive(queue.where(f"turn < {calls:d}"), wave=f"turn DIV {wave_size:d}")
         waves = materialize(planned, partition_by=["wave"])
+        exhausted = False
         for wave in range(math.ceil(calls / wave_size)):
-            saved = _ask(waves.where(f"wave = {wave}"), model, log)
-            if saved.where(f"outcome != '{OUT_OF_QUOTA}'").isEmpty():
-                break
+            if exhausted:
+                clock.wait_until(clock.now() + timedelta(seconds=quota_wait_s))
+            saved = _ask(waves.where(f"wave = {wave}"), model.backing_off(), log)
+            exhausted = saved.where(f"outcome != '{OUT_OF_QUOTA}'").isEmpty()
+            if exhausted and clock is None:
+                raise QuotaExhausted("the model's quota is used up; run the job again to resume")

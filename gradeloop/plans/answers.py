@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloop.clock import DEFAULT_STAMP, Clock, ManualClock
 from gradeloop.dataset import Dataset
 from gradeloop.functions.sql import derive, literal
 from gradeloop.functions.text import prompt
 from gradeloop.models import Encoder, Model
-from gradeloop.operators import corpus, quality_reports, sampling
-from gradeloop.operators.admission import distinct_requests
+from gradeloop.operators import corpus, quality_reports, sampling, waves
+from gradeloop.operators.admission import unknown_requests
+from gradeloop.operators.evaluations import evaluate_into
 from gradeloop.operators.feedback import run_attempts
 from gradeloop.operators.generation import generate
 from gradeloop.operators.results import FAILURE_TEXT
 from gradeloop.operators.scoring import answer_and_score, evaluate
-from gradeloop.operators.waves import ANSWER_LOG, answer_in_waves
 from gradeloop.paths import SharedPath
-from gradeloop.scaling.joins import look_up
 from gradeloop.settings import (
     CLASS_CAP,
     DIRECT_INSTRUCTION,
@@ -25,23 +25,12 @@ from gradeloop.settings import (
     THRESHOLD,
 )
 from gradeloop.sources.csv_files import write_question_files
-from gradeloop.sources.journal import KeyedTable
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.tables import CORPUS_ROWS, QA_PAIRS, QA_RESULTS
 from gradeloop.stores import History, ValidatedStore
 from gradeloop.workspace import materialize, output_folder, report, save, this_run
 
 
-def _store_evaluations(evaluated: DataFrame, history: History) -> DataFrame:
-    """Append the answered pairs to the history. Return all pairs, the answered with their `id`."""
-    stored = materialize(evaluated)
-    answered, failed = stored.where("score IS NOT NULL"), stored.where("score IS NULL")
-    saved = history.with_next_ids(answered, "pair_id")
-    history.append(derive(saved, created_at="current_timestamp()"))
-    counts = stored.selectExpr("count(score) AS saved", "count_if(score IS NULL) AS failed")
-    report(history.spark, history.folder, **counts.first().asDict())
-    return saved.unionByName(failed, allowMissingColumns=True)
-
-
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every question into the prompts of the streaming path and of the direct path."""
     prompts = derive(
@@ -84,21 +73,47 @@ def hosted_model_answers(
     model: Model | None = None,
     csv: str | None = None,
     out_dir: str | None = None,
-    wave_size: int | None = None,
+    wave_size: int = waves.WAVE_SIZE,
     max_calls: int | None = None,
+    clock: Clock | None = None,
+    quota_wait_s: float = waves.QUOTA_WAIT_S,
 ) -> DataFrame:
     """Answer a large question file in saved waves, so that a stopped run resumes where it was.
 
-    Meant for a `LiveModel`, which keeps to the host's rate limit. Run it again with the same
-    `out_dir` to ask what is left, including rows that met a quota or overload error. `max_calls`
-    is a budget for one run. Returns every row that has been asked so far.
+    Meant for a `LiveModel`, which keeps to the host's rate limit. Returns every pair with its last
+    call and its `state`: `answered`, `refused` for good, or `pending`. The report counts the three.
+    Run it again with the same `out_dir` to ask the pending pairs, and only those. `max_calls` is a
+    budget for one run.
+
+    When the quota is gone, the job waits on `clock` and goes on. Without a clock it saves its
+    progress and raises `QuotaExhausted`; recorded calls are played back without waiting.
     """
     data = Dataset(spark, data_dir)
     out = output_folder(spark, out_dir, "hosted_model_answers")
-    log = KeyedTable(spark, out, ANSWER_LOG, ["pair_id"])
+    log = KeyedTable(spark, out, waves.ANSWER_LOG, ["pair_id"])
     pairs = data.question_file(csv)
-    answer_in_waves(pairs, model or data.recorded_model(), log, wave_size, max_calls)
-    return log.read()
+
+    def reported(quota_exhausted: bool) -> DataFrame:
+        states = waves.progress(pairs, log).selectExpr(*waves.ANSWER_LOG.columns, "state")
+        counts = dict.fromkeys(("answered", "refused", "pending"), 0)
+        counts.update(states.groupBy("state").count().collect())
+        report(spark, out, **counts, quota_exhausted=quota_exhausted)
+        return states
+
+    try:
+        waves.answer_in_waves(
+            pairs,
+            model or data.recorded_model(),
+            log,
+            wave_size=wave_size,
+            max_calls=max_calls,
+            clock=clock or (None if model else ManualClock(DEFAULT_STAMP)),
+            quota_wait_s=quota_wait_s,
+        )
+    except waves.QuotaExhausted:
+        reported(quota_exhausted=True)
+        raise
+    return reported(quota_exhausted=False)
 
 
 def bulk_evaluate(
@@ -116,16 +131,17 @@ def bulk_evaluate(
     """Answer, score and grade a whole question file, and append the answers to the history.
 
     The file is the one under `csv`, or else the dataset's. `start` and `limit` select rows by
-    position. The history in `out_dir` starts as a copy of the dataset's.
+    position. The history in `out_dir` starts as a copy of the dataset's. If a run stops after
+    the model has answered, the next one with the same rows and `out_dir` only stores the answers.
     """
     data = Dataset(spark, data_dir)
     pairs = data.question_file(csv)
     if start or limit is not None:
         pairs = sampling.slice_rows(pairs, "pair_id", start, limit)
-    history = History(spark, output_folder(spark, out_dir, "bulk_evaluate"), copy_of=data_dir)
-    encoder = encoder or data.service_encoder()
-    evaluated = evaluate(pairs, model or data.recorded_model(), encoder, tries)
-    return _store_evaluations(evaluated, history).selectExpr(
+    out = output_folder(spark, out_dir, "bulk_evaluate")
+    model, encoder = model or data.recorded_model(), encoder or data.service_encoder()
+    history = History(spark, out, copy_of=data_dir)
+    return evaluate_into(history, pairs, model, encoder, out, tries=tries).selectExpr(
         "pair_id", "tries", "id", "generated_answer", "score", "level"
     )
 
@@ -152,9 +168,9 @@ def evaluate_corpus(
         drawn.selectExpr("row_id AS pair_id", "class_id", "question", "reference_answer")
     )
     write_question_files(selected, f"{out}/questions")
-    encoder = encoder or data.service_encoder()
-    evaluated = evaluate(selected, model or data.recorded_model(), encoder)
-    return quality_reports.levels_by_class(_store_evaluations(evaluated, History(spark, out)))
+    model, encoder = model or data.recorded_model(), encoder or data.service_encoder()
+    evaluated = evaluate_into(History(spark, out), selected, model, encoder, out)
+    return quality_reports.levels_by_class(evaluated)
 
 
 def repair_error_answers(
@@ -209,9 +225,8 @@ def feedback_loop(
     data = Dataset(spark, data_dir)
     out = output_folder(spark, out_dir, "feedback_loop")
     store = ValidatedStore(spark, out, copy_of=data_dir)
-    unknown = look_up(data.asked(), store.read().select("question"), ["question"], "left_anti")
     log = run_attempts(
-        distinct_requests(unknown, "question", "reference_answer"),
+        unknown_requests(data.asked(), store.read()),
         model or data.recorded_model(),
         encoder or data.stream_encoder(),
         this_run(f"{out}/attempts"),

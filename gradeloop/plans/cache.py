@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.dataset import Dataset
+from gradeloop.functions.sql import derive
 from gradeloop.models import Encoder, Model
 from gradeloop.operators import cache
+from gradeloop.paths import SharedPath
+from gradeloop.sources.journal import new_label
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.tables import ANSWER_CACHE, CACHE_CALLS, STORED_QUESTIONS
-from gradeloop.workspace import output_folder, save
+from gradeloop.stores import read_if_present
+from gradeloop.workspace import materialize, output_folder, save
+
+_CACHED = "access_count IS NOT NULL"
 
 
 def _logged_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
@@ -42,12 +49,59 @@ def answer_through_cache(
 ) -> DataFrame:
     """Serve the requests through a cache that starts empty and asks the model on a miss.
 
-    The cache that results replaces the cache table in `out_dir`.
+    A `model` of your own is asked again at a question's next request after a failed call. The
+    recorded one stands for a model whose first reply to a question never changes. The cache that
+    results replaces the cache table in `out_dir`.
     """
     data = Dataset(spark, data_dir)
-    encoder = encoder or data.service_encoder()
     accesses = cache.accesses_of(data.asked())
-    filled = cache.fill_on_miss(data.asked(), accesses, model or data.recorded_model(), encoder)
+    filled = materialize(
+        cache.fill_on_miss(
+            data.asked(),
+            accesses,
+            model or data.recorded_model(),
+            encoder or data.service_encoder(),
+            ask_again=model is not None,
+        )
+    )
     out = output_folder(spark, out_dir, "answer_through_cache")
-    entries = save(filled, ANSWER_CACHE.path(out), replace=True)
-    return cache.serve_while_filling(accesses, entries)
+    save(ANSWER_CACHE.to_stored(filled.where(_CACHED)), ANSWER_CACHE.path(out), replace=True)
+    return cache.serve_while_filling(accesses, filled)
+
+
+def resume_answer_cache(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Model | None = None,
+    encoder: Encoder | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Serve the requests from the cache saved in `out_dir`, and save it again for the next run.
+
+    Only questions not cached yet reach the model, at each of their requests until a call succeeds.
+    The first run starts from the table that another cache job left in `out_dir`, or else from the
+    dataset's call log, or else empty. Returns every saved or served question with its `hits`,
+    `misses` and final entry.
+    """
+    data = Dataset(spark, data_dir)
+    out = output_folder(spark, out_dir, "resume_answer_cache")
+    table = KeyedTable(spark, out, ANSWER_CACHE, ["question_hash"])
+    if SharedPath(spark, ANSWER_CACHE.path(out)).exists():
+        table.create(ANSWER_CACHE.read(spark, out))
+    elif not table.exists():
+        calls = read_if_present(spark, CACHE_CALLS, data_dir)
+        table.create(cache.entries_after(*cache.with_epochs(calls)))
+    saved = table.read()
+    filled = materialize(
+        cache.fill_on_miss(
+            data.asked(),
+            cache.accesses_of(data.asked()),
+            model or data.recorded_model(),
+            encoder or data.service_encoder(),
+            saved=saved,
+        )
+    )
+    table.merge(new_label(), lambda: filled.where(_CACHED))
+    idle = derive(saved.join(filled, "question_hash", "left_anti"), hits="0L", misses="0L")
+    return filled.unionByName(idle)

@@ -1,11 +1,12 @@
 """Jobs that decode, inspect and publish messages, and that plan retries."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeloop.clock import DEFAULT_STAMP
 from gradeloop.dataset import Dataset
 from gradeloop.functions.sql import derive, literal
 from gradeloop.operators import retries, topic_reports
@@ -20,13 +21,10 @@ from gradeloop.settings import (
 )
 from gradeloop.sources import messages as wire
 from gradeloop.sources.journal import new_label
-from gradeloop.sources.tables import QA_PAIRS, QA_RESULTS, VALIDATED_RESULTS
+from gradeloop.sources.tables import QA_PAIRS, QA_RESULTS, STORED_QUESTIONS
 from gradeloop.sources.topics import open_topics
 from gradeloop.workspace import materialize, output_folder, report, save, this_run
 
-# The time that batch jobs put on messages unless given one, so that a rerun sends the same ones.
-DEFAULT_STAMP = datetime(2025, 3, 10, tzinfo=UTC)
-
 
 def decode_messages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Turn the messages of all topics, in all their forms, into one typed table.
@@ -156,6 +154,20 @@ def plan_backoff_retries(
     )
 
 
+def _requeue(decided: DataFrame, now: datetime, topics: str) -> DataFrame:
+    """Publish a request for each stored answer that is to be tried again, and return those."""
+    again = derive(
+        decided.where("decision = 'retry'"),
+        seq="id",
+        request_id="id",
+        attempt="next_attempt",
+        sent_at=F.lit(now),
+    )
+    requests = wire.encode(again, {REQUESTS: wire.REQUEST_KEYS | wire.LOW_SCORE_KEYS})
+    open_topics(decided.sparkSession, topics).publish(requests, new_label())
+    return again
+
+
 def requeue_low_scores(
     spark: SparkSession,
     data_dir: str,
@@ -163,28 +175,62 @@ def requeue_low_scores(
     threshold: float = THRESHOLD,
     max_attempts: int = SCORE_ATTEMPTS,
     now: datetime = DEFAULT_STAMP,
+    store: str | None = None,
     topics: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """After a rise in the threshold, request another attempt for stored answers that fall short.
 
     `topics` is `kafka://host:port` or a folder, by default `out_dir/topics`. Low scores that have
-    used up their attempts are listed in `out_dir/no_attempt_left`.
+    used up their attempts are listed in `out_dir/no_attempt_left`. `store` names a live validated
+    table to use instead of the dataset's.
     """
     out = output_folder(spark, out_dir, "requeue_low_scores")
-    low = VALIDATED_RESULTS.read(spark, data_dir).where(f"score < {literal(threshold)}")
+    low = Dataset(spark, data_dir).validated(store).where(f"score < {literal(threshold)}")
     decided = retries.decide_quality(low, threshold, max_attempts, name_score=True)
-    again = derive(
-        decided.where("decision = 'retry'"),
-        seq="id",
-        request_id="id",
-        attempt="next_attempt",
-        sent_at=F.lit(now),
-    )
-    requests = wire.encode(again, {REQUESTS: wire.REQUEST_KEYS | wire.LOW_SCORE_KEYS})
-    open_topics(spark, topics or f"{out}/topics").publish(requests, new_label())
+    again = _requeue(decided, now, topics or f"{out}/topics")
     spent = decided.where("decision = 'discarded'").selectExpr("id", "question", "score", "attempt")
     report(spark, out, no_attempt_left=save(spent, this_run(f"{out}/no_attempt_left")).count())
     return again.selectExpr(
         "id", "question", "reference_answer", "attempt", "retry_reason", "sent_at AS event_time"
     )
+
+
+def review_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str,
+    counters: str | None = None,
+    threshold: float = THRESHOLD,
+    max_attempts: int = SCORE_ATTEMPTS,
+    now: datetime = DEFAULT_STAMP,
+    topics: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Review the live tables: list access counters with scores, and send low scores back.
+
+    `store` names the validated table, and `counters` the output folder of the admission stream if
+    that is another. Neither changes. Each question's `action` is `keep`, `requeue`, `exhausted` or
+    `unvalidated`; requeued ones are published as by `requeue_low_scores`. The list is also
+    exported to `out_dir/review`.
+    """
+    data = Dataset(spark, data_dir)
+    out = output_folder(spark, out_dir, "review_tables")
+    stored, validated = data.live(STORED_QUESTIONS, counters or store), data.validated(store)
+    accesses = stored.selectExpr("question", "coalesce(access_count, 1) AS access_count")
+    decided = retries.decide_quality(validated, threshold, max_attempts, name_score=True)
+    _requeue(decided, now, topics or f"{out}/topics")
+    review = accesses.join(decided, "question", "full").selectExpr(
+        "question",
+        "access_count",
+        "score",
+        "attempt",
+        """CASE decision
+            WHEN 'validated' THEN 'keep'
+            WHEN 'retry' THEN 'requeue'
+            WHEN 'discarded' THEN 'exhausted'
+            ELSE 'unvalidated'
+        END AS action""",
+    )
+    return save(review, this_run(f"{out}/review"))

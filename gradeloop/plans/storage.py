@@ -8,6 +8,7 @@ from gradeloop.dataset import RESULT_FIELDS, Dataset
 from gradeloop.functions.sql import derive, literal
 from gradeloop.operators import admission, results
 from gradeloop.scaling.joins import flag_questions
+from gradeloop.scaling.ordering import numbered
 from gradeloop.settings import RESULTS, THRESHOLD
 from gradeloop.sources.messages import decode, on_topics, sound
 from gradeloop.sources.tables import QA_RESULTS, STORED_QUESTIONS, VALIDATED_RESULTS
@@ -26,7 +27,8 @@ def append_results(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     messages = on_topics(Dataset(spark, data_dir).messages(), RESULTS)
     decoded = sound(decode(messages, *RESULT_FIELDS)).drop("payload")
     accepted = materialize(results.storable(decoded))
-    history.append(derive(history.with_next_ids(accepted, "seq"), created_at="sent_at"))
+    listed = numbered(accepted, ["seq"], "id", first=last_id + 1, stored=True)
+    history.append(derive(listed, created_at="sent_at"))
     saved = accepted.count()
     report(spark, out, saved=saved, failed=messages.count() - saved)
     return history.read().where(f"id > {last_id}")
@@ -90,10 +92,15 @@ def bump_access_counts(
     return bumped.selectExpr("id", "question", "new_accesses", "access_count", "updated_at")
 
 
-def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the validated table against its topic, for results that are unsaved or out of date."""
+def reconcile_store(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, topics: str | None = None
+) -> DataFrame:
+    """Check the validated table against its topic, for results that are unsaved or out of date.
+
+    `store` and `topics` name a live table and live topics to check instead of the dataset's.
+    """
     data = Dataset(spark, data_dir)
-    return results.reconcile(data.read(VALIDATED_RESULTS), data.storable_results())
+    return results.reconcile(data.validated(store), data.storable_results(topics))
 
 
 def score_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""The validated table in a SQL database, reached over JDBC.
+"""The validated table and the history in a SQL database, reached over JDBC.
 
 The tasks load a batch into a staging table in parallel, and the database applies it in one
-transaction. Applying a batch again changes nothing, so a restart is safe.
+transaction, so it is stored completely or not at all.
 """
 
 import os
-from collections.abc import Iterator, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlparse
@@ -13,13 +14,25 @@ from urllib.parse import urlparse
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloop.functions.scores import level
 from gradeloop.functions.sql import derive
-from gradeloop.sources.tables import VALIDATED_RESULTS
+from gradeloop.functions.times import FIRST_SECOND, LAST_SECOND
+from gradeloop.sources.tables import QA_RESULTS, VALIDATED_RESULTS, Table
 from gradeloop.workspace import runs_on_one_machine
 
-TABLE_NAME = "resultados_validados"
+VALIDATED_TABLE = "resultados_validados"
+HISTORY_TABLE = "qa_resultados"
 
 _OVERWRITTEN = ("respuesta_llm", "score", "intentos_realizados", "fecha_creacion")
+# The SQL types of all columns that are not long texts.
+_TYPES = {
+    "score": "DOUBLE PRECISION",
+    "puntuacion_similitud": "DOUBLE PRECISION",
+    "intentos_realizados": "INTEGER",
+    "fecha_creacion": "TIMESTAMP",
+    "creado_en": "TIMESTAMP",
+    "pregunta_sha256": "CHAR(64)",
+}
 
 
 @dataclass(frozen=True)
@@ -30,20 +43,23 @@ class Dialect:
     key: str
     unique: str
     source: str
+    stores_nul: bool
 
     @property
     def columns(self) -> list[str]:
         """The columns that a batch fills, which are all but `id`."""
         return list(dict.fromkeys([*VALIDATED_RESULTS.stored_columns[1:], self.key]))
 
-    def definitions(self) -> str:
-        types = {
-            "score": "DOUBLE PRECISION",
-            "intentos_realizados": "INTEGER",
-            "fecha_creacion": "TIMESTAMP",
-            "pregunta_sha256": "CHAR(64)",
-        }
-        return ", ".join(f"{c} {types.get(c, self.text_type)} NOT NULL" for c in self.columns)
+    @property
+    def storable(self) -> str:
+        """The Spark SQL condition under which the database takes a result's texts and time."""
+        in_range = f"unix_seconds(created_at) BETWEEN {FIRST_SECOND} AND {LAST_SECOND}"
+        has_nul = "contains(concat(question, reference_answer, generated_answer), char(0))"
+        return in_range if self.stores_nul else f"{in_range} AND NOT {has_nul}"
+
+    def definitions(self, columns: Sequence[str] | None = None) -> str:
+        columns = columns or self.columns
+        return ", ".join(f"{name} {_TYPES.get(name, self.text_type)} NOT NULL" for name in columns)
 
     def create(self, table: str, first_id: int) -> str:
         identity = f"BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {first_id}) PRIMARY KEY"
@@ -63,6 +79,10 @@ class Dialect:
             f" WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{self.key} = s.{self.key})"
         )
 
+    def append(self, table: str, staging: str) -> str:
+        columns, source = ", ".join(QA_RESULTS.stored_columns), self.source.format(staging)
+        return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source} s"
+
 
 DIALECTS = {
     # Version 15 or later. A hash index takes questions of any length, and DISTINCT removes the
@@ -72,6 +92,7 @@ DIALECTS = {
         key="pregunta",
         unique="EXCLUDE USING hash (pregunta WITH =)",
         source="(SELECT DISTINCT * FROM {})",
+        stores_nul=False,
     ),
     # Ships with Spark, for use on one machine. It can neither index nor compare long texts.
     "derby": Dialect(
@@ -79,6 +100,7 @@ DIALECTS = {
         key="pregunta_sha256",
         unique="UNIQUE (pregunta_sha256)",
         source="{}",
+        stores_nul=True,
     ),
 }
 
@@ -101,20 +123,24 @@ def embedded_url(spark: SparkSession, folder: str) -> str:
     return f"jdbc:derby:{location.path}/derby;create=true"
 
 
-class ValidatedDatabase:
-    """One row per question in `table`, written and read through up to `connections` connections.
+class DatabaseTable(ABC):
+    """A `table` at a JDBC `url`, written and read through up to `connections` connections.
 
-    `properties` are JDBC connection properties, such as `user` and `password`.
+    `properties` are JDBC connection properties, by default the `credentials`.
     """
 
+    layout: Table
+    default_name: str
+
     def __init__(
         self,
         spark: SparkSession,
         url: str,
-        table: str = TABLE_NAME,
+        table: str | None = None,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
     ):
+        table = table or self.default_name
         kind = url.removeprefix("jdbc:").partition(":")[0]
         if kind not in DIALECTS:
             raise ValueError(f"the JDBC URL must be for one of {', '.join(DIALECTS)}")
@@ -125,46 +151,45 @@ class ValidatedDatabase:
         self.table = table
         self.staging = f"{table}_gradeloop_staging"
         self.dialect = DIALECTS[kind]
-        self.properties = dict(properties or {})
+        self.storable = self.dialect.storable
+        self.properties = credentials() if properties is None else dict(properties)
         self.connections = connections
 
+    @abstractmethod
     def create(self, rows: DataFrame) -> None:
-        """Create the table as a copy of `rows`, unless it exists."""
-        if not self._exists(self.staging):
-            self._execute(f"CREATE TABLE {self.staging} (id BIGINT, {self.dialect.definitions()})")
-        if not self._exists(self.table):
-            last_id = rows.selectExpr("greatest(max(id), 0)").first()[0]
-            self._stage(rows)
-            self._execute(
-                self.dialect.create(self.table, last_id + 1),
-                self.dialect.insert_new(self.table, self.staging, with_ids=True),
-            )
+        """Create the table as a copy of `rows`."""
 
-    def merge(self, rows: DataFrame) -> None:
-        """Insert or update rows of distinct questions. The database gives new ones their ids."""
-        self._stage(derive(rows, id="CAST(NULL AS BIGINT)"))
-        self._execute(
-            self.dialect.update_known(self.table, self.staging),
-            self.dialect.insert_new(self.table, self.staging),
-        )
+    @abstractmethod
+    def _filled_columns(self) -> list[str]:
+        """Return the columns that a batch fills besides `id`."""
+
+    def exists(self) -> bool:
+        return self._exists(self.table)
+
+    def last_id(self) -> int:
+        return self._id_range()[1]
 
     def read(self) -> DataFrame:
-        """Read the table in parallel, by ranges of its ids."""
-        low, high = self._id_range() or (0, 0)
-        stored = self.spark.read.option("preferTimestampNTZ", "true").jdbc(
-            self.url, self.table, "id", low, high, self.connections, properties=self.properties
-        )
-        rows = VALIDATED_RESULTS.from_stored(stored)
+        """Read the table in parallel, by ranges of its ids. Filters run in the database."""
+        low, high = self._id_range()
+        ranges = {"partitionColumn": "id", "lowerBound": low, "upperBound": high}
+        return self._scan(dbtable=self.table, numPartitions=self.connections, **ranges)
+
+    def _scan(self, **options: object) -> DataFrame:
+        reader = self.spark.read.options(**self.properties, **options, preferTimestampNTZ=True)
+        rows = self.layout.from_stored(reader.load(format="jdbc", url=self.url))
         return derive(rows, created_at="CAST(CAST(created_at AS STRING) || 'Z' AS TIMESTAMP)")
 
     def _stage(self, rows: DataFrame) -> None:
-        staged = derive(
-            VALIDATED_RESULTS.to_stored(rows),
-            fecha_creacion="convert_timezone('UTC', fecha_creacion)",
-            pregunta_sha256="sha2(pregunta, 256)",
-        )
-        self._execute(f"TRUNCATE TABLE {self.staging}")
-        writer = staged.selectExpr("id", *self.dialect.columns).write
+        columns = self._filled_columns()
+        if self._exists(self.staging):
+            self._execute(f"TRUNCATE TABLE {self.staging}")
+        else:
+            definitions = self.dialect.definitions(columns)
+            self._execute(f"CREATE TABLE {self.staging} (id BIGINT, {definitions})")
+        in_utc = derive(rows, created_at="convert_timezone('UTC', created_at)")
+        staged = self.layout.to_stored(in_utc, "sha2(question, 256) AS pregunta_sha256")
+        writer = staged.selectExpr("id", *columns).write
         writer.options(numPartitions=self.connections, batchsize=10_000).jdbc(
             self.url, self.staging, "append", self.properties
         )
@@ -198,10 +223,71 @@ class ValidatedDatabase:
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
             return catalog.getTables(None, connection.getSchema(), name, None).next()
 
-    def _id_range(self) -> tuple[int, int] | None:
+    def _id_range(self) -> tuple[int, int]:
+        """Return the smallest and the largest id; 0 for both if the table is empty."""
         with self._connection() as connection:
             query = f"SELECT min(id), max(id) FROM {self.table}"
             found = connection.createStatement().executeQuery(query)
             found.next()
-            low, high = found.getLong(1), found.getLong(2)
-            return None if found.wasNull() else (low, high)
+            return found.getLong(1), found.getLong(2)
+
+
+class ValidatedDatabase(DatabaseTable):
+    """The table with one validated answer per question."""
+
+    layout = VALIDATED_RESULTS
+    default_name = VALIDATED_TABLE
+
+    def create(self, rows: DataFrame) -> None:
+        last_id = rows.selectExpr("greatest(max(id), 0)").first()[0]
+        self._stage(rows)
+        self._execute(
+            self.dialect.create(self.table, last_id + 1),
+            self.dialect.insert_new(self.table, self.staging, with_ids=True),
+        )
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert or update rows of distinct questions; doing so again changes nothing.
+
+        The database gives new questions their ids.
+        """
+        self._stage(derive(rows, id="CAST(NULL AS BIGINT)"))
+        self._execute(
+            self.dialect.update_known(self.table, self.staging),
+            self.dialect.insert_new(self.table, self.staging),
+        )
+
+    def _filled_columns(self) -> list[str]:
+        return self.dialect.columns
+
+
+class HistoryDatabase(DatabaseTable):
+    """The append-only table of evaluations. Its writer hands out the ids."""
+
+    layout = QA_RESULTS
+    default_name = HISTORY_TABLE
+
+    def create(self, rows: DataFrame) -> None:
+        self._stage(rows)
+        definitions = self.dialect.definitions(self._filled_columns())
+        self._execute(
+            f"CREATE TABLE {self.table} (id BIGINT PRIMARY KEY, {definitions})",
+            self.dialect.append(self.table, self.staging),
+        )
+
+    def append(self, rows: DataFrame) -> None:
+        """Append scored rows that have their `id` and `created_at`, each with its level.
+
+        If another writer has taken one of the ids meanwhile, this fails and appends nothing.
+        """
+        self._stage(derive(rows, level=level("score")))
+        self._execute(self.dialect.append(self.table, self.staging))
+
+    def page(self, limit: int = 20, offset: int = 0) -> DataFrame:
+        """Return `limit` rows after skipping `offset`, newest first, as the database picks them."""
+        cut = f"OFFSET {offset:d} ROWS FETCH NEXT {max(limit, 1):d} ROWS ONLY"
+        found = self._scan(query=f"SELECT * FROM {self.table} ORDER BY id DESC {cut}")
+        return found.coalesce(1).sortWithinPartitions("id", ascending=False).limit(limit)
+
+    def _filled_columns(self) -> list[str]:
+        return QA_RESULTS.stored_columns[1:]

@@ -2,7 +2,7 @@
 
 A batch is written to a hidden folder and renamed into place, so readers see all of it or none.
 Like Spark's own streaming checkpoints, this needs a file system with an atomic rename, and one
-writer per folder. Nothing here changes or removes a part once it is in place.
+writer per folder. A part never changes once it is in place.
 """
 
 import re
@@ -11,22 +11,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloop.functions.sql import column_names, named, no_rows
+from gradeloop.functions.sql import column_names, no_rows
 from gradeloop.paths import SharedPath
-from gradeloop.scaling.joins import narrowed
-from gradeloop.sources.tables import Table
 
 Build = Callable[[], DataFrame]
 
 
 def write_atomically(
-    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None, **options: object
 ) -> None:
     """Make `rows` appear as the Parquet folder `folder/name` in one step."""
     spark = rows.sparkSession
     staging = SharedPath(spark, f"{folder}/_staging/{uuid.uuid4().hex}")
     try:
-        rows.write.parquet(str(staging), partitionBy=partition_by)
+        rows.write.options(**options).parquet(str(staging), partitionBy=partition_by)
     except Exception:
         staging.remove()
         raise
@@ -38,37 +36,59 @@ def new_label() -> str:
     return f"run-{uuid.uuid4().hex}"
 
 
+def part_number(part: str) -> int:
+    """Return a part's place in the writing order."""
+    return int(part.removeprefix("part=").partition("-")[0])
+
+
 class Journal:
     """A table that grows by labelled parts, kept as `part=<number>-<label>` in writing order.
 
-    Any Parquet reader can read the folder as one table with the partition column `part`.
+    Any Parquet reader can read the folder as one table with the partition column `part`. The
+    object that writes to it lists the folder only once, and from then on keeps count itself.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._kept_listing: dict[str, str] | None = None
+        self._made: set[str] = set()
 
     def parts(self) -> list[str]:
         """Return the folder names of the parts, oldest first."""
-        return SharedPath(self.spark, self.path).names("part=")
+        return list(self._listing().values())
+
+    def part(self, label: str) -> str | None:
+        """Return the folder name of the part called `label`, if there is one."""
+        return self._listing().get(label)
 
     def size(self, parts: Sequence[str]) -> int:
         """Return the bytes in the given parts."""
         return sum(SharedPath(self.spark, f"{self.path}/{part}").size() for part in parts)
 
-    def write_once(self, label: str, build: Build) -> DataFrame:
+    def write_once(
+        self, label: str, build: Build, partition_by: str | None = None, **options: object
+    ) -> DataFrame:
         """Return the part called `label`, building and writing it only if it is not there yet."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label may only hold word characters and dashes, not {label!r}")
-        parts = self.parts()
-        name = next((part for part in parts if part.partition("-")[2] == label), None)
-        if name is None:
-            number = int(parts[-1].removeprefix("part=").partition("-")[0]) + 1 if parts else 0
+        self._kept_listing = parts = self._listing()
+        if label not in parts:
+            number = part_number(next(reversed(parts.values()))) + 1 if parts else 0
             name = f"part={number:010d}-{label}"
-            columns = column_names(self.schema)
-            write_atomically(build().selectExpr(*columns), self.path, name)
-        return self.read([name])
+            rows = build().selectExpr(*column_names(self.schema))
+            write_atomically(rows, self.path, name, partition_by, **options)
+            parts[label] = name
+            self._made.add(name)
+        return self.read([parts[label]])
+
+    def retire(self, part: str) -> None:
+        """Remove a part that nothing reads any more, but only if this object wrote it."""
+        if part in self._made:
+            del self._kept_listing[part.partition("-")[2]]
+            self._made.remove(part)
+            SharedPath(self.spark, f"{self.path}/{part}").remove()
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """Return the rows of the given parts, or of all."""
@@ -81,102 +101,8 @@ class Journal:
         """Return the rows of the newest part."""
         return self.read(self.parts()[-1:])
 
-
-class KeyedTable:
-    """A table with one row per key, in which a write costs only as much as the rows it changes.
-
-    It is a journal of full snapshots and of changed rows. Readers lay the changes over the newest
-    snapshot. Every `compact_every` changes, a new snapshot is written if reading the changes has
-    come to cost a good part of reading the old one. From then on older parts are no longer read.
-    Rows whose newest version fails the condition `keep` are gone.
-    """
-
-    _SNAPSHOT = "-snapshot"
-    # Parts are numbered with leading zeros, so file paths sort in writing order.
-    _WRITTEN = "_metadata.file_path AS written"
-    # Opening a part costs about as much as reading this many bytes.
-    _OPEN_COST = 4 << 20
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        table: Table,
-        keys: Sequence[str],
-        *,
-        keep: str = "true",
-        compact_every: int = 24,
-    ):
-        self.table = table
-        self.keys = list(keys)
-        self.keep = keep
-        self.compact_every = compact_every
-        self.journal = Journal(spark, f"{folder}/{table.name}", table.schema)
-
-    def exists(self) -> bool:
-        return bool(self.journal.parts())
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the table as a copy of `rows`, unless it exists."""
-        if not self.exists():
-            self.replace("initial", lambda: rows)
-
-    def replace(self, label: str, build: Build) -> DataFrame:
-        """Make the built rows the whole table, once per label, and return them."""
-        return self._write(label + self._SNAPSHOT, build)
-
-    def merge(self, label: str, build: Build) -> DataFrame:
-        """Insert or overwrite the built rows by key, once per label, and return them."""
-        changed = self._write(label, build)
-        if self._compaction_pays():
-            self.replace(new_label(), self.read)
-        return changed
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """Return the current rows: all, or at least those whose key occurs in `near`."""
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if near is None else narrowed(rows, near, self.keys)
-
-        snapshot, changes = self._current_parts()
-        rows = narrow(self.table.from_stored(self.journal.read(snapshot)))
-        if changes:
-            changed = narrow(self.table.from_stored(self.journal.read(changes), self._WRITTEN))
-            newest = self._newest(changed) if len(changes) > 1 else changed.drop("written")
-            rows = rows.join(newest, self.keys, "left_anti").unionByName(newest)
-        return rows.where(self.keep).selectExpr(*self.table.columns)
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """Return exactly the current rows whose key occurs in `rows`."""
-        keys = rows.selectExpr(*self.keys).distinct()
-        return self.read(near=rows).join(keys, self.keys, "left_semi")
-
-    def versions(self) -> DataFrame:
-        """Return the current rows mixed with recently replaced ones, which takes no shuffle."""
-        snapshot, changes = self._current_parts()
-        return self.table.from_stored(self.journal.read(snapshot + changes))
-
-    def _write(self, label: str, build: Build) -> DataFrame:
-        written = self.journal.write_once(label, lambda: self.table.to_stored(build()))
-        return self.table.from_stored(written)
-
-    def _current_parts(self) -> tuple[list[str], list[str]]:
-        """Return the newest snapshot, if there is one, and the changes written after it."""
-        snapshot, changes = [], []
-        for part in self.journal.parts():
-            if part.endswith(self._SNAPSHOT):
-                snapshot, changes = [part], []
-            else:
-                changes.append(part)
-        return snapshot, changes
-
-    def _compaction_pays(self) -> bool:
-        snapshot, changes = self._current_parts()
-        if not changes or len(changes) % self.compact_every:
-            return False
-        cost = self.journal.size(changes) + len(changes) * self._OPEN_COST
-        return 4 * cost >= self.journal.size(snapshot)
-
-    def _newest(self, changed: DataFrame) -> DataFrame:
-        version = f"max_by(struct({', '.join(self.table.columns)}), written)"
-        return changed.groupBy(*self.keys).agg(*named(version=version)).select("version.*")
+    def _listing(self) -> dict[str, str]:
+        if self._kept_listing is not None:
+            return self._kept_listing
+        names = SharedPath(self.spark, self.path).names("part=")
+        return {name.partition("-")[2]: name for name in names}

@@ -57,9 +57,9 @@ class Table:
         """Select the stored columns under their library names, and any `extra` expressions."""
         return rows.selectExpr(*map("{} AS {}".format, self.stored_columns, self.columns), *extra)
 
-    def to_stored(self, rows: DataFrame) -> DataFrame:
-        """Select the table's columns under their stored names."""
-        return rows.selectExpr(*map("{} AS {}".format, self.columns, self.stored_columns))
+    def to_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Select the table's columns under their stored names, and any `extra` expressions."""
+        return rows.selectExpr(*map("{} AS {}".format, self.columns, self.stored_columns), *extra)
 
     def read(self, spark: SparkSession, folder: str, *, spread: bool = False) -> DataFrame:
         """Read the table from a dataset folder, where it is one Parquet file or a folder of them.

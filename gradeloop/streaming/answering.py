@@ -1,13 +1,15 @@
 """Stages that ask the model and retry its transient failures."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloop.clock import Clock, SystemClock
-from gradeloop.functions.sql import derive
-from gradeloop.functions.times import from_micros
+from gradeloop.functions.sql import column_names, derive, literal
+from gradeloop.functions.times import FIRST_SECOND, from_micros, to_micros
 from gradeloop.models import Model
 from gradeloop.operators.generation import generate, route
 from gradeloop.operators.retries import plan_error_retries
@@ -20,6 +22,9 @@ from gradeloop.streaming.stage import TopicStage
 _REQUEST_SCHEMA = (
     "seq bigint, request_id bigint, question string, reference_answer string, attempt int"
 )
+# Times are in microseconds. Batches that had errors to release have the time before as `since`.
+_AGENDA_SCHEMA = "batch string, next_due bigint, since bigint, now bigint"
+_BEFORE_ALL_TIME = FIRST_SECOND * 1_000_000 - 1
 
 
 class GenerationStage(TopicStage):
@@ -62,8 +67,8 @@ class RetryStage(TopicStage):
     """Holds each failed request until its delay has passed, then publishes it again.
 
     Time is that of `clock` or, without one, the latest `sent_at` of the errors read so far.
-    Each part of the journal holds the errors that its batch settled and all that are still
-    pending, so a batch reads only the backlog and never the history.
+    Each error is written once, with its batch and in the order of its due time. A small agenda has
+    a row for each batch with errors still pending, so a batch opens only those where one is due.
     """
 
     name = "retry"
@@ -85,28 +90,28 @@ class RetryStage(TopicStage):
         self.max_attempts = max_attempts
         self.backoff = backoff
         self._alarms = FolderTopics(spark, f"{self.folder}/alarms")
-        self._latest_sent = self.journal("latest_sent", "sent_at timestamp")
         self._errors = self.journal(
             "errors",
             f"{_REQUEST_SCHEMA}, error_type string, state string, next_attempt int,"
-            " due_at timestamp, checked_at timestamp",
+            " due_at timestamp, batch string",
         )
+        self._agenda = self.journal("agenda", _AGENDA_SCHEMA)
 
     def select(self, source: DataFrame) -> DataFrame:
         return super().select(source).unionByName(self._alarms.stream("alarm"))
 
     def handle(self, messages: DataFrame, label: str) -> None:
-        def settle() -> DataFrame:
-            planned = plan_error_retries(messages, self.max_attempts, self.backoff)
-            waiting = planned.unionByName(self.pending(), allowMissingColumns=True)
-            now = F.lit(self._now(messages, label)).cast("timestamp")
-            checked = derive(waiting, checked_at=now)
-            return derive(checked, state="IF(due_at <= checked_at, 'released', state)")
-
-        released = self._errors.write_once(label, settle).where("state = 'released'")
-        again = derive(
-            released, topic=f"'{REQUESTS}'", attempt="next_attempt", sent_at="checked_at"
-        )
+        def planned() -> DataFrame:
+            retries = plan_error_retries(messages, self.max_attempts, self.backoff)
+            return derive(retries, batch=literal(label)).sortWithinPartitions("due_at")
+
+        self._errors.write_once(label, planned)
+        agenda = self._agenda.write_once(label, lambda: self._plan(messages, label)).collect()
+        since = {row.batch: row.since for row in agenda if row.since is not None}
+        now = f"timestamp_micros({agenda[0].now}L)"
+        unreleased = f"batch = '{label}' OR due_at > timestamp_micros({max(since.values())}L)"
+        released = self._errors_of(since).where(unreleased).where(f"due_at <= {now}")
+        again = derive(released, topic=f"'{REQUESTS}'", attempt="next_attempt", sent_at=now)
         self.topics.publish(encode(again, {REQUESTS: REQUEST_KEYS}), label)
 
     def wake(self) -> None:
@@ -115,25 +120,32 @@ class RetryStage(TopicStage):
             alarm = "SELECT 0L AS seq, 'alarm' AS topic, now() AS sent_at, '' AS payload"
             self._alarms.publish(self.spark.sql(alarm), new_label())
 
-    def pending(self) -> DataFrame:
-        """Return the errors that are waiting for their time."""
-        return self._errors.latest().where("state = 'pending'")
-
     def next_due(self) -> datetime | None:
         """Return when the next pending retry falls due, if there is one."""
-        return from_micros(self.pending().selectExpr("unix_micros(min(due_at))").first()[0])
+        return from_micros(self._agenda.latest().selectExpr("min(next_due)").first()[0])
 
     def states(self) -> DataFrame:
         """Return every error so far, as `released`, `pending`, `discarded` or `rejected`."""
-        return self._errors.read().where("state != 'pending'").unionByName(self.pending())
+        now = self._agenda.latest().selectExpr("timestamp_micros(max(now))").scalar()
+        state = F.when(F.col("due_at") <= now, "released").otherwise(F.col("state"))
+        return derive(self._errors.read(), state=state)
 
-    def _now(self, errors: DataFrame, label: str) -> datetime | None:
-        if self.clock:
-            return self.clock.now()
+    def _errors_of(self, batches: Iterable[str]) -> DataFrame:
+        return self._errors.read([self._errors.part(batch) for batch in batches])
 
-        def latest() -> DataFrame:
-            times = errors.select("sent_at").union(self._latest_sent.latest())
-            return times.selectExpr("max(sent_at) AS sent_at")
-
-        written = self._latest_sent.write_once(label, latest)
-        return from_micros(written.selectExpr("unix_micros(sent_at)").first()[0])
+    def _plan(self, errors: DataFrame, label: str) -> DataFrame:
+        """Return the agenda after this batch. Its time never runs backwards."""
+        earlier = self._agenda.latest().collect()
+        since = earlier[0].now if earlier else _BEFORE_ALL_TIME
+        if self.clock:
+            now = max(since, to_micros(self.clock.now()))
+        else:
+            now = errors.selectExpr(f"greatest(unix_micros(max(sent_at)), {since}L)").first()[0]
+        waiting = {row.batch: row.next_due for row in earlier if row.next_due is not None}
+        opened = [label, *(batch for batch, due in waiting.items() if due <= now)]
+        later = self._errors_of(opened).where(f"due_at > timestamp_micros({now}L)")
+        next_due = dict(later.groupBy("batch").agg(F.unix_micros(F.min("due_at"))).collect())
+        rows = [(batch, next_due.get(batch), since, now) for batch in opened]
+        rows += [(batch, due, None, now) for batch, due in waiting.items() if due > now]
+        agenda = pa.table(list(map(list, zip(*rows))), column_names(_AGENDA_SCHEMA))
+        return self.spark.createDataFrame(agenda, _AGENDA_SCHEMA).coalesce(1)

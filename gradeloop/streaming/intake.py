@@ -1,8 +1,4 @@
-"""Stages that take incoming questions and publish the ones that the model should answer.
-
-Both keep state in Spark's state store, which advances only when a batch's rows are computed. So
-they write each batch out first, which computes it exactly once, on a replay too.
-"""
+"""Stages that take incoming questions and publish the ones that the model should answer."""
 
 from collections.abc import Callable
 
@@ -10,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.functions.sql import derive, named
 from gradeloop.operators import admission
-from gradeloop.scaling.joins import narrowed
 from gradeloop.settings import REQUESTS
-from gradeloop.sources.journal import KeyedTable
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.messages import REQUEST_KEYS, encode
+from gradeloop.sources.tables import Table
 from gradeloop.sources.topics import Topics
 from gradeloop.streaming.stage import Stage
 from gradeloop.workspace import materialize
 
+# Returns at least those stored rows whose question occurs in the given ones.
+Lookup = Callable[[DataFrame], DataFrame]
+
 _REQUEST_SCHEMA = (
     "question string, request_id bigint, reference_answer string, requested_at timestamp"
 )
@@ -28,73 +27,83 @@ def _publish(requests: DataFrame, topics: Topics, label: str) -> None:
 
 
 class AdmissionStage(Stage):
-    """Publishes every request whose question is not among those that `known` returns.
+    """Publishes every request whose question is not among those that `known` finds for its batch.
 
-    `decisions` keeps each request with its decision. If a table of `counters` is given, requests
-    for known questions are added to it. Spark's state store remembers the request ids, so a
-    repeated row counts once however much later it comes.
+    `decisions` keeps each request with its decision. Spark's state store remembers the request
+    ids, so a repeated row counts once however much later it comes.
     """
 
     name = "admission"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        topics: Topics,
-        known: Callable[[], DataFrame],
-        counters: KeyedTable | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, topics: Topics, known: Lookup):
         super().__init__(spark, folder)
         self.topics = topics
         self.known = known
-        self.counters = counters
         self.decisions = self.journal("decisions", f"{_REQUEST_SCHEMA}, decision string")
 
     def select(self, source: DataFrame) -> DataFrame:
         return source.dropDuplicates(["request_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
+        # The state advances only when the batch's rows are computed, so they are computed exactly
+        # once, on a replay too.
         new = materialize(batch)
-        decided = self.decisions.write_once(label, lambda: admission.admit(new, self.known()))
+        stored = self.known(new)
+
+        def decide() -> DataFrame:
+            needed = "IF(decision = 'known', NULL, reference_answer)"
+            return derive(admission.admit(new, stored), reference_answer=needed)
+
+        decided = self.decisions.write_once(label, decide)
         _publish(decided.where("decision = 'sent'"), self.topics, label)
-        if self.counters:
-            known = decided.where("decision = 'known'")
-            self.counters.merge(
-                label,
-                lambda: admission.bump_access_counts(
-                    self.counters.matching(known), admission.count_accesses(known)
-                ),
-            )
+        self.count(decided.where("decision = 'known'"), stored, label)
+
+    def count(self, accesses: DataFrame, stored: DataFrame, label: str) -> None:
+        """Take note of the requests for the `stored` questions. This stage keeps no counters."""
+
+
+class CountingAdmissionStage(AdmissionStage):
+    """Knows the questions in `counters`, and adds the requests for them to that table.
+
+    One read of the table per batch serves both for the decisions and for the new counts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, topics: Topics, counters: KeyedTable):
+        super().__init__(spark, folder, topics, lambda new: materialize(counters.matching(new)))
+        self.counters = counters
+
+    def count(self, accesses: DataFrame, stored: DataFrame, label: str) -> None:
+        counted = admission.count_accesses(accesses)
+        self.counters.merge(label, lambda: admission.bump_access_counts(stored, counted))
 
 
 class AskOnceStage(Stage):
     """Publishes only the first request for each question that is not among the `known` ones.
 
-    A streaming aggregation remembers the questions. Unlike dropping duplicates, it picks the
-    smallest id within a batch and combines a popular question's rows before the shuffle.
+    `seen` holds a digest of every known or forwarded question, and no text. A batch is reduced to
+    each question's first request, which combines a popular question's rows before the shuffle.
     """
 
     name = "ask_once"
+    _DIGEST = "unhex(sha2(question, 256))"
 
     def __init__(self, spark: SparkSession, folder: str, topics: Topics, known: DataFrame):
         super().__init__(spark, folder)
         self.topics = topics
-        self.known = known
         self.forwarded = self.journal("forwarded", _REQUEST_SCHEMA)
+        self.seen = KeyedTable(spark, self.folder, Table("seen", "digest binary"), ["digest"])
+        self.seen.create(derive(known, digest=self._DIGEST))
 
     def select(self, source: DataFrame) -> DataFrame:
-        sendable = source.where("question IS NOT NULL AND broker_down IS NOT TRUE")
-        # In a stream, the current time is that of the batch, and stays the same on a replay.
-        questions = derive(sendable, batch_time="current_timestamp()").groupBy("question")
-        return questions.agg(
-            *named(
-                first="min_by(struct(request_id, reference_answer, requested_at), request_id)",
-                is_new="min(batch_time) = max(batch_time)",
-            )
-        )
+        return source.where("question IS NOT NULL AND broker_down IS NOT TRUE")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        new = materialize(batch.where("is_new").select("question", "first.*"))
-        unknown = new.join(narrowed(self.known, new, ["question"]), "question", "left_anti")
-        _publish(self.forwarded.write_once(label, lambda: unknown), self.topics, label)
+        def unseen() -> DataFrame:
+            first = "min_by(struct(request_id, reference_answer, requested_at), request_id)"
+            firsts = batch.groupBy("question").agg(*named(first=first, digest=self._DIGEST))
+            new = materialize(firsts.select("question", "digest", "first.*"))
+            return new.join(self.seen.read(near=new), "digest", "left_anti")
+
+        forwarded = self.forwarded.write_once(label, unseen)
+        _publish(forwarded, self.topics, label)
+        self.seen.merge(label, lambda: derive(forwarded, digest=self._DIGEST))

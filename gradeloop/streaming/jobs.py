@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeloop.clock import Clock, ManualClock, SystemClock
 from gradeloop.functions.sql import derive
 from gradeloop.models import Encoder, Model
+from gradeloop.paths import SharedPath
+from gradeloop.plans import messages
 from gradeloop.settings import (
     DAILY_QUOTA,
     ERROR_ATTEMPTS,
@@ -16,32 +18,32 @@ from gradeloop.settings import (
     SCORE_ATTEMPTS,
     THRESHOLD,
 )
-from gradeloop.sources.database import TABLE_NAME, ValidatedDatabase, credentials, embedded_url
-from gradeloop.sources.journal import KeyedTable
+from gradeloop.sources.database import VALIDATED_TABLE, ValidatedDatabase
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.tables import (
     CACHE_CALLS,
     QUESTION_REQUESTS,
     STORED_QUESTIONS,
     VALIDATED_RESULTS,
+    Table,
 )
-from gradeloop.stores import ValidatedStore, read_if_present
+from gradeloop.stores import ValidatedStore, open_database, read_if_present
 from gradeloop.streaming.answering import GenerationStage, RetryStage
-from gradeloop.streaming.intake import AdmissionStage, AskOnceStage
+from gradeloop.streaming.intake import AskOnceStage, CountingAdmissionStage, Lookup
 from gradeloop.streaming.judging import QualityStage, ScoringStage
-from gradeloop.streaming.loop import FeedbackLoop
+from gradeloop.streaming.loop import FeedbackLoop, stage_counters
 from gradeloop.streaming.monitors import BandsMonitor, MetricsMonitor, QuotaMonitor, TimeoutMonitor
 from gradeloop.streaming.run import StreamRun
 from gradeloop.streaming.storage import CacheStage, DatabaseStage, UpsertStage
-from gradeloop.workspace import report
+from gradeloop.workspace import output_folder, report
 
 
 def admission_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count an access for each request of a stored question, and publish the other requests."""
     run = StreamRun(spark, data_dir, "admission_stream", **options)
-    stored = run.data.read(STORED_QUESTIONS)
     counters = KeyedTable(spark, run.out, STORED_QUESTIONS, ["question"])
-    counters.create(stored)
-    stage = AdmissionStage(spark, run.out, run.topics, lambda: stored, counters)
+    counters.create(run.data.read(STORED_QUESTIONS))
+    stage = CountingAdmissionStage(spark, run.out, run.topics, counters)
     stage.run(run.stream(QUESTION_REQUESTS), follow=run.follow)
     sent = {
         "topic": f"'{REQUESTS}'",
@@ -157,7 +159,7 @@ def upsert_to_database(
     data_dir: str,
     *,
     url: str | None = None,
-    table: str = TABLE_NAME,
+    table: str = VALIDATED_TABLE,
     **options,
 ) -> DataFrame:
     """Keep one row per question from the validated results, in the SQL database at the JDBC `url`.
@@ -167,8 +169,7 @@ def upsert_to_database(
     uses an embedded database under `out_dir`, which works on a single machine only.
     """
     run = StreamRun(spark, data_dir, "upsert_to_database", **options)
-    database = ValidatedDatabase(spark, url or embedded_url(spark, run.out), table, credentials())
-    database.create(read_if_present(spark, VALIDATED_RESULTS, data_dir))
+    database = open_database(ValidatedDatabase, spark, run.out, url, table, copy_of=data_dir)
     stage = DatabaseStage(spark, run.out, database)
     run.consume(stage)
     report(spark, run.out, **stage.rejects())
@@ -183,6 +184,16 @@ def answer_cache_stream(spark: SparkSession, data_dir: str, **options) -> DataFr
     return stage.lookups.read()
 
 
+def _known_questions(
+    run: StreamRun, store: ValidatedStore | ValidatedDatabase, track_store: bool
+) -> Lookup:
+    if track_store:
+        return store.read if isinstance(store, ValidatedStore) else lambda _: store.read()
+    at_start = KeyedTable(run.data.spark, run.out, Table("known", "question string"), ["question"])
+    at_start.create(store.read())
+    return at_start.read
+
+
 def feedback_loop_stream(
     spark: SparkSession,
     data_dir: str,
@@ -194,11 +205,14 @@ def feedback_loop_stream(
     score_attempts: int = SCORE_ATTEMPTS,
     error_attempts: int = ERROR_ATTEMPTS,
     track_store: bool = False,
+    url: str | None = None,
+    table: str = VALIDATED_TABLE,
     **options,
 ) -> DataFrame:
     """Run the whole cycle as streams linked by topics, and return how each request ended.
 
-    The dataset's validated questions count as known. With `track_store`, so do those that the
+    Answers are stored in `out_dir` or, given a JDBC `url`, in that database's `table`. The
+    questions stored at the first start count as known. With `track_store`, so do those that the
     loop has stored since, which saves model calls but makes the outcome depend on timing.
 
     Without a `clock`, retries wait in real time for a `model` of your own or a followed stream.
@@ -207,14 +221,16 @@ def feedback_loop_stream(
     run = StreamRun(spark, data_dir, "feedback_loop_stream", **options)
     if clock is None:
         clock = SystemClock() if model or run.follow else ManualClock(SystemClock().now())
-    store = ValidatedStore(spark, run.out, copy_of=data_dir)
-    given = read_if_present(spark, VALIDATED_RESULTS, data_dir)
+    if url:
+        store = open_database(ValidatedDatabase, spark, run.out, url, table, copy_of=data_dir)
+    else:
+        store = ValidatedStore(spark, run.out, copy_of=data_dir)
     loop = FeedbackLoop(
         spark,
         run.out,
         topics=run.topics,
         store=store,
-        known=store.read if track_store else lambda: given,
+        known=_known_questions(run, store, track_store),
         model=model or run.data.recorded_model(),
         encoder=encoder or run.data.stream_encoder(),
         clock=clock,
@@ -231,6 +247,42 @@ def feedback_loop_stream(
     return loop.outcomes().drop("reason")
 
 
+def live_run_counters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Model | None = None,
+    encoder: Encoder | None = None,
+    clock: Clock | None = None,
+    **options,
+) -> DataFrame:
+    """Run the streaming loop until no retry is pending, and count what each stage really did."""
+    options["out_dir"] = output_folder(spark, options.get("out_dir"), "live_run_counters")
+    feedback_loop_stream(spark, data_dir, model=model, encoder=encoder, clock=clock, **options)
+    return stage_counters(spark, options["out_dir"])
+
+
+def run_counters(spark: SparkSession, data_dir: str, *, run_dir: str) -> DataFrame:
+    """Count what each stage of the running or finished streams with output in `run_dir` has done.
+
+    Only their own records are read, so no model, encoder or dataset is needed.
+    """
+    if not SharedPath(spark, run_dir).exists():
+        raise FileNotFoundError(run_dir)
+    return stage_counters(spark, run_dir)
+
+
+def review_live_tables(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Bring the access counters and the validated table up to date, then run `review_tables`."""
+    if options.get("follow"):
+        raise ValueError("a review needs streams that end; use review_tables beside live ones")
+    out = options["out_dir"] = output_folder(spark, options.get("out_dir"), "review_live_tables")
+    admission_stream(spark, data_dir, **options)
+    upsert_stream(spark, data_dir, **options)
+    topics = options.get("topics")
+    return messages.review_tables(spark, data_dir, store=out, topics=topics, out_dir=out)
+
+
 def metrics_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep since-start counters for the answering, scoring, retry and storage stages."""
     run = StreamRun(spark, data_dir, "metrics_stream", **options)
@@ -256,7 +308,7 @@ def unanswered_requests_stream(
     run = StreamRun(spark, data_dir, "unanswered_requests_stream", **options)
     stage = TimeoutMonitor(spark, run.out, timeout_s)
     run.consume(stage)
-    return stage.flagged.read().drop("answered")
+    return stage.flagged.read().drop("slot", "answered")
 
 
 def score_bands_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -1,26 +1,29 @@
 """The whole cycle as five streams. One Spark query cannot be cyclic, so topics link them."""
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeloop.clock import Clock
+from gradeloop.functions.sql import derive, named
 from gradeloop.models import Encoder, Model
 from gradeloop.settings import ERROR_ATTEMPTS, LOW_SCORE, SCORE_ATTEMPTS, THRESHOLD
+from gradeloop.sources.database import ValidatedDatabase
+from gradeloop.sources.journal import Journal
 from gradeloop.sources.topics import Topics
 from gradeloop.stores import ValidatedStore
 from gradeloop.streaming.answering import GenerationStage, RetryStage
-from gradeloop.streaming.intake import AdmissionStage
-from gradeloop.streaming.judging import QualityStage
-from gradeloop.streaming.stage import TRIGGER_SECONDS, TopicStage
-from gradeloop.streaming.storage import UpsertStage
+from gradeloop.streaming.intake import AdmissionStage, Lookup
+from gradeloop.streaming.judging import QualityStage, ScoringStage
+from gradeloop.streaming.stage import TRIGGER_SECONDS, Stage, TopicStage
+from gradeloop.streaming.storage import DatabaseStage, UpsertStage
 
 
 class FeedbackLoop:
     """Admission, answering, scoring, retries and storage, each with a checkpoint in `folder`.
 
-    `known` returns, for each batch, the questions not to admit. Error retries wait on `clock`.
+    `known` finds the questions of a batch that are not to be admitted. Retries wait on `clock`.
     """
 
     def __init__(
@@ -29,8 +32,8 @@ class FeedbackLoop:
         folder: str,
         *,
         topics: Topics,
-        store: ValidatedStore,
-        known: Callable[[], DataFrame],
+        store: ValidatedStore | ValidatedDatabase,
+        known: Lookup,
         model: Model,
         encoder: Encoder,
         clock: Clock,
@@ -46,7 +49,8 @@ class FeedbackLoop:
             spark, folder, topics, encoder, threshold, score_attempts, clock
         )
         self.retry = RetryStage(spark, folder, topics, clock, error_attempts)
-        self.upsert = UpsertStage(spark, folder, store)
+        storage = UpsertStage if isinstance(store, ValidatedStore) else DatabaseStage
+        self.upsert = storage(spark, folder, store)
 
     def start(self, requests: DataFrame, every_seconds: float) -> list[StreamingQuery]:
         """Start all stages side by side. The caller must call `retry.wake` from time to time."""
@@ -112,3 +116,30 @@ class FeedbackLoop:
             judging.awaitTermination()
         finally:
             judging.stop()
+
+
+def stage_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Count what the stages with output in `folder` have done so far, from their journals alone.
+
+    Returns `stage`, `counter`, its `messages` and their percentage `pct` of the stage's total.
+    """
+
+    def events(stage: str, source: type[Stage], journal: str, schema: str, *values: str):
+        rows = Journal(spark, f"{folder}/{source.name}/{journal}", schema).read()
+        return rows.selectExpr(f"'{stage}'", *values).toDF("stage", "counter", "messages")
+
+    verdict = "IF(decision = 'retry', 'retried', decision)"
+    retried = "IF(state = 'pending', 'retried', state)"
+    records = [
+        events("admission", AdmissionStage, "decisions", "decision string", "decision", "1L"),
+        events("generation", GenerationStage, "calls", "outcome string", "outcome", "1L"),
+        events("retry", RetryStage, "errors", "state string", retried, "1L"),
+    ]
+    for judge in (QualityStage, ScoringStage):
+        records.append(events("scoring", judge, "verdicts", "decision string", verdict, "1L"))
+    for store in (UpsertStage, DatabaseStage):
+        records.append(events("storage", store, "saved", "messages bigint", "'saved'", "messages"))
+        records.append(events("storage", store, "failed", "seq bigint", "'failed'", "1L"))
+    by_counter = reduce(DataFrame.union, records).groupBy("stage", "counter")
+    counts = by_counter.agg(*named(messages="sum(messages)")).where("messages > 0")
+    return derive(counts, pct="100D * messages / sum(messages) OVER (PARTITION BY stage)")

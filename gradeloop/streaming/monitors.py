@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloop.functions.scores import band
 from gradeloop.functions.sql import derive, literal, named
-from gradeloop.functions.times import utc_day
+from gradeloop.functions.times import slot, utc_day
 from gradeloop.models import Encoder, Model
 from gradeloop.operators import metrics
 from gradeloop.operators.quality_reports import band_shares, score_bands
@@ -26,7 +26,7 @@ from gradeloop.settings import (
     RESULTS,
     TOPICS,
 )
-from gradeloop.sources.journal import KeyedTable
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.messages import decode, sound
 from gradeloop.sources.tables import Table
 from gradeloop.streaming.stage import Subscriber
@@ -124,52 +124,50 @@ class TimeoutMonitor(Subscriber):
     """Keeps the requests that have no response within `timeout_s` seconds in `flagged`.
 
     A response can arrive any time before or after its request. So new requests are checked
-    against all responses of their period, and flagged ones against every new response.
+    against the responses so far, and flagged ones against the new responses. Both tables are found
+    by question and time slot, so a batch reads only what lies next to its own messages.
     """
 
     name = "timeouts"
     consumes = (REQUESTS, *RESPONSE_TOPICS)
+    _SLOT = ("question", "slot")
 
     def __init__(self, spark: SparkSession, folder: str, timeout_s: int = RESPONSE_TIMEOUT_S):
         super().__init__(spark, folder)
         self.timeout_s = timeout_s
-        self.responses = self.journal(
-            "responses", "question string, slot bigint, first_at timestamp, last_at timestamp"
+        slots = Table(
+            "slots", "question string, slot bigint, first_at timestamp, last_at timestamp"
         )
+        self.responses = KeyedTable(spark, self.folder, slots, self._SLOT)
         flags = Table(
             "flagged",
-            "seq bigint, question string, attempt int, sent_at timestamp, answered boolean",
+            "seq bigint, question string, attempt int, sent_at timestamp, slot bigint,"
+            " answered boolean",
         )
         self.flagged = KeyedTable(
-            spark, self.folder, flags, ["seq", "attempt"], keep="NOT answered"
+            spark, self.folder, flags, ["seq", "attempt"], found_by=self._SLOT, keep="NOT answered"
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
         messages = materialize(sound(decode(spread(batch))).drop("payload"))
-        new_slots = self.responses.write_once(
-            label, lambda: response_slots(messages.where(IS_RESPONSE), self.timeout_s)
-        )
+        new_slots = materialize(response_slots(messages.where(IS_RESPONSE), self.timeout_s))
+
+        def widened_slots() -> DataFrame:
+            both = new_slots.unionByName(self.responses.matching(new_slots)).groupBy(*self._SLOT)
+            return both.agg(*named(first_at="min(first_at)", last_at="max(last_at)"))
 
         def changed_flags() -> DataFrame:
-            requests = messages.where(IS_REQUEST).drop("topic")
-            slots = self.responses.read().where(self._near("first_at", requests))
+            own_slot = slot("sent_at", self.timeout_s)
+            requests = derive(messages.where(IS_REQUEST).drop("topic"), slot=own_slot)
+            slots = self.responses.read(derive(requests, slot="explode(array(slot, slot + 1))"))
             raised = flag_answered(requests, slots, self.timeout_s).where("NOT answered")
-            flags = self.flagged.read().where(self._near("sent_at", messages.where(IS_RESPONSE)))
+            flags = self.flagged.read(derive(new_slots, slot="explode(array(slot, slot - 1))"))
             withdrawn = flag_answered(flags, new_slots, self.timeout_s).where("answered")
-            return raised.unionByName(withdrawn)
+            return derive(raised.unionByName(withdrawn), slot=own_slot)
 
+        self.responses.merge(label, widened_slots)
         self.flagged.merge(label, changed_flags)
 
-    def _near(self, time: str, messages: DataFrame) -> str:
-        """A filter on `time` for the period of the messages, which skips most old row groups."""
-        first, last = messages.selectExpr(
-            "unix_seconds(min(sent_at))", "unix_seconds(max(sent_at))"
-        ).first()
-        if first is None:
-            return "false"
-        start, end = first - self.timeout_s, last + self.timeout_s + 1
-        return f"{time} BETWEEN timestamp_seconds({start}) AND timestamp_seconds({end})"
-
 
 class BandsMonitor(Subscriber):
     """Keeps the score bands of the validated table, which starts as `validated`, in `bands`.

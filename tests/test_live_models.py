@@ -1,5 +1,6 @@
 """Jobs with a live model: what it is sent, how often, and what becomes of its failures."""
 
+import hashlib
 import io
 import json
 import urllib.request
@@ -7,7 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from gradeloop.clock import ManualClock
 from gradeloop.models import chat_endpoint
+from gradeloop.operators.waves import QuotaExhausted
 from gradeloop.plans import answers, cache
 from gradeloop.settings import DIRECT_INSTRUCTION, STREAM_INSTRUCTION
 from gradeloop.sources.tables import (
@@ -18,9 +21,9 @@ from gradeloop.sources.tables import (
     QUESTION_REQUESTS,
     VALIDATED_RESULTS,
 )
-from gradeloop.stores import ValidatedStore
+from gradeloop.stores import History, ValidatedStore
 from tests.comparing import assert_same_rows, rows_of
-from tests.datasets import START, read_rows, write_dataset
+from tests.datasets import START, append_rows, at, read_rows, write_dataset
 from tests.fake_models import ScriptedModel
 
 
@@ -82,22 +85,92 @@ def test_bulk_evaluation_waits_only_after_transient_failures(spark, tmp_path, ou
     assert json.loads(Path(out, "report.json").read_text()) == {"saved": 2, "failed": 1}
 
 
+def report_in(out: str) -> dict:
+    return json.loads(Path(out, "report.json").read_text())
+
+
 def test_a_resumed_run_asks_only_what_is_unfinished(spark, tmp_path, out):
     first_replies = {"b": 429, "c": 400}
     model = ScriptedModel(tmp_path, lambda q, call: first_replies.get(q, q) if call == 1 else q)
     data_dir = question_file(tmp_path, list("abcdefg"))
     options = {"model": model.live(tasks=1), "out_dir": out, "wave_size": 3}
-    assert answers.hosted_model_answers(spark, data_dir, max_calls=4, **options).count() == 4
+    budgeted = answers.hosted_model_answers(spark, data_dir, max_calls=4, **options)
+    assert [row[1:] for row in sorted(rows_of(budgeted, "pair_id", "attempt", "state"))] == [
+        (1, "answered"), (1, "pending"), (1, "refused"), (1, "answered"), *[(0, "pending")] * 3
+    ]
+    assert report_in(out) == {"answered": 2, "refused": 1, "pending": 4, "quota_exhausted": False}
     log = answers.hosted_model_answers(spark, data_dir, **options)
     assert model.calls() == dict.fromkeys("acdefg", 1) | {"b": 2}
     assert [row[3] for row in sorted(rows_of(log))] == ["a", "b", None, "d", "e", "f", "g"]
 
 
-def test_a_run_stops_when_the_quota_is_gone(spark, tmp_path):
+def test_network_and_key_failures_are_asked_again(spark, tmp_path, out):
+    failures = {"a": TimeoutError("timed out"), "b": 502, "c": 504, "d": 401, "blank": ""}
+    model = ScriptedModel(tmp_path, lambda q, call: failures.get(q, q) if call == 1 else q)
+    data_dir = question_file(tmp_path, [*failures, "fine", None])
+    for _ in range(2):
+        answers.hosted_model_answers(spark, data_dir, model=model.live(tasks=1), out_dir=out)
+    assert model.calls() == dict.fromkeys("abcd", 2) | {"blank": 1, "fine": 1}
+    assert report_in(out) == {"answered": 5, "refused": 2, "pending": 0, "quota_exhausted": False}
+
+
+def test_a_run_slows_down_and_then_says_that_the_quota_is_gone(spark, tmp_path, out):
     model = ScriptedModel(tmp_path, lambda *_: 429)
-    data_dir = question_file(tmp_path, list("abcdefg"))
-    answers.hosted_model_answers(spark, data_dir, model=model.live(tasks=1), wave_size=2)
+    data_dir, live = question_file(tmp_path, list("abcdefg")), model.live(tasks=1, threads=1)
+    with pytest.raises(QuotaExhausted):
+        answers.hosted_model_answers(spark, data_dir, model=live, wave_size=4, out_dir=out)
+    assert model.calls() == dict.fromkeys("abcd", 1) and sorted(model.noted("sleep")) == [1, 2, 4]
+    assert report_in(out) == {"answered": 0, "refused": 0, "pending": 7, "quota_exhausted": True}
+
+
+def test_with_a_clock_a_run_waits_for_the_quota_and_goes_on(spark, tmp_path):
+    model = ScriptedModel(tmp_path, lambda question, _: 429 if question in "ab" else question)
+    data_dir, clock = question_file(tmp_path, list("abcd")), ManualClock(START)
+    log = answers.hosted_model_answers(
+        spark, data_dir, model=model.live(tasks=1), wave_size=2, clock=clock
+    )
+    assert [row[-1] for row in sorted(rows_of(log))] == ["pending"] * 2 + ["answered"] * 2
+    assert clock.now() == at(3600)
+
+
+def test_replies_survive_a_crash_before_the_append(spark, tmp_path, out, monkeypatch):
+    model = ScriptedModel(tmp_path, lambda *_: "sol")
+    data_dir = question_file(tmp_path, ["a", "b"])
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(History, "append", lambda *_: 1 / 0)
+        answers.bulk_evaluate(spark, data_dir, model=model.live(), out_dir=out)
+    answers.bulk_evaluate(spark, data_dir, model=model.live(), out_dir=out)
     assert model.calls() == {"a": 1, "b": 1}
+    assert [row[:2] for row in read_rows(out, QA_RESULTS)] == [(1, "a"), (2, "b")]
+
+
+def test_after_a_failed_call_the_next_request_asks_again(spark, tmp_path):
+    model = ScriptedModel(tmp_path, lambda q, call: "sol" if (q, call) == ("hot", 2) else 503)
+    asked = [(1, START, "hot", "mar", False), *requests(["x", "x", "hot", "hot", "x"])[2:]]
+    data_dir = write_dataset(tmp_path, {QUESTION_REQUESTS: asked * 2})
+    assert_same_rows(
+        rows_of(cache.answer_through_cache(spark, data_dir, model=model.live())),
+        [
+            (1, False, None, None, None),
+            (2, False, "sol", 1.0, 1),
+            (3, True, "sol", 1.0, 2),
+            (4, False, None, None, None),
+        ],
+    )
+    assert model.calls() == {"hot": 2, "x": 1}
+
+
+def test_a_second_run_pays_only_for_what_the_saved_cache_lacks(spark, tmp_path, out):
+    model = ScriptedModel(tmp_path, lambda q, call: 503 if (q, call) == ("late", 1) else "sol")
+    data_dir = write_dataset(tmp_path, {QUESTION_REQUESTS: requests(["a", "a", "late", "old"])})
+    append_rows(out, ANSWER_CACHE, [(hashlib.md5(b"old").hexdigest(), "kept", 0.5, 10)])
+    for _ in range(2):
+        served = cache.resume_answer_cache(spark, data_dir, model=model.live(), out_dir=out)
+    assert model.calls() == {"a": 1, "late": 2}
+    assert_same_rows(
+        [row[1:] for row in rows_of(served)],
+        [(2, 0, "sol", 1.0, 4), (0, 1, "sol", 1.0, 1), (1, 0, "kept", 0.5, 12)],
+    )
 
 
 def test_the_loop_asks_once_per_attempt_and_keeps_every_outcome(spark, tmp_path, out, monkeypatch):

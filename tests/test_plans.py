@@ -5,6 +5,8 @@ import re
 import pytest
 
 from gradeloop.cli import jobs
+from gradeloop.scaling.ordering import Positions
+from gradeloop.sources.tables import QA_PAIRS
 from tests.settings import configured
 
 
@@ -53,3 +55,24 @@ def test_payloads_are_parsed_once(plan_of, name):
 @pytest.mark.parametrize("name", ["score_text_pairs", "embed_texts", "clean_corpus"])
 def test_row_by_row_jobs_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
+
+
+def test_evaluations_are_numbered_only_once(plan_of):
+    assert not re.search("Window|Exchange", plan_of("bulk_evaluate"))
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_distinct_questions", "approx_heavy_questions", "approx_score_quantiles"]
+)
+def test_sketches_scan_at_full_parallelism_and_merge_in_two_levels(plan_of, name):
+    plan = plan_of(name)
+    assert "Coalesce" not in plan and re.search(r"hashpartitioning\(.*_lane", plan)
+
+
+def test_drawn_positions_are_found_without_numbering_or_shuffling_texts(spark, small_dir, capsys):
+    positions = Positions(QA_PAIRS.read(spark, small_dir), "pair_id")
+    positions.at(spark.range(3).toDF("row_no"), "row_no").explain()
+    assert not re.search("Window|hashpartitioning", capsys.readouterr().out)
+    positions.between(200, 210, "row_no").explain()
+    pushed = re.search(r"DataFilters: .*", capsys.readouterr().out)[0]
+    assert re.search(r"pair_id#\w+ >= \d+", pushed) and re.search(r"pair_id#\w+ < \d+", pushed)

@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 from gradeloop import workspace
 from gradeloop.plans import cache, quality, storage
 from gradeloop.sources.database import DIALECTS, ValidatedDatabase, embedded_url
-from gradeloop.sources.journal import Journal, KeyedTable
+from gradeloop.sources.journal import Journal
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.tables import (
     ANSWER_CACHE,
     QA_RESULTS,

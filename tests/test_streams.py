@@ -11,9 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from gradeloop.clock import ManualClock
 from gradeloop.dataset import Dataset
+from gradeloop.models import hashed_word_encoder
 from gradeloop.operators import cache
-from gradeloop.settings import ANSWERS, OVERLOAD_ERRORS, QUOTA_ERRORS, REQUESTS, TOPICS
-from gradeloop.sources.journal import KeyedTable
+from gradeloop.plans.messages import requeue_low_scores
+from gradeloop.plans.storage import reconcile_store
+from gradeloop.plans.traffic import quota_schedule
+from gradeloop.settings import ANSWERS, OVERLOAD_ERRORS, QUOTA_ERRORS, REQUESTS, RESULTS, TOPICS
+from gradeloop.sources.keyed_table import KeyedTable
 from gradeloop.sources.messages import decode
 from gradeloop.sources.tables import (
     CACHE_CALLS,
@@ -239,6 +243,80 @@ def test_quality_forwards_unknown_keys_and_stamps_its_times(spark, tmp_path, out
         assert before <= START.fromisoformat(stamp + "Z").timestamp() <= time.time()
 
 
+def test_forwarded_members_keep_their_exact_text(spark, tmp_path, out):
+    kept = r'''"x":{"a":1,"a":2,"score":[{},[3]]}, "big" : 1e999,"s":"}\",[,\\","score ":1.50'''
+    payload = f' {{"pregunta":"q",{kept},"\\u0073core":[1,2],"respuesta_llm":"sol"}}\n'
+    log = [(1, ANSWERS, 0, 1, START, payload)]
+    jobs.quality_stream(spark, write_dataset(tmp_path, {TOPIC_MESSAGES: log}), out_dir=out)
+    [(sent,)] = published(spark, out, "payload")
+    assert sent.startswith(f'{{{kept},"pregunta":"q"') and json.loads(sent)["score"] == 0
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_stream, jobs.upsert_to_database])
+def test_a_redelivered_older_result_changes_nothing(spark, tmp_path, out, job):
+    old, new, newest = (
+        message(seq, RESULTS, pregunta="q", respuesta_llm=answer, score=score)
+        for seq, answer, score in [(1, "old", 0.61), (2, "new", 0.9), (3, "newest", 0.1)]
+    )
+    data_dir = write_dataset(tmp_path, {})
+    for delivery, stored in (([old, new], "new"), ([old], "new"), ([new, newest], "newest")):
+        append_rows(data_dir, TOPIC_MESSAGES, delivery)
+        assert rows_of(job(spark, data_dir, out_dir=out), "generated_answer") == [(stored,)]
+
+
+def test_a_standing_backlog_of_retries_is_written_once(spark, tmp_path, out):
+    backlog = [message(n, QUOTA_ERRORS, retry_delay=1000 + n) for n in range(50)]
+    data_dir = write_dataset(tmp_path, {TOPIC_MESSAGES: backlog})
+    for seq, seconds, released in ((50, 1, 1), (51, 1009, 12), (52, 5, 13), (53, 1019, 24)):
+        append_rows(data_dir, TOPIC_MESSAGES, [message(seq, QUOTA_ERRORS, seconds, retry_delay=0)])
+        states = jobs.retry_stream(spark, data_dir, out_dir=out)
+        sent = published(spark, out, "seq")
+        assert len(sent) == len(set(sent)) == released
+    assert Counter(rows_of(states, "state")) == {("released",): 24, ("pending",): 30}
+    assert spark.read.parquet(f"{out}/retry/errors").count() == 54
+
+
+def test_admission_reads_its_store_once_per_batch(spark, tiny_dir, monkeypatch):
+    reads, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda *a, **k: reads.append(k) or read(*a, **k))
+    jobs.admission_stream(spark, tiny_dir)
+    assert [list(options) for options in reads] == [["near"]]
+
+
+def test_the_counters_of_a_live_run_equal_what_it_did(spark, tmp_path, out):
+    script = {"good": ["sol"], "second": ["mar", "sol"], "spent": [429, 503, 429], "bad": [400]}
+    model = ScriptedModel(tmp_path, lambda question, call: script[question][call - 1])
+    asked = [(n, START, question, "sol", False) for n, question in enumerate([*script, None])]
+    append_rows(tmp_path, QUESTION_REQUESTS, asked)
+    own = {"model": model.live(), "encoder": hashed_word_encoder(), "clock": ManualClock(START)}
+    counted = rows_of(jobs.live_run_counters(spark, str(tmp_path), out_dir=out, **own))
+    assert {row[:2]: row[2] for row in counted} == {
+        ("admission", "sent"): 4, ("admission", "rejected"): 1,
+        ("generation", "ok"): 3, ("generation", "cuota"): 2,
+        ("generation", "sobrecarga"): 1, ("generation", "desconocido"): 1,
+        ("scoring", "validated"): 2, ("scoring", "retried"): 1,
+        ("retry", "retried"): 2, ("retry", "discarded"): 1,
+        ("storage", "saved"): 2,
+    }
+    forget_last_commit(out)
+    jobs.feedback_loop_stream(spark, str(tmp_path), out_dir=out, **own)
+    assert_same_rows(rows_of(jobs.run_counters(spark, "", run_dir=out)), counted)
+    assert model.calls().total() == 7
+
+
+def test_reviews_and_reports_read_the_tables_where_the_streams_keep_them(spark, odd_dir, out):
+    review = jobs.review_live_tables(spark, odd_dir, out_dir=out)
+    requeued = rows_of(review.where("action = 'requeue'"), "question", "attempt + 1")
+    sent = published(spark, out, "question", "attempt", "retry_reason")
+    assert requeued and sorted(row[:2] for row in sent if row[2]) == sorted(requeued)
+    again = requeue_low_scores(spark, odd_dir, store=out)
+    assert_same_rows(rows_of(again, "question", "attempt"), requeued)
+    states = set(rows_of(reconcile_store(spark, odd_dir, store=out), "state"))
+    assert ("same",) in states and states <= {("same",), ("table_only",)}
+    live, stale = (quota_schedule(spark, odd_dir, store=store) for store in (out, None))
+    assert live.count() < stale.count()
+
+
 def test_live_stages_wait_for_the_clock_and_then_finish(spark, tmp_path, out):
     rows = {
         QUESTION_REQUESTS: [(1, START, "q", "sol", False), (2, START, "unknown", "sol", False)],
