@@ -4,11 +4,14 @@ Sentencepiece merges the neighbouring pair with the highest score first, the lef
 With one letter standing for each byte and the negative rank as score, that is byte-level BPE.
 """
 
+import re
 import struct
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -81,12 +84,32 @@ def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
     )
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Return a function from a text to its pre-tokens.
+
+    The `regex` package learns of new letters and digits years before tokenizer libraries do, whose
+    tables are of the age of Arrow's. What Arrow does not know yet is split as a symbol, as there.
+    """
+    compiled = regex.compile(pattern)
+    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x40000)))))
+    newer = letters.filter(pc.invert(pc.utf8_is_printable(letters))).to_pylist()
+    as_symbols = dict.fromkeys(map(ord, newer), "\ue000")
+    basic = "".join(letter for letter in newer if letter < "\U00010000")
+    may_be_newer = re.compile(f"[{basic}\U00010000-\U0003ffff]")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not may_be_newer.search(text):
+            return compiled.findall(text)
+        return [text[slice(*at.span())] for at in compiled.finditer(text.translate(as_symbols))]
+
+    return split
+
+
 class _Codec:
     """One task's loaded model."""
 
-    def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, model: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(pattern).findall
         self._memo = WordMemo(self._encode_pre_token)
         pieces = self._processor.id_to_piece(list(range(len(self._processor))))
         self.tokens = {
@@ -103,8 +126,8 @@ class _Codec:
             return array("i", [self._ranks[token]]).tobytes()
         return array("i", self._processor.encode(_letters(token))).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._memo.__getitem__, self._split(text))), np.int32)
+    def encode(self, pre_tokens: Sequence[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._memo.__getitem__, pre_tokens)), np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -119,10 +142,11 @@ def encode_texts(
     have no ids. Rows are encoded one by one, repeats too, without a shuffle, and `ids` replaces a
     column of that name.
     """
+    split = _splitter(pattern)
 
     def start():
-        codec = _Codec(model, pattern)
-        return lambda text: (codec.encode(text),)
+        codec = _Codec(model)
+        return lambda text: (codec.encode(split(text)),)
 
     return annotate(docs, [whole_text(text_column)], "ids array<int>", start)
 
@@ -149,12 +173,13 @@ def encode_and_decode(
     docs: DataFrame, model: bytes, *, text_column: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
     """Add `ids` and `decoded` as `encode_texts` and `decode_ids` would, but in a single pass."""
+    split = _splitter(pattern)
 
     def start():
-        codec = _Codec(model, pattern)
+        codec = _Codec(model)
 
         def there_and_back(text: str) -> tuple[np.ndarray, bytes]:
-            ids = codec.encode(text)
+            ids = codec.encode(split(text))
             return ids, codec.decode(ids.tolist())
 
         return there_and_back
