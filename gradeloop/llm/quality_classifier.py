@@ -38,8 +38,9 @@ FEATURES = (*_BYTE_CLASSES, "stop_words", "repeated_words", "doubled_words", "re
 
 # The ridge penalty shrinks as trusted examples grow in number, down to a floor.
 _RIDGE, _LEAST_RIDGE = 5e-3, 1e-6
-_SCORE_BINS = np.linspace(-12, 12, 481)
-_TOLERANCE = 1e-6
+# Margins above the last edge share a bin: their order only mirrors the fit to the trusted rows.
+_SCORE_BINS = np.linspace(-12, 2, 281)
+_TOLERANCE, _PRIOR_TOLERANCE, _MOST_TURNS = 1e-6, 2e-3, 5
 
 # Adds up a function of the feature matrices of P and U over all parts of a table.
 _Totals = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
@@ -156,6 +157,20 @@ def _estimate_prior(totals: _Totals, weights: np.ndarray) -> float:
     return float(np.clip(unlabelled[best] / positive[best] / (1 + error), 0.01, 0.999))
 
 
+def _fit_with_prior(
+    totals: _Totals, weights: np.ndarray, prior: float | None, max_passes: int
+) -> tuple[np.ndarray, float]:
+    """Estimate the prior and minimise the risk in turn, until the estimate settles."""
+    share = math.inf
+    for _ in range(_MOST_TURNS):
+        estimate = prior or _estimate_prior(totals, weights)
+        if abs(estimate - share) < _PRIOR_TOLERANCE:
+            break
+        share = estimate
+        weights = _minimise(totals, weights, share, max_passes)
+    return weights, share
+
+
 def _least_squares_start(good: np.ndarray, web: np.ndarray) -> np.ndarray:
     """Return weights that point from the mean of U to that of P, with margins around zero."""
     centre = web.mean(axis=0)
@@ -178,7 +193,7 @@ def fit_quality_model(
     """Fit a model to all rows of `add_features`, of which those in `trusted_ids` are good.
 
     `prior` is the share of good documents, if it is known. The prior and the risk are summed over
-    all rows on Spark, in up to `max_passes` passes over the features. A sample of `warm_up_rows`
+    all rows on Spark, in up to `max_passes` passes for each estimate. A sample of `warm_up_rows`
     documents and as many trusted ones only supplies the starting point.
 
     Null ids are never trusted, and repeats in `trusted_ids` count once. With no trusted document
@@ -198,9 +213,8 @@ def fit_quality_model(
             return function(good, web)
 
         weights = _least_squares_start(good, web)
-        for totals in (on_sample, on_sample, on_sample, partial(_total_on_spark, rows)):
-            share = prior or _estimate_prior(totals, weights)
-            weights = _minimise(totals, weights, share, max_passes)
+        for totals in (on_sample, partial(_total_on_spark, rows)):
+            weights, share = _fit_with_prior(totals, weights, prior, max_passes)
     log.info("quality classifier: an estimated %.1f%% of the corpus is good", 100 * share)
     # Rounding hides the order in which Spark happened to add up the partial sums.
     return QualityModel(tuple(np.round(weights, 6).tolist()), share)
