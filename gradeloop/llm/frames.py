@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from gradeloop.functions.sql import quoted, unused_name
+
 _SLICE_BYTES = 1 << 20
 
 
 def column(name: str) -> Column:
     """Return the column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def whole_text(name: str) -> Column:
@@ -21,15 +23,6 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """Return a name for a working column that none of the table's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def unpack(rows: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
     """Add the named fields of the struct `values` as columns, evaluating it once."""
     holder = unused_name(rows, "values")

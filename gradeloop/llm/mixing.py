@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloop.llm.frames import column, uniform, unused_name
+from gradeloop.functions.sql import unused_name
+from gradeloop.llm.frames import column, uniform
 from gradeloop.scaling.joins import look_up
 from gradeloop.scaling.ordering import running
 from gradeloop.workspace import materialize

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloop.functions.sql import literal
-from gradeloop.llm.frames import bounded_sample, unpack, unused_name, whole_text
+from gradeloop.functions.sql import literal, unused_name
+from gradeloop.llm.frames import bounded_sample, unpack, whole_text
 from gradeloop.llm.words import WORD
 from gradeloop.workspace import log
 

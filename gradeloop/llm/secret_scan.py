@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloop.llm.frames import annotate, bounded_sample, column, unused_name, whole_text
+from gradeloop.functions.sql import unused_name
+from gradeloop.llm.frames import annotate, bounded_sample, column, whole_text
 from gradeloop.llm.secret_candidates import CONTEXT_CHARS, candidate_spans, describe
 from gradeloop.workspace import cached
 

@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeloop.functions.sql import unused_name
 from gradeloop.llm.components import name_components
-from gradeloop.llm.frames import annotate, column, unused_name, whole_text
+from gradeloop.llm.frames import annotate, column, whole_text
 from gradeloop.llm.gray_index import close_fingerprints
 from gradeloop.llm.words import shingle_hashes
 from gradeloop.scaling.joins import look_up

@@ -43,8 +43,8 @@ def test_every_code_point_is_split_as_the_library_splits_it(spark):
 
 def test_gaps_in_the_ranks_and_tokens_that_no_merge_reaches(spark):
     ranks = SINGLE_BYTES | {b"aa": 300, b"xyz": 302}
-    texts = ["xyz", "xyzz", "aaa"]
-    found = by_id(byte_pairs.encode_texts(documents(spark, texts), byte_pairs.serialize_model(ranks)))
+    texts, model = ["xyz", "xyzz", "aaa"], byte_pairs.serialize_model(ranks)
+    found = by_id(byte_pairs.encode_texts(documents(spark, texts), model))
     assert [row.ids for row in found] == library_ids(ranks, texts)
     assert (found[0].ids, found[2].ids) == ([302], [300, 97])
 

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,7 +58,7 @@ def test_crowds_copies_and_split_tiles_count_every_link_once(spark):
 
 
 def test_unusable_vectors_link_with_nothing(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
+    unusable = [None, [], [0.0, 0.0], *([1.0, x] for x in (None, math.nan, math.inf, -math.inf))]
     rows = [
         *enumerate(unusable * 2),
         (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]),
@@ -69,7 +70,7 @@ def test_unusable_vectors_link_with_nothing(spark):
         (20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False), (None, 3, 20, False),
         (22, 0, 22, True), (30, 1, 30, True), (31, 1, 30, False), (40, 0, 40, True),
     ]
-    assert sorted(map(tuple, embedding_groups(table).collect()), key=str) == sorted(expected, key=str)
+    assert Counter(map(tuple, embedding_groups(table).collect())) == Counter(expected)
 
 
 def test_the_threshold_must_be_a_positive_cosine(spark):

@@ -47,7 +47,8 @@ def test_sources_come_within_half_a_document_of_their_targets_on_every_run(spark
 @pytest.mark.parametrize("power, chances", [(1, (0.2, 0.6, 1.0)), (0, (0.6, 0.6, 0.6))])
 def test_documents_are_included_with_their_probabilities(spark, power, chances):
     counts = {10: 3000, 30: 3000, 100: 300}
-    docs = spark.createDataFrame([(n, "s", s) for n, s in enumerate(Counter(counts).elements())], SIZED)
+    rows = [(n, "s", size) for n, size in enumerate(Counter(counts).elements())]
+    docs = spark.createDataFrame(rows, SIZED)
     weights = spark.createDataFrame([("s", 1)], "source string, weight int")
     mixed = mix_sources(docs, weights, share=0.6, size_power=power)
     shares = dict(mixed.groupBy("size").avg("copies").collect())

@@ -39,8 +39,8 @@ def test_the_warm_up_sample_does_not_decide_the_fit(spark, featured, model):
     trusted = spark.range(250).toDF("doc_id")
     other = fit_quality_model(featured.repartition(5), trusted, warm_up_rows=40)
     assert other.prior == pytest.approx(model.prior, abs=0.02)
-    verdicts = [[row.predicted for row in by_id(score_quality(featured, m))] for m in (model, other)]
-    assert verdicts[0] == verdicts[1]
+    first, second = (by_id(score_quality(featured, fitted)) for fitted in (model, other))
+    assert [row.predicted for row in first] == [row.predicted for row in second]
 
 
 def test_odd_texts_get_a_score(spark, model):
@@ -51,4 +51,4 @@ def test_odd_texts_get_a_score(spark, model):
 
 def test_without_trusted_documents_nothing_is_rejected(spark, featured):
     model = fit_quality_model(featured, spark.createDataFrame([], "doc_id long"))
-    assert score_quality(featured, model).select("score", "predicted").distinct().collect() == [(0.5, 1)]
+    assert {row[-2:] for row in score_quality(featured, model).collect()} == {(0.5, 1)}

@@ -36,7 +36,8 @@ def test_counts_equal_a_plain_version(spark):
         "word " * 60_000,
     ]
     found = by_id(apply_rules(documents(spark, texts)))
-    assert [tuple(row[n] for n in (*COUNTS, "base_failed")) for row in found] == [*map(counts, texts)]
+    measured = [tuple(row[name] for name in (*COUNTS, "base_failed")) for row in found]
+    assert measured == [counts(text) for text in texts]
     assert not any(row.kept and row.base_failed for row in found)
 
 
@@ -83,7 +84,7 @@ def test_rules_are_ordered_by_rejection_per_cost(spark):
 
 def test_the_cascade_stops_at_the_first_rejection(spark):
     docs = documents(spark, ["too short", prose(random.Random(8), 80)])
-    rules = {"unsure": "boolean(NULL)", "all": "doc.n_words > 0", "late": "raise_error(doc.text) = 1"}
+    rules = {"null": "boolean(NULL)", "all": "doc.n_words > 0", "late": "raise_error(doc.text) = 1"}
     found = by_id(apply_rules(docs, rules, order=list(rules)))
     assert [row.failed_rule for row in found] == ["base", "all"]
     with pytest.raises(ValueError, match="every rule"):

@@ -28,7 +28,8 @@ def clustered_fingerprints(count: int) -> np.ndarray:
     chance, values = random.Random(3), [0, 1 << 63, (1 << 64) - 1]
     while len(values) < count:
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4)))
-        values.append(chance.getrandbits(64) if chance.random() < 0.3 else chance.choice(values) ^ flips)
+        unrelated = chance.random() < 0.3
+        values.append(chance.getrandbits(64) if unrelated else chance.choice(values) ^ flips)
     return np.unique(np.array(values, np.uint64))
 
 
@@ -43,7 +44,8 @@ def test_the_index_finds_exactly_the_close_pairs(limit, count):
     values = clustered_fingerprints(count)
     values = values[np.argsort(gray_rank(values))]
     found = [pair for hits in GrayIndex(values).search(values, limit) for pair in zip(*hits)]
-    assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(values[:, None] ^ values) <= limit)))
+    close = np.bitwise_count(values[:, None] ^ values) <= limit
+    assert sorted(found) == list(zip(*np.nonzero(close)))
 
 
 def test_no_link_is_lost_between_blocks(spark):
@@ -64,7 +66,7 @@ def test_components_of_chains_and_hubs_across_partitions(spark):
     with configured(spark, UNMERGED_PARTITIONS):
         found = connected_components(table, links_at_once=50).collect()
     expected = components({node for link in links for node in link}, links)
-    assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(map(tuple, found)) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 def test_groups_equal_those_of_all_pairs(spark):

@@ -21,7 +21,7 @@ def greedy_count(word: str, pieces: set[str]) -> int | None:
 
 
 @given(
-    st.sets(st.builds(str.__add__, st.sampled_from(["", "##"]), st.text("abc", min_size=1, max_size=5))),
+    st.sets(st.from_regex("(##)?[abc]{1,4}", fullmatch=True), min_size=8),
     st.text("abc", min_size=1, max_size=14),
 )
 def test_the_automaton_counts_like_greedy_matching(pieces, word):

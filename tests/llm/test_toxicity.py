@@ -22,7 +22,7 @@ def segments_by_definition(scores: list[int], first: int, end: int) -> list[tupl
     if not spans:
         return []
     a, b = min(spans, key=lambda span: (-sum(scores[span[0] : span[1] + 1]), span[1] - span[0]))
-    before, after = segments_by_definition(scores, first, a), segments_by_definition(scores, b + 1, end)
+    before, after = (segments_by_definition(scores, *side) for side in ((first, a), (b + 1, end)))
     return [*before, (a, b, sum(scores[a : b + 1])), *after]
 
 
@@ -74,4 +74,5 @@ def test_odd_texts_get_a_score(spark, model):
 def test_labels_of_one_class_or_none_give_a_model_that_finds_no_passage(spark, labels):
     docs = documents(spark, sample_texts(3)[:-1])
     model = fit_toxicity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
-    assert all(0 <= row.score <= 1 and not row.passages for row in by_id(score_toxicity(docs, model)))
+    found = score_toxicity(docs, model).collect()
+    assert all(0 <= row.score <= 1 and not row.passages for row in found)
