@@ -6,7 +6,7 @@ import logging
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +93,8 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """Return a parser for the given jobs, by default those of `jobs`."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data-dir", default=".", help="dataset folder (default: %(default)s)")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -104,12 +105,13 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
 
     parser = argparse.ArgumentParser(prog="gradeloop", description="Run one job.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    choices = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in (commands or jobs()).items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(
+        command = choices.add_parser(
             name, parents=[common], help=about.splitlines()[0], description=about
         )
+        command.set_defaults(function=job)
         for option in _options(job):
             required = option.default is option.empty
             command.add_argument(
@@ -152,7 +154,7 @@ def format_metrics_report(report: DataFrame) -> str:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the parsed arguments name, and print or save its result."""
-    job = jobs()[arguments.job]
+    job = arguments.function
     given = {option.name: getattr(arguments, option.name) for option in _options(job)}
     # Models and encoders are named by the functions that build them, which may need the session.
     options = {name: value() if callable(value) else value for name, value in given.items()}
@@ -165,8 +167,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] | None = None) -> None:
+    arguments = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gradeloop").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
