@@ -156,9 +156,11 @@ def _search(
         return no_rows(spark, _FOUND)
     sample = bounded_sample(distinct, F.col("digest"), sample_rows, total).toArrow()
     units = _folded(sample["vector"], width)
-    index = MultiIndex.fit(units, total / cell_rows, threshold)
+    # Codewords lean towards the vectors that they were fitted on, which would flatter the recall.
+    held_out = min(recall_queries, len(units) // 2)
+    index = MultiIndex.fit(units[held_out:], total / cell_rows, threshold)
 
-    loners = np.flatnonzero(~index.crowd_cells(units[:recall_queries])[0].any(axis=1))
+    loners = np.flatnonzero(~index.crowd_cells(units[:held_out])[0].any(axis=1))
     queries = units[loners]
     real = _true_neighbours(distinct, sample["node"].to_numpy()[loners], queries, threshold)
     probes = max(
@@ -197,8 +199,8 @@ def embedding_groups(
     Pairs link at a cosine of `threshold` or more, in double precision; none below it does. Every
     row is indexed. The codebooks, of about `cell_rows` vectors a cell, are fitted on `sample_rows`
     vectors. Cells are visited until `target_recall` is met twice: for the true neighbours of
-    `recall_queries` vectors, found by brute force over all rows, and for neighbours right at the
-    threshold. Closer pairs are found more surely, copies always. A task holds about twice
+    `recall_queries` other vectors, found by brute force over all rows, and for neighbours right at
+    the threshold. Closer pairs are found more surely, copies always. A task holds about twice
     `tile_values` numbers, and no cell or count is capped.
 
     Vectors that are null, empty or zero, or hold null or non-finite values, link with nothing, and

@@ -32,11 +32,12 @@ def test_cells_are_visited_in_order_of_distance():
     assert (np.column_stack(list(index.nearest_cells(units))) == distances.argsort(axis=1)).all()
 
 
-def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
+@pytest.mark.parametrize("options", [{}, {"sample_rows": 800, "cell_rows": 1}])
+def test_recall_just_above_the_threshold_and_no_link_just_below(spark, options):
     chance = np.random.default_rng(1)
     base = unit_rows(chance.standard_normal((2000, 64)))
     near = [at_cosine(base[:600], 0.903, chance), at_cosine(base[600:1000], 0.897, chance)]
-    found, linked = groups_and_truth(spark, np.vstack([base, *near]))
+    found, linked = groups_and_truth(spark, np.vstack([base, *near]), **options)
     counts = np.array([row.n_links for row in found])
     assert (counts <= linked.sum(axis=1)).all() and linked.sum() == 1200
     assert counts.sum() >= 0.9 * linked.sum()
