@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloop.functions.sql import literal, unused_name
-from gradeloop.llm.frames import bounded_sample, unpack, whole_text
+from gradeloop.llm.frames import unpack, whole_text
 from gradeloop.llm.words import WORD
 from gradeloop.workspace import log
 
@@ -99,13 +99,13 @@ def estimate_rules(
     text_column: str = "text",
     sample_rows: int = 2000,
 ) -> list[RuleEstimate]:
-    """Try every rule on a sample, and return them by falling rejection per cost.
+    """Try every rule on about `sample_rows` texts, and return them by falling rejection per cost.
 
     Only texts that pass the base check count, as only they reach the cascade. A rule that rejects
     none of them is taken to reject half a text, so that the cheaper of two such rules comes first.
     """
     texts = docs.select(whole_text(text_column).alias("text"))
-    sample = bounded_sample(texts, F.col("text"), sample_rows)
+    sample = texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0)
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     reaching = sample.selectExpr(f"explode(array({_measured('text')})) AS doc")
     trials = reaching.where(f"NOT ({BASE_FAILURE})").select(
