@@ -24,6 +24,7 @@ from gradeloop.workspace import materialize
 
 _FAN_OUT = 4
 _PATHS_AT_ONCE = 1 << 15
+_ROUTED_AT_ONCE = 1 << 12
 _SAMPLE_PER_BLOCK = 16
 _SMALLEST_BLOCK = 1024
 # Bounds the cut points and upper levels, which every task gets, to 8 MB. Beyond it blocks grow.
@@ -121,7 +122,7 @@ def _routed(blocks: DataFrame, limit: int) -> DataFrame:
             for block, members in zip(batch["block"].to_pylist(), batch["fingerprints"]):
                 own = members.values.to_numpy()
                 yield pa.record_batch({"block": [block], "home": [True], "fingerprints": [own]})
-                for part in np.array_split(own, math.ceil(len(own) / _PATHS_AT_ONCE)):
+                for part in np.array_split(own, math.ceil(len(own) / _ROUTED_AT_ONCE)):
                     asking, leaves = np.hstack([*upper_levels.search(part.view(np.uint64), limit)])
                     later = numbers[leaves] > block
                     visits = pa.table({"to": numbers[leaves[later]], "who": part[asking[later]]})

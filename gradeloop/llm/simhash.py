@@ -99,7 +99,7 @@ def drop_near_duplicates(
         shingle_words=shingle_words,
         max_distance=max_distance,
     )
-    firsts = groups.where(F.col(key) == F.col("component_id")).select(key)
+    firsts = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
     others = F.to_json(F.struct(*(column(name) for name in docs.columns if name != text_column)))
     # Spark cuts each key down to its first row ahead of the shuffle, which the join then reuses.
     among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others)))
