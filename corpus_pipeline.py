@@ -8,6 +8,7 @@ an empty one and stays null, and an empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeloop.cli import main
 from gradeloop.llm import jobs
 from gradeloop.llm.byte_pairs import encode_and_decode
 from gradeloop.llm.frames import whole_text
@@ -75,7 +76,7 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents`, each reading the table that the last wrote.
 
     A stage's table appears in `out_dir` only once it is complete. Given the same folder again, the
@@ -89,3 +90,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
                 write_atomically(stage(spark, docs, sf_dir), folder, name)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(commands={"run": run})
