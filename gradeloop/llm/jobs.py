@@ -72,7 +72,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_piece_counts(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Count every document's words, word pieces and unknown words."""
     pieces = read_word_pieces(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
@@ -95,7 +95,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_pair_digests(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and return its token count and digests of both results."""
     docs = read_table(spark, data_dir, "documents")
@@ -108,7 +108,7 @@ def byte_pair_digests(
 
 
 def secret_findings(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Find and redact the credentials in every document, whose source serves as its path."""
     docs = read_table(spark, data_dir, "documents")

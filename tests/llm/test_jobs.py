@@ -1,6 +1,7 @@
 """The jobs and the pipeline on the sample tables."""
 
 import hashlib
+import os
 import re
 import zlib
 from collections import Counter
@@ -9,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gradeloop import cli
 from gradeloop.llm import jobs
+from gradeloop.llm.__main__ import COMMANDS
 from gradeloop.llm.words import read_ranks, tokenizer_file
 from tests.llm.test_byte_pairs import library_ids
 from tests.llm.test_quality_rules import counts
@@ -77,7 +80,7 @@ def test_exactly_the_leaked_tokens_are_found(spark, small_dir, docs):
 
 
 def test_every_stage_acts_on_what_the_one_before_it_kept(spark, small_dir, out, docs, labels):
-    tokens = corpus_pipeline.run(spark, small_dir, out).collect()
+    tokens = corpus_pipeline.run(spark, small_dir, out_dir=out).collect()
     good, single, masked, mix, _ = (
         by_id(spark.read.parquet(f"{out}/{name}")) for name, _ in corpus_pipeline.STAGES
     )
@@ -105,8 +108,9 @@ def test_a_run_resumes_after_its_last_finished_stage(spark, tiny_dir, out, monke
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
     with pytest.raises(OSError, match="lost"):
-        corpus_pipeline.run(spark, tiny_dir, out)
-    assert corpus_pipeline.run(spark, tiny_dir, out).count() == 197 and calls == [200, 199, 199]
+        corpus_pipeline.run(spark, tiny_dir, out_dir=out)
+    assert corpus_pipeline.run(spark, tiny_dir, out_dir=out).count() == 197
+    assert calls == [200, 199, 199]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -122,3 +126,11 @@ def test_stages_take_odd_rows_extra_columns_and_empty_tables(spark, tiny_dir, na
         assert len(found) == len(rows) + 2 and all(row.round_trip for row in found)
     else:
         assert result.dtypes == nothing.dtypes == odd.dtypes and set(found) <= set(odd.collect())
+
+
+def test_jobs_run_from_the_command_line(spark, tiny_dir, out):
+    parser = cli.build_parser({job.__name__: job for job in COMMANDS})
+    folder = os.path.dirname(tokenizer_file("piece_bpe_32k.model"))
+    words = ["word_piece_counts", "--data-dir", tiny_dir, "--tokenizer-dir", folder, "--save", out]
+    cli.run(spark, parser.parse_args(words))
+    assert spark.read.parquet(out).where("n_tokens >= n_words").count() == 200
