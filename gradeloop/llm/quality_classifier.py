@@ -196,14 +196,16 @@ def fit_quality_model(
     all rows on Spark, in up to `max_passes` passes for each estimate. A sample of `warm_up_rows`
     documents and as many trusted ones only supplies the starting point.
 
-    Null ids are never trusted, and repeats in `trusted_ids` count once. With no trusted document
-    there is nothing to learn, and the model scores every text 0.5.
+    Copies count once, in the prior too, or a flood of one unlabelled text would pass for junk. Null
+    ids are never trusted. With no trusted document there is nothing to learn, and the model scores
+    every text 0.5.
     """
     vouched = trusted_ids.select(column(id_column).alias("id"), F.lit(True).alias("trusted"))
     rows = featured.select(column(id_column).alias("id"), "features")
     with scratch_scope():
-        rows = materialize(rows.join(vouched.distinct(), "id", "left").fillna(False, "trusted"))
-        key = F.struct("id", "features")
+        by_text = rows.join(vouched.distinct(), "id", "left").groupBy("features")
+        rows = materialize(by_text.agg(F.expr("count(trusted) > 0 AS trusted")))
+        key = F.col("features")
         good, _ = _design(bounded_sample(rows.where("trusted"), key, warm_up_rows).toArrow())
         if not len(good):
             return QualityModel((0.0,) * (len(FEATURES) + 1), prior or 0.5)

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from gradeloop.functions.sql import derive
 from gradeloop.llm.quality_classifier import add_features, fit_quality_model, score_quality
 from tests.llm.texts import by_id, documents, prose, sample_texts
 
@@ -43,6 +44,19 @@ def test_the_warm_up_sample_does_not_decide_the_fit(spark, featured, model):
     assert [row.predicted for row in first] == [row.predicted for row in second]
 
 
+def test_a_flood_of_one_unlabelled_text_changes_nothing(spark, featured, model):
+    flood = derive(featured.where("doc_id = 300"), doc_id="explode(sequence(-500, -1))")
+    flooded = fit_quality_model(featured.union(flood), spark.range(250).toDF("doc_id"))
+    assert flooded.prior == model.prior
+    assert flooded.weights == pytest.approx(model.weights, abs=1e-4)
+
+
+def test_a_corpus_without_junk_keeps_all_its_documents(spark, featured):
+    clean = featured.where("doc_id < 700")
+    model = fit_quality_model(clean, spark.range(200).toDF("doc_id"))
+    assert score_quality(clean, model).where("predicted = 0").isEmpty()
+
+
 def test_odd_texts_get_a_score(spark, model):
     found = by_id(score_quality(add_features(documents(spark, sample_texts())), model))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
