@@ -143,3 +143,10 @@ def test_classifiers_cope_with_one_label_and_no_words(spark, tmp_path):
     data_dir = write_dataset(tmp_path, rows)
     assert rows_of(learning_jobs.classify_questions(spark, data_dir)) == [(5, 2, 7)]
     assert set(rows_of(learning_jobs.predict_pass(spark, data_dir), "probability")) == {(0.0,)}
+
+
+def test_the_class_model_drops_no_word_however_rare(spark):
+    examples = spark.createDataFrame([("sol", 1), ("mar", 2)], "question string, class_id int")
+    unseen = spark.createDataFrame([("never seen before",)], "question string")
+    model = learning.train_class_model(examples)
+    assert model.transform(unseen).first().features.numNonzeros() == 3
