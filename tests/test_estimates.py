@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from gradeloop.operators import learning, traffic
+from gradeloop.functions.sql import derive
+from gradeloop.operators import learning, quality_reports, traffic
 from gradeloop.plans import learning as learning_jobs
 from gradeloop.plans import quality
 from gradeloop.plans import traffic as traffic_jobs
 from gradeloop.sources.tables import CORPUS_ROWS, QA_RESULTS, QUESTION_REQUESTS
 from tests.comparing import rows_of
 from tests.datasets import START, read_rows, write_dataset
+from tests.settings import AS_IF_LARGE, configured
 
 
 def asked(data_dir: str) -> list[tuple]:
@@ -150,3 +152,16 @@ def test_the_class_model_drops_no_word_however_rare(spark):
     unseen = spark.createDataFrame([("never seen before",)], "question string")
     model = learning.train_class_model(examples)
     assert model.transform(unseen).first().features.numNonzeros() == 3
+
+
+def test_sketches_of_many_uneven_partitions_merge_within_their_bounds(spark):
+    question = "CASE WHEN id % 90 = 0 THEN 'spread' WHEN id < 400 THEN 'local' ELSE string(id) END"
+    rows = spark.range(0, 40_000, numPartitions=12).where("id < 30000")
+    rows = derive(rows, question=question, score="id / 30000", requested_at="now()")
+    with configured(spark, AS_IF_LARGE):
+        heavy = dict(rows_of(traffic.heavy_questions(rows)))
+        quantiles = dict(rows_of(quality_reports.score_quantiles(rows, [1, 50, 99])))
+        [(_, distinct, _)] = rows_of(traffic.distinct_per_day(rows))
+    assert heavy == pytest.approx({"spread": 334, "local": 395}, abs=75)
+    assert quantiles == pytest.approx({1: 0.01, 50: 0.5, 99: 0.99}, abs=0.001)
+    assert distinct == pytest.approx(29_273, rel=0.02)
