@@ -18,6 +18,8 @@ from gradeloop.scaling.ordering import running
 from gradeloop.workspace import materialize
 
 _RANK_RESOLUTION = float(1 << 52)
+# Sizes count in so many steps per doubling, so that a source has at most a few hundred of them.
+_SIZE_STEPS = 8
 _CERTAIN = -(1 << 62)
 
 
@@ -77,7 +79,7 @@ def mix_sources(
 
     The sources share `share` times the corpus's size by the `weight` that `weights` gives them. No
     target exceeds `max_copies` times its source; the excess is shared anew. A source comes within
-    half a document of its target. Inclusion probabilities are proportional to size to the power
+    half a document of its target. Inclusion probabilities follow the size to the power
     `size_power`, so 0 gives short and long documents the same chance.
 
     Null is a source like any other. One with no or a negative weight gets nothing, and repeated
@@ -93,7 +95,7 @@ def mix_sources(
     source = F.struct(column(source_column).alias("name"))
     size = F.greatest(column(size_column).cast("long"), F.lit(0))
     draw = uniform(F.lit(seed), column(id_column), size)
-    measure = F.pow(size, float(size_power))
+    measure = F.pow(2.0, F.round(F.log2(size) * _SIZE_STEPS) * (size_power / _SIZE_STEPS))
 
     narrow = {"source": source, "size": size, "draw": draw, "measure": measure}
     sized = materialize(docs.select(*(value.alias(name) for name, value in narrow.items())))
@@ -102,8 +104,8 @@ def mix_sources(
     targets = _targets(sized, weights, share, max_copies)
 
     sized = sized.where("size > 0")
-    by_size = sized.groupBy("source", "size").agg(
-        F.sum("size").alias("cap"), (F.sum("size") * F.max("measure")).alias("weight")
+    by_size = sized.groupBy("source", "measure").agg(
+        F.sum("size").alias("cap"), (F.sum("size") * F.col("measure")).alias("weight")
     )
     levels = _water_level(targets.join(by_size, "source", "left"), ["source"])
     targets = materialize(levels.select(*targets.columns, "level").distinct())
