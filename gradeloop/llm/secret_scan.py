@@ -61,8 +61,9 @@ def fit_secret_model(
     """
     usable = findings.select(*(whole_text(name).alias(name) for name in _FINDING), "is_secret")
     usable = usable.where("value != '' AND is_secret IS NOT NULL")
+    # In one partition, the bounded sample gives the same forest on any cluster.
     described = annotate(
-        bounded_sample(usable, F.struct(*usable.columns), max_findings),
+        bounded_sample(usable, F.struct(*usable.columns), max_findings).coalesce(1),
         [F.col(name) for name in _FINDING],
         "features array<double>",
         lambda: lambda *finding: (describe(*finding, dictionary),),
