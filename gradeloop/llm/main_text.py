@@ -84,8 +84,10 @@ def _inner_scope(outer: _Scope, tag: str, attributes: dict[str, str | None]) ->
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
         words = _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-    opens_article = tag in ("article", "main") or attributes.get("role") == "main"
-    furniture = outer.furniture | marks
+    is_main = "main" in (tag, attributes.get("role"))
+    opens_article = is_main or tag == "article"
+    # An article may be a reader's comment, but whatever surrounds the main part is mere layout.
+    furniture = frozenset() if is_main else outer.furniture | marks
     if opens_article:
         furniture -= {"form"}  # Some sites wrap the whole page in a form.
     if outer.article and tag in _HEADINGS:

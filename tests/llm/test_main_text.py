@@ -32,7 +32,8 @@ PAGES = [
         f"<section class='comments'><article>{LONG}</article></section><footer>{LONG}</footer>",
         LONG,
     ),
-    ("<form><main>Inside a form</main></form>", "Inside a form"),
+    ("<form><article>Inside a form</article></form>", "Inside a form"),
+    ("<div class='content-sidebar-wrap'><div role='main'>Wrapped</div>Aside</div>", "Wrapped"),
     (
         "<title>T</title><style>p{}</style><main><script>var t='</p>';</script><!-- <p>no</p> -->"
         "a<b>b</b>c<br>d &amp;lt; &#233;&#x1F642;&nbsp;\n e<i hidden>x</i></main>",
