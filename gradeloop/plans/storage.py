@@ -10,25 +10,31 @@ from gradeloop.operators import admission, results
 from gradeloop.scaling.joins import flag_questions
 from gradeloop.scaling.ordering import numbered
 from gradeloop.settings import RESULTS, THRESHOLD
+from gradeloop.sources.database import HistoryDatabase
 from gradeloop.sources.messages import decode, on_topics, sound
 from gradeloop.sources.tables import QA_RESULTS, STORED_QUESTIONS, VALIDATED_RESULTS
-from gradeloop.stores import History, ValidatedStore
+from gradeloop.stores import History, ValidatedStore, open_database
 from gradeloop.workspace import materialize, output_folder, report, save
 
 
-def append_results(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def append_results(
+    spark: SparkSession, data_dir: str, *, url: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Append the result messages to the history with rising ids, and return the new rows.
 
-    The history in `out_dir` starts as a copy of the dataset's. Repeated questions are all kept.
+    The history is in `out_dir`, or in the database at the JDBC `url`, and starts as a copy of the
+    dataset's. Repeated questions are all kept.
     """
     out = output_folder(spark, out_dir, "append_results")
-    history = History(spark, out, copy_of=data_dir)
+    if url:
+        history = open_database(HistoryDatabase, spark, out, url, copy_of=data_dir)
+    else:
+        history = History(spark, out, copy_of=data_dir)
     last_id = history.last_id()
     messages = on_topics(Dataset(spark, data_dir).messages(), RESULTS)
-    decoded = sound(decode(messages, *RESULT_FIELDS)).drop("payload")
-    accepted = materialize(results.storable(decoded))
-    listed = numbered(accepted, ["seq"], "id", first=last_id + 1, stored=True)
-    history.append(derive(listed, created_at="sent_at"))
+    decoded = derive(sound(decode(messages, *RESULT_FIELDS)).drop("payload"), created_at="sent_at")
+    accepted = materialize(results.storable(decoded).where(history.storable))
+    history.append(numbered(accepted, ["seq"], "id", first=last_id + 1, stored=True))
     saved = accepted.count()
     report(spark, out, saved=saved, failed=messages.count() - saved)
     return history.read().where(f"id > {last_id}")

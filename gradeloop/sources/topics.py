@@ -20,6 +20,9 @@ _COLUMNS = ("seq", "topic", "sent_at", "payload")
 class Topics(ABC):
     """A place where messages (`seq`, `topic`, `sent_at`, `payload`) are exchanged."""
 
+    # Whether `seq` is the order of arrival, so that an old one marks a message delivered again.
+    sequenced: bool
+
     @abstractmethod
     def publish(self, messages: DataFrame, label: str) -> None:
         """Send each message to its topic. A replayed batch comes with the same `label`."""
@@ -40,6 +43,8 @@ class FolderTopics(Topics):
     A message keeps the `seq` it is published with, which is that of the message that caused it.
     """
 
+    sequenced = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -73,6 +78,8 @@ class KafkaTopics(Topics):
     `startingOffsets=latest` for a new stream that should not begin at the earliest message.
     """
 
+    sequenced = True
+
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}

@@ -146,7 +146,8 @@ def retry_stream(
 def upsert_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep one row per question from the validated results, in a copy of the validated table."""
     run = StreamRun(spark, data_dir, "upsert_stream", **options)
-    stage = UpsertStage(spark, run.out, ValidatedStore(spark, run.out, copy_of=data_dir))
+    store = ValidatedStore(spark, run.out, copy_of=data_dir)
+    stage = UpsertStage(spark, run.out, store, run.sequenced)
     run.consume(stage)
     report(spark, run.out, **stage.rejects())
     return stage.store.read().selectExpr(
@@ -170,7 +171,7 @@ def upsert_to_database(
     """
     run = StreamRun(spark, data_dir, "upsert_to_database", **options)
     database = open_database(ValidatedDatabase, spark, run.out, url, table, copy_of=data_dir)
-    stage = DatabaseStage(spark, run.out, database)
+    stage = DatabaseStage(spark, run.out, database, run.sequenced)
     run.consume(stage)
     report(spark, run.out, **stage.rejects())
     return database.read()

@@ -50,7 +50,7 @@ class FeedbackLoop:
         )
         self.retry = RetryStage(spark, folder, topics, clock, error_attempts)
         storage = UpsertStage if isinstance(store, ValidatedStore) else DatabaseStage
-        self.upsert = storage(spark, folder, store)
+        self.upsert = storage(spark, folder, store, topics.sequenced)
 
     def start(self, requests: DataFrame, every_seconds: float) -> list[StreamingQuery]:
         """Start all stages side by side. The caller must call `retry.wake` from time to time."""

@@ -37,6 +37,7 @@ class StreamRun:
         self.follow = follow
         self._live = topics is not None
         self._files_per_batch = files_per_batch
+        self.sequenced = self.topics.sequenced or not self._live
 
     def stream(self, table: Table) -> DataFrame:
         """Return a table of the dataset as a stream."""

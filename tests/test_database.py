@@ -8,6 +8,7 @@ import pytest
 
 from gradeloop.clock import ManualClock
 from gradeloop.plans import database
+from gradeloop.plans.storage import append_results
 from gradeloop.settings import RESULTS
 from gradeloop.sources.database import DIALECTS, ValidatedDatabase, embedded_url
 from gradeloop.sources.tables import (
@@ -17,7 +18,7 @@ from gradeloop.sources.tables import (
     TOPIC_MESSAGES,
     VALIDATED_RESULTS,
 )
-from gradeloop.statements import expand
+from gradeloop.statements import expand, statements
 from gradeloop.streaming import jobs
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.datasets import START, message, read_rows, write_dataset
@@ -94,3 +95,8 @@ def test_the_history_is_appended_to_fetched_and_paged(spark, tmp_path, out, with
     assert "pushedfilters: [*in(id" in capsys.readouterr().out.lower()
     assert rows_of(database.page_in_database(spark, data_dir, url=url)) == rows[::-1][:20]
     assert rows_of(database.page_in_database(spark, data_dir, url=url, offset=20)) == rows[11::-1]
+
+
+def test_result_messages_are_appended_as_they_are_to_parquet(spark, odd_dir, out):
+    added = append_results(spark, odd_dir, url=embedded_url(spark, out), out_dir=out)
+    assert_matches_sql(added, statements()["append_results"], odd_dir)

@@ -264,6 +264,18 @@ def test_a_redelivered_older_result_changes_nothing(spark, tmp_path, out, job):
         assert rows_of(job(spark, data_dir, out_dir=out), "generated_answer") == [(stored,)]
 
 
+def test_the_result_of_a_requeued_question_is_no_redelivery(spark, tmp_path, out):
+    rows = {
+        QUESTION_REQUESTS: [(10**9, START, "q", "sol", False)],
+        MODEL_REPLIES: [(1, "q", 1, 200, "sol sol mar", None), (2, "q", 2, 200, "sol", None)],
+    }
+    data_dir = write_dataset(tmp_path, rows)
+    jobs.feedback_loop_stream(spark, data_dir, out_dir=out)
+    requeue_low_scores(spark, data_dir, threshold=0.99, store=out, out_dir=out)
+    jobs.feedback_loop_stream(spark, data_dir, threshold=0.99, out_dir=out)
+    assert rows_of(ValidatedStore(spark, out).read(), "generated_answer", "attempt") == [("sol", 2)]
+
+
 def test_a_standing_backlog_of_retries_is_written_once(spark, tmp_path, out):
     backlog = [message(n, QUOTA_ERRORS, retry_delay=1000 + n) for n in range(50)]
     data_dir = write_dataset(tmp_path, {TOPIC_MESSAGES: backlog})
