@@ -51,6 +51,10 @@ def _letters(token: bytes) -> str:
     return token.decode("latin-1").translate(_LETTER_OF_BYTE)
 
 
+def _bytes(letters: str) -> bytes:
+    return letters.translate(_BYTE_OF_LETTER).encode("latin-1")
+
+
 def _piece(letters: str, rank: int, kind: int) -> bytes:
     fields = _field(_PIECE, letters.encode()) + _field(_SCORE, float(-rank)) + _field(_KIND, kind)
     return _field(_PIECES, fields)
@@ -99,7 +103,7 @@ def _splitter(pattern: str) -> Callable[[str], list[str]]:
 
     def split(text: str) -> list[str]:
         if text.isascii() or not may_be_newer.search(text):
-            return compiled.findall(text)
+            return compiled.findall(text, concurrent=False)
         return [text[slice(*at.span())] for at in compiled.finditer(text.translate(as_symbols))]
 
     return split
@@ -112,12 +116,9 @@ class _Codec:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._memo = WordMemo(self._encode_pre_token)
         pieces = self._processor.id_to_piece(list(range(len(self._processor))))
-        self.tokens = {
-            rank: piece.translate(_BYTE_OF_LETTER).encode("latin-1")
-            for rank, piece in enumerate(pieces)
-            if not piece.isascii()
-        }
-        self._ranks = {token: rank for rank, token in self.tokens.items()}
+        tokens = [None if piece.isascii() else _bytes(piece) for piece in pieces]
+        self._ranks = {token: rank for rank, token in enumerate(tokens)}
+        self._tokens = pa.array(tokens, pa.binary())
 
     def _encode_pre_token(self, pre_token: str) -> bytes:
         token = pre_token.encode()
@@ -129,8 +130,12 @@ class _Codec:
     def encode(self, pre_tokens: Sequence[str]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._memo.__getitem__, pre_tokens)), np.int32)
 
-    def decode(self, ids: Sequence[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def knows(self, ids: Sequence[int | None]) -> bool:
+        return all(one is not None and 0 <= one < len(self._tokens) for one in set(ids))
+
+    def decode(self, ids: Sequence[int]) -> bytes | None:
+        tokens = self._tokens.take(pa.array(ids, pa.int32()))
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], tokens), b"")[0].as_py()
 
 
 def encode_texts(
@@ -161,8 +166,7 @@ def decode_ids(rows: DataFrame, model: bytes, *, ids_column: str = "ids") -> Dat
         codec = _Codec(model)
 
         def decode(ids: list[int] | None) -> tuple[bytes | None]:
-            known = ids is not None and codec.tokens.keys() >= set(ids)
-            return (codec.decode(ids) if known else None,)
+            return (codec.decode(ids) if ids is not None and codec.knows(ids) else None,)
 
         return decode
 
@@ -180,7 +184,7 @@ def encode_and_decode(
 
         def there_and_back(text: str) -> tuple[np.ndarray, bytes]:
             ids = codec.encode(split(text))
-            return ids, codec.decode(ids.tolist())
+            return ids, codec.decode(ids)
 
         return there_and_back
 
