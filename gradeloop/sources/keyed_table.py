@@ -4,6 +4,7 @@ import math
 import time
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +91,7 @@ class KeyedTable:
             dealt = derive(rows, bucket=_bucket(count)).repartition(count, "bucket")
             return dealt.sortWithinPartitions("bucket", "key_hash")
 
+        self._retire_replaced()
         written = self.journal.write_once(label + _SNAPSHOT, in_buckets, "bucket", **_SMALL_PAGES)
         return self.table.from_stored(written)
 
@@ -98,7 +100,7 @@ class KeyedTable:
         changed = self._write_changes(label, build)
         snapshot, changes = self._current_parts()
         if sum(_FOLDED not in part for part in changes) >= self.compact_every:
-            self._retire_replaced({*snapshot, *changes})
+            self._retire_replaced()
             self._compact(snapshot, changes)
         return changed
 
@@ -189,8 +191,8 @@ class KeyedTable:
         start = part_number([*snapshot, *changes[:first]][-1]) + 1
         self._write_changes(f"{new_label()}{_FOLDED}{start}", lambda: self._newest(recent))
 
-    def _retire_replaced(self, current: set[str]) -> None:
-        now = time.monotonic()
+    def _retire_replaced(self) -> None:
+        now, current = time.monotonic(), set(chain(*self._current_parts()))
         replaced = (part for part in self.journal.parts() if part not in current)
         self._replaced_at = {part: self._replaced_at.get(part, now) for part in replaced}
         for part, since in self._replaced_at.items():

@@ -22,8 +22,8 @@ from gradeloop.streaming.stage import TopicStage
 _REQUEST_SCHEMA = (
     "seq bigint, request_id bigint, question string, reference_answer string, attempt int"
 )
-# Times are in microseconds. Batches that had errors to release have the time before as `since`.
-_AGENDA_SCHEMA = "batch string, next_due bigint, since bigint, now bigint"
+# Times are in microseconds. The `opened` batches release what fell due between `since` and `now`.
+_AGENDA_SCHEMA = "batch string, opened boolean, next_due bigint, since bigint, now bigint"
 _BEFORE_ALL_TIME = FIRST_SECOND * 1_000_000 - 1
 
 
@@ -107,10 +107,9 @@ class RetryStage(TopicStage):
 
         self._errors.write_once(label, planned)
         agenda = self._agenda.write_once(label, lambda: self._plan(messages, label)).collect()
-        since = {row.batch: row.since for row in agenda if row.since is not None}
-        now = f"timestamp_micros({agenda[0].now}L)"
-        unreleased = f"batch = '{label}' OR due_at > timestamp_micros({max(since.values())}L)"
-        released = self._errors_of(since).where(unreleased).where(f"due_at <= {now}")
+        since, now = (f"timestamp_micros({agenda[0][time]}L)" for time in ("since", "now"))
+        opened = self._errors_of(row.batch for row in agenda if row.opened)
+        released = opened.where(f"due_at <= {now} AND (due_at > {since} OR batch = '{label}')")
         again = derive(released, topic=f"'{REQUESTS}'", attempt="next_attempt", sent_at=now)
         self.topics.publish(encode(again, {REQUESTS: REQUEST_KEYS}), label)
 
@@ -145,7 +144,7 @@ class RetryStage(TopicStage):
         opened = [label, *(batch for batch, due in waiting.items() if due <= now)]
         later = self._errors_of(opened).where(f"due_at > timestamp_micros({now}L)")
         next_due = dict(later.groupBy("batch").agg(F.unix_micros(F.min("due_at"))).collect())
-        rows = [(batch, next_due.get(batch), since, now) for batch in opened]
-        rows += [(batch, due, None, now) for batch, due in waiting.items() if due > now]
+        rows = [(batch, True, next_due.get(batch), since, now) for batch in opened]
+        rows += [(batch, False, due, since, now) for batch, due in waiting.items() if due > now]
         agenda = pa.table(list(map(list, zip(*rows))), column_names(_AGENDA_SCHEMA))
         return self.spark.createDataFrame(agenda, _AGENDA_SCHEMA).coalesce(1)

@@ -67,3 +67,12 @@ def test_rows_written_without_a_hash_are_still_found(spark, out):
     table = KeyedTable(spark, out, LAYOUT, ["key"])
     with configured(spark, NEVER_SMALL | {"spark.sql.sources.fileCompressionFactor": "1000"}):
         assert sorted(rows_of(table.matching(changes(spark, [2])), "key")) == [("-",), ("2",)]
+
+
+def test_only_replaced_snapshots_of_this_run_are_removed(spark, out):
+    KeyedTable(spark, out, LAYOUT, ["key"]).create(changes(spark, [0]))
+    table = KeyedTable(spark, out, LAYOUT, ["key"], retain_s=0)
+    for label in "abc":
+        table.replace(label, lambda: changes(spark, [1]))
+    parts = sorted(Path(out, LAYOUT.name).glob("part=*"))
+    assert [part.name.split("-")[1] for part in parts] == ["initial", "b", "c"]
