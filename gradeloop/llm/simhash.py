@@ -86,12 +86,11 @@ def drop_near_duplicates(
     other columns decide among equal ids, so that of repeated rows one stays.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    identity = F.struct(
-        column(id_column).isNull().alias("unnamed"),
-        column(id_column).alias("id"),
-        F.xxhash64(whole_text(text_column)).alias("text_hash"),
-    )
-    keyed = docs.withColumn(key, identity)
+    own_id = column(id_column)
+    identity = F.struct(own_id.isNull(), own_id, F.xxhash64(whole_text(text_column)))
+    # Typed as it comes back from storage, or the join would cast it and shuffle the texts again.
+    fields = f"unnamed: boolean, id: {docs.select(own_id).dtypes[0][1]}, text_hash: bigint"
+    keyed = docs.withColumn(key, identity.cast(f"struct<{fields}>"))
     groups = near_duplicate_groups(
         keyed,
         id_column=key,

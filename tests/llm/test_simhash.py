@@ -1,4 +1,5 @@
 import random
+import re
 import string
 from itertools import combinations
 
@@ -93,3 +94,10 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, _key string")
     kept = sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str)
     assert kept == sorted((rows[n] for n in (0, 4, 6, 7, 8)), key=str)
+
+
+def test_texts_are_shuffled_only_once_to_drop_duplicates(spark, tiny_dir, capsys):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    with configured(spark, UNMERGED_PARTITIONS):
+        drop_near_duplicates(docs).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
