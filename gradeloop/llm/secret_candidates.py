@@ -8,9 +8,17 @@ from itertools import pairwise
 
 from gradeloop.llm.words import read_ranks
 
-_KEY_BLOCK = r"(-{5}BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]*-{5}(?:[^-]++|-(?!-))*+-{5}END [A-Z ]+-{5})"
+# A key runs to its closing line or, where that was cut off, for as long as its Base64 lines do.
+_KEY_BLOCK = (
+    r"(-{5}BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]*-{5}"
+    r"(?:(?:[^-]++|-(?!-))*+-{5}END [A-Z ]+-{5}|(?:\s++[A-Za-z0-9+/=]{16,}+)++))"
+)
 _URL_PASSWORD = r"://[^\s:/@]++:([^\s/@]{4,}+)@"
-_ASSIGNED_VALUE = r"""[:=]>?[ \t]*+["'`]?(?!//|=)([^\s"'`,;&<>()]{6,})"""
+# Between quotes, punctuation is part of the value.
+_QUOTED_VALUE = r"""[:=]>?[ \t]*+["'`]([^\s"'`:=]{6,}+)["'`]"""
+# An address with a query is not one value: each of its parameters is judged under its own name.
+_WITH_QUERY = r"(?:\w{1,16}+:/|\d{1,5}+)/[^\s?]{0,256}+\?"
+_ASSIGNED_VALUE = rf"""[:=]>?[ \t]*+["'`]?(?!//|=|{_WITH_QUERY})([^\s"'`,;&<>()]{{6,}})"""
 # Sixteen or more token characters, unless they are just a lower-case or capitalised word.
 _LONG_TOKEN = (
     r"(?a)(?<![\w+/-])(?=[\w+/-]{16})(?![A-Za-z][a-z]++(?![\w+/-]))"
@@ -20,6 +28,7 @@ _LONG_TOKEN = (
 _CANDIDATES = (
     (re.compile(_KEY_BLOCK), ["PRIVATE KEY"]),
     (re.compile(_URL_PASSWORD), ["://"]),
+    (re.compile(_QUOTED_VALUE), [":", "="]),
     (re.compile(_ASSIGNED_VALUE), [":", "="]),
     (re.compile(_LONG_TOKEN), [""]),
 )
