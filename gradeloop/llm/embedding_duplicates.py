@@ -3,6 +3,9 @@
 Copies are reduced to one vector with a count. Each vector then lives in one cell and visits the
 nearest cells that come no earlier, so a pair is compared at most once and links can be counted
 where they are found. Pairs never leave a task: it returns a count and one link per vector.
+
+Most visits find nothing, so they are first made by sketches an eighth of a vector's size. Whole
+vectors then travel only to the cells in which their sketch could not rule out a link.
 """
 
 import math
@@ -12,13 +15,14 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gradeloop.functions.sql import derive, named, no_rows
 from gradeloop.llm.components import merge_roots, name_components
 from gradeloop.llm.frames import bounded_sample, column
 from gradeloop.llm.multi_index import MultiIndex, in_parts, unit_rows
+from gradeloop.llm.vector_sketches import Sketches, to_sketches
 from gradeloop.scaling.joins import look_up
 from gradeloop.workspace import log, materialize
 
@@ -62,31 +66,35 @@ def _true_neighbours(
 
 
 def _placed(distinct: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
-    """Add each vector's `cell` and the cells that it `visits`."""
+    """Replace each vector by its `width`, `sketch`, `cell` and the cells that it `visits`."""
     width = index.crowds.shape[1]
 
     def place(rows: pa.RecordBatch) -> pa.RecordBatch:
         units = _folded(rows["vector"], width)
         on_grid = np.column_stack(list(islice(index.nearest_cells(units), probes)))
-        fitting = pc.list_value_length(rows["vector"]).to_numpy()[:, None] == width
+        lengths = rows["width"].to_numpy()
+        fitting = lengths[:, None] == width
         inside, in_reach = (flags & fitting for flags in index.crowd_cells(units))
         crowds = np.broadcast_to(index.grid_cells + np.arange(len(index.crowds)), inside.shape)
         home = np.hstack([on_grid[:, :1], crowds * inside]).max(axis=1, keepdims=True)
         wanted = np.hstack([on_grid >= home, in_reach & (crowds > home)])
         offsets = np.append(0, wanted.sum(axis=1).cumsum())
         visits = pa.ListArray.from_arrays(offsets, np.hstack([on_grid, crowds])[wanted])
-        return rows.append_column("cell", pa.array(home[:, 0])).append_column("visits", visits)
+        sketches = to_sketches(units, faithful=lengths <= width)
+        slim = rows.drop_columns("vector").append_column("sketch", sketches)
+        return slim.append_column("cell", pa.array(home[:, 0])).append_column("visits", visits)
 
     def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         against = probes + len(index.crowds) + 4 * index.codewords
         for batch in batches:
             yield from (place(batch.take(p)) for p in in_parts(np.arange(len(batch)), against))
 
-    rows = distinct.select("node", "copies", "vector")
-    return rows.mapInArrow(place_all, derive(rows, cell="0L", visits="array(bigint(NULL))").schema)
+    rows = distinct.selectExpr("node", "copies", "size(vector) AS width", "vector")
+    schema = "node long, copies long, width int, sketch binary, cell long, visits array<long>"
+    return rows.mapInArrow(place_all, schema)
 
 
-def _tiles(placed: DataFrame, cells_per_shard: int, tile_rows: int) -> DataFrame:
+def _tiles(placed: DataFrame, cells_per_shard: int, tile_rows: int) -> GroupedData:
     """Deal residents and visitors to tiles of about `tile_rows` of each.
 
     A shard is a run of cells, so a vector travels once for all that it visits there. A crowded
@@ -110,13 +118,12 @@ def _tiles(placed: DataFrame, cells_per_shard: int, tile_rows: int) -> DataFrame
         met="explode(sequence(0, greatest(IF(resident, visitor_parts, resident_parts), 1) - 1))",
     )
     tile = "IF(resident, shiftleft(own, 32) + met, shiftleft(met, 32) + own) AS tile"
-    return dealt.selectExpr(*rows.columns, tile, "size(vector) AS width")
+    return dealt.selectExpr(*rows.columns, tile).groupBy("shard", "tile", "width")
 
 
-def _verify(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare a tile's visitors with the residents of their cells; return counts and star links."""
-    node, copies, cell = (tile[name].to_numpy() for name in ("node", "copies", "cell"))
-    units = _folded(tile["vector"], tile["width"][0].as_py())
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield rows of visitors, of a cell's residents, and which of their pairs count here."""
+    node, cell = tile["node"].to_numpy(), tile["cell"].to_numpy()
     guests = pa.table(
         {"cell": pc.list_flatten(tile["visits"]), "row": pc.list_parent_indices(tile["visits"])}
     )
@@ -125,18 +132,40 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     residents = residents[np.argsort(cell[residents])]
     visited = guests["cell"].to_numpy()
     spans = np.searchsorted(cell[residents], np.column_stack([visited, visited + 1]))
+    for (first, end), visitors in zip(spans, guests["row_list"]):
+        if first < end:
+            hosts = residents[first:end]
+            for part in in_parts(visitors.values.to_numpy(), len(hosts)):
+                from_elsewhere = cell[part, None] < cell[hosts[0]]
+                yield part, hosts, from_elsewhere | (node[part, None] < node[hosts])
+
+
+def _screen(tile: pa.Table, angle: float) -> pa.Table:
+    """Return the nodes that may link: visitors with the `cell` to visit, residents with null."""
+    node, cell = tile["node"].to_numpy(), tile["cell"].to_numpy()
+    sketches = Sketches(tile["sketch"])
+    awaited, trips = np.zeros(len(tile), bool), []
+    for visitors, hosts, counted in _meetings(tile):
+        close = counted & sketches.may_link(visitors, hosts, angle)
+        if close.any():
+            awaited[hosts[close.any(axis=0)]] = True
+            trips.append((node[visitors[close.any(axis=1)]], cell[hosts[0]]))
+    nodes, cells = zip((node[awaited], -1), *trips)
+    cells = np.repeat(cells, list(map(len, nodes)))
+    return pa.table({"node": np.concatenate(nodes), "cell": pa.array(cells, mask=cells < 0)})
 
+
+def _verify(tile: pa.Table, threshold: float) -> pa.Table:
+    """Compare a tile's visitors with the residents of their cells; return counts and star links."""
+    node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    units = _folded(tile["vector"], tile["width"][0].as_py())
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for (first, end), visitors in zip(spans, guests["row_list"]):
-        hosts = residents[first:end]
-        for part in in_parts(visitors.values.to_numpy(), len(hosts)):
-            left, right = np.nonzero(units[part] @ units[hosts].T >= threshold)
-            left, right = part[left], hosts[right]
-            once = (cell[left] < cell[right]) | (node[left] < node[right])
-            left, right = left[once], right[once]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            merge_roots(roots, left, right)
+    for visitors, hosts, counted in _meetings(tile):
+        left, right = np.nonzero(counted & (units[visitors] @ units[hosts].T >= threshold))
+        left, right = visitors[left], hosts[right]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        merge_roots(roots, left, right)
     return pa.table({"node": node, "root": node[roots], "n_links": links}).filter(links > 0)
 
 
@@ -172,8 +201,14 @@ def _search(
     placed = materialize(_placed(distinct, index, probes))
     tile_rows = max(1, tile_values // width)
     shards = max(2 * total / tile_rows, 4 * spark.sparkContext.defaultParallelism)
-    tiles = _tiles(placed, math.ceil(index.grid_cells / shards), tile_rows)
-    compared = tiles.groupBy("shard", "tile", "width").applyInArrow(
+    cells_per_shard = math.ceil(index.grid_cells / shards)
+    hopeful = _tiles(placed.drop("copies"), cells_per_shard, tile_rows).applyInArrow(
+        lambda tile: _screen(tile, math.acos(threshold)), "node long, cell long"
+    )
+    trips = hopeful.groupBy("node").agg(F.collect_set("cell").alias("visits"))
+    trips = materialize(placed.select("node", "width", "cell").join(trips, "node"))
+    candidates = materialize(distinct.select("node", "copies", "vector").join(trips, "node"))
+    compared = _tiles(candidates, cells_per_shard, tile_rows).applyInArrow(
         lambda tile: _verify(tile, threshold), _FOUND
     )
     in_crowds = placed.where(F.col("cell") >= index.grid_cells)

@@ -6,6 +6,7 @@ import pytest
 
 from gradeloop.llm.embedding_duplicates import embedding_groups
 from gradeloop.llm.multi_index import MultiIndex, unit_rows
+from gradeloop.llm.vector_sketches import Sketches, to_sketches
 from tests.llm.texts import by_id, components
 from tests.settings import AS_IF_LARGE, configured
 
@@ -32,6 +33,25 @@ def test_cells_are_visited_in_order_of_distance():
     assert (np.column_stack(list(index.nearest_cells(units))) == distances.argsort(axis=1)).all()
 
 
+@pytest.mark.parametrize("width", [2, 7, 64, 769])
+@pytest.mark.parametrize("spikiness", [1, 5])
+def test_sketches_never_rule_out_a_link(width, spikiness):
+    chance = np.random.default_rng(3)
+    units = unit_rows(chance.standard_normal((200, width)) ** spikiness)
+    both = np.vstack([units, at_cosine(units, 0.9, chance)])
+    sketches = Sketches(to_sketches(both, np.ones(400, bool)))
+    pairs = np.arange(400).reshape(2, -1, 1)
+    assert all(sketches.may_link(left, right, math.acos(0.9)) for left, right in zip(*pairs))
+
+
+def test_sketches_are_small_and_rule_out_strangers_unless_told_not_to():
+    units, rows = unit_rows(np.random.default_rng(4).standard_normal((500, 64))), np.arange(500)
+    sure, unsure = (to_sketches(units, np.full(500, faithful)) for faithful in (True, False))
+    assert len(sure[0].as_py()) == 33
+    assert (Sketches(sure).may_link(rows, rows, math.acos(0.9)) == np.eye(500)).all()
+    assert Sketches(unsure).may_link(rows, rows, 0).all()
+
+
 @pytest.mark.parametrize("options", [{}, {"sample_rows": 800, "cell_rows": 1}])
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, options):
     chance = np.random.default_rng(1)
