@@ -1,11 +1,12 @@
 """The main text of web pages, by two passes of rules over their blocks (Pomikálek, 2011).
 
 The first pass judges each block alone, by its length, link density and stop-word density. The
-second settles the ambiguous blocks from their nearest decided neighbours. Markup that says what a
-region is counts as evidence: page furniture is bad, and a marked article gets the benefit of the
-doubt.
+second settles the ambiguous blocks from their nearest decided neighbours, of which those in the
+block's own box count first. Markup that says what a region is counts as evidence: page furniture is
+bad, and a marked article gets the benefit of the doubt.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -28,6 +29,7 @@ _BLOCKS = _HEADINGS.union(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption "
     "figure hr legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split(),
 )
+_BOXES = frozenset("div section td".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -42,6 +44,8 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+# Furniture that may well have a top heading of its own.
+_TITLED_FURNITURE = _FURNITURE | {"banner", "masthead"}
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\S*(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -61,6 +65,14 @@ class BlockRules:
     max_article_link_density: float = 0.6
 
 
+@dataclass
+class _Box:
+    """The places of the blocks that one grouping element holds."""
+
+    first: int
+    end: float = math.inf
+
+
 class _Scope(NamedTuple):
     """An open element, and what it and the elements around it say about its text."""
 
@@ -70,6 +82,7 @@ class _Scope(NamedTuple):
     heading: bool = False
     article: bool = False
     furniture: frozenset[str] = frozenset()
+    box: _Box | None = None
 
 
 class _Block(NamedTuple):
@@ -78,7 +91,15 @@ class _Block(NamedTuple):
     scope: _Scope
 
 
-def _inner_scope(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
+class _Neighbour(NamedTuple):
+    """The nearest decided block on one side, and whether a near-good one lies on the way to it."""
+
+    label: str
+    place: int = -1
+    near_good: bool = False
+
+
+def _inner_scope(outer: _Scope, tag: str, attributes: dict[str, str | None], place: int) -> _Scope:
     marks = _FURNITURE & {tag}
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
@@ -100,6 +121,7 @@ def _inner_scope(outer: _Scope, tag: str, attributes: dict[str, str | None]) ->
         heading=outer.heading or tag in _HEADINGS,
         article=outer.article or (opens_article and not furniture),
         furniture=furniture,
+        box=_Box(place) if tag in _BOXES else outer.box,
     )
 
 
@@ -122,7 +144,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in _EMPTY:
-            self._scopes.append(_inner_scope(self._scopes[-1], tag, dict(attrs)))
+            self._scopes.append(_inner_scope(self._scopes[-1], tag, dict(attrs), len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -130,7 +152,10 @@ class _BlockReader(HTMLParser):
             self.end_block()
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > still_open >= 0:
-            self._open_tags[self._scopes.pop().tag] -= 1
+            closed = self._scopes.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _BOXES:
+                closed.box.end = len(self.blocks)
 
     def handle_data(self, data):
         scope = self._scopes[-1]
@@ -150,9 +175,11 @@ class _BlockReader(HTMLParser):
             self.blocks.append(_Block(text, linked / len(text), scope))
 
 
-def _judge_alone(block: _Block, rules: BlockRules, stop_list: frozenset[str]) -> str:
+def _judge_alone(
+    block: _Block, rules: BlockRules, stop_list: frozenset[str], layout: Iterable[str] = ()
+) -> str:
     article = block.scope.article
-    if block.scope.furniture:
+    if block.scope.furniture.difference(layout):
         return BAD
     if block.link_density > (rules.max_article_link_density if article else rules.max_link_density):
         return BAD
@@ -165,34 +192,37 @@ def _judge_alone(block: _Block, rules: BlockRules, stop_list: frozenset[str]) ->
     return NEAR_GOOD if article or density >= rules.low_stop_words else BAD
 
 
-def _looking_back(judged: Iterable[tuple[_Block, str]]) -> list[tuple[str, bool]]:
-    """Return for each block the last decided label before it, and if a near-good block came since.
+def _looking_back(judged: Iterable[tuple[int, _Block, str]]) -> list[_Neighbour]:
+    """Return for each block the last decided one before it.
 
     The edge of the page counts as bad, and the edge of an article as good for the blocks within.
     An advert or a row of links inside an article says nothing about the text around it.
     """
-    seen, decided, near_good, in_article = [], BAD, False, False
-    for block, label in judged:
+    seen, last, in_article = [], _Neighbour(BAD), False
+    for place, block, label in judged:
         if block.scope.article != in_article:
             in_article = block.scope.article
-            decided, near_good = (GOOD if in_article else BAD), False
-        seen.append((decided, near_good))
+            last = _Neighbour(GOOD if in_article else BAD)
+        seen.append(last)
         if label == GOOD or (label == BAD and not in_article):
-            decided, near_good = label, False
-        near_good = near_good or label == NEAR_GOOD
+            last = _Neighbour(label, place)
+        elif label == NEAR_GOOD:
+            last = last._replace(near_good=True)
     return seen
 
 
 def _settle(blocks: Sequence[_Block], labels: Sequence[str]) -> list[str]:
     """Return the texts of the good blocks, and of the ambiguous ones that inherit that label."""
-    judged = list(zip(blocks, labels))
+    judged = list(zip(range(len(blocks)), blocks, labels))
     sides = zip(_looking_back(judged), reversed(_looking_back(reversed(judged))))
     kept = []
-    for (block, label), (before, after) in zip(judged, sides):
-        beside_good = GOOD in (before[0], after[0])
+    for block, label, (before, after) in zip(blocks, labels, sides):
+        beside_good = GOOD in (before.label, after.label)
         if label == SHORT:
-            enclosed = all(decided == GOOD or near_good for decided, near_good in (before, after))
-            good = (beside_good and enclosed) or (block.scope.heading and after[0] == GOOD)
+            box = block.scope.box
+            in_box = [side for side in (before, after) if box and box.first <= side.place < box.end]
+            enclosed = all(s.label == GOOD or s.near_good for s in in_box or (before, after))
+            good = (beside_good and enclosed) or (block.scope.heading and after.label == GOOD)
         else:
             good = label == GOOD or (label == NEAR_GOOD and beside_good)
         if good:
@@ -207,6 +237,10 @@ def _main_text(html: str, rules: BlockRules, stop_list: frozenset[str]) -> tuple
     reader.end_block()
     blocks = reader.blocks
     labels = [_judge_alone(block, rules, stop_list) for block in blocks]
+    if {GOOD, NEAR_GOOD}.isdisjoint(labels):
+        # If all text seems to be furniture, the marks around the headline only name the layout.
+        around = {mark for b in blocks if b.scope.tag == "h1" for mark in b.scope.furniture}
+        labels = [_judge_alone(b, rules, stop_list, around - _TITLED_FURNITURE) for b in blocks]
     if any(b.scope.article and label in (GOOD, NEAR_GOOD) for b, label in zip(blocks, labels)):
         labels = [label if block.scope.article else BAD for block, label in zip(blocks, labels)]
     elif GOOD not in labels:

@@ -32,6 +32,11 @@ PAGES = [
         f"<section class='comments'><article>{LONG}</article></section><footer>{LONG}</footer>",
         LONG,
     ),
+    (f"{LINKS}<div><p>First.</p><p>{LONG}</p><p>Last.</div>{LINKS}", f"First. {LONG} Last."),
+    (f"<div><p>{LONG}</p><ul><li>One<li>Two</ul></div><div>Imprint</div>", f"{LONG} One Two"),
+    (f"<div>{LINKS}<p>Sign in</p><p>{LONG}</p><p>Print</p>{LINKS}</div>", LONG),
+    (f"<div class='sidebar-left'>{LINKS}<h1>Rivers</h1><p>{LONG}</p></div>", f"Rivers {LONG}"),
+    (f"<div class='masthead'><h1>Site</h1>{LONG}</div><div id='comments'>{LONG}</div>", ""),
     ("<form><article>Inside a form</article></form>", "Inside a form"),
     ("<div class='content-sidebar-wrap'><div role='main'>Wrapped</div>Aside</div>", "Wrapped"),
     (
