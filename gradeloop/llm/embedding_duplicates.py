@@ -65,8 +65,19 @@ def _true_neighbours(
     return queries[partners["query"].to_numpy()], _folded(partners["vector"], width)
 
 
-def _placed(distinct: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
-    """Replace each vector by its `width`, `sketch`, `cell` and the cells that it `visits`."""
+def _by_shard(cells: np.ndarray, wanted: np.ndarray, cells_per_shard: int) -> pa.ListArray:
+    """Return each row's wanted cells, as one list for every shard that holds any."""
+    ordered = np.sort(np.where(wanted, cells, -1), axis=1)
+    rows, places = np.nonzero(ordered >= 0)
+    visits = ordered[rows, places]
+    shards = visits // cells_per_shard
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
+    trips = pa.ListArray.from_arrays(np.append(starts, len(visits)), visits)
+    return pa.ListArray.from_arrays(np.searchsorted(rows[starts], np.arange(len(cells) + 1)), trips)
+
+
+def _placed(distinct: DataFrame, index: MultiIndex, probes: int, cells_per_shard: int) -> DataFrame:
+    """Replace each vector by its `width`, `sketch`, `cell` and the cells of each of its `trips`."""
     width = index.crowds.shape[1]
 
     def place(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -78,11 +89,10 @@ def _placed(distinct: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
         crowds = np.broadcast_to(index.grid_cells + np.arange(len(index.crowds)), inside.shape)
         home = np.hstack([on_grid[:, :1], crowds * inside]).max(axis=1, keepdims=True)
         wanted = np.hstack([on_grid >= home, in_reach & (crowds > home)])
-        offsets = np.append(0, wanted.sum(axis=1).cumsum())
-        visits = pa.ListArray.from_arrays(offsets, np.hstack([on_grid, crowds])[wanted])
+        trips = _by_shard(np.hstack([on_grid, crowds]), wanted, cells_per_shard)
         sketches = to_sketches(units, faithful=lengths <= width)
         slim = rows.drop_columns("vector").append_column("sketch", sketches)
-        return slim.append_column("cell", pa.array(home[:, 0])).append_column("visits", visits)
+        return slim.append_column("cell", pa.array(home[:, 0])).append_column("trips", trips)
 
     def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         against = probes + len(index.crowds) + 4 * index.codewords
@@ -90,23 +100,19 @@ def _placed(distinct: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
             yield from (place(batch.take(p)) for p in in_parts(np.arange(len(batch)), against))
 
     rows = distinct.selectExpr("node", "copies", "size(vector) AS width", "vector")
-    schema = "node long, copies long, width int, sketch binary, cell long, visits array<long>"
+    schema = "node long, copies long, width int, sketch binary, cell long, trips array<array<long>>"
     return rows.mapInArrow(place_all, schema)
 
 
-def _tiles(placed: DataFrame, cells_per_shard: int, tile_rows: int) -> GroupedData:
+def _tiles(trips: DataFrame, cells_per_shard: int, tile_rows: int) -> GroupedData:
     """Deal residents and visitors to tiles of about `tile_rows` of each.
 
-    A shard is a run of cells, so a vector travels once for all that it visits there. A crowded
-    shard is cut both ways, and each part of its residents meets each part of its visitors.
+    A shard is a run of cells, so a vector makes one trip for all its `visits` there; a trip without
+    any takes it home. A crowded shard is cut both ways, and each part of its residents meets each
+    part of its visitors.
     """
-    stay = f"struct(cell DIV {cells_per_shard} AS shard, true AS resident)"
-    shards = f"array_distinct(transform(visits, c -> c DIV {cells_per_shard}))"
-    trips = f"transform({shards}, s -> struct(s AS shard, false AS resident))"
-    rows = derive(
-        placed.selectExpr("*", f"inline(array_append({trips}, {stay}))"),
-        visits=f"filter(visits, c -> NOT resident AND c DIV {cells_per_shard} = shard)",
-    )
+    shard = f"coalesce(get(visits, 0), cell) DIV {cells_per_shard}"
+    rows = derive(trips, shard=shard, resident="size(visits) = 0")
     parts = named(
         resident_parts=f"ceil(count_if(resident) / {tile_rows})",
         visitor_parts=f"ceil(count_if(NOT resident) / {tile_rows})",
@@ -198,16 +204,19 @@ def _search(
     )
     log.info("multi-index: %d of %d cells reach the target recall", probes, index.grid_cells)
 
-    placed = materialize(_placed(distinct, index, probes))
     tile_rows = max(1, tile_values // width)
     shards = max(2 * total / tile_rows, 4 * spark.sparkContext.defaultParallelism)
     cells_per_shard = math.ceil(index.grid_cells / shards)
-    hopeful = _tiles(placed.drop("copies"), cells_per_shard, tile_rows).applyInArrow(
+    placed = materialize(_placed(distinct, index, probes, cells_per_shard))
+    every_trip = "explode(array_append(trips, CAST(array() AS ARRAY<BIGINT>))) AS visits"
+    sketched = placed.selectExpr("node", "width", "cell", "sketch", every_trip)
+    hopeful = _tiles(sketched, cells_per_shard, tile_rows).applyInArrow(
         lambda tile: _screen(tile, math.acos(threshold)), "node long, cell long"
     )
-    trips = hopeful.groupBy("node").agg(F.collect_set("cell").alias("visits"))
+    by_shard = hopeful.groupBy("node", F.expr(f"cell DIV {cells_per_shard}"))
+    trips = by_shard.agg(F.collect_set("cell").alias("visits")).select("node", "visits")
     trips = materialize(placed.select("node", "width", "cell").join(trips, "node"))
-    candidates = materialize(distinct.select("node", "copies", "vector").join(trips, "node"))
+    candidates = distinct.select("node", "copies", "vector").join(trips, "node")
     compared = _tiles(candidates, cells_per_shard, tile_rows).applyInArrow(
         lambda tile: _verify(tile, threshold), _FOUND
     )

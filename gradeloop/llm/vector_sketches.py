@@ -31,8 +31,10 @@ class Sketches:
     def __init__(self, sketches: pa.Array | pa.ChunkedArray):
         packed = np.frombuffer(b"".join(sketches.to_numpy(zero_copy_only=False)), np.uint8)
         pairs, steps = np.hsplit(packed.reshape(len(sketches), -1), [-1])
-        self._directions = unit_rows(np.hstack([pairs >> 4, pairs & 15]).view(np.int8) - _LEVELS)
-        self._slack = steps[:, 0] / _STEPS_PER_RADIAN
+        levels = np.subtract(np.hstack([pairs >> 4, pairs & 15]), _LEVELS, dtype=np.float32)
+        levels /= np.sqrt(np.einsum("ij,ij->i", levels, levels).clip(1))[:, None]
+        self._directions = levels
+        self._slack = steps[:, 0] / np.float32(_STEPS_PER_RADIAN)
 
     def may_link(self, left: np.ndarray, right: np.ndarray, angle: float) -> np.ndarray:
         """Return a matrix that is true at least wherever two vectors are within `angle`."""

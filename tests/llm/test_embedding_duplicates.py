@@ -78,6 +78,12 @@ def test_crowds_copies_and_split_tiles_count_every_link_once(spark):
     assert {row.vec_id: row.component_id for row in found} == expected
 
 
+@pytest.mark.parametrize("count", [1, 300])
+def test_vectors_that_the_sketches_all_tell_apart_are_all_kept(spark, count):
+    found, _ = groups_and_truth(spark, np.random.default_rng(5).standard_normal((count, 64)))
+    assert list(map(tuple, found)) == [(n, 0, n, True) for n in range(count)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], *([1.0, x] for x in (None, math.nan, math.inf, -math.inf))]
     rows = [
