@@ -3,15 +3,17 @@
 The first pass judges each block alone, by its length, link density and stop-word density. The
 second settles the ambiguous blocks from their nearest decided neighbours, of which those in the
 block's own box count first. Markup that says what a region is counts as evidence: page furniture is
-bad, and a marked article gets the benefit of the doubt.
+bad, and a marked article gets the benefit of the doubt. On a page where no block has enough stop
+words, as in a language that the stop list lacks, length and link density decide alone.
 """
 
 import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from gradeloop.llm.frames import annotate, whole_text
 from gradeloop.llm.words import LANGUAGES, stop_words
 
-GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
+GOOD, NEAR_GOOD, SHORT, NO_PROSE, BAD = "good", "near good", "short", "no prose", "bad"
 
 # HTML elements, by what they mean for the text in and around them.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -65,7 +67,7 @@ class BlockRules:
     max_article_link_density: float = 0.6
 
 
-@dataclass
+@dataclass(eq=False)
 class _Box:
     """The places of the blocks that one grouping element holds."""
 
@@ -176,7 +178,7 @@ class _BlockReader(HTMLParser):
 
 
 def _judge_alone(
-    block: _Block, rules: BlockRules, stop_list: frozenset[str], layout: Iterable[str] = ()
+    block: _Block, rules: BlockRules, stop_list: frozenset[str], layout: Iterable[str]
 ) -> str:
     article = block.scope.article
     if block.scope.furniture.difference(layout):
@@ -189,7 +191,23 @@ def _judge_alone(
     density = sum(map(stop_list.__contains__, words)) / len(words)
     if density >= rules.high_stop_words and len(block.text) > rules.long_length:
         return GOOD
-    return NEAR_GOOD if article or density >= rules.low_stop_words else BAD
+    return NEAR_GOOD if article or density >= rules.low_stop_words else NO_PROSE
+
+
+def _first_pass(
+    blocks: Sequence[_Block], rules: BlockRules, stop_list: frozenset[str], layout: Iterable[str]
+) -> list[str]:
+    """Label each block good, near good, short or bad.
+
+    A block with too few stop words, such as a listing, is ambiguous in a box that also holds prose.
+    """
+    labels = [_judge_alone(block, rules, stop_list, layout) for block in blocks]
+    boxes = [block.scope.box for block in blocks]
+    with_prose = {box for box, label in zip(boxes, labels) if box and label in (GOOD, NEAR_GOOD)}
+    return [
+        label if label != NO_PROSE else SHORT if box in with_prose else BAD
+        for box, label in zip(boxes, labels)
+    ]
 
 
 def _looking_back(judged: Iterable[tuple[int, _Block, str]]) -> list[_Neighbour]:
@@ -236,11 +254,13 @@ def _main_text(html: str, rules: BlockRules, stop_list: frozenset[str]) -> tuple
     reader.close()
     reader.end_block()
     blocks = reader.blocks
-    labels = [_judge_alone(block, rules, stop_list) for block in blocks]
-    if {GOOD, NEAR_GOOD}.isdisjoint(labels):
-        # If all text seems to be furniture, the marks around the headline only name the layout.
-        around = {mark for b in blocks if b.scope.tag == "h1" for mark in b.scope.furniture}
-        labels = [_judge_alone(b, rules, stop_list, around - _TITLED_FURNITURE) for b in blocks]
+    # If all text seems to be furniture, the marks around the headline only name the layout.
+    around = {mark for b in blocks if b.scope.tag == "h1" for mark in b.scope.furniture}
+    any_language = replace(rules, low_stop_words=0, high_stop_words=0)
+    for tried, layout in product([rules, any_language], [(), around - _TITLED_FURNITURE]):
+        labels = _first_pass(blocks, tried, stop_list, layout)
+        if GOOD in labels or NEAR_GOOD in labels:
+            break
     if any(b.scope.article and label in (GOOD, NEAR_GOOD) for b, label in zip(blocks, labels)):
         labels = [label if block.scope.article else BAD for block, label in zip(blocks, labels)]
     elif GOOD not in labels:

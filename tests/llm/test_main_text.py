@@ -8,6 +8,8 @@ from tests.llm.texts import by_id
 LONG = " ".join(["The river rises in the hills and flows to the sea by way of the old town."] * 3)
 MIDDLING = "It is one of the longest in the land, and there is a bridge over it at the mill."
 KEYWORDS = "rivers hills bridges towns mills boats ferries locks weirs dams canals harbours"
+RUSSIAN = " ".join(["Река берёт начало в холмах и течёт к морю через старый город."] * 4)
+CHINESE = "这条河发源于山区，流经老城，最后注入大海。" * 5
 LINKS = '<div><a href="/a">Home</a> <a href="/b">News</a></div>'
 
 # Each made-up page with the text that it should give.
@@ -37,6 +39,11 @@ PAGES = [
     (f"<div>{LINKS}<p>Sign in</p><p>{LONG}</p><p>Print</p>{LINKS}</div>", LONG),
     (f"<div class='sidebar-left'>{LINKS}<h1>Rivers</h1><p>{LONG}</p></div>", f"Rivers {LONG}"),
     (f"<div class='masthead'><h1>Site</h1>{LONG}</div><div id='comments'>{LONG}</div>", ""),
+    (f"<div><p>{LONG}</p><pre>{KEYWORDS}</pre></div><div>{KEYWORDS}</div>", f"{LONG} {KEYWORDS}"),
+    (f"<div><p>{LONG}</p>{LINKS}<p>{KEYWORDS}</p></div>", LONG),
+    (f"{LINKS}<h1>Реки</h1><p>{RUSSIAN}</p>{LINKS}<footer>{LONG}</footer>", f"Реки {RUSSIAN}"),
+    (f"{LINKS}<p>登录</p>{LINKS}<p>{CHINESE}</p><aside>{CHINESE}</aside>", CHINESE),
+    (f"{LINKS}<p>Sign in</p><nav>{RUSSIAN}</nav>", ""),
     ("<form><article>Inside a form</article></form>", "Inside a form"),
     ("<div class='content-sidebar-wrap'><div role='main'>Wrapped</div>Aside</div>", "Wrapped"),
     (
