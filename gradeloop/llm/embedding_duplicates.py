@@ -27,6 +27,11 @@ from gradeloop.scaling.joins import look_up
 from gradeloop.workspace import log, materialize
 
 _FOUND = "node long, root long, n_links long"
+# A shard is a run of cells, named by its first. A trip lists its visits as offsets from that cell.
+_TRIP = "struct<shard: long, visits: array<short>>"
+_LONGEST_SHARD = 1 << 15
+# Residents are sent again for each tile of visitors, so the light sketches get larger tiles.
+_SKETCHES_PER_VECTOR = 4
 _DIGEST = "struct(xxhash64(vector), xxhash64(0, vector))"
 _USABLE = """NOT exists(vector, x -> x IS NULL)
     AND array_min(vector) > double('-inf') AND array_max(vector) < double('inf')
@@ -65,19 +70,29 @@ def _true_neighbours(
     return queries[partners["query"].to_numpy()], _folded(partners["vector"], width)
 
 
+def _shard_length(index: MultiIndex, tiles: float, cores: int) -> int:
+    """Return the cells per shard: whole rows of the grid, unless they fill over half a tile.
+
+    The cells nearest to a vector lie in few rows, so a cut within a row costs it another trip.
+    """
+    whole_rows = index.codewords * math.ceil(index.codewords / (4 * cores))
+    return min(whole_rows, math.ceil(index.grid_cells / (2 * tiles)), _LONGEST_SHARD)
+
+
 def _by_shard(cells: np.ndarray, wanted: np.ndarray, cells_per_shard: int) -> pa.ListArray:
-    """Return each row's wanted cells, as one list for every shard that holds any."""
+    """Return each row's wanted cells, as one trip to every shard that holds any."""
     ordered = np.sort(np.where(wanted, cells, -1), axis=1)
     rows, places = np.nonzero(ordered >= 0)
-    visits = ordered[rows, places]
-    shards = visits // cells_per_shard
+    shards, offsets = np.divmod(ordered[rows, places], cells_per_shard)
     starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
-    trips = pa.ListArray.from_arrays(np.append(starts, len(visits)), visits)
+    visits = pa.ListArray.from_arrays(np.append(starts, len(offsets)), offsets.astype(np.int16))
+    first_cells = shards[starts] * cells_per_shard
+    trips = pa.StructArray.from_arrays([first_cells, visits], ["shard", "visits"])
     return pa.ListArray.from_arrays(np.searchsorted(rows[starts], np.arange(len(cells) + 1)), trips)
 
 
 def _placed(distinct: DataFrame, index: MultiIndex, probes: int, cells_per_shard: int) -> DataFrame:
-    """Replace each vector by its `width`, `sketch`, `cell` and the cells of each of its `trips`."""
+    """Replace each vector by its `width`, `sketch`, home `cell` and `trips`."""
     width = index.crowds.shape[1]
 
     def place(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -100,19 +115,17 @@ def _placed(distinct: DataFrame, index: MultiIndex, probes: int, cells_per_shard
             yield from (place(batch.take(p)) for p in in_parts(np.arange(len(batch)), against))
 
     rows = distinct.selectExpr("node", "copies", "size(vector) AS width", "vector")
-    schema = "node long, copies long, width int, sketch binary, cell long, trips array<array<long>>"
+    schema = f"node long, copies long, width int, sketch binary, cell long, trips array<{_TRIP}>"
     return rows.mapInArrow(place_all, schema)
 
 
-def _tiles(trips: DataFrame, cells_per_shard: int, tile_rows: int) -> GroupedData:
+def _tiles(trips: DataFrame, tile_rows: int) -> GroupedData:
     """Deal residents and visitors to tiles of about `tile_rows` of each.
 
-    A shard is a run of cells, so a vector makes one trip for all its `visits` there; a trip without
-    any takes it home. A crowded shard is cut both ways, and each part of its residents meets each
-    part of its visitors.
+    A vector makes one trip for all its `visits` in a `shard`; a trip without any takes it home. A
+    crowded shard is cut both ways, and each part of its residents meets each part of its visitors.
     """
-    shard = f"coalesce(get(visits, 0), cell) DIV {cells_per_shard}"
-    rows = derive(trips, shard=shard, resident="size(visits) = 0")
+    rows = derive(trips, resident="size(visits) = 0")
     parts = named(
         resident_parts=f"ceil(count_if(resident) / {tile_rows})",
         visitor_parts=f"ceil(count_if(NOT resident) / {tile_rows})",
@@ -130,9 +143,8 @@ def _tiles(trips: DataFrame, cells_per_shard: int, tile_rows: int) -> GroupedDat
 def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield rows of visitors, of a cell's residents, and which of their pairs count here."""
     node, cell = tile["node"].to_numpy(), tile["cell"].to_numpy()
-    guests = pa.table(
-        {"cell": pc.list_flatten(tile["visits"]), "row": pc.list_parent_indices(tile["visits"])}
-    )
+    wanted = pc.add(pc.list_flatten(tile["visits"]), tile["shard"][0])
+    guests = pa.table({"cell": wanted, "row": pc.list_parent_indices(tile["visits"])})
     guests = guests.group_by("cell", use_threads=False).aggregate([("row", "list")])
     residents = np.flatnonzero(tile["resident"].to_numpy())
     residents = residents[np.argsort(cell[residents])]
@@ -205,19 +217,21 @@ def _search(
     log.info("multi-index: %d of %d cells reach the target recall", probes, index.grid_cells)
 
     tile_rows = max(1, tile_values // width)
-    shards = max(2 * total / tile_rows, 4 * spark.sparkContext.defaultParallelism)
-    cells_per_shard = math.ceil(index.grid_cells / shards)
+    sketch_rows, cores = _SKETCHES_PER_VECTOR * tile_rows, spark.sparkContext.defaultParallelism
+    cells_per_shard = _shard_length(index, total / sketch_rows, cores)
     placed = materialize(_placed(distinct, index, probes, cells_per_shard))
-    every_trip = "explode(array_append(trips, CAST(array() AS ARRAY<BIGINT>))) AS visits"
+    shard, offset = f"cell - cell % {cells_per_shard}", f"smallint(cell % {cells_per_shard})"
+    every_trip = f"inline(array_append(trips, CAST(struct({shard}, array()) AS {_TRIP})))"
     sketched = placed.selectExpr("node", "width", "cell", "sketch", every_trip)
-    hopeful = _tiles(sketched, cells_per_shard, tile_rows).applyInArrow(
+    hopeful = _tiles(sketched, sketch_rows).applyInArrow(
         lambda tile: _screen(tile, math.acos(threshold)), "node long, cell long"
     )
-    by_shard = hopeful.groupBy("node", F.expr(f"cell DIV {cells_per_shard}"))
-    trips = by_shard.agg(F.collect_set("cell").alias("visits")).select("node", "visits")
-    trips = materialize(placed.select("node", "width", "cell").join(trips, "node"))
+    by_shard = derive(hopeful, shard=shard).groupBy("node", "shard")
+    trips = by_shard.agg(*named(visits=f"collect_set({offset})"))
+    trips = placed.select("node", "width", "cell").join(trips, "node")
+    trips = materialize(derive(trips, shard=f"coalesce(shard, {shard})"))
     candidates = distinct.select("node", "copies", "vector").join(trips, "node")
-    compared = _tiles(candidates, cells_per_shard, tile_rows).applyInArrow(
+    compared = _tiles(candidates, tile_rows).applyInArrow(
         lambda tile: _verify(tile, threshold), _FOUND
     )
     in_crowds = placed.where(F.col("cell") >= index.grid_cells)
@@ -245,7 +259,7 @@ def embedding_groups(
     vectors. Cells are visited until `target_recall` is met twice: for the true neighbours of
     `recall_queries` other vectors, found by brute force over all rows, and for neighbours right at
     the threshold. Closer pairs are found more surely, copies always. A task holds about twice
-    `tile_values` numbers, and no cell or count is capped.
+    `tile_values` numbers, or four times that in sketches, and no cell or count is capped.
 
     Vectors that are null, empty or zero, or hold null or non-finite values, link with nothing, and
     vectors of different lengths not with each other. Repeated rows link like any copies. A row

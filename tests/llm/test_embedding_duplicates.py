@@ -78,6 +78,14 @@ def test_crowds_copies_and_split_tiles_count_every_link_once(spark):
     assert {row.vec_id: row.component_id for row in found} == expected
 
 
+def test_the_cut_into_shards_and_tiles_changes_no_link(spark):
+    vectors = np.random.default_rng(6).standard_normal((1500, 8))
+    whole_rows, linked = groups_and_truth(spark, vectors, cell_rows=8)
+    few_cells, _ = groups_and_truth(spark, vectors, cell_rows=8, tile_values=64)
+    assert whole_rows == few_cells
+    assert sum(row.n_links for row in whole_rows) >= 0.9 * linked.sum() > 0
+
+
 @pytest.mark.parametrize("count", [1, 300])
 def test_vectors_that_the_sketches_all_tell_apart_are_all_kept(spark, count):
     found, _ = groups_and_truth(spark, np.random.default_rng(5).standard_normal((count, 64)))
